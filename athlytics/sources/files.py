@@ -1,0 +1,40 @@
+"""The few file system calls that Spark's readers and writers lack, for any store that Hadoop can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+COMMIT_MARKER = "_SUCCESS"
+# Some clusters switch the marker off; writers whose readers rely on it pass this option.
+WRITE_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    store, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in store.globStatus(location) or ()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    store, location = _locate(spark, path)
+    store.create(location).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    store, location = _locate(spark, source)
+    if not store.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")

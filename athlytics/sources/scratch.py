@@ -1,0 +1,44 @@
+"""Intermediate results that must outlive an executor, kept under the cluster's `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path that every executor can reach, inside a folder named for this application."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if shared is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="athlytics-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/athlytics-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Compute `rows` once into a scratch table.
+
+    That cuts the lineage, survives lost executors, and gives later steps true sizes and column pruning.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while a block reads them several times."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
