@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,15 +16,15 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 JAVA_EXPONENT_FORM = r"\A-?\d\.\d+E-?\d+\z"
 END_KEY = "end_of_text"
+SEAL = uuid.uuid4().hex
 
 
 def _parse_whole(text: Column, object_type: str) -> Column:
     # `from_json` stops after the first value and ignores whatever follows it. So the text is parsed as the
-    # first of two array elements; the second, which it cannot forge, is reached only if nothing lies between.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":"'), seal, F.lit('"}]'))
+    # first of two array elements; the second, which no text can forge, is reached only if nothing lies between.
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":"{SEAL}"}}]'))
     attempt = F.array(F.from_json(sealed, f"array<{object_type}>", STRICT))
-    whole = F.filter(attempt, lambda values: F.get(values, 1)[END_KEY] == seal)
+    whole = F.filter(attempt, lambda values: F.get(values, 1)[END_KEY] == SEAL)
     return F.get(F.get(whole, 0), 0)
 
 
@@ -47,7 +49,16 @@ def _keep_opening_quotes(text: Column) -> Column:
     return F.regexp_replace(text, JSON_STRING, r'"\\"$1"')
 
 
-def _type_name(value: Column) -> Column:
+def marked_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as a map, in order and with repeats; null for any other text.
+
+    Keys and string values keep their opening quote, for `json_type` to read.
+    """
+    return _parse_whole(_keep_opening_quotes(text), "map<string,string>")
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a value of `marked_fields`."""
     first = F.left(value, F.lit(1))
     return (
         F.when(value.isNull(), "null")
@@ -59,30 +70,6 @@ def _type_name(value: Column) -> Column:
     )
 
 
-def field_types(text: Column) -> Column:
-    """(`field_name`, `json_type`) for each top-level key of a JSON object; null for any other text.
-
-    Of a repeated key, the last value counts.
-    """
-
-    def describe(fields: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(fields)),
-            lambda key: F.struct(
-                F.substr(key, F.lit(2)).alias("field_name"),
-                _type_name(_last_value(fields, key)).alias("json_type"),
-            ),
-        )
-
-    fields = _parse_whole(_keep_opening_quotes(text), "map<string,string>")
-    return F.get(F.transform(F.array(fields), describe), 0)
-
-
-def _last_value(fields: Column, key: Column) -> Column:
-    from_end = F.array_position(F.reverse(F.map_keys(fields)), key).cast("int")
-    return F.element_at(F.map_values(fields), -from_end)
-
-
 def document_objects(text: Column) -> Column:
     """The JSON texts of the objects in a document that is one object or an array; null for any other."""
     elements = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)

@@ -1,68 +1,95 @@
-"""Where to cut the ordered rows of hot keys into slices of even size."""
+"""Cutting the ordered rows of hot keys into consecutive slices of even size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from athlytics.operators.columns import compute_once
 from athlytics.operators.skew import SAMPLED_PER_SLICE
 
+SLICE = "_slice"
+BORROWED = "_borrowed"
 FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Two expressions over a row: whether its key is cut, and the number of the slice that it falls in.
+    """The ascending `borders` between slices. A position is a row's key followed by its order columns.
 
-    The cut points are constants inside them, so every branch of a plan and every retried task agrees.
+    Each border has three positions, as JSON: the `first` of the slice that it opens, and the `margin_start`
+    and `margin_end` of the rows around it that both slices get to see. They enter the plan as constants, so
+    every branch of a query and every retried task agrees on them.
     """
 
-    is_hot: Column
-    slice_no: Column
-
-
-def find_cuts(sample: DataFrame, key: str, order: Sequence[str]) -> Cuts | None:
-    """Cut each key at every `SAMPLED_PER_SLICE`-th sampled row; None if no key has enough of them.
-
-    Cuts follow the data and not the clock, so they also split a key whose rows all carry the same time.
-    Every slice holds at least `SAMPLED_PER_SLICE` rows: the sampled ones.
-    """
-    positions = sample.select(key, *order)
-    ordered = Window.partitionBy(key).orderBy(*order)
-    rows_before = F.row_number().over(ordered) - 1
-    fills_a_slice = F.lead(F.lit(True), SAMPLED_PER_SLICE - 1, False).over(ordered)
-    is_cut = (rows_before > 0) & (rows_before % SAMPLED_PER_SLICE == 0) & fills_a_slice
-    position = F.struct(key, *order)
-    points = (
-        positions.distinct()
-        .withColumn("_is_cut", is_cut)
-        .where("_is_cut")
-        .orderBy(key, *order)
-        .select(F.col(key).alias("key"), F.to_json(position, FULL_PRECISION).alias("json"))
-        .collect()
-    )
-    if not points:
-        return None
-    as_json = F.lit("[" + ",".join(point.json for point in points) + "]")
-    cut_points = F.from_json(as_json, ArrayType(positions.schema), FULL_PRECISION)
-    is_hot = _is_among(F.col(key), {point.key for point in points})
-    return Cuts(is_hot, F.when(is_hot, _count_at_or_below(cut_points, len(points), position)).otherwise(0))
-
-
-def _is_among(key: Column, values: set) -> Column:
-    listed = key.isin(sorted(values - {None}))
-    return listed | key.isNull() if None in values else listed
-
-
-def _count_at_or_below(ascending: Column, size: int, value: Column) -> Column:
-    """Binary search in an array of known size."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    position_type: StructType
+    borders: Sequence[Row]
+
+    @classmethod
+    def find(cls, sample: DataFrame, key: str, order: Sequence[str], before: int, after: int) -> Cuts | None:
+        """Cut each key at every `SAMPLED_PER_SLICE`-th sampled row; None if no key has enough of them.
+
+        Cuts follow the data and not the clock, so they also split a key whose rows all carry one time.
+        Sampled rows are real rows, so margins of `before` and `after` sampled rows hold at least that many.
+        """
+        if max(before, after) >= SAMPLED_PER_SLICE:
+            raise ValueError(f"a window can look at most {SAMPLED_PER_SLICE - 1} rows across a slice border")
+        ordered = Window.partitionBy(key).orderBy(*order)
+        first, rows_before = F.col("first"), F.col("rows_before")
+        borders = (
+            sample.withColumn("first", F.to_json(F.struct(key, *order), FULL_PRECISION))
+            .select(
+                F.col(key).alias("key"),
+                first,
+                F.lag(first, before).over(ordered).alias("margin_start"),
+                F.lead(first, after).over(ordered).alias("margin_end"),
+                F.lead(first, SAMPLED_PER_SLICE - 1).over(ordered).isNotNull().alias("fills_a_slice"),
+                (F.row_number().over(ordered) - 1).alias("rows_before"),
+            )
+            .where((rows_before > 0) & (rows_before % SAMPLED_PER_SLICE == 0) & F.col("fills_a_slice"))
+            .collect()
+        )
+        borders.sort(key=lambda border: (border.key is not None, border.key, border.rows_before))
+        return cls(sample.select(key, *order).schema, borders) if borders else None
+
+    @property
+    def is_hot(self) -> Column:
+        key, hot_keys = F.col(self.position_type.names[0]), {border.key for border in self.borders}
+        listed = key.isin(sorted(hot_keys - {None}))
+        return listed | key.isNull() if None in hot_keys else listed
+
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice: the number of borders at or before it, and 0 for a key that is not cut."""
+        rows = rows.withColumns({"_position": self._position(), SLICE: F.lit(0)})
+        # A binary search that finds one bit per projection, which keeps it inside generated code.
+        for bit in reversed(range(len(self.borders).bit_length())):
+            middles = self._positions("first", self.borders[2**bit - 1 :: 2 ** (bit + 1)])
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + _one_if(F.get(middles, SLICE) <= F.col("_position")))
+        return compute_once(rows.drop("_position"), SLICE, F.col(SLICE))
+
+    def lend_margins(self, rows: DataFrame) -> DataFrame:
+        """Copy the numbered rows near a border into the slice beyond it, where they are marked as borrowed."""
+        own, position = F.col("_own_slice"), self._position()
+        backward = _one_if(position < F.get(self._positions("margin_end", self.borders), own - 1))
+        forward = _one_if(position >= F.get(self._positions("margin_start", self.borders), own))
+        return (
+            rows.withColumnRenamed(SLICE, "_own_slice")
+            .withColumn(SLICE, F.explode_outer(F.sequence(own - backward, own + forward)))
+            .withColumn(BORROWED, F.col(SLICE) != own)
+            .drop("_own_slice")
+        )
+
+    def _position(self) -> Column:
+        return F.when(self.is_hot, F.struct(*self.position_type.names))
+
+    def _positions(self, field: str, borders: Sequence[Row]) -> Column:
+        as_json = F.lit("[" + ",".join(border[field] for border in borders) + "]")
+        return F.from_json(as_json, ArrayType(self.position_type), FULL_PRECISION)
+
+
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)

@@ -14,11 +14,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from athlytics.operators.cuts import Cuts, find_cuts
-from athlytics.operators.skew import SAMPLED_PER_SLICE, Transform, slice_sample, unchanged
+from athlytics.operators.cuts import BORROWED, SLICE, Cuts
+from athlytics.operators.skew import Transform, slice_sample, unchanged
 from athlytics.sources.scratch import materialize
 
-SLICE = "_slice"
+
+@dataclass(frozen=True)
+class Neighbours:
+    """Window `columns` that look at most `before` rows back and `after` rows ahead."""
+
+    columns: Callable[[WindowSpec], Mapping[str, Column]]
+    before: int = 0
+    after: int = 0
 
 
 @dataclass(frozen=True)
@@ -60,15 +67,25 @@ class Series:
     cuts: Cuts | None = None
 
     @classmethod
-    def of(cls, source: DataFrame, key: str, order: Sequence[str], prepare: Transform = unchanged) -> Series:
-        """The series of `prepare(source)`. This counts `source` and, if it is large, samples it.
+    def of(
+        cls,
+        source: DataFrame,
+        key: str,
+        order: Sequence[str],
+        prepare: Transform = unchanged,
+        neighbours: Neighbours | None = None,
+    ) -> Series:
+        """The series of `prepare(source)`, with the columns of `neighbours` added.
 
-        `prepare` may filter, derive columns and group by the key and order. It runs after sampling, so
-        finding the cuts does not pay for parsing every row.
+        This counts `source` and, if it is large, samples it. `prepare` runs after the sampling, so finding
+        the cuts does not pay for parsing every row. With `neighbours`, it must turn a sample into positions
+        that the full result has too: it may filter, derive columns and group by the key and order.
         """
         sample = slice_sample(source)
-        cuts = None if sample is None else find_cuts(prepare(sample), key, order)
-        return cls(source, key, tuple(order), cuts).with_rows(prepare(source))
+        reach = (neighbours.before, neighbours.after) if neighbours else (0, 0)
+        cuts = None if sample is None else Cuts.find(prepare(sample), key, order, *reach)
+        series = cls(source, key, tuple(order), cuts).with_rows(prepare(source))
+        return series._with_neighbours(neighbours) if neighbours else series
 
     @property
     def rows(self) -> DataFrame:
@@ -87,8 +104,8 @@ class Series:
         return _ordered(self.slice_key, self.order, backward)
 
     def with_rows(self, rows: DataFrame) -> Series:
-        """Apply the same cuts to other rows. `with_neighbours` needs them to include the original ones."""
-        return replace(self, frame=rows.withColumn(SLICE, self.cuts.slice_no) if self.cuts else rows)
+        """Apply the same cuts to other rows, such as a costly result that is spread like its cheap source."""
+        return replace(self, frame=self.cuts.number_slices(rows) if self.cuts else rows)
 
     def with_columns(self, **columns: Column) -> Series:
         return replace(self, frame=self.frame.withColumns(columns))
@@ -97,30 +114,6 @@ class Series:
         """For rows that are costly to produce: store them if the plan will read them more than once."""
         return replace(self, frame=materialize(self.frame, "series")) if self.cuts else self
 
-    def with_neighbours(
-        self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
-    ) -> Series:
-        """Add window `columns` that look at most `before` rows back and `after` rows ahead."""
-        if max(before, after) > SAMPLED_PER_SLICE:
-            raise ValueError(f"a slice is only sure to hold {SAMPLED_PER_SLICE} neighbouring rows")
-        added = dict(columns(self.window()))
-        if not self.cuts:
-            return self.with_columns(**added)
-        padded = self.frame.withColumn("_borrowed", F.lit(False))
-        for count, step in ((before, 1), (after, -1)):
-            if count:
-                padded = padded.unionByName(self._rows_to_lend(count, step))
-        return replace(self, frame=padded.withColumns(added).where(~F.col("_borrowed")).drop("_borrowed"))
-
-    def _rows_to_lend(self, count: int, step: int) -> DataFrame:
-        """Copies of the `count` rows at one end of each hot slice, moved into the slice beyond that end."""
-        return (
-            self.hot_rows.withColumn("_from_end", F.row_number().over(self.window(backward=step > 0)))
-            .where(F.col("_from_end") <= count)
-            .drop("_from_end")
-            .withColumns({SLICE: F.col(SLICE) + step, "_borrowed": F.lit(True)})
-        )
-
     def with_running(self, **specs: Running) -> Series:
         """Add running sums, maxima and minima over each key's whole history."""
         inside = self.with_columns(**{name: self._inside_slice(spec) for name, spec in specs.items()})
@@ -143,6 +136,27 @@ class Series:
         rank = (inside + F.zeroifnull("_carry.above")).cast("int")
         return replace(self, frame=self.join_carry(carry).withColumn(name, rank).drop("_carry"))
 
+    def summarise_runs(self, run_no: str, opens: Column, *measures: Column) -> DataFrame:
+        """The `measures` of each run of rows that starts where `opens` holds, numbered per key from 1.
+
+        A run that crosses a slice border comes in several pieces with the same `run_no`.
+        """
+        opened = opens.cast("int")
+        pieces = (
+            self.frame.withColumn("_piece", self._inside_slice(running_sum(opened)))
+            .groupBy(*self.slice_key, "_piece")
+            .agg(F.max(opened).alias("_opened"), *measures)
+        )
+        series = replace(self, frame=pieces, order=("_piece",)).computed_once()
+        return series.with_running(**{run_no: running_sum(F.col("_opened"))}).rows.drop("_piece", "_opened")
+
+    def _with_neighbours(self, neighbours: Neighbours) -> Series:
+        added = dict(neighbours.columns(self.window()))
+        if not self.cuts:
+            return self.with_columns(**added)
+        measured = self.cuts.lend_margins(self.frame).withColumns(added)
+        return replace(self, frame=measured.where(~F.col(BORROWED)).drop(BORROWED))
+
     def _inside_slice(self, spec: Running) -> Column:
         if spec.ties:
             return spec.aggregate(spec.value).over(_ordered(self.slice_key, self.order[:1], spec.backward))

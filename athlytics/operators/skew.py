@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.athlytics.minSliceRows"
 MIN_SLICE_ROWS = 65_536
 SLICES_PER_PARTITION = 8
-SAMPLED_PER_SLICE = 64
+SAMPLED_PER_SLICE = 256
 
 Transform = Callable[[DataFrame], DataFrame]
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from athlytics.operators.cuts import SLICE
 from athlytics.operators.kernels import add_columns, values
-from athlytics.operators.series import SLICE, Series
+from athlytics.operators.series import Series
 
 
 def smooth_exponentially(series: Series, name: str, target: Column, rate: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from athlytics.functions.json_text import field_types
+from athlytics.functions.json_text import json_type, marked_fields
 from athlytics.operators.columns import compute_once
 from athlytics.schema import NUMBER_FIELDS, TEXT_FIELDS
 from athlytics.sources.bronze import OK, decode_readings, is_blank
@@ -19,13 +19,16 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that devices send, when it was seen, and whether bronze keeps it."""
-    name, json_type = F.col("field_name"), F.col("json_type")
-    fits_text = name.isin(*TEXT_FIELDS) & json_type.isin("string", "null")
-    fits_number = name.isin(*NUMBER_FIELDS) & json_type.isin("number", "null")
+    name, kind = F.col("field_name"), F.col("json_type")
+    fits_text = name.isin(*TEXT_FIELDS) & kind.isin("string", "null")
+    fits_number = name.isin(*NUMBER_FIELDS) & kind.isin("number", "null")
+    keys = F.map_keys("fields")
+    is_overridden = F.array_contains(F.slice(keys, F.col("pos") + 2, F.size(keys)), F.col("key"))
     return (
-        compute_once(lines, "fields", field_types(F.col("line")))
-        .select("landed_at", F.inline("fields"))
-        .groupBy(name, json_type)
+        compute_once(lines, "fields", marked_fields(F.col("line")))
+        .select("landed_at", "fields", F.posexplode("fields"))
+        .where(~is_overridden)
+        .groupBy(F.substr("key", F.lit(2)).alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
             F.min("landed_at").alias("first_landed_at"),

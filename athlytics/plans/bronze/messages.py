@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from athlytics.functions.json_text import encode_reading
-from athlytics.operators.series import Series
+from athlytics.operators.series import Neighbours, Series
 
 OFFSET_BLOCK_BITS = 12
 
@@ -22,9 +22,8 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     def gap_to_previous_block(blocks: WindowSpec) -> dict[str, Column]:
         return {"gap_before": F.zeroifnull(F.col("first_offset") - F.lag("last_offset").over(blocks) - 1)}
 
-    blocks = Series.of(messages, "partition_id", ["block"], _offset_blocks).computed_once()
     return (
-        blocks.with_neighbours(gap_to_previous_block, before=1)
+        Series.of(messages, "partition_id", ["block"], _offset_blocks, Neighbours(gap_to_previous_block, before=1))
         .rows.groupBy("partition_id")
         .agg(
             F.sum("deliveries").alias("deliveries"),

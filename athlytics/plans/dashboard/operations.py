@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from athlytics.functions.numbers import clamp
 from athlytics.functions.rules import MAX_SPEED
 from athlytics.functions.times import instant, seconds_between
-from athlytics.operators.dedup import absent_from, least_per_key
+from athlytics.operators.dedup import least_per_key
 from athlytics.plans.readings import with_event_time
 from athlytics.plans.silver.cleaning import accepted
 from athlytics.sources.topic import decode_messages
@@ -59,7 +59,8 @@ def display_status(readings: DataFrame) -> DataFrame:
 def batch_and_live_totals(silver: DataFrame, messages: DataFrame) -> DataFrame:
     """Per athlete, the events in silver and those still only on the topic. No event counts twice."""
     on_topic = least_per_key(accepted(decode_messages(messages)), "event_uuid", ("timestamp", "athlete_id"))
-    live = absent_from(on_topic, silver, "event_uuid").select("athlete_id", "timestamp", F.lit(True).alias("live"))
+    unloaded = on_topic.join(silver, "event_uuid", "left_anti")
+    live = unloaded.select("athlete_id", "timestamp", F.lit(True).alias("live"))
     batch = silver.select("athlete_id", "timestamp", F.lit(False).alias("live"))
     return (
         with_event_time(batch.unionByName(live))

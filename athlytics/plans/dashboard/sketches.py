@@ -15,7 +15,7 @@ REGISTER_BITS = 14
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 # A percentile's rank is off by one part in this many at most.
 PERCENTILE_ACCURACY = 1_000
-# With this many counters, a frequent id's count is off by less than 0.1% of all rows.
+# With this many counters, a frequent id's count is off by less than 0.15% of all rows.
 TRACKED_IDS = 3_000
 SKETCH_MERGERS = 64
 
@@ -81,17 +81,17 @@ def busiest_sensors(bronze: DataFrame, min_share: float = 0.01) -> DataFrame:
     if min_share < 0.005:
         raise ValueError("the sketch cannot tell shares below 0.5% apart")
     # Merging in two steps keeps one task from receiving a sketch for every input partition.
-    partial = (
+    frequent = F.expr(f"approx_top_k(athlete_id, {TRACKED_IDS}, {TRACKED_IDS})")
+    sketches = (
         of_athletes(bronze)
         .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
         .groupBy("merger")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(athlete_id, {TRACKED_IDS}) AS sketch"))
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS}) AS sketch")
+        .agg(frequent.alias("frequent"))
     )
     return (
-        merged.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {round(2 / min_share)})")))
-        .where(F.col("count") >= 0.75 * min_share * F.col("total_rows"))
-        .select(F.col("item").alias("athlete_id"), F.col("count").alias("estimated_rows"), "total_rows")
+        sketches.select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("athlete_id"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .withColumn("total_rows", bronze.agg(F.count("athlete_id")).scalar())
+        .where(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))
     )

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from athlytics.functions.geo import great_circle_m
 from athlytics.functions.times import MICROS_PER_SECOND, micros_between
 from athlytics.operators.polyline import simplify_lines
-from athlytics.operators.series import running_sum
+from athlytics.operators.series import Neighbours, running_sum
 from athlytics.plans.readings import athlete_series, event_date, fixes, follows_within
 from athlytics.plans.training.efforts import KPH_PER_METRE_PER_SECOND
 
 # Fixes further apart in time than this have a pause between them, and say nothing about the way taken.
 MAX_LEG_SECONDS = 30
+FIX = ("event_time", "latitude", "longitude")
 
 
 def _fix() -> Column:
-    return F.struct("event_time", "latitude", "longitude")
+    return F.struct(*FIX)
+
+
+def _fix_at(track: WindowSpec, offset: int) -> Column:
+    return F.struct(*(F.lead(name, offset).over(track).alias(name) for name in FIX))
 
 
 def _seconds(start: Column, end: Column) -> Column:
@@ -26,7 +31,7 @@ def _seconds(start: Column, end: Column) -> Column:
 
 def daily_distance(silver: DataFrame, jump_kph: float = 50) -> DataFrame:
     """Metres and seconds on the move per athlete and day. Pauses are left out, and jumps are only counted."""
-    series = athlete_series(silver, fixes).with_neighbours(lambda track: {"start": F.lag(_fix()).over(track)}, before=1)
+    series = athlete_series(silver, fixes, Neighbours(lambda track: {"start": _fix_at(track, -1)}, before=1))
     metres, seconds = F.col("metres"), F.col("seconds")
     is_jump = metres * KPH_PER_METRE_PER_SECOND > jump_kph * seconds
     return (
@@ -48,12 +53,11 @@ def single_fix_jumps(silver: DataFrame, leap_metres: float = 100) -> DataFrame:
     """The fixes that lie over `leap_metres` from both their neighbours while those two lie close together."""
 
     def neighbours(track: WindowSpec) -> dict[str, Column]:
-        return {"previous": F.lag(_fix()).over(track), "following": F.lead(_fix()).over(track)}
+        return {"previous": _fix_at(track, -1), "following": _fix_at(track, 1)}
 
     previous, here, following = F.col("previous"), _fix(), F.col("following")
     return (
-        athlete_series(silver, fixes)
-        .with_neighbours(neighbours, before=1, after=1)
+        athlete_series(silver, fixes, Neighbours(neighbours, before=1, after=1))
         .rows.withColumns({"from_previous_m": great_circle_m(previous, here), "to_next_m": great_circle_m(here, following)})
         .where((F.col("from_previous_m") > leap_metres) & (F.col("to_next_m") > leap_metres))
         .where((_seconds(previous, here) <= MAX_LEG_SECONDS) & (_seconds(here, following) <= MAX_LEG_SECONDS))
@@ -76,10 +80,7 @@ def simplify_tracks(silver: DataFrame, tolerance_degrees: float = 0.00005, break
         is_near = F.sqrt(north * north + east * east) <= break_degrees
         return {"opens_track": ~(follows_within(track, MAX_LEG_SECONDS) & is_near)}
 
-    tracks = (
-        athlete_series(silver, points)
-        .with_neighbours(breaks, before=1)
-        .with_running(track_no=running_sum(F.col("opens_track").cast("int")))
-    )
+    series = athlete_series(silver, points, Neighbours(breaks, before=1))
+    tracks = series.with_running(track_no=running_sum(F.col("opens_track").cast("int")))
     thinned = simplify_lines(tracks, F.col("opens_track"), "longitude", "latitude", tolerance_degrees)
     return thinned.select("event_uuid", "athlete_id", "event_time", "track_no", "kept")

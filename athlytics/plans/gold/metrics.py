@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.effort import acceleration, movement_status, training_zone
 from athlytics.functions.times import millis_between
-from athlytics.operators.series import Series
+from athlytics.operators.series import Neighbours
+from athlytics.operators.skew import Transform
 from athlytics.plans.gold.leaderboards import second_series, with_standing
 from athlytics.plans.readings import athlete_series, with_event_time, with_finite_measures
 
@@ -39,8 +40,10 @@ def effort_columns() -> dict[str, Column]:
     }
 
 
-def with_effort(readings: Series) -> DataFrame:
-    return readings.with_neighbours(recent_history, before=LOOKBACK).rows.withColumns(effort_columns())
+def with_effort(source: DataFrame, prepare: Transform) -> DataFrame:
+    """The readings `prepare(source)` with the columns of `recent_history` and `effort_columns`."""
+    series = athlete_series(source, prepare, Neighbours(recent_history, before=LOOKBACK))
+    return series.rows.withColumns(effort_columns())
 
 
 def fatigue_analysis(silver: DataFrame, strict: bool = False) -> DataFrame:
@@ -53,7 +56,7 @@ def fatigue_analysis(silver: DataFrame, strict: bool = False) -> DataFrame:
     def prepare(rows: DataFrame) -> DataFrame:
         return with_finite_measures(with_event_time(rows, strict))
 
-    measured = with_effort(athlete_series(silver, prepare))
+    measured = with_effort(silver, prepare)
     seconds = second_series(silver, prepare).with_rows(with_standing(measured))
     return seconds.with_dense_rank("current_rank").rows.select(
         "event_uuid",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.times import period_no
 from athlytics.operators.dedup import absent_from
+from athlytics.operators.series import Neighbours
 from athlytics.operators.skew import Salting, Transform
 from athlytics.plans.gold.leaderboards import rank_seconds
 from athlytics.plans.gold.metrics import LOOKBACK, recent_history
@@ -47,7 +48,7 @@ class StoredMetrics:
 
     def build(self, silver: DataFrame) -> None:
         """Compute the whole history. Does nothing once the table exists."""
-        measured = athlete_series(silver, self._as_new).with_neighbours(recent_history, before=LOOKBACK)
+        measured = athlete_series(silver, self._as_new, Neighbours(recent_history, before=LOOKBACK))
         self.table.upsert(measured.rows, batch_no=0)
 
     def refresh(self, events: DataFrame) -> DataFrame:
@@ -56,12 +57,11 @@ class StoredMetrics:
         def restated(history: WindowSpec) -> dict[str, Column]:
             return {**recent_history(history), "affected": F.max("is_new").over(history.rowsBetween(-LOOKBACK, 0))}
 
-        new = materialize(self._as_new(events), "events")
-        new = materialize(absent_from(new, self.table.versions(), "event_uuid"), "new-readings")
+        new = materialize(self._as_new(events.join(self.table.versions(), "event_uuid", "left_anti")), "new")
         days = materialize(self._context_days(new), "context-days")
         context = self.table.current(narrow=_matching(days, ["athlete_id", EVENT_DATE]))
         readings = new.unionByName(context.select(*self.INPUTS, F.lit(False).alias("is_new")))
-        measured = athlete_series(readings).with_neighbours(restated, before=LOOKBACK)
+        measured = athlete_series(readings, neighbours=Neighbours(restated, before=LOOKBACK))
         return self.table.upsert(measured.rows.where("affected"))
 
     def _as_new(self, events: DataFrame) -> DataFrame:
@@ -107,8 +107,7 @@ class StoredLeaderboard:
 
     def refresh(self, events: DataFrame) -> DataFrame:
         """Rank again the seconds that unseen events fall into, and return their rows with the `old_rank`."""
-        new = materialize(self._as_new(events), "events")
-        new = materialize(absent_from(new, self.table.versions(), "event_uuid"), "new-readings")
+        new = materialize(self._as_new(events.join(self.table.versions(), "event_uuid", "left_anti")), "new")
         rivals = self.table.current(narrow=_matching(new, ["second_no"]))
         field = new.unionByName(rivals.select(*self.INPUTS, F.col("current_rank").alias("old_rank")))
         return self.table.upsert(rank_seconds(field))

@@ -16,6 +16,7 @@ from athlytics.functions.geo import great_circle_m
 from athlytics.functions.rules import is_plausible
 from athlytics.functions.times import MICROS_PER_SECOND, micros_between
 from athlytics.operators.moments import Moments, linear_form, measure_moments
+from athlytics.operators.series import Neighbours
 from athlytics.plans.readings import athlete_series, fixes
 from athlytics.plans.training.efforts import KPH_PER_METRE_PER_SECOND
 from athlytics.sources.scratch import materialize
@@ -60,8 +61,8 @@ def _with_features(silver: DataFrame) -> DataFrame:
         "speed_step": F.col("speed") - previous["speed"],
         "position_step": F.log1p(great_circle_m(previous, here)) - F.log1p(expected_metres),
     }
-    series = athlete_series(silver, lambda rows: fixes(rows.where(is_plausible())))
-    return series.with_neighbours(recent, before=JITTER_READINGS - 1).rows.select(
+    neighbours = Neighbours(recent, before=JITTER_READINGS - 1)
+    return athlete_series(silver, lambda rows: fixes(rows.where(is_plausible())), neighbours).rows.select(
         "event_uuid",
         "athlete_id",
         "event_time",

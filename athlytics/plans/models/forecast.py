@@ -12,6 +12,7 @@ from athlytics.functions.numbers import clamp
 from athlytics.functions.rules import MAX_HEART_RATE
 from athlytics.functions.times import duration, instant
 from athlytics.operators.moments import least_squares
+from athlytics.operators.series import Neighbours
 from athlytics.plans.readings import athlete_series, plausible_readings
 from athlytics.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def forecast_heart_rate(silver: DataFrame, train_before: datetime) -> DataFrame:
         }
 
     shown = ("event_uuid", "athlete_id", "event_time", "heart_rate", "future_heart_rate")
-    series = athlete_series(silver, plausible_readings).with_neighbours(example, LOOKBACK, HORIZON_READINGS)
+    series = athlete_series(silver, plausible_readings, Neighbours(example, LOOKBACK, HORIZON_READINGS))
     features = series.rows.select("features.*").columns
     examples = series.rows.where(F.col("future_time") - F.col("event_time") <= duration(HORIZON_SECONDS))
     examples = materialize(examples.select(*shown, "future_time", "features.*"), "examples")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.rules import is_plausible
 from athlytics.functions.times import duration
+from athlytics.operators.series import Neighbours
 from athlytics.plans.readings import athlete_series, of_athletes, plausible_readings
 
 MIN_POINTS = 3
@@ -52,8 +53,7 @@ def response_fit(silver: DataFrame) -> DataFrame:
 
     # Fitting the change in heart rate gives the same model, and a small error without cancellation.
     moments = (
-        athlete_series(silver, plausible_readings)
-        .with_neighbours(previous, before=1)
+        athlete_series(silver, plausible_readings, Neighbours(previous, before=1))
         .rows.where(F.col("step").between(duration(0.5), duration(1.5)))
         .withColumn("change", F.col("heart_rate") - F.col("before"))
         .groupBy("athlete_id")

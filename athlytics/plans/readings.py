@@ -10,7 +10,7 @@ from athlytics.functions.numbers import finite
 from athlytics.functions.rules import is_plausible
 from athlytics.functions.times import duration, parse_event_time
 from athlytics.operators.columns import compute_once
-from athlytics.operators.series import Series
+from athlytics.operators.series import Neighbours, Series
 from athlytics.operators.skew import Transform, unchanged
 from athlytics.schema import NUMBER_FIELDS
 
@@ -67,9 +67,9 @@ def fixes(rows: DataFrame) -> DataFrame:
     return timed_readings(located(rows))
 
 
-def athlete_series(source: DataFrame, prepare: Transform = unchanged) -> Series:
+def athlete_series(source: DataFrame, prepare: Transform = unchanged, neighbours: Neighbours | None = None) -> Series:
     """Each athlete's readings in time order."""
-    return Series.of(source, "athlete_id", TIME_ORDER, prepare)
+    return Series.of(source, "athlete_id", TIME_ORDER, prepare, neighbours)
 
 
 def event_date() -> Column:

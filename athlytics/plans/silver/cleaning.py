@@ -11,6 +11,7 @@ from athlytics.schema import BRONZE
 
 # Copies of an event may disagree. The least by these columns, with the heart rate as sent, is the event.
 COPY_ORDER = ("timestamp", "athlete_id", "heart_rate", "speed", "location")
+LANDING_ORDER = ("landed_at", *COPY_ORDER)
 
 LANDED_SILVER = f"{BRONZE}, name string, country string"
 
@@ -26,7 +27,7 @@ def least_copies(readings: DataFrame) -> DataFrame:
 
 def first_copies(readings: DataFrame) -> DataFrame:
     """One accepted row per event: the first to land, so that no later copy ever replaces a stored row."""
-    return least_per_key(accepted(readings), "event_uuid", ("landed_at", *COPY_ORDER))
+    return least_per_key(accepted(readings), "event_uuid", LANDING_ORDER)
 
 
 def cap(events: DataFrame) -> DataFrame:

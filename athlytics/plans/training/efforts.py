@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from athlytics.functions.rules import in_sensor_range
-from athlytics.operators.series import running_sum
+from athlytics.operators.series import Neighbours
 from athlytics.operators.top import first_per_group
 from athlytics.plans.gold.metrics import with_effort
 from athlytics.plans.readings import athlete_series, event_date, follows_within, timed_readings
@@ -20,7 +21,7 @@ def peak_accelerations(silver: DataFrame, places: int = 10) -> DataFrame:
     """Each day's athletes with the highest acceleration between two sound readings, and when they reached it."""
     is_sound = in_sensor_range(F.col("speed")) & in_sensor_range(F.col("prev_speed")) & (F.col("elapsed_ms") > 0)
     peaks = (
-        with_effort(athlete_series(silver, timed_readings))
+        with_effort(silver, timed_readings)
         .where(is_sound)
         .groupBy(event_date(), "athlete_id")
         .agg(
@@ -42,10 +43,14 @@ def best_efforts(silver: DataFrame, lengths: Sequence[int] = (10, 30, 60), max_g
     def stretches_ending_here(history: WindowSpec) -> dict[str, Column]:
         position = F.row_number().over(history)
         unbroken_since = F.max(F.when(~follows_within(history, max_gap_seconds), position)).over(history)
-        means = {f"mean_{length}": F.avg("speed").over(history.rowsBetween(1 - length, 0)) for length in lengths}
+        # Spark sums a sliding frame anew for each row, so long stretches are put together from short laps.
+        lap = math.gcd(*lengths)
+        lap_sum = F.sum("speed").over(history.rowsBetween(1 - lap, 0))
+        laps = [F.lag(lap_sum, back).over(history) for back in range(0, max(lengths), lap)]
+        means = {f"mean_{length}": sum(laps[: length // lap]) / length for length in lengths}
         return {"unbroken": position - unbroken_since + 1, **means}
 
-    measured = athlete_series(silver, sound).with_neighbours(stretches_ending_here, before=max(lengths) - 1)
+    measured = athlete_series(silver, sound, Neighbours(stretches_ending_here, before=max(lengths) - 1))
     efforts = (F.struct(F.lit(length).alias("effort_length"), F.col(f"mean_{length}").alias("mean")) for length in lengths)
     return (
         measured.rows.select("athlete_id", "unbroken", F.inline(F.array(*efforts)))

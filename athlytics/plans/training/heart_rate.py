@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from athlytics.functions.effort import HEART_RESPONSE, settled_heart_rate
 from athlytics.functions.numbers import is_finite
 from athlytics.functions.times import duration, period_no
-from athlytics.operators.series import Series, running_sum
+from athlytics.operators.series import Neighbours, Series, running_sum
 from athlytics.operators.smoothing import smooth_exponentially
 from athlytics.plans.readings import (
     WORKOUT_GAP_SECONDS,
@@ -72,7 +72,7 @@ def check_against_speed(silver: DataFrame, tolerance_bpm: float = 30) -> DataFra
     def response(history: WindowSpec) -> dict[str, Column]:
         return {"response": F.when(follows_within(history, WORKOUT_GAP_SECONDS), HEART_RESPONSE).otherwise(1.0)}
 
-    series = athlete_series(silver, measured).with_neighbours(response, before=1)
+    series = athlete_series(silver, measured, Neighbours(response, before=1))
     target = settled_heart_rate(F.col("speed"))
     expected = smooth_exponentially(series, "expected_heart_rate", target, F.col("response"))
     is_anomaly = F.round(F.abs(F.col("heart_rate") - F.col("expected_heart_rate")), 6) > tolerance_bpm

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from athlytics.functions.effort import zone_no
-from athlytics.operators.series import running_sum
+from athlytics.operators.series import Neighbours
 from athlytics.plans.gold.metrics import LOOKBACK, smooth_heart_rate, with_effort
 from athlytics.plans.readings import (
     WORKOUT_GAP_SECONDS,
@@ -24,7 +24,7 @@ def _share_of(whole: str) -> Column:
 def zone_shares(silver: DataFrame) -> DataFrame:
     """The number and share of each athlete's readings in each training zone."""
     return (
-        with_effort(athlete_series(silver, finite_readings))
+        with_effort(silver, finite_readings)
         .groupBy("athlete_id", "training_zone")
         .agg(F.count("*").alias("readings"))
         .withColumn("share", _share_of("athlete_id"))
@@ -34,7 +34,7 @@ def zone_shares(silver: DataFrame) -> DataFrame:
 def movement_shares(silver: DataFrame) -> DataFrame:
     """The number and share of each day's readings that accelerate, brake or hold their speed."""
     return (
-        with_effort(athlete_series(silver, finite_readings))
+        with_effort(silver, finite_readings)
         .groupBy(event_date(), "movement_status")
         .agg(F.count("*").alias("readings"), F.count_distinct("athlete_id").alias("athletes"))
         .withColumn("share", _share_of("event_date"))
@@ -52,15 +52,15 @@ def episodes(silver: DataFrame) -> DataFrame:
         }
 
     opens = ~F.col("zone_no").eqNullSafe(F.col("previous_zone_no"))
-    return (
-        athlete_series(silver, finite_readings)
-        .with_neighbours(zones, before=LOOKBACK + 1)
-        .with_running(episode_no=running_sum(opens.cast("int")))
-        .rows.groupBy("athlete_id", "episode_no", "zone_no")
-        .agg(
-            F.min("event_time").alias("start_time"),
-            F.max("event_time").alias("end_time"),
-            F.count("*").alias("readings"),
-            F.max(F.when(opens, F.col("previous_zone_no"))).alias("from_zone_no"),
-        )
+    series = athlete_series(silver, finite_readings, Neighbours(zones, before=LOOKBACK + 1))
+    # Each reading starts as an episode of its own, so the same measures merge readings and pieces of a stay.
+    single_readings = series.with_columns(
+        start_time=F.col("event_time"),
+        end_time=F.col("event_time"),
+        readings=F.lit(1),
+        from_zone_no=F.when(opens, F.col("previous_zone_no")),
     )
+    merges = {"zone_no": F.max, "start_time": F.min, "end_time": F.max, "readings": F.sum, "from_zone_no": F.max}
+    measures = [merge(name).alias(name) for name, merge in merges.items()]
+    pieces = single_readings.summarise_runs("episode_no", opens, *measures)
+    return pieces.groupBy("athlete_id", "episode_no").agg(*measures)

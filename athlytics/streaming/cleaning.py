@@ -2,58 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from athlytics.functions.json_text import reading_digest
 from athlytics.functions.times import MINUTE, duration, instant
-from athlytics.operators.dedup import absent_from
+from athlytics.operators.dedup import nulls_last
 from athlytics.plans.readings import with_event_time
-from athlytics.plans.silver.cleaning import LANDED_SILVER, accepted, cap, enrich, first_copies
+from athlytics.plans.silver.cleaning import LANDED_SILVER, LANDING_ORDER, accepted, cap, enrich
 from athlytics.schema import BRONZE, READING, READING_COLUMNS
 from athlytics.sources.batch_log import BatchLog
 from athlytics.sources.roster import one_entry_per_athlete
 from athlytics.sources.scratch import cached
-from athlytics.streaming.job import StreamJob
+from athlytics.streaming.job import StatefulJob, StreamJob
 
 
-class ResendFilter(StreamJob):
-    """Passes each distinct packet once, however late its copies come. Packets without an id all pass.
+def first_sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once, with the aggregates over its rows in the batch that first brings it. Needs update mode.
 
-    The digests in the output are the job's memory. A streaming `dropDuplicates` would keep them a second time
-    as state, and would shuffle every copy of a packet to one task; here copies merge before the shuffle.
+    A streaming `dropDuplicates` keeps an arbitrary copy and shuffles all copies to one task. An aggregation
+    can choose, and merges copies before the shuffle. A batch's time stays the same when it is replayed.
     """
+    seen = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *aggregates)
+    )
+    return seen.where("_is_new").drop("_is_new")
+
+
+class ResendFilter(StatefulJob):
+    """Passes each distinct packet once, however late its copies come. Packets without an id all pass."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.passed = BatchLog(spark, f"{folder}/passed", f"{READING}, digest binary")
+        self.output = BatchLog(spark, f"{folder}/passed", READING)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*READING_COLUMNS)
+        packets, has_id = stream.select(*READING_COLUMNS), F.isnotnull("event_uuid")
+        return first_sightings(packets.where(has_id), READING_COLUMNS).unionByName(packets.where(~has_id))
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        has_id = F.isnotnull("event_uuid")
-        packets = batch.where(has_id).distinct().withColumn("digest", F.unhex(reading_digest()))
-        with cached(packets):
-            unseen = absent_from(packets, self.passed.read(self.passed.batches(batch_no)), "digest")
-            self.passed.write_once(batch_no, unseen.unionByName(batch.where(~has_id), allowMissingColumns=True))
+    def store_new(self, batch: DataFrame, batch_no: int) -> None:
+        self.output.write(batch_no, batch)
 
 
-class LiveSilver(StreamJob):
-    """Appends each event to `silver` when its first usable copy lands, capped and enriched."""
+class LiveSilver(StatefulJob):
+    """Appends each event to silver when its first usable copy lands, capped and enriched."""
 
     def __init__(self, spark: SparkSession, folder: str, athletes: DataFrame) -> None:
         super().__init__(spark, folder)
         self.roster = one_entry_per_athlete(athletes)
-        self.silver = BatchLog(spark, f"{folder}/silver", LANDED_SILVER)
+        self.output = BatchLog(spark, f"{folder}/silver", LANDED_SILVER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return accepted(stream)
+        events = first_sightings(accepted(stream), ["event_uuid"], F.min(nulls_last(LANDING_ORDER)).alias("first"))
+        return cap(events.select("event_uuid", *(f"first.{name}" for name in LANDING_ORDER)))
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
+    def store_new(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            events = absent_from(first_copies(batch), self.silver.read(self.silver.batches(batch_no)), "event_uuid")
-            self.silver.write_once(batch_no, enrich(cap(events), self.roster, batch))
+            self.output.write(batch_no, enrich(batch, self.roster, batch))
 
 
 class LatenessGate(StreamJob):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.numbers import is_finite
 from athlytics.functions.times import period_no
+from athlytics.operators.series import Neighbours
 from athlytics.operators.skew import Salting
 from athlytics.plans.gold.leaderboards import rank_seconds
 from athlytics.plans.gold.metrics import LOOKBACK, effort_columns, recent_history
@@ -49,8 +50,8 @@ class LiveMetrics(StreamJob):
             active = batch.select("athlete_id").distinct()
             tails = self.tails.current(batch_no, lambda stored: stored.join(active, "athlete_id", "left_semi"))
             carried = tails.select("athlete_id", F.inline("tail"), F.lit(False).alias("is_new"))
-            series = athlete_series(batch).with_rows(batch.unionByName(carried))
-            with cached(series.with_neighbours(history_and_tail, LOOKBACK, LOOKBACK).rows) as measured:
+            series = athlete_series(batch, carried.unionByName, Neighbours(history_and_tail, LOOKBACK, LOOKBACK))
+            with cached(series.rows) as measured:
                 self.metrics.write_once(batch_no, measured.where("is_new").withColumns(effort_columns()))
                 tail = F.collect_list(F.struct(*self.CARRIED)).alias("tail")
                 self.tails.upsert(measured.where("in_tail").groupBy("athlete_id").agg(tail), batch_no)

@@ -52,14 +52,14 @@ def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """The bronze feed without its resent packets."""
     job = ResendFilter(spark, scratch_path(spark, "resends"))
     job.start(stream_table(spark, tables, "bronze_telemetry")).awaitTermination()
-    return job.passed.read().select(*READING_COLUMNS)
+    return job.output.read()
 
 
 def stream_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Silver as the bronze feed builds it in landing order."""
     job, bronze = LiveSilver(spark, scratch_path(spark, "silver"), read_athletes(spark, tables)), read_bronze(spark, tables)
     replay(bronze, even_time_batches(bronze, F.col("landed_at")), job.start)
-    return job.silver.read()
+    return job.output.read()
 
 
 def stream_late_rows(spark: SparkSession, tables: str) -> DataFrame:
