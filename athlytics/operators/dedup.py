@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from athlytics.operators.skew import min_slice_rows, shuffle_partitions
 
+# So many 64-bit hashes make a broadcast of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+MIN_NARROWING = 4
+
 
 def nulls_last(columns: Sequence[str]) -> Column:
     """A struct of the columns that compares by them in turn, with null above every value."""
@@ -19,19 +23,42 @@ def nulls_last(columns: Sequence[str]) -> Column:
 
 
 def least_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key with its least values of `order`. Unlike `dropDuplicates`, the choice is repeatable."""
-    least = rows.groupBy(key).agg(F.min(nulls_last(order)).alias("least"))
-    return least.select(key, *(f"least.{name}" for name in order))
+    """Each key with its least values of `order`, nulls last. Unlike `dropDuplicates`, the choice is repeatable.
+
+    Spark applies the limit of one inside every input partition first, so a key with countless copies sends one
+    row per partition through the shuffle.
+    """
+    copies = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, order))
+    placed = rows.select(key, *order, F.row_number().over(copies).alias("_place"))
+    return placed.where(F.col("_place") == 1).drop("_place")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not stored yet. Keys are unique on both sides.
+    """The rows whose key is not stored yet."""
+    # Spark would push an anti join below `least_per_key`, and so shuffle all the copies that it removes.
+    known = stored.select(key, F.lit(True).alias("_stored"))
+    return rows.join(known, key, "left").where(F.isnull("_stored")).drop("_stored")
+
 
-    An anti join can only broadcast the stored side. Narrowing that side first means that a small load costs
-    one scan of the stored key column and no shuffle of it.
+def narrowed_to(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
+    """`stored`, or a part of it that has every row whose key occurs in `load`. Both must be cheap to count.
+
+    If the load is small enough to broadcast, a join with it then scans the stored keys but does not shuffle them.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    stored_rows = stored.count()
+    if stored_rows < MIN_NARROWING * min_slice_rows(stored.sparkSession):
+        return stored
+    if load.count() > min(MAX_BROADCAST_KEYS, stored_rows / MIN_NARROWING):
+        return stored
+    hashes = load.select(F.xxhash64(key).alias("_hash")).distinct()
+    return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """`rows.subtract(stored)`, as one aggregation that merges copies before its only shuffle."""
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    seen = both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored"))
+    return seen.where(~F.col("_stored")).drop("_stored")
 
 
 def surplus_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:

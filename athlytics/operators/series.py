@@ -21,7 +21,7 @@ from athlytics.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Neighbours:
-    """Window `columns` that look at most `before` rows back and `after` rows ahead."""
+    """Window `columns` that look at most `before` rows back and `after` rows ahead. Each may use earlier ones."""
 
     columns: Callable[[WindowSpec], Mapping[str, Column]]
     before: int = 0
@@ -151,11 +151,10 @@ class Series:
         return series.with_running(**{run_no: running_sum(F.col("_opened"))}).rows.drop("_piece", "_opened")
 
     def _with_neighbours(self, neighbours: Neighbours) -> Series:
-        added = dict(neighbours.columns(self.window()))
-        if not self.cuts:
-            return self.with_columns(**added)
-        measured = self.cuts.lend_margins(self.frame).withColumns(added)
-        return replace(self, frame=measured.where(~F.col(BORROWED)).drop(BORROWED))
+        rows = self.cuts.lend_margins(self.frame) if self.cuts else self.frame
+        for name, value in neighbours.columns(self.window()).items():
+            rows = rows.withColumn(name, value)
+        return replace(self, frame=rows.where(~F.col(BORROWED)).drop(BORROWED) if self.cuts else rows)
 
     def _inside_slice(self, spec: Running) -> Column:
         if spec.ties:

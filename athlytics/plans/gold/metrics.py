@@ -18,8 +18,8 @@ LOOKBACK = 9
 GOLD_VIEW = "gold_fatigue_analysis"
 
 
-def smooth_heart_rate(history: WindowSpec, readings_ago: int = 0) -> Column:
-    return F.avg("heart_rate").over(history.rowsBetween(-LOOKBACK - readings_ago, -readings_ago))
+def smooth_heart_rate(history: WindowSpec) -> Column:
+    return F.avg("heart_rate").over(history.rowsBetween(-LOOKBACK, 0))
 
 
 def recent_history(history: WindowSpec) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from athlytics.operators.skew import Salting, Transform
 from athlytics.plans.gold.leaderboards import rank_seconds
 from athlytics.plans.gold.metrics import LOOKBACK, recent_history
 from athlytics.plans.readings import athlete_series, event_date, finite_readings, timed
-from athlytics.plans.silver.cleaning import cap, least_copies
+from athlytics.plans.silver.cleaning import cap, least_copies, unstored
 from athlytics.sources.batch_log import BATCH_NO, UpsertLog
 from athlytics.sources.dated_table import EVENT_DATE, distinct_dates, on_dates
 from athlytics.sources.scratch import materialize
@@ -20,7 +20,7 @@ from athlytics.sources.scratch import materialize
 
 def new_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The cleaned events of a bronze load that silver does not have."""
-    return cap(absent_from(least_copies(bronze), silver, "event_uuid"))
+    return cap(unstored(least_copies(bronze), silver, bronze))
 
 
 def _matching(wanted: DataFrame, keys: list[str]) -> Transform:
@@ -57,7 +57,7 @@ class StoredMetrics:
         def restated(history: WindowSpec) -> dict[str, Column]:
             return {**recent_history(history), "affected": F.max("is_new").over(history.rowsBetween(-LOOKBACK, 0))}
 
-        new = materialize(self._as_new(events.join(self.table.versions(), "event_uuid", "left_anti")), "new")
+        new = materialize(self._as_new(absent_from(events, self.table.versions(), "event_uuid")), "new")
         days = materialize(self._context_days(new), "context-days")
         context = self.table.current(narrow=_matching(days, ["athlete_id", EVENT_DATE]))
         readings = new.unionByName(context.select(*self.INPUTS, F.lit(False).alias("is_new")))
@@ -107,7 +107,7 @@ class StoredLeaderboard:
 
     def refresh(self, events: DataFrame) -> DataFrame:
         """Rank again the seconds that unseen events fall into, and return their rows with the `old_rank`."""
-        new = materialize(self._as_new(events.join(self.table.versions(), "event_uuid", "left_anti")), "new")
+        new = materialize(self._as_new(absent_from(events, self.table.versions(), "event_uuid")), "new")
         rivals = self.table.current(narrow=_matching(new, ["second_no"]))
         field = new.unionByName(rivals.select(*self.INPUTS, F.col("current_rank").alias("old_rank")))
         return self.table.upsert(rank_seconds(field))

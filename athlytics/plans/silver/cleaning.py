@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from athlytics.functions.rules import capped_heart_rate, is_missing
-from athlytics.operators.dedup import least_per_key
+from athlytics.operators.dedup import absent_from, least_per_key, narrowed_to
 from athlytics.operators.skew import Salting
 from athlytics.schema import BRONZE
 
@@ -30,6 +30,11 @@ def first_copies(readings: DataFrame) -> DataFrame:
     return least_per_key(accepted(readings), "event_uuid", LANDING_ORDER)
 
 
+def unstored(events: DataFrame, silver: DataFrame, source: DataFrame) -> DataFrame:
+    """The events that `silver` does not have yet. `source` is the cheaply scanned rows that they came from."""
+    return absent_from(events, narrowed_to(silver, source, "event_uuid"), "event_uuid")
+
+
 def cap(events: DataFrame) -> DataFrame:
     return events.withColumn("heart_rate", capped_heart_rate())
 

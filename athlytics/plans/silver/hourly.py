@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.rules import is_bad
 from athlytics.functions.times import HOUR, duration, floor_time, instant
-from athlytics.operators.dedup import absent_from
 from athlytics.plans.silver.batch_job import run_counters
-from athlytics.plans.silver.cleaning import LANDED_SILVER, cap, enrich, first_copies
+from athlytics.plans.silver.cleaning import LANDED_SILVER, cap, enrich, first_copies, unstored
 from athlytics.schema import READING
 from athlytics.sources.batch_log import BatchLog
 from athlytics.sources.roster import one_entry_per_athlete
@@ -41,7 +40,7 @@ class HourlySilver:
         if due.isEmpty():
             return
         batch_no = self.run_log.next_batch()
-        events = absent_from(first_copies(due), self.silver.read(self.silver.batches(batch_no)), "event_uuid")
+        events = unstored(first_copies(due), self.silver.read_before(batch_no), due)
         self.silver.write(batch_no, enrich(cap(events), one_entry_per_athlete(athletes), due))
         self.dead_letters.write(batch_no, due.where(is_bad()))
         so_far = {name: last[name] if last else 0 for name in COUNTERS}

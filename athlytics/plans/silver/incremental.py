@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.rules import is_bad
-from athlytics.operators.dedup import absent_from, nulls_last
+from athlytics.operators.dedup import narrowed_to, nulls_last
 from athlytics.plans.readings import with_event_date
-from athlytics.plans.silver.cleaning import COPY_ORDER, cap, enrich, least_copies
+from athlytics.plans.silver.cleaning import COPY_ORDER, cap, enrich, least_copies, unstored
 from athlytics.schema import BRONZE, SILVER, SILVER_COLUMNS
 from athlytics.sources.dated_table import DatedTable, distinct_dates, on_dates
 from athlytics.sources.json_folder import JsonFolder
@@ -25,7 +25,7 @@ class InsertOnlySilver:
 
     def adopt(self, silver: DataFrame, load: str) -> None:
         """Insert rows that are cleaned already, except for events that are stored."""
-        self._insert(self._unseen(silver), load)
+        self._insert(unstored(silver, self.table.read(), silver), load)
 
     def merge(self, bronze: DataFrame, athletes: DataFrame, load: str) -> None:
         """Quarantine the bad rows and insert the new events, however late.
@@ -33,13 +33,9 @@ class InsertOnlySilver:
         What is new is judged by the table itself, so a merge that stopped halfway can simply run again.
         """
         self.quarantine.top_up(bronze.where(is_bad()))
-        events = cap(self._unseen(least_copies(bronze)))
+        events = cap(unstored(least_copies(bronze), self.table.read(), bronze))
         self._insert(enrich(events, one_entry_per_athlete(athletes), bronze), load)
 
-    def _unseen(self, events: DataFrame) -> DataFrame:
-        self.table.finish_rewrite()
-        return absent_from(events, self.table.read(), "event_uuid")
-
     def _insert(self, silver: DataFrame, load: str) -> None:
         self.table.append(with_event_date(silver.select(*SILVER_COLUMNS, F.lit(load).alias("load"))))
 
@@ -61,19 +57,20 @@ class RefreshedSilver:
 
         Beaten rows are removed before their successors are added, so no event is ever stored twice.
         """
-        self.table.finish_rewrite()
         events = cap(least_copies(bronze).withColumn("sent_heart_rate", F.col("heart_rate")))
-        winners = enrich(self._winners(events), one_entry_per_athlete(athletes), bronze)
+        winners = _winners(events, narrowed_to(self.table.read(), bronze, "event_uuid"))
         winners = materialize(winners, "winners")
-        replacing = winners.where(F.col("rival").isNotNull())
+        replacing = winners.where("has_rival")
         if dates := distinct_dates(replacing, "rival_date"):
-            survivors = self.table.read().where(on_dates(dates)).join(replacing, "event_uuid", "left_anti")
-            self.table.rewrite_dates(dates, survivors)
-        self.table.append(with_event_date(winners.select(*SILVER_COLUMNS, "sent_heart_rate")))
-
-    def _winners(self, events: DataFrame) -> DataFrame:
-        """The events that are new or beat their stored `rival`, with the date that the rival lies under."""
-        rank = nulls_last(["sent_heart_rate" if name == "heart_rate" else name for name in COPY_ORDER])
-        stored = self.table.read().join(events.select("event_uuid"), "event_uuid", "left_semi")
-        rivals = stored.select("event_uuid", rank.alias("rival"), F.col("event_date").alias("rival_date"))
-        return events.join(rivals, "event_uuid", "left").where(F.isnull("rival") | (rank < F.col("rival")))
+            beaten = materialize(replacing.select("event_uuid"), "beaten")
+            self.table.rewrite_dates(dates, lambda stored: stored.join(beaten, "event_uuid", "left_anti"))
+        enriched = enrich(winners, one_entry_per_athlete(athletes), winners)
+        self.table.append(with_event_date(enriched.select(*SILVER_COLUMNS, "sent_heart_rate")))
+
+
+def _winners(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events that are new or beat a stored rival, with the `rival_date` that the rival lies under."""
+    rank = nulls_last(["sent_heart_rate" if name == "heart_rate" else name for name in COPY_ORDER])
+    rivals = stored.select("event_uuid", rank.alias("rival"), F.col("event_date").alias("rival_date"))
+    winners = events.join(rivals, "event_uuid", "left").where(F.isnull("rival") | (rank < F.col("rival")))
+    return winners.withColumn("has_rival", F.isnotnull("rival")).drop("rival")

@@ -76,8 +76,7 @@ def silver_roster_restatement(spark: SparkSession, tables: str) -> DataFrame:
     """Bring a copy of silver up to the current roster, and return the rows that changed."""
     silver = DatedTable(spark, scratch_path(spark, "silver"), SILVER)
     silver.append(with_event_date(read_silver(spark, tables)))
-    changed = restate_roster(silver, read_athletes(spark, tables))
-    return changed.select("event_uuid", "athlete_id", "old_name", "old_country", "name", "country")
+    return restate_roster(silver, read_athletes(spark, tables))
 
 
 def roster_upsert(spark: SparkSession, tables: str) -> DataFrame:

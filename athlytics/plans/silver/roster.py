@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from athlytics.plans.silver.cleaning import enrich
 from athlytics.schema import ROSTER, ROSTER_UPLOAD
 from athlytics.sources.batch_log import UpsertLog
-from athlytics.sources.dated_table import DatedTable, distinct_dates, on_dates
+from athlytics.sources.dated_table import EVENT_DATE, DatedTable, distinct_dates
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.roster import one_entry_per_athlete, roster_entries, unreadable_documents
 from athlytics.sources.scratch import cached, materialize
@@ -91,12 +91,15 @@ def _newer_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
 def restate_roster(silver: DatedTable, athletes: DataFrame) -> DataFrame:
     """Give stored rows the current roster's name and country, rewriting only the dates where one differs.
 
-    Returns the changed rows, with `old_name` and `old_country`.
+    Returns the changed rows, with `old_name` and `old_country` next to the new values.
     """
-    silver.finish_rewrite()
-    stored = silver.read()
-    restated = enrich(_as_old(stored), one_entry_per_athlete(athletes), stored)
-    changed = materialize(restated.where(_details_changed()), "restated")
+    roster = materialize(one_entry_per_athlete(athletes), "roster")
+
+    def restated(stored: DataFrame) -> DataFrame:
+        return enrich(_as_old(stored), roster, stored)
+
+    shown = ("event_uuid", "athlete_id", "old_name", "old_country", "name", "country")
+    changed = materialize(restated(silver.read()).where(_details_changed()).select(*shown, EVENT_DATE), "restated")
     if dates := distinct_dates(changed):
-        silver.rewrite_dates(dates, restated.where(on_dates(dates)).select(*stored.columns))
-    return changed
+        silver.rewrite_dates(dates, lambda stored: restated(stored).select(*stored.columns))
+    return changed.select(*shown)

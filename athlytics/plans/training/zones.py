@@ -45,10 +45,9 @@ def episodes(silver: DataFrame) -> DataFrame:
     """Each athlete's unbroken stays in one zone, numbered, with the zone before. A long pause ends a stay."""
 
     def zones(history: WindowSpec) -> dict[str, Column]:
-        previous_zone = zone_no(smooth_heart_rate(history, readings_ago=1))
         return {
             "zone_no": zone_no(smooth_heart_rate(history)),
-            "previous_zone_no": F.when(follows_within(history, WORKOUT_GAP_SECONDS), previous_zone),
+            "previous_zone_no": F.when(follows_within(history, WORKOUT_GAP_SECONDS), F.lag("zone_no").over(history)),
         }
 
     opens = ~F.col("zone_no").eqNullSafe(F.col("previous_zone_no"))

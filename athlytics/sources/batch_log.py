@@ -56,6 +56,10 @@ class BatchLog:
         """The rows of the given batches, by default of all complete ones."""
         return self.read_numbered(batches).drop(BATCH_NO)
 
+    def read_before(self, batch_no: int) -> DataFrame:
+        """The rows of all earlier batches, which are the same for every attempt at this one."""
+        return self.read(self.batches(before=batch_no))
+
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Like `read`, with each row's `batch_no`."""
         schema = f"{self.schema}, {BATCH_NO} bigint"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from athlytics.functions.json_text import STRICT, parse_object, single_line, text_field
+from athlytics.functions.json_text import STRICT, is_clean, parse_flat_object, parse_object, single_line, text_field
 from athlytics.operators.columns import compute_once
 from athlytics.schema import READING, READING_COLUMNS, TEXT_FIELDS
 
@@ -35,19 +35,19 @@ def decode_readings(rows: DataFrame, text: str) -> DataFrame:
     Text that is not exactly one JSON object is `malformed_json` and gives nulls. A heart rate or speed that
     is neither a number nor null is `wrong_type` and nulls only that field. Other keys are ignored.
     """
-    source, parsed = F.col(text), F.col("_parsed")
+    source, flat, parsed = F.col(text), F.col("_flat"), F.col("_parsed")
     fields = {
-        name: text_field(parsed, source, name) if name in TEXT_FIELDS else parsed[name]
-        for name in READING_COLUMNS
+        name: text_field(parsed, source, name) if name in TEXT_FIELDS else parsed[name] for name in READING_COLUMNS
     }
-    # Only the few lines with a null number are parsed again, to see whether anything stood there.
+    # Only the few unclean lines are parsed again: whole, and to see whether anything stood for a null number.
     as_sent = F.from_json(source, "heart_rate string, speed string", STRICT)
-    no_heart_rate, no_speed = parsed["heart_rate"].isNull(), parsed["speed"].isNull()
     status = (
-        F.when(parsed.isNull(), MALFORMED)
-        .when(no_heart_rate & as_sent["heart_rate"].isNotNull(), WRONG_TYPE)
-        .when(no_speed & as_sent["speed"].isNotNull(), WRONG_TYPE)
+        F.when(is_clean(flat), OK)
+        .when(parsed.isNull(), MALFORMED)
+        .when(parsed["heart_rate"].isNull() & as_sent["heart_rate"].isNotNull(), WRONG_TYPE)
+        .when(parsed["speed"].isNull() & as_sent["speed"].isNotNull(), WRONG_TYPE)
         .otherwise(OK)
     )
-    decoded = compute_once(rows, "_parsed", parse_object(source, READING))
-    return decoded.withColumns({**fields, "status": status}).drop("_parsed")
+    tried = compute_once(rows, "_flat", parse_flat_object(source, READING))
+    decoded = compute_once(tried, "_parsed", F.when(is_clean(flat), flat).otherwise(parse_object(source, READING)))
+    return decoded.withColumns({**fields, "status": status}).drop("_flat", "_parsed")

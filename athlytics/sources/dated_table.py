@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from athlytics.operators.skew import Transform
 from athlytics.sources import files
 from athlytics.sources.tables import empty_table
 
@@ -47,34 +48,17 @@ class DatedTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self.finish_rewrite()
         dated_writer(rows).parquet(self.path, mode="append")
 
-    def rewrite_dates(self, dates: Collection[date | None], rows: DataFrame) -> None:
-        """Make `rows` the whole content of `dates`, and leave the files of all other dates alone.
+    def rewrite_dates(self, dates: Collection[date | None], change: Transform) -> None:
+        """Replace the rows of `dates` by their `change`, which keeps each row's date. Other dates stay untouched.
 
-        Swapping a partition is not atomic, and `rows` usually derive from the files being replaced. So they
-        go to a journal first, from which `finish_rewrite` can complete a swap that was cut short.
+        Spark stages the new files and swaps them in only once every task has succeeded.
         """
-        journal = dated_writer(rows).options(**files.WRITE_COMMIT_MARKER, partitionOverwriteMode="static")
-        journal.parquet(self._journal, mode="overwrite")
-        self.finish_rewrite()
-        for day in dates:
-            partition = f"{EVENT_DATE}={day or UNDATED}"
-            if not files.exists(self.spark, f"{self._journal}/{partition}"):
-                empty_table(self.spark, self.schema).write.parquet(f"{self.path}/{partition}", mode="overwrite")
-
-    def finish_rewrite(self) -> None:
-        """Swap in the journal's dates if that is still to do. A writer calls this before it reads."""
-        applied = f"{self._journal}/_APPLIED"
-        is_complete = files.exists(self.spark, f"{self._journal}/{files.COMMIT_MARKER}")
-        if is_complete and not files.exists(self.spark, applied):
-            rows = DatedTable(self.spark, self._journal, self.schema).read()
-            writer = rows.write.partitionBy(EVENT_DATE).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite")
-            files.touch(self.spark, applied)
-
-    @property
-    def _journal(self) -> str:
-        # Readers of the table skip names that start with an underscore.
-        return f"{self.path}/_journal/rows"
+        old_files = set(self.read().inputFiles())
+        writer = change(self.read().where(on_dates(dates))).write.partitionBy(EVENT_DATE)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        # A dynamic overwrite passes over a date that has lost all its rows.
+        passed_over = {path.split("/")[-2] for path in old_files.intersection(self.read().inputFiles())}
+        for partition in passed_over & {f"{EVENT_DATE}={day or UNDATED}" for day in dates}:
+            empty_table(self.spark, self.schema).write.parquet(f"{self.path}/{partition}", mode="overwrite")

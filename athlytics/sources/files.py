@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
@@ -9,32 +10,33 @@ COMMIT_MARKER = "_SUCCESS"
 WRITE_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as it takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    store, location = _locate(spark, pattern)
+    store, location = locate(spark, pattern)
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     store.create(location).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     store.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    store, location = _locate(spark, source)
-    if not store.rename(location, _locate(spark, target)[1]):
+    store, location = locate(spark, source)
+    if not store.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")

@@ -9,11 +9,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from athlytics.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OWN_FOLDER = f"athlytics-{uuid.uuid4().hex}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach, inside a folder named for this application."""
+    """A new path that every executor can reach, inside a folder that belongs to this process alone."""
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made. Results that still read from it become unusable."""
+    store, folder = files.locate(spark, _own_folder(spark))
+    store.delete(folder, True)
+
+
+def _own_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared is None:
@@ -21,7 +34,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="athlytics-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/athlytics-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/{OWN_FOLDER}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from athlytics.operators.skew import shuffle_partitions
 from athlytics.schema import TABLES
 
+BATCH_BYTES_PER_PARTITION = 2**30
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
@@ -15,7 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream of its files, from the first one on."""
     # The file source refuses a path that names a single file, but takes a pattern that matches one.
-    return spark.readStream.schema(TABLES[name]).parquet(table_path(folder, f"{{{name}}}"))
+    return stream_files(spark, table_path(folder, f"{{{name}}}"), TABLES[name])
+
+
+def stream_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A growing folder of Parquet files as a stream. A backlog comes in batches that fit the shuffle."""
+    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def table_path(folder: str, name: str) -> str:

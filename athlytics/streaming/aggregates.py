@@ -14,21 +14,24 @@ from athlytics.plans.dashboard.sketches import distinct_sketch
 from athlytics.plans.readings import timed, timed_readings
 from athlytics.plans.silver.cleaning import accepted, cap
 from athlytics.sources.batch_log import UpsertLog
-from athlytics.streaming.job import StatefulJob
+from athlytics.streaming.job import StreamJob
 
 
-class LiveTable(StatefulJob):
+class LiveTable(StreamJob):
     """Upserts the groups that each batch changes. They are totals, so a replayed batch adds nothing."""
 
+    output_mode = "update"
     schema: str
     key: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = UpsertLog(spark, f"{folder}/table", self.schema, self.key)
-        self.output = self.table.changes
 
-    def store_new(self, batch: DataFrame, batch_no: int) -> None:
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        if self.table.changes.has(batch_no):
+            # The upsert will skip this batch, but Spark only saves the state of one that was read to the end.
+            batch.write.format("noop").mode("append").save()
         self.table.upsert(batch, batch_no)
 
     def read(self) -> DataFrame:

@@ -2,66 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.times import MINUTE, duration, instant
-from athlytics.operators.dedup import nulls_last
-from athlytics.plans.readings import with_event_time
-from athlytics.plans.silver.cleaning import LANDED_SILVER, LANDING_ORDER, accepted, cap, enrich
+from athlytics.operators.dedup import narrowed_to, unseen_rows
+from athlytics.plans.readings import with_event_date, with_event_time
+from athlytics.plans.silver.cleaning import LANDED_SILVER, cap, enrich, first_copies, unstored
 from athlytics.schema import BRONZE, READING, READING_COLUMNS
 from athlytics.sources.batch_log import BatchLog
+from athlytics.sources.dated_table import EVENT_DATE, distinct_dates, on_dates
 from athlytics.sources.roster import one_entry_per_athlete
-from athlytics.sources.scratch import cached
-from athlytics.streaming.job import StatefulJob, StreamJob
+from athlytics.streaming.job import StreamJob
 
 
-def first_sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each key once, with the aggregates over its rows in the batch that first brings it. Needs update mode.
+class ResendFilter(StreamJob):
+    """Appends each distinct packet to `passed` once, however late its copies come. Packets without an id all pass.
 
-    A streaming `dropDuplicates` keeps an arbitrary copy and shuffles all copies to one task. An aggregation
-    can choose, and merges copies before the shuffle. A batch's time stays the same when it is replayed.
+    The output is the job's only memory, so there is no state that grows with it. A resend carries the time of its
+    original, and so a batch looks only at the event dates that occur in it.
     """
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *aggregates)
-    )
-    return seen.where("_is_new").drop("_is_new")
-
-
-class ResendFilter(StatefulJob):
-    """Passes each distinct packet once, however late its copies come. Packets without an id all pass."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.output = BatchLog(spark, f"{folder}/passed", READING)
+        self.passed = BatchLog(spark, f"{folder}/passed", f"{READING}, {EVENT_DATE} date", partition_by=(EVENT_DATE,))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        packets, has_id = stream.select(*READING_COLUMNS), F.isnotnull("event_uuid")
-        return first_sightings(packets.where(has_id), READING_COLUMNS).unionByName(packets.where(~has_id))
+        return stream.select(*READING_COLUMNS)
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        packets, has_id = with_event_date(batch), F.isnotnull("event_uuid")
+        earlier = self.passed.read_before(batch_no)
+        if batch_no:
+            earlier = narrowed_to(earlier.where(on_dates(distinct_dates(packets))), batch, "event_uuid")
+        fresh = unseen_rows(packets.where(has_id), earlier)
+        self.passed.write_once(batch_no, fresh.unionByName(packets.where(~has_id)))
 
-    def store_new(self, batch: DataFrame, batch_no: int) -> None:
-        self.output.write(batch_no, batch)
+    def read(self) -> DataFrame:
+        return self.passed.read().drop(EVENT_DATE)
 
 
-class LiveSilver(StatefulJob):
-    """Appends each event to silver when its first usable copy lands, capped and enriched."""
+class LiveSilver(StreamJob):
+    """Appends each event to `silver` when its first usable copy lands, capped and enriched.
+
+    Known events are looked up in the id column of silver itself. A state store that never forgets would hold a
+    second copy of the table, and every scheduled start would have to load it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, athletes: DataFrame) -> None:
         super().__init__(spark, folder)
         self.roster = one_entry_per_athlete(athletes)
-        self.output = BatchLog(spark, f"{folder}/silver", LANDED_SILVER)
+        self.silver = BatchLog(spark, f"{folder}/silver", LANDED_SILVER)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        events = first_sightings(accepted(stream), ["event_uuid"], F.min(nulls_last(LANDING_ORDER)).alias("first"))
-        return cap(events.select("event_uuid", *(f"first.{name}" for name in LANDING_ORDER)))
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        events = unstored(first_copies(batch), self.silver.read_before(batch_no), batch)
+        self.silver.write_once(batch_no, enrich(cap(events), self.roster, batch))
 
-    def store_new(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            self.output.write(batch_no, enrich(batch, self.roster, batch))
+    def read(self) -> DataFrame:
+        return self.silver.read()
 
 
 class LatenessGate(StreamJob):
@@ -71,6 +69,7 @@ class LatenessGate(StreamJob):
     This one is kept in the `ledger`, one row per batch, and only follows rows that were sent before they landed.
     """
 
+    JUDGED = f"{BRONZE}, event_time timestamp_ntz, verdict string"
     LEDGER = (
         "landed_date date, watermark timestamp_ntz, on_time bigint, late bigint, unusable bigint, "
         "next_watermark timestamp_ntz"
@@ -79,25 +78,25 @@ class LatenessGate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = 10 * MINUTE) -> None:
         super().__init__(spark, folder)
         self.limit_seconds = limit_seconds
-        self.live = BatchLog(spark, f"{folder}/live", BRONZE)
-        self.side = BatchLog(spark, f"{folder}/side", f"{BRONZE}, verdict string")
+        self.live = BatchLog(spark, f"{folder}/live", self.JUDGED)
+        self.side = BatchLog(spark, f"{folder}/side", self.JUDGED)
         self.ledger = BatchLog(spark, f"{folder}/ledger", self.LEDGER)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return with_event_time(stream)
-
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        previous = self.ledger.read(self.ledger.batches(batch_no)[-1:]).first()
-        watermark = instant(previous and previous.next_watermark)
+        watermark = instant(self.ledger.read([batch_no - 1]).first().next_watermark if batch_no else None)
         usable_time = F.when(F.col("event_time") <= F.col("landed_at"), F.col("event_time"))
         verdict = F.when(usable_time.isNull(), "unusable").when(usable_time < watermark, "late").otherwise("on_time")
-        with cached(batch.withColumn("verdict", verdict)) as judged:
-            self.live.write_once(batch_no, judged.where(F.col("verdict") == "on_time"))
-            self.side.write_once(batch_no, judged.where(F.col("verdict") != "on_time"))
-            entry = judged.agg(
-                F.max("landed_at").cast("date").alias("landed_date"),
-                watermark.alias("watermark"),
-                *(F.count_if(F.col("verdict") == name).alias(name) for name in ("on_time", "late", "unusable")),
-                F.greatest(watermark, F.max(usable_time) - duration(self.limit_seconds)).alias("next_watermark"),
-            )
-            self.ledger.write_once(batch_no, entry)
+        judged = with_event_time(batch).withColumn("verdict", verdict)
+        self.live.write_once(batch_no, judged.where(F.col("verdict") == "on_time"))
+        self.side.write_once(batch_no, judged.where(F.col("verdict") != "on_time"))
+        written = self.live.read([batch_no]).unionByName(self.side.read([batch_no]))
+        entry = written.agg(
+            F.max("landed_at").cast("date").alias("landed_date"),
+            watermark.alias("watermark"),
+            *(F.count_if(F.col("verdict") == name).alias(name) for name in ("on_time", "late", "unusable")),
+            F.greatest(watermark, F.max(usable_time) - duration(self.limit_seconds)).alias("next_watermark"),
+        )
+        self.ledger.write_once(batch_no, entry)
+
+    def read(self) -> DataFrame:
+        return self.ledger.read().drop("next_watermark")

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from athlytics.functions.numbers import is_finite
-from athlytics.functions.times import period_no
-from athlytics.operators.series import Neighbours
 from athlytics.operators.skew import Salting
-from athlytics.plans.gold.leaderboards import rank_seconds
-from athlytics.plans.gold.metrics import LOOKBACK, effort_columns, recent_history
-from athlytics.plans.readings import athlete_series, finite_readings, timed
+from athlytics.plans.gold.leaderboards import rank_seconds, with_standing
+from athlytics.plans.gold.metrics import LOOKBACK, with_effort
+from athlytics.plans.readings import TIME_ORDER, finite_readings, timed
 from athlytics.sources.batch_log import BatchLog, UpsertLog
 from athlytics.sources.scratch import cached
 from athlytics.streaming.job import StreamJob
@@ -30,8 +28,8 @@ class LiveMetrics(StreamJob):
         "tail array<struct<event_uuid string, event_time timestamp_ntz, heart_rate double, speed double>>"
     )
     METRICS = (
-        "event_uuid string, athlete_id string, event_time timestamp_ntz, smooth_heart_rate double, "
-        "acceleration_kph_s double, training_zone string, movement_status string"
+        "event_uuid string, athlete_id string, event_time timestamp_ntz, heart_rate double, speed double, "
+        "smooth_heart_rate double, acceleration_kph_s double, training_zone string, movement_status string"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -40,21 +38,29 @@ class LiveMetrics(StreamJob):
         self.tails = UpsertLog(spark, f"{folder}/tails", self.TAILS, ["athlete_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return finite_readings(stream).select("athlete_id", *self.CARRIED, F.lit(True).alias("is_new"))
+        return stream.select("event_uuid", "athlete_id", "timestamp", "heart_rate", "speed")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        def history_and_tail(history: WindowSpec) -> dict[str, Column]:
-            return {**recent_history(history), "in_tail": F.lead(F.lit(False), LOOKBACK, True).over(history)}
+        active = batch.select("athlete_id").distinct()
+        tails = self.tails.current(batch_no, lambda stored: stored.join(active, "athlete_id", "left_semi"))
+        with cached(tails.select("athlete_id", F.inline("tail"))) as carried:
 
-        with cached(batch):
-            active = batch.select("athlete_id").distinct()
-            tails = self.tails.current(batch_no, lambda stored: stored.join(active, "athlete_id", "left_semi"))
-            carried = tails.select("athlete_id", F.inline("tail"), F.lit(False).alias("is_new"))
-            series = athlete_series(batch, carried.unionByName, Neighbours(history_and_tail, LOOKBACK, LOOKBACK))
-            with cached(series.rows) as measured:
-                self.metrics.write_once(batch_no, measured.where("is_new").withColumns(effort_columns()))
-                tail = F.collect_list(F.struct(*self.CARRIED)).alias("tail")
-                self.tails.upsert(measured.where("in_tail").groupBy("athlete_id").agg(tail), batch_no)
+            def after_carried(rows: DataFrame) -> DataFrame:
+                new = finite_readings(rows).select(*carried.columns, F.lit(True).alias("is_new"))
+                return new.unionByName(carried, allowMissingColumns=True)
+
+            self.metrics.write_once(batch_no, with_effort(batch, after_carried).where("is_new"))
+            known = self.metrics.read([batch_no]).select(*carried.columns).unionByName(carried)
+            self.tails.upsert(self._tails(known), batch_no)
+
+    def read(self) -> DataFrame:
+        return self.metrics.read().drop("heart_rate", "speed")
+
+    def _tails(self, readings: DataFrame) -> DataFrame:
+        # Spark trims every input partition to the limit before it shuffles.
+        age = F.row_number().over(Window.partitionBy("athlete_id").orderBy(*map(F.desc, TIME_ORDER)))
+        newest = readings.withColumn("age", age).where(F.col("age") <= LOOKBACK)
+        return newest.groupBy("athlete_id").agg(F.collect_list(F.struct(*self.CARRIED)).alias("tail"))
 
 
 class LivePodium(StreamJob):
@@ -64,10 +70,9 @@ class LivePodium(StreamJob):
     """
 
     PLACES = 3
-    INPUTS = ("event_uuid", "event_time", "second_no", "athlete_id", "name", "speed")
     SCHEMA = (
         "event_uuid string, second_start timestamp_ntz, athlete_id string, name string, speed_kph double, "
-        "current_rank int, event_time timestamp_ntz, second_no bigint, speed double"
+        "current_rank int, timestamp string, second_no bigint, speed double"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -75,23 +80,20 @@ class LivePodium(StreamJob):
         self.table = UpsertLog(spark, f"{folder}/podium", self.SCHEMA, ["event_uuid"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        contenders = timed(stream.where(is_finite(F.col("speed"))))
-        return contenders.withColumn("second_no", period_no(F.col("event_time"), 1)).select(*self.INPUTS)
+        return stream.where(is_finite(F.col("speed"))).select("event_uuid", "timestamp", "athlete_id", "name", "speed")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         def in_touched_seconds(stored: DataFrame) -> DataFrame:
-            seconds = batch.select("second_no").distinct()
+            seconds = with_standing(timed(batch)).select("second_no").distinct()
             return Salting.of(stored, ["second_no"]).join(stored, seconds, "event_uuid", "left_semi")
 
-        with cached(batch):
-            holders = self.table.current(batch_no, in_touched_seconds).where(self._on_podium())
-            holders = holders.select(*self.INPUTS, F.lit(True).alias("was_on_podium"))
-            ranked = rank_seconds(batch.unionByName(holders, allowMissingColumns=True))
-            # Storing a former holder with its new, lower rank is what takes it off the podium.
-            self.table.upsert(ranked.where(self._on_podium() | F.col("was_on_podium")), batch_no)
+        holders = self.table.current(batch_no, in_touched_seconds).where(self._on_podium())
+        field = batch.unionByName(holders.select(*batch.columns, F.lit(True).alias("held")), allowMissingColumns=True)
+        # Storing a former holder with its new, lower rank is what takes it off the podium.
+        self.table.upsert(rank_seconds(field, timed).where(self._on_podium() | F.col("held")), batch_no)
 
     def read(self) -> DataFrame:
-        return self.table.current().where(self._on_podium()).drop("event_time", "second_no", "speed")
+        return self.table.current().where(self._on_podium()).drop("timestamp", "second_no", "speed")
 
     def _on_podium(self) -> Column:
         return F.col("current_rank") <= self.PLACES

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from athlytics.functions.json_text import single_line
 from athlytics.functions.rules import is_over_limit
 from athlytics.plans.silver.cleaning import accepted
-from athlytics.schema import MESSAGE, READING
+from athlytics.schema import MESSAGE, READING, READING_COLUMNS
 from athlytics.sources.batch_log import BatchLog
-from athlytics.sources.bronze import MALFORMED
+from athlytics.sources.bronze import MALFORMED, decode_readings
 from athlytics.sources.scratch import cached
 from athlytics.sources.topic import decode_messages
 from athlytics.streaming.job import StreamJob
@@ -41,6 +41,9 @@ class BronzeLanding(StreamJob):
         self.bronze.write_once(batch_no, batch.where(line.isNotNull()).select(single_line(line).alias("line")))
         self.quarantine.write_once(batch_no, batch.where(line.isNull()))
 
+    def read(self) -> DataFrame:
+        return decode_readings(self.bronze.read(), "line").select(*READING_COLUMNS)
+
 
 class QuarantineSplit(StreamJob):
     """Sends each message to `accepted`, to `quarantine`, or to both if its heart rate only needs capping."""
@@ -65,7 +68,7 @@ class QuarantineSplit(StreamJob):
             self.accepted.write_once(batch_no, accepted(batch))
             self.quarantine.write_once(batch_no, batch.where(F.isnotnull("reason")))
 
-    def deliveries(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Which message is in which `sink`, and for what `reason`."""
         passed, held = (
             log.read().select(F.lit(sink).alias("sink"), "partition_id", "msg_offset", "reason")

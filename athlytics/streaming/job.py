@@ -9,8 +9,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from athlytics.sources.batch_log import BatchLog
-
 # No row is dropped for being late, so state only grows. It is kept on disk instead of on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,6 +34,10 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         """Write a batch's results. After a crash, Spark calls this again with the same batch and number."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result so far. Any process can read it, also while the job runs."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` so often, or by default until all that is available now has been stored."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -50,24 +52,6 @@ class StreamJob(ABC):
             return writer.start()
 
 
-class StatefulJob(StreamJob):
-    """A job whose `transform` aggregates. Each batch holds the groups that changed, and goes to `output`."""
-
-    output_mode = "update"
-    output: BatchLog
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        if self.output.has(batch_no):
-            # There is nothing to write, but Spark only saves the state of a batch that was read to the end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.store_new(batch, batch_no)
-
-    @abstractmethod
-    def store_new(self, batch: DataFrame, batch_no: int) -> None:
-        """Write a batch that `output` does not have yet."""
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the user has not chosen. A query keeps those that it starts with."""

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.times import DAY, parse_event_time, period_no
-from athlytics.schema import READING_COLUMNS
-from athlytics.sources.bronze import decode_readings
 from athlytics.sources.replay import even_time_batches, replay
 from athlytics.sources.scratch import scratch_path
 from athlytics.sources.tables import read_athletes, read_bronze, read_silver, read_table, stream_table
@@ -17,14 +15,23 @@ from athlytics.streaming.cleaning import LatenessGate, LiveSilver, ResendFilter
 from athlytics.streaming.gold import LiveMetrics, LivePodium
 from athlytics.streaming.health import MonitoredLanding
 from athlytics.streaming.ingest import BronzeLanding, QuarantineSplit
+from athlytics.streaming.job import StreamJob
 from athlytics.streaming.silences import SilenceAlerts
 
 
+def _drained(job: StreamJob, tables: str, name: str) -> DataFrame:
+    job.start(stream_table(job.spark, tables, name)).awaitTermination()
+    return job.read()
+
+
+def _replayed(job: StreamJob, rows: DataFrame, time: Column) -> DataFrame:
+    replay(rows, even_time_batches(rows, time), job.start)
+    return job.read()
+
+
 def topic_to_bronze(spark: SparkSession, tables: str) -> DataFrame:
     """Land the topic as JSON lines, and return the readings in the bronze folder."""
-    job = BronzeLanding(spark, scratch_path(spark, "landing"))
-    job.start(stream_table(spark, tables, "topic_messages")).awaitTermination()
-    return decode_readings(job.bronze.read(), "line").select(*READING_COLUMNS)
+    return _drained(BronzeLanding(spark, scratch_path(spark, "landing")), tables, "topic_messages")
 
 
 def topic_to_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,78 +43,62 @@ def topic_to_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_quarantine_split(spark: SparkSession, tables: str) -> DataFrame:
     """Validate the topic's messages, and return which sinks took each."""
-    job = QuarantineSplit(spark, scratch_path(spark, "split"))
-    job.start(stream_table(spark, tables, "topic_messages")).awaitTermination()
-    return job.deliveries()
+    return _drained(QuarantineSplit(spark, scratch_path(spark, "split")), tables, "topic_messages")
 
 
 def stream_health_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """Let ingestion catch up with the topic in broker order, and return its health after each batch."""
-    job, topic = MonitoredLanding(spark, scratch_path(spark, "landing")), read_table(spark, tables, "topic_messages")
+    job = MonitoredLanding(spark, scratch_path(spark, "landing"))
+    topic = read_table(spark, tables, "topic_messages")
     replay(topic, even_time_batches(topic, F.col("broker_time")), job.start)
     return job.health(topic)
 
 
 def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """The bronze feed without its resent packets."""
-    job = ResendFilter(spark, scratch_path(spark, "resends"))
-    job.start(stream_table(spark, tables, "bronze_telemetry")).awaitTermination()
-    return job.output.read()
+    return _drained(ResendFilter(spark, scratch_path(spark, "resends")), tables, "bronze_telemetry")
 
 
 def stream_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Silver as the bronze feed builds it in landing order."""
-    job, bronze = LiveSilver(spark, scratch_path(spark, "silver"), read_athletes(spark, tables)), read_bronze(spark, tables)
-    replay(bronze, even_time_batches(bronze, F.col("landed_at")), job.start)
-    return job.output.read()
+    job = LiveSilver(spark, scratch_path(spark, "silver"), read_athletes(spark, tables))
+    return _replayed(job, read_bronze(spark, tables), F.col("landed_at"))
 
 
 def stream_late_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Feed bronze one landing date at a time, and return each batch's watermark and counts."""
     job = LatenessGate(spark, scratch_path(spark, "lateness"))
     replay(read_bronze(spark, tables), period_no(F.col("landed_at"), DAY), job.start)
-    return job.ledger.read().drop("next_watermark")
+    return job.read()
 
 
 def stream_sensor_silences(spark: SparkSession, tables: str) -> DataFrame:
     """The open and closed alerts for sensors that sent nothing for five minutes."""
-    job = SilenceAlerts(spark, scratch_path(spark, "silences"))
     signs = read_bronze(spark, tables).select("athlete_id", "landed_at")
-    replay(signs, even_time_batches(signs, F.col("landed_at")), job.start)
-    return job.alerts.current()
+    return _replayed(SilenceAlerts(spark, scratch_path(spark, "silences")), signs, F.col("landed_at"))
 
 
 def stream_minute_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """Volume, bad rows, newest reading and active sensors per minute of event time."""
-    job = MinuteFigures(spark, scratch_path(spark, "minutes"))
-    job.start(stream_table(spark, tables, "bronze_telemetry")).awaitTermination()
-    return job.read()
+    return _drained(MinuteFigures(spark, scratch_path(spark, "minutes")), tables, "bronze_telemetry")
 
 
 def stream_athlete_state(spark: SparkSession, tables: str) -> DataFrame:
     """Each athlete's newest accepted reading."""
-    job = NewestReadings(spark, scratch_path(spark, "newest"))
-    job.start(stream_table(spark, tables, "bronze_telemetry")).awaitTermination()
-    return job.read()
+    return _drained(NewestReadings(spark, scratch_path(spark, "newest")), tables, "bronze_telemetry")
 
 
 def stream_red_zone_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The sliding half minutes in which an athlete's heart rate averaged in the top zone."""
-    job = RedZoneAlerts(spark, scratch_path(spark, "red-zone"))
-    job.start(stream_table(spark, tables, "warehouse_telemetry")).awaitTermination()
-    return job.read()
+    return _drained(RedZoneAlerts(spark, scratch_path(spark, "red-zone")), tables, "warehouse_telemetry")
 
 
 def stream_gold_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading's effort metrics, computed as the history streams by in event-time order."""
-    job = LiveMetrics(spark, scratch_path(spark, "metrics"))
     readings = read_silver(spark, tables).drop("location", "name", "country")
-    replay(readings, even_time_batches(readings, parse_event_time(F.col("timestamp"))), job.start)
-    return job.metrics.read()
+    return _replayed(LiveMetrics(spark, scratch_path(spark, "metrics")), readings, parse_event_time(F.col("timestamp")))
 
 
 def stream_live_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """The podium of every second."""
-    job = LivePodium(spark, scratch_path(spark, "podium"))
-    job.start(stream_table(spark, tables, "warehouse_telemetry")).awaitTermination()
-    return job.read()
+    return _drained(LivePodium(spark, scratch_path(spark, "podium")), tables, "warehouse_telemetry")

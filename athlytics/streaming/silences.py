@@ -33,10 +33,13 @@ class SilenceAlerts(StreamJob):
         return stream.select("athlete_id", F.col("landed_at").alias("last_seen"), F.lit(False).alias("is_silent"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch), cached(self._changed_spells(batch, self.sensors.current(batch_no))) as spells:
+        with cached(self._changed_spells(batch, self.sensors.current(batch_no))) as spells:
             self.alerts.upsert(spells.where("is_silent"), batch_no)
             self.sensors.upsert(spells.where(F.isnull("resumed_at")), batch_no)
 
+    def read(self) -> DataFrame:
+        return self.alerts.current()
+
     def _changed_spells(self, batch: DataFrame, sensors: DataFrame) -> DataFrame:
         """The end of each spell of activity and what followed it, leaving out alerts that just stay open."""
         signs = of_athletes(batch).unionByName(sensors)
