@@ -1,9 +1,10 @@
-"""All queries by name. A query takes a session and a folder of tables, and returns a DataFrame."""
+"""All queries and live jobs by name. A query takes a session and a folder of tables, and returns a DataFrame."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,39 @@ from athlytics.plans.models import queries as models
 from athlytics.plans.quality import queries as quality
 from athlytics.plans.silver import queries as silver
 from athlytics.plans.training import queries as training
+from athlytics.schema import BRONZE, MESSAGE, SILVER
 from athlytics.streaming import queries as streaming
+from athlytics.streaming.aggregates import MinuteFigures, NewestReadings, RedZoneAlerts
+from athlytics.streaming.cleaning import LatenessGate, ResendFilter
+from athlytics.streaming.gold import LiveMetrics, LivePodium
+from athlytics.streaming.ingest import QuarantineSplit
+from athlytics.streaming.job import StreamJob
+from athlytics.streaming.silences import SilenceAlerts
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (bronze, silver, gold, quality, dashboard, training, geo, models, streaming)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules define and do not mark as private, in the order of their source."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = public_functions(
+    bronze, silver, gold, quality, dashboard, training, geo, models, streaming
+)
+
+# The jobs that need nothing but a stream and a folder, each with the schema of its stream.
+STREAM_JOBS: dict[str, tuple[type[StreamJob], str]] = {
+    "quarantine": (QuarantineSplit, MESSAGE),
+    "resends": (ResendFilter, BRONZE),
+    "lateness": (LatenessGate, BRONZE),
+    "silences": (SilenceAlerts, BRONZE),
+    "minutes": (MinuteFigures, BRONZE),
+    "newest": (NewestReadings, BRONZE),
+    "red-zone": (RedZoneAlerts, SILVER),
+    "metrics": (LiveMetrics, SILVER),
+    "podium": (LivePodium, SILVER),
 }

@@ -39,9 +39,14 @@ def instant(moment: datetime | None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def as_utc(zoned: Column) -> Column:
+    """A TIMESTAMP, such as Spark gives for a file or a Kafka record, as the time that UTC clocks showed."""
+    return instant(EPOCH) + duration(1e-6) * F.unix_micros(zoned)
+
+
 def duration(seconds: float) -> Column:
     """A literal interval, to add to a time or to compare with the difference of two."""
-    return F.expr(f"INTERVAL '{seconds}' SECOND")
+    return F.expr(f"INTERVAL '{seconds:f}' SECOND")
 
 
 def micros_between(start: Column, end: Column) -> Column:

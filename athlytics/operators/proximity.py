@@ -7,13 +7,15 @@ overlap are stitched together through the points they share.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
@@ -23,8 +25,8 @@ from athlytics.operators.skew import Salting, min_slice_rows
 from athlytics.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
-TILE = tuple(f"_tile_{axis}" for axis in AXES)
-LINKS_PER_TILE_SIDE = 128
+LINKS_PER_LARGE_TILE = 128
+LINKS_PER_SMALL_TILE = 4
 # A cube of this side, in link distances, has a diagonal below 1, and a link spans at most two cube borders.
 CUBE_SIDE = 0.57
 
@@ -36,9 +38,9 @@ def proximity_clusters(points: DataFrame, link_distance: float, within: Sequence
     back with `cluster`, the least id in its cluster, and `cluster_weight`, the sum of its weights.
     """
     points = materialize(points, "points")
-    copies, unit = _split_crowded_tiles(_tile_copies(points, link_distance), (*within, *TILE), points.count())
-    opens = F.row_number().over(Window.partitionBy(*unit).orderBy("id")) == 1
-    in_order = copies.withColumn("_opens", opens).sortWithinPartitions(*unit, "id")
+    units = _units_of_work(points, link_distance, within)
+    opens = F.row_number().over(Window.partitionBy(*units.key).orderBy("id")) == 1
+    in_order = units.rows.withColumn("_opens", opens).sortWithinPartitions(*units.key, "id")
     labelled = add_columns(
         in_order.select(*points.columns, "_opens", "_home", "_shared"),
         partial(_label_pieces, link_distance),
@@ -49,44 +51,60 @@ def proximity_clusters(points: DataFrame, link_distance: float, within: Sequence
     return _stitch(materialize(labelled.drop(*AXES, "_opens"), "pieces"))
 
 
-def _tile_copies(points: DataFrame, link_distance: float) -> DataFrame:
-    """Each point in its `_home` tile and, if it is `_shared`, in the lower tiles that it is in reach of."""
-    side, reach = link_distance * LINKS_PER_TILE_SIDE, link_distance * 1.001
-    is_home, is_shared = F.lit(True), F.lit(False)
-    for axis, tile in zip(AXES, TILE):
-        own, lowest = (F.floor((F.col(axis) - shift) / side + 0.5) for shift in (0, reach))
-        points = points.withColumn(tile, F.explode(F.sequence(lowest, own)))
-        is_home, is_shared = is_home & (F.col(tile) == own), is_shared | (lowest < own)
-    return points.withColumns({"_home": is_home, "_shared": is_shared})
+def _units_of_work(points: DataFrame, link_distance: float, within: Sequence[str]) -> _Units:
+    """Copies of the points in units that each fit a task, such that every link lies whole in some unit.
 
-
-def _split_crowded_tiles(copies: DataFrame, tile: Sequence[str], total: int) -> tuple[DataFrame, Sequence[str]]:
-    """Deal the points of an overfull tile into shards, and make each pair of shards a unit of work.
-
-    Any two points still meet in some unit, and no unit outgrows a task. Returns the rows and the unit's key.
+    Large tiles need the fewest copies. Only a crowded one is cut into small tiles, and only a small one that is
+    still crowded, with its points a few centimetres apart, into shards.
     """
-    shard_rows = min_slice_rows(copies.sparkSession)
-    if total <= 2 * shard_rows:
-        return copies, tile
-    shards = F.ceil(F.count("*") / shard_rows).alias("_shards")
-    crowded = materialize(copies.groupBy(*tile).agg(shards).where(F.col("_shards") > 2), "crowded")
-    if crowded.isEmpty():
-        return copies, tile
-    own, partner = F.pmod(F.xxhash64("id"), F.col("_shards")), F.col("_partner")
-    paired = (
-        Salting.of(copies, tile)
-        .join(copies, crowded, spread_by="id", how="left")
-        .fillna({"_shards": 1})
-        .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-        .withColumns(
+    whole = _Units(points.withColumns({"_home": F.lit(True), "_shared": F.lit(False)}), tuple(within))
+    units = whole.in_tiles(link_distance, F.lit(LINKS_PER_LARGE_TILE))
+    if points.count() > 2 * min_slice_rows(points.sparkSession) and (crowded := units.if_crowded()):
+        units = crowded.in_tiles(link_distance, F.when(F.col("_shards") > 1, LINKS_PER_SMALL_TILE).otherwise(math.inf))
+        if crowded := units.if_crowded():
+            units = crowded.in_shard_pairs()
+    return units
+
+
+@dataclass(frozen=True)
+class _Units:
+    """Points grouped by the columns of `key`. A point in several units is `_shared`, and at `_home` in one."""
+
+    rows: DataFrame
+    key: tuple[str, ...]
+
+    def in_tiles(self, link_distance: float, links_per_side: Column) -> _Units:
+        """Put each point in its own tile and in the lower tiles that it is in reach of."""
+        side, reach = link_distance * links_per_side, link_distance * 1.001
+        rows, key, is_home, is_shared = self.rows, self.key, F.col("_home"), F.col("_shared")
+        for axis in AXES:
+            tile = f"_tile_{len(key)}"
+            own, lowest = (F.floor((F.col(axis) - shift) / side + 0.5) for shift in (0, reach))
+            rows, key = rows.withColumn(tile, F.explode(F.sequence(lowest, own))), (*key, tile)
+            is_home, is_shared = is_home & (F.col(tile) == own), is_shared | (lowest < own)
+        return _Units(rows.withColumns({"_home": is_home, "_shared": is_shared}).drop("_shards"), key)
+
+    def if_crowded(self) -> _Units | None:
+        """Add the number of `_shards` that each point's unit would fill; None if every unit fits a task."""
+        shards = F.ceil(F.count("*") / min_slice_rows(self.rows.sparkSession)).alias("_shards")
+        crowded = materialize(self.rows.groupBy(*self.key).agg(shards).where(F.col("_shards") > 2), "crowded")
+        if crowded.isEmpty():
+            return None
+        counted = Salting.of(self.rows, self.key).join(self.rows, crowded, spread_by="id", how="left")
+        return _Units(counted.fillna({"_shards": 1}), self.key)
+
+    def in_shard_pairs(self) -> _Units:
+        """Deal each unit's points into its shards, and make every pair of shards a unit, so any two points meet."""
+        shards, partner = F.col("_shards"), F.col("_partner")
+        own = F.pmod(F.xxhash64("id"), shards)
+        paired = self.rows.withColumn("_partner", F.explode(F.sequence(F.lit(0), shards - 1))).withColumns(
             {
-                "_pair": F.least(own, partner) * F.col("_shards") + F.greatest(own, partner),
+                "_pair": F.least(own, partner) * shards + F.greatest(own, partner),
                 "_home": F.col("_home") & (own == partner),
-                "_shared": F.col("_shared") | (F.col("_shards") > 1),
+                "_shared": F.col("_shared") | (shards > 1),
             }
         )
-    )
-    return paired, (*tile, "_pair")
+        return _Units(paired, (*self.key, "_pair"))
 
 
 def _stitch(labelled: DataFrame) -> DataFrame:

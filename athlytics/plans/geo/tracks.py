@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from athlytics.functions.effort import KPH_PER_METRE_PER_SECOND
 from athlytics.functions.geo import great_circle_m
 from athlytics.functions.times import MICROS_PER_SECOND, micros_between
 from athlytics.operators.polyline import simplify_lines
 from athlytics.operators.series import Neighbours, running_sum
 from athlytics.plans.readings import athlete_series, event_date, fixes, follows_within
-from athlytics.plans.training.efforts import KPH_PER_METRE_PER_SECOND
 
 # Fixes further apart in time than this have a pause between them, and say nothing about the way taken.
 MAX_LEG_SECONDS = 30
@@ -56,9 +56,10 @@ def single_fix_jumps(silver: DataFrame, leap_metres: float = 100) -> DataFrame:
         return {"previous": _fix_at(track, -1), "following": _fix_at(track, 1)}
 
     previous, here, following = F.col("previous"), _fix(), F.col("following")
+    leaps = {"from_previous_m": great_circle_m(previous, here), "to_next_m": great_circle_m(here, following)}
     return (
         athlete_series(silver, fixes, Neighbours(neighbours, before=1, after=1))
-        .rows.withColumns({"from_previous_m": great_circle_m(previous, here), "to_next_m": great_circle_m(here, following)})
+        .rows.withColumns(leaps)
         .where((F.col("from_previous_m") > leap_metres) & (F.col("to_next_m") > leap_metres))
         .where((_seconds(previous, here) <= MAX_LEG_SECONDS) & (_seconds(here, following) <= MAX_LEG_SECONDS))
         .where(great_circle_m(previous, following) <= leap_metres)

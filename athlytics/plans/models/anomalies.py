@@ -11,14 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from athlytics.functions.effort import settled_heart_rate
+from athlytics.functions.effort import KPH_PER_METRE_PER_SECOND, settled_heart_rate
 from athlytics.functions.geo import great_circle_m
 from athlytics.functions.rules import is_plausible
 from athlytics.functions.times import MICROS_PER_SECOND, micros_between
 from athlytics.operators.moments import Moments, linear_form, measure_moments
 from athlytics.operators.series import Neighbours
 from athlytics.plans.readings import athlete_series, fixes
-from athlytics.plans.training.efforts import KPH_PER_METRE_PER_SECOND
 from athlytics.sources.scratch import materialize
 
 FEATURES = ("heart_rate_level", "heart_rate_step", "heart_rate_jitter", "speed_step", "position_step")
@@ -81,7 +80,9 @@ def _with_score(readings: DataFrame, normal: Moments) -> DataFrame:
     variances, axes = np.linalg.eigh(covariance / np.outer(spread, spread))
     whitening = axes / np.sqrt(variances) @ axes.T / spread
     deviations = [linear_form(FEATURES, weights, -weights @ normal.mean) for weights in whitening]
-    factors = (F.struct(F.abs(size).alias("size"), F.lit(name).alias("name")) for size, name in zip(deviations, FEATURES))
+    factors = (
+        F.struct(F.abs(size).alias("size"), F.lit(name).alias("name")) for size, name in zip(deviations, FEATURES)
+    )
     return readings.withColumns(
         {"anomaly_score": F.sqrt(sum(size**2 for size in deviations)), "main_factor": F.greatest(*factors)["name"]}
     )

@@ -9,28 +9,32 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.effort import settled_heart_rate
 from athlytics.functions.numbers import clamp
-from athlytics.functions.rules import MAX_HEART_RATE
+from athlytics.functions.rules import MAX_HEART_RATE, MAX_SPEED
 from athlytics.functions.times import duration, instant
 from athlytics.operators.moments import least_squares
 from athlytics.operators.series import Neighbours
 from athlytics.plans.readings import athlete_series, plausible_readings
+from athlytics.schema import NUMBER_FIELDS
 from athlytics.sources.scratch import materialize
 
 HORIZON_READINGS = 10
 HORIZON_SECONDS = 30
-LOOKBACK = 20
+# The recent past enters as the means of a few laps of readings, the newest of which ends at this reading.
+LAP_READINGS = 5
+LAPS = 3
+LOOKBACK = LAPS * LAP_READINGS - 1
 
 
 def _features(history: WindowSpec) -> dict[str, Column]:
-    """What is known at a reading, as differences that lie around zero."""
+    """What is known at a reading, as differences that lie around zero. A lap before a pause counts as none."""
     heart_rate, speed = F.col("heart_rate"), F.col("speed")
-    features = {"to_settled": settled_heart_rate(speed) - heart_rate, "pace": speed - 7.5}
-    for count in (4, LOOKBACK):
-        recent = history.rowsBetween(-count, 0)
-        span = F.col("event_time") - F.min("event_time").over(recent)
-        for name in ("heart_rate", "speed"):
-            drift = F.avg(name).over(recent) - F.col(name)
-            features[f"{name}_drift_{count}"] = F.when(span <= duration(3 * count), drift).otherwise(0.0)
+    features = {"to_settled": settled_heart_rate(speed) - heart_rate, "pace": speed - MAX_SPEED / 2}
+    for lap in range(LAPS):
+        lap_start = (lap + 1) * LAP_READINGS - 1
+        is_recent = F.col("event_time") - F.lag("event_time", lap_start).over(history) <= duration(3 * lap_start)
+        for name in NUMBER_FIELDS:
+            drift = F.lag(f"lap_{name}", lap * LAP_READINGS).over(history) - F.col(name)
+            features[f"{name}_drift_{lap}"] = F.when(is_recent, drift).otherwise(0.0)
     return features
 
 
@@ -41,7 +45,9 @@ def forecast_heart_rate(silver: DataFrame, train_before: datetime) -> DataFrame:
     """
 
     def example(history: WindowSpec) -> dict[str, Column]:
+        last_lap = history.rowsBetween(1 - LAP_READINGS, 0)
         return {
+            **{f"lap_{name}": F.avg(name).over(last_lap) for name in NUMBER_FIELDS},
             "future_heart_rate": F.lead("heart_rate", HORIZON_READINGS).over(history),
             "future_time": F.lead("event_time", HORIZON_READINGS).over(history),
             "features": F.struct(*(value.alias(name) for name, value in _features(history).items())),

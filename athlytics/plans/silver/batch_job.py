@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from athlytics.functions.rules import is_bad, is_missing
 from athlytics.plans.bronze.lines import validate_lines
 from athlytics.plans.silver.cleaning import cap, enrich, least_copies
-from athlytics.plans.silver.dead_letters import DeadLetters
-from athlytics.schema import READING
+from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
+from athlytics.sources import files
 from athlytics.sources.bronze import read_lines
 from athlytics.sources.roster import read_documents, roster_entries
 from athlytics.sources.scratch import materialize
@@ -61,13 +61,22 @@ def run_silver_job(
     return rebuild_silver(records, roster, silver_folder, dead_letter_folder)
 
 
-def rebuild_silver(records: DataFrame, roster: DataFrame, silver_folder: str, dead_letter_folder: str) -> SilverRun:
-    """File the bad ones among validated lines, then overwrite silver with the capped and enriched events."""
+def rebuild_silver(
+    records: DataFrame, roster: DataFrame, silver_folder: str, dead_letter_folder: str, table: str | None = None
+) -> SilverRun:
+    """File the bad ones among validated lines, then overwrite silver with the capped and enriched events.
+
+    With `table`, the folder is also entered in the catalog under that name.
+    """
     spark = records.sparkSession
     # Parsing is the costly step. Stored as columns, it is paid once for all the outputs.
     records = materialize(records, "records")
-    DeadLetters(spark, dead_letter_folder, f"{READING}, raw_text string").route(records)
+    DeadLetters(spark, dead_letter_folder, RAW_LETTER).route(records)
     silver = enrich(cap(least_copies(records)), roster, records)
-    silver.write.parquet(silver_folder, mode="overwrite")
+    writer = silver.write.format("parquet").mode("overwrite").option("path", files.qualified(spark, silver_folder))
+    if table:
+        writer.saveAsTable(table)
+    else:
+        writer.save()
     written = spark.read.schema(silver.schema).parquet(silver_folder)
     return SilverRun(written, *records.agg(*run_counters()).first())

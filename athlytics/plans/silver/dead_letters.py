@@ -8,32 +8,52 @@ from pyspark.sql import functions as F
 from athlytics.functions.json_text import reading_digest
 from athlytics.functions.rules import broken_rules, is_bad, is_missing
 from athlytics.operators.columns import compute_once
-from athlytics.operators.dedup import repeat_rows
+from athlytics.operators.dedup import narrowed_to, repeat_rows
 from athlytics.operators.skew import Salting
 from athlytics.plans.silver.cleaning import accepted
-from athlytics.schema import READING, READING_COLUMNS
+from athlytics.schema import READING
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.scratch import cached, materialize
 
+# A letter from a line that does not fit the bronze schema keeps the line's text.
+RAW_LETTER = f"{READING}, raw_text string"
+
 
 class DeadLetters:
-    """Two folders: `missing` for the readings that silver rejects, `all` for those and the capped ones."""
+    """Two folders: `missing` for the readings that silver rejects, `all` for those and the capped ones.
+
+    A third, `settled`, remembers what a replay took out of `missing`, so that no later run files it again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = READING) -> None:
         self.missing = JsonFolder(spark, f"{folder}/missing", schema)
         self.all = JsonFolder(spark, f"{folder}/all", schema)
+        self.settled = JsonFolder(spark, f"{folder}/settled", "digest string")
 
     def route(self, readings: DataFrame) -> None:
         """File the bad ones among all raw `readings` so far, as they came. Earlier runs' are not repeated."""
         with cached(readings.where(is_bad())) as bad:
             self.all.top_up(bad)
-            self.missing.top_up(bad.where(is_missing()))
+            missing = bad.where(is_missing()).withColumn("digest", reading_digest())
+            self.missing.top_up(missing.join(self.settled.read(), "digest", "left_anti"))
 
     def read(self) -> DataFrame:
         """The records of both folders, each with the name of its `folder`."""
         missing = self.missing.read().select(F.lit("missing").alias("folder"), "*")
         return missing.unionByName(self.all.read().withColumn("folder", F.lit("all")))
 
+    def replay(self, readings: DataFrame, recovered: JsonFolder) -> DataFrame:
+        """Hand recoverable letters to the next silver run, leave only the kept ones, and return the triage.
+
+        Recovered readings are written before `missing` shrinks, so a crash in between loses none of them.
+        """
+        verdicts = materialize(triage(self.missing.read(), readings), "triage")
+        outcome = F.col("outcome")
+        recovered.top_up(verdicts.where(outcome == "recovered").withColumn("event_uuid", F.col("replay_uuid")))
+        self.settled.top_up(verdicts.where(outcome != "kept").withColumn("digest", reading_digest()))
+        self.missing.replace(repeat_rows(verdicts.where(outcome == "kept"), "copies"))
+        return verdicts
+
 
 def tag_bad_readings(readings: DataFrame) -> DataFrame:
     """The readings that break a rule, with all `reasons`, and as `severity` whether silver rejects them."""
@@ -56,9 +76,8 @@ def triage(letters: DataFrame, readings: DataFrame) -> DataFrame:
 
     It is `superseded` if its event is whole among `readings`, `recovered` if it lacks only the id, else `kept`.
     """
-    distinct = letters.groupBy(*READING_COLUMNS).agg(F.count("*").alias("copies"))
-    wanted = letters.select("event_uuid").distinct()
-    came_whole = accepted(readings).select("event_uuid").distinct().join(wanted, "event_uuid")
+    distinct = letters.groupBy(*letters.columns).agg(F.count("*").alias("copies"))
+    came_whole = accepted(narrowed_to(readings, letters, "event_uuid")).select("event_uuid").distinct()
     judged = Salting.of(letters, ["event_uuid"]).join(
         distinct.withColumn("digest", reading_digest()),
         came_whole.withColumn("came_whole", F.lit(True)),
@@ -69,16 +88,4 @@ def triage(letters: DataFrame, readings: DataFrame) -> DataFrame:
     lacks_only_id &= F.isnotnull("athlete_id") & F.isnotnull("timestamp")
     outcome = F.when(F.col("came_whole"), "superseded").when(lacks_only_id, "recovered").otherwise("kept")
     replay_uuid = F.when(lacks_only_id, F.concat(F.lit("replay-"), "digest"))
-    return judged.select(*READING_COLUMNS, "copies", outcome.alias("outcome"), replay_uuid.alias("replay_uuid"))
-
-
-def replay_dead_letters(store: JsonFolder, readings: DataFrame, recovered: JsonFolder) -> DataFrame:
-    """Hand recoverable letters to the next silver run, leave only the kept ones, and return the triage.
-
-    Recovered readings are written before the store shrinks, so a crash in between loses none of them.
-    """
-    verdicts = materialize(triage(store.read(), readings), "triage")
-    outcome = F.col("outcome")
-    recovered.top_up(verdicts.where(outcome == "recovered").withColumn("event_uuid", F.col("replay_uuid")))
-    store.replace(repeat_rows(verdicts.where(outcome == "kept"), "copies"))
-    return verdicts
+    return judged.select(*letters.columns, "copies", outcome.alias("outcome"), replay_uuid.alias("replay_uuid"))

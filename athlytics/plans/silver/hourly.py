@@ -31,6 +31,10 @@ class HourlySilver:
         self.dead_letters = BatchLog(spark, f"{folder}/dead_letters", READING, "json")
         self.run_log = BatchLog(spark, f"{folder}/run_log", RUN_LOG)
 
+    def settled_until(self) -> datetime | None:
+        """The end of the last logged hour. Nothing that landed before it is read again."""
+        return self.run_log.read().agg(F.max("run_at")).first()[0]
+
     def run(self, bronze: DataFrame, athletes: DataFrame, run_at: datetime) -> None:
         """Settle every hour that ended by `run_at` and is not logged yet."""
         last = self.run_log.read().orderBy(F.desc("run_at")).first()

@@ -110,9 +110,9 @@ def dead_letter_folders(spark: SparkSession, tables: str) -> DataFrame:
 def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
     """File the rejected readings, replay them, and return what became of each."""
     folder, bronze = scratch_path(spark, "dead-letters"), read_bronze(spark, tables)
-    store = JsonFolder(spark, f"{folder}/missing", READING)
-    store.top_up(bronze.where(is_missing()))
-    return replay_dead_letters(store, bronze, JsonFolder(spark, f"{folder}/recovered", READING))
+    dead_letters = DeadLetters(spark, folder)
+    dead_letters.missing.top_up(bronze.where(is_missing()))
+    return dead_letters.replay(bronze, JsonFolder(spark, f"{folder}/recovered", READING))
 
 
 def quarantine_tagged(spark: SparkSession, tables: str) -> DataFrame:

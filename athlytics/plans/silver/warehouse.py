@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from athlytics.plans.readings import with_event_date, with_event_time
 from athlytics.schema import SILVER, SILVER_COLUMNS
+from athlytics.sources import files
 from athlytics.sources.dated_table import dated_writer
 
 SILVER_TABLE = "silver_telemetry"
@@ -28,7 +29,7 @@ def load_warehouse(
     check_silver_schema(source.schema)
     writer = dated_writer(with_event_date(source.select(*SILVER_COLUMNS))).option("partitionOverwriteMode", "static")
     if location:
-        writer = writer.option("path", location)
+        writer = writer.option("path", files.qualified(spark, location))
     writer.saveAsTable(table, format="parquet", mode="overwrite")
     loaded = spark.table(table)
     if (loaded_rows := loaded.count()) != (source_rows := source.count()):

@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from athlytics.functions.effort import KPH_PER_METRE_PER_SECOND
 from athlytics.functions.rules import in_sensor_range
 from athlytics.operators.series import Neighbours
 from athlytics.operators.top import first_per_group
 from athlytics.plans.gold.metrics import with_effort
 from athlytics.plans.readings import athlete_series, event_date, follows_within, timed_readings
 
-KPH_PER_METRE_PER_SECOND = 3.6
-
 
 def peak_accelerations(silver: DataFrame, places: int = 10) -> DataFrame:
     """Each day's athletes with the highest acceleration between two sound readings, and when they reached it."""
@@ -51,7 +50,9 @@ def best_efforts(silver: DataFrame, lengths: Sequence[int] = (10, 30, 60), max_g
         return {"unbroken": position - unbroken_since + 1, **means}
 
     measured = athlete_series(silver, sound, Neighbours(stretches_ending_here, before=max(lengths) - 1))
-    efforts = (F.struct(F.lit(length).alias("effort_length"), F.col(f"mean_{length}").alias("mean")) for length in lengths)
+    efforts = (
+        F.struct(F.lit(length).alias("effort_length"), F.col(f"mean_{length}").alias("mean")) for length in lengths
+    )
     return (
         measured.rows.select("athlete_id", "unbroken", F.inline(F.array(*efforts)))
         .where(F.col("unbroken") >= F.col("effort_length"))

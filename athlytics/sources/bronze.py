@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.json_text import STRICT, is_clean, parse_flat_object, parse_object, single_line, text_field
+from athlytics.functions.times import as_utc
 from athlytics.operators.columns import compute_once
 from athlytics.schema import READING, READING_COLUMNS, TEXT_FIELDS
 
@@ -24,6 +27,28 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where(~is_blank(F.col("line")))
 
 
+def read_landed_lines(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """Like `read_lines`, with each line's `file_name`, a `line_no` that grows within the file, and `landed_at`.
+
+    A file lands when it is last written. Those that landed well before `since` are not opened.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, timeZone="UTC")
+    if since:
+        reader = reader.option("modifiedAfter", (since - timedelta(seconds=1)).isoformat(timespec="seconds"))
+    lines = reader.text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+    return lines.where(~is_blank(F.col("line")))
+
+
+def read_landed_readings(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """A bronze folder as a table of readings with `landed_at`. A malformed line is a reading of nulls."""
+    return decode_readings(read_landed_lines(spark, folder, since), "line").select(*READING_COLUMNS, "landed_at")
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Restore a bronze folder from a table of its `line`s."""
     lines.select(single_line(F.col("line"))).write.text(folder)

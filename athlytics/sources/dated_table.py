@@ -41,6 +41,11 @@ class DatedTable:
     path: str
     schema: str
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> DatedTable:
+        """An existing table, with whatever columns its files have."""
+        return cls(spark, path, spark.read.parquet(path).drop(EVENT_DATE).schema.toDDL())
+
     def read(self) -> DataFrame:
         schema = f"{self.schema}, {EVENT_DATE} date"
         if not files.exists(self.spark, self.path):

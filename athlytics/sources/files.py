@@ -16,6 +16,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path. The catalog would take a relative one as lying in its warehouse folder."""
+    store, location = locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     store, location = locate(spark, path)
     return store.exists(location)
@@ -26,11 +32,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    store, location = locate(spark, path)
-    store.create(location).close()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     store, location = locate(spark, path)
     store.mkdirs(location)

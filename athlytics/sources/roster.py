@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.json_text import STRICT, document_objects, text_field
+from athlytics.functions.times import as_utc
 from athlytics.operators.columns import compute_once
 from athlytics.operators.dedup import least_per_key
 from athlytics.schema import ROSTER, ROSTER_COLUMNS
@@ -20,6 +21,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, lineSep=RECORD_SEPARATOR, recursiveFileLookup=True).toDF("body")
 
 
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with the time that their file was written as `uploaded_at`, and a stable `file_id`."""
+    return read_documents(spark, folder).select(
+        F.xxhash64("_metadata.file_path", "body").alias("file_id"),
+        as_utc(F.col("_metadata.file_modification_time")).alias("uploaded_at"),
+        "body",
+    )
+
+
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Restore a roster folder from a table of each upload's `body`, in bundles rather than tiny files."""
     body = F.replace("body", F.lit(RECORD_SEPARATOR), F.lit(SUBSTITUTE))

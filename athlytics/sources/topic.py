@@ -6,11 +6,13 @@ Reading from or writing to a broker needs Spark's `spark-sql-kafka-0-10` package
 from __future__ import annotations
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.json_text import utf8_text
+from athlytics.functions.times import as_utc
 from athlytics.sources.bronze import decode_readings
 
 TOPIC = "athlete_telemetry"
@@ -22,6 +24,13 @@ def kafka_options(servers: str, client_settings: Mapping[str, str] | None = None
     return {f"kafka.{name}": value for name, value in settings.items()}
 
 
+def read_client_settings(path: Path) -> dict[str, str]:
+    """The `name=value` lines of a Kafka properties file, which keeps credentials off the command line."""
+    lines = (line.strip() for line in path.read_text(encoding="utf-8").splitlines())
+    settings = (line.partition("=") for line in lines if line and not line.startswith("#"))
+    return {name.strip(): value.strip() for name, _, value in settings}
+
+
 def subscribe(
     spark: SparkSession, options: Mapping[str, str], topic: str = TOPIC, batch_messages: int = 10_000_000
 ) -> DataFrame:
@@ -32,14 +41,19 @@ def subscribe(
     return as_messages(records.load())
 
 
+def read_retained(spark: SparkSession, options: Mapping[str, str], topic: str = TOPIC) -> DataFrame:
+    """The messages that the broker holds now, as a table."""
+    return as_messages(spark.read.format("kafka").options(**options, subscribe=topic).load())
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns under the names and types of the message schema."""
-    return records.selectExpr(
-        "CAST(`partition` AS bigint) AS partition_id",
-        "`offset` AS msg_offset",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(`timestamp`) * INTERVAL '0.000001' SECOND AS broker_time",
-        "key AS msg_key",
-        "value AS msg_value",
+    return records.select(
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("msg_offset"),
+        as_utc(F.col("timestamp")).alias("broker_time"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
     )
 
 

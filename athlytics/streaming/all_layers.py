@@ -8,7 +8,7 @@ from athlytics.plans.bronze.lines import validate_lines
 from athlytics.plans.gold.metrics import GOLD_VIEW, create_gold_view
 from athlytics.plans.readings import with_finite_measures
 from athlytics.plans.silver.batch_job import rebuild_silver
-from athlytics.plans.silver.warehouse import SILVER_TABLE, register_folder
+from athlytics.plans.silver.warehouse import SILVER_TABLE
 from athlytics.sources.roster import one_entry_per_athlete
 from athlytics.streaming.ingest import BronzeLanding
 
@@ -24,6 +24,5 @@ def run_all_layers(
     landing = BronzeLanding(spark, lake)
     landing.start(messages).awaitTermination()
     records = with_finite_measures(validate_lines(landing.bronze.read()))
-    rebuild_silver(records, one_entry_per_athlete(athletes), f"{lake}/silver", f"{lake}/dead_letters")
-    register_folder(spark, f"{lake}/silver", silver_table)
+    rebuild_silver(records, one_entry_per_athlete(athletes), f"{lake}/silver", f"{lake}/dead_letters", silver_table)
     return create_gold_view(spark, silver_table, view)

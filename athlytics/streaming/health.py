@@ -33,6 +33,7 @@ class MonitoredLanding(BronzeLanding):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.ledger = BatchLog(spark, f"{folder}/ledger", LEDGER)
+        self.positions = BatchLog(spark, f"{folder}/positions", "partition_id bigint, position bigint")
 
     def land(self, batch: DataFrame, batch_no: int) -> None:
         started = time.monotonic()
@@ -48,17 +49,25 @@ class MonitoredLanding(BronzeLanding):
             delays[1].alias("device_delay_p95_ms"),
             F.lit(processing_ms).cast("bigint").alias("processing_ms"),
         )
+        self.positions.write_once(batch_no, batch.groupBy("partition_id").agg(F.max("msg_offset").alias("position")))
         self.ledger.write_once(batch_no, entry)
 
     def health(self, topic: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
-        """One row per batch, measured against `topic`: all messages since the job's start, landed or not.
+        """One row per batch, measured against the messages that `topic` holds now, landed or not.
 
         `backlog` counts the messages still to land after the batch, and `lag_seconds` is how much newer the
         newest of them is. `end_to_end_ms` adds a typical reading's way to the broker, that lag, and the
         batch's own time. The last row holds the present status.
         """
-        head = topic.agg(F.struct(F.count("*").alias("messages"), F.max("broker_time").alias("time"))).scalar()
+        batches = self.ledger.batches()
+        positions = self.positions.read(batches).groupBy("partition_id").agg(F.max("position").alias("position"))
+        is_waiting = F.isnull("position") | (F.col("msg_offset") > F.col("position"))
+        # One row per topic partition, of which a broker cluster holds thousands at most.
+        head = topic.join(F.broadcast(positions), "partition_id", "left").agg(
+            F.struct(F.count_if(is_waiting).alias("waiting"), F.max("broker_time").alias("time"))
+        )
         so_far = Window.orderBy(BATCH_NO)
+        later = Window.orderBy(F.desc(BATCH_NO)).rowsBetween(Window.unboundedPreceding, -1)
         is_slow = F.col("end_to_end_ms") > limits.end_to_end_ms
         is_garbled = F.col("undecodable") > limits.undecodable_share * F.col("messages")
         status = (
@@ -68,12 +77,12 @@ class MonitoredLanding(BronzeLanding):
         )
         progress = {
             "messages_per_second": 1000 * F.col("messages") / F.col("processing_ms"),
-            "backlog": F.col("head.messages") - F.sum("messages").over(so_far),
+            "backlog": F.col("head.waiting") + F.zeroifnull(F.sum("messages").over(later)),
             "lag_seconds": seconds_between(F.max("newest_broker_time").over(so_far), F.col("head.time")),
         }
-        ledger = self.ledger.read_numbered()
+        ledger = self.ledger.read_numbered(batches)
         return (
-            ledger.select(BATCH_NO, *ledger.columns[:-1], head.alias("head"))
+            ledger.select(BATCH_NO, *ledger.columns[:-1], head.scalar().alias("head"))
             .withColumns(progress)
             .withColumn("end_to_end_ms", F.expr("device_delay_p50_ms + 1000 * lag_seconds + processing_ms"))
             .withColumn("status", status)

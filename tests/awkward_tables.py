@@ -63,11 +63,13 @@ def write_awkward_tables(folder: Path) -> None:
         for athlete in [HOT_ATHLETE, *chance.choices([None, "idle", *ATHLETES, *CROWD[:20]], k=45)]
     ]
     tables = {
-        "warehouse_telemetry": [{**row, "name": chance.choice(["Ané", None]), "country": _country(chance)} for row in history],
+        "warehouse_telemetry": [
+            {**row, "name": chance.choice(["Ané", None]), "country": _country(chance)} for row in history
+        ],
         "bronze_telemetry": [{**row, "landed_at": _landing_time(chance)} for row in feed],
         "bronze_lines": [
-            {"file_name": f"{index // 10}.json", "line_no": index % 10 + 1, "landed_at": _landing_time(chance), "line": line}
-            for index, line in enumerate(lines)
+            {"file_name": f"{at // 10}.json", "line_no": at % 10 + 1, "landed_at": _landing_time(chance), "line": line}
+            for at, line in enumerate(lines)
         ],
         "topic_messages": _messages(chance, lines),
         "athletes": roster,
