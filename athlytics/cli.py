@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args, get_type_hints
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from athlytics import commands
 from athlytics.catalog import public_functions
@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     command, output, rows = options.pop("command"), options.pop("output", None), options.pop("rows", None)
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     try:
         result = command(spark, **options)
         if isinstance(result, str):

@@ -20,7 +20,7 @@ from athlytics.plans.dashboard.operations import health_figures
 from athlytics.plans.gold.metrics import create_gold_view, newest_first
 from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics, new_events
 from athlytics.plans.silver.batch_job import run_silver_job
-from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters, replay_dead_letters
+from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
 from athlytics.plans.silver.hourly import HourlySilver
 from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
 from athlytics.plans.silver.roster import AthleteTable, restate_roster
@@ -135,8 +135,8 @@ def restate_silver(spark: SparkSession, silver: str, athletes: str) -> DataFrame
 
 def replay_letters(spark: SparkSession, bronze: str, dead_letters: str) -> DataFrame:
     """Put the dead letters that only lack an id into BRONZE/recovered, and report every letter's outcome."""
-    store = DeadLetters(spark, dead_letters, RAW_LETTER).missing
-    return replay_dead_letters(store, _parsed(spark, bronze), JsonFolder(spark, f"{bronze}/recovered", schema.READING))
+    recovered = JsonFolder(spark, f"{bronze}/recovered", schema.READING)
+    return DeadLetters(spark, dead_letters, RAW_LETTER).replay(_parsed(spark, bronze), recovered)
 
 
 def load(spark: SparkSession, silver: str, table: str = SILVER_TABLE, location: str | None = None) -> DataFrame:

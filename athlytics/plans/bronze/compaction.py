@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from athlytics.operators.skew import shuffle_partitions
-from athlytics.sources.bronze import is_blank
+from athlytics.sources.bronze import guard_first_bytes, is_blank
 from athlytics.sources.scratch import materialize
 
 TARGET_FILE_BYTES = 512 * 2**20
@@ -30,6 +30,7 @@ def compact_lines(lines: DataFrame, folder: str, file_bytes: int = TARGET_FILE_B
     _write_files(kept, source, folder, file_bytes)
 
     read_back = lines.sparkSession.read.schema("line string, landed_date date").text(folder, lineSep="\n")
+    read_back = read_back.where(F.col("line") != "")
     written = read_back.groupBy("landed_date").agg(
         _content().alias("written"),
         F.count_distinct(F.unhex(F.sha2("line", 256))).alias("distinct_lines"),
@@ -65,6 +66,6 @@ def _write_files(kept: DataFrame, source: DataFrame, folder: str, file_bytes: in
     if layout:
         files = F.create_map(*layout)[F.col("landed_date")]
         kept = kept.repartitionById(total, files[0] + F.pmod(F.hash("file_name", "line_no"), files[1]))
-    in_order = kept.sortWithinPartitions("landed_date", "file_name", "line_no").select("line", "landed_date")
-    writer = in_order.write.partitionBy("landed_date").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(folder)
+    in_order = kept.sortWithinPartitions("landed_date", "file_name", "line_no")
+    writer = in_order.select(guard_first_bytes(F.col("line")), "landed_date").write.partitionBy("landed_date")
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from athlytics.functions.rules import is_missing
 from athlytics.plans.readings import with_event_date
 from athlytics.plans.silver.batch_job import run_counters, run_silver_job
-from athlytics.plans.silver.dead_letters import DeadLetters, quarantine, replay_dead_letters
+from athlytics.plans.silver.dead_letters import DeadLetters, quarantine
 from athlytics.plans.silver.hourly import HourlySilver
 from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
 from athlytics.plans.silver.roster import AthleteTable, key_problems, restate_roster

@@ -21,6 +21,11 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\z")
 
 
+def guard_first_bytes(line: Column) -> Column:
+    """Put a blank line before a line that starts with a byte order mark, which readers drop from a file's start."""
+    return F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `line`s of all files in and below the folder, without the blank ones."""
     lines = spark.read.text(folder, recursiveFileLookup=True).toDF("line")
@@ -51,7 +56,7 @@ def read_landed_readings(spark: SparkSession, folder: str, since: datetime | Non
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Restore a bronze folder from a table of its `line`s."""
-    lines.select(single_line(F.col("line"))).write.text(folder)
+    lines.select(guard_first_bytes(single_line(F.col("line")))).write.text(folder)
 
 
 def decode_readings(rows: DataFrame, text: str) -> DataFrame:
