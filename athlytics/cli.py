@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from athlytics import commands
 from athlytics.catalog import public_functions
+from athlytics.scratch import release_scratch
 from athlytics.session import build_session
-from athlytics.sources.scratch import release_scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -18,19 +18,19 @@ from athlytics.plans.bronze.faults import FaultRates, inject_faults, write_fault
 from athlytics.plans.bronze.messages import keyed_messages
 from athlytics.plans.dashboard.operations import health_figures
 from athlytics.plans.gold.metrics import create_gold_view, newest_first
-from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics, new_events
+from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
 from athlytics.plans.silver.batch_job import run_silver_job
 from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
 from athlytics.plans.silver.hourly import HourlySilver
 from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
 from athlytics.plans.silver.roster import AthleteTable, restate_roster
 from athlytics.plans.silver.warehouse import SILVER_TABLE, load_check, load_warehouse, register_folder
+from athlytics.scratch import materialize
 from athlytics.sources import topic as kafka
 from athlytics.sources.bronze import read_landed_lines, read_landed_readings
 from athlytics.sources.dated_table import DatedTable
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.roster import read_uploads
-from athlytics.sources.scratch import materialize
 from athlytics.sources.tables import stream_files
 from athlytics.streaming.all_layers import run_all_layers
 from athlytics.streaming.cleaning import LiveSilver
@@ -151,11 +151,10 @@ def gold(spark: SparkSession, silver: str | None = None, table: str = SILVER_TAB
 
 def refresh_gold(spark: SparkSession, silver: str, bronze: str, folder: str) -> None:
     """Store gold metrics and ranks of silver in FOLDER once, then restate what a bronze folder affects."""
-    history = spark.read.parquet(silver)
-    events = materialize(new_events(_parsed(spark, bronze), history), "events")
+    history, readings = spark.read.parquet(silver), _parsed(spark, bronze)
     for table in (StoredMetrics(spark, f"{folder}/metrics"), StoredLeaderboard(spark, f"{folder}/leaderboard")):
         table.build(history)
-        table.refresh(events)
+        table.refresh(readings, history)
 
 
 def dashboard(

@@ -36,24 +36,13 @@ def parse_object(text: Column, fields: str) -> Column:
     return _parse_whole(text, f"struct<{fields}, {END_KEY} string>")
 
 
-def parse_flat_object(text: Column, fields: str) -> Column:
-    """A quick first try at `parse_object`. Where `is_clean` holds for the result, both give the same."""
-    # If the first closing brace is the last character, nothing can follow the object.
-    is_flat = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
-    options = {**STRICT, "columnNameOfCorruptRecord": END_KEY}
-    return F.when(is_flat, F.from_json(text, f"{fields}, {END_KEY} string", options))
-
-
-def is_clean(flat_object: Column) -> Column:
-    """`parse_flat_object` took the text and met neither bad syntax nor a value of the wrong type."""
-    return flat_object.isNotNull() & flat_object[END_KEY].isNull()
-
-
 def text_field(parsed: Column, text: Column, name: str) -> Column:
     """A string field of a parsed object, in which a number like 1776886003.5 keeps its plain spelling."""
     value = parsed[name]
     as_sent = F.from_json(text, f"{name} variant")[name].cast("string")
-    return F.when(value.contains("E") & value.rlike(JAVA_EXPONENT_FORM), as_sent).otherwise(value)
+    with_its_point = F.regexp_replace(as_sent, r"\A-?\d+\z", "$0.0")
+    is_respelt = value.contains("E") & value.rlike(JAVA_EXPONENT_FORM)
+    return F.coalesce(F.when(is_respelt, with_its_point), value)
 
 
 def _keep_opening_quotes(text: Column) -> Column:

@@ -18,7 +18,7 @@ MICROS_PER_SECOND = 1_000_000
 EPOCH = datetime(1970, 1, 1)
 
 # yyyy-MM-ddTHH:mm:ss with an optional fraction of one to six digits.
-DEVICE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+DEVICE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+\z"
 
 
 def parse_event_time(text: Column, strict: bool = False) -> Column:

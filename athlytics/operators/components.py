@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from athlytics.sources.scratch import materialize
+from athlytics.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

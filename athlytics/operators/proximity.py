@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, LongType
 from athlytics.operators.components import connected_components
 from athlytics.operators.kernels import add_columns, expand_ranges, values, whole_runs
 from athlytics.operators.skew import Salting, min_slice_rows
-from athlytics.sources.scratch import materialize
+from athlytics.scratch import materialize
 
 AXES = ("x", "y", "z")
 LINKS_PER_LARGE_TILE = 128

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from athlytics.operators.cuts import BORROWED, SLICE, Cuts
 from athlytics.operators.skew import Transform, slice_sample, unchanged
-from athlytics.sources.scratch import materialize
+from athlytics.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -190,7 +190,7 @@ class Series:
 
     def join_carry(self, per_slice: DataFrame) -> DataFrame:
         """Give each row the `_carry` column of its slice, or null where its key is not cut."""
-        # One row per slice, and slices are a fixed multiple of the shuffle partitions: safe to broadcast.
+        # One row per slice, which `MAX_SLICES` bounds whatever the size of the data: safe to broadcast.
         carry = per_slice.select(F.col(self.key).alias("_of_key"), F.col(SLICE).alias("_of_slice"), "_carry")
         same_slice = F.col(self.key).eqNullSafe(F.col("_of_key")) & F.col(SLICE).eqNullSafe(F.col("_of_slice"))
         return self.frame.join(F.broadcast(carry), same_slice, "left").drop("_of_key", "_of_slice")

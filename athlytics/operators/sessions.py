@@ -1,9 +1,4 @@
-"""Gap-based sessions from pre-aggregated time buckets.
-
-No gap longer than the limit fits inside a bucket as wide as the limit, so sessions can be found from each
-bucket's first and last time. Rows are combined per bucket before the shuffle, and the window that follows
-sees a few hundred rows per key and day, however many readings the key has.
-"""
+"""Unbroken stretches in a key's history, found in two steps so that no task has to sort all of a key's rows."""
 
 from __future__ import annotations
 
@@ -12,11 +7,15 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.times import duration, period_no
 
+BLOCK_NUMBERS = 4_096
+
 
 def session_buckets(rows: DataFrame, key: str, time: str, gap_seconds: int, *measures: Column) -> DataFrame:
     """One row per key and `bucket`, with the `measures` and its session's `start_time` and `end_time`.
 
-    A session ends before every gap of more than `gap_seconds`.
+    A session ends before every gap of more than `gap_seconds`. No such gap fits inside a bucket of that width, so
+    each bucket's first and last time are enough to find them. Rows are combined per bucket before the shuffle, and
+    the window that follows sees a few hundred rows per key and day, however many readings the key has.
     """
     buckets = rows.groupBy(key, period_no(F.col(time), gap_seconds).alias("bucket")).agg(
         F.min(time).alias("_first"), F.max(time).alias("_last"), *measures
@@ -29,3 +28,29 @@ def session_buckets(rows: DataFrame, key: str, time: str, gap_seconds: int, *mea
         .withColumn("end_time", F.max("_last").over(Window.partitionBy(key, "start_time")))
         .drop("_first", "_last", "_opens_at")
     )
+
+
+def consecutive_runs(rows: DataFrame, key: str, number: str, value: Column) -> DataFrame:
+    """Each key's runs of consecutive whole numbers, with their `first` and `last` and the `peak` of `value`.
+
+    Runs are found inside blocks of numbers, and only those that touch the edge of a block meet again.
+    """
+    first, last = F.col("first"), F.col("last")
+
+    def merged(runs: DataFrame, among: Column) -> DataFrame:
+        # Along a run, the last number and the count of numbers so far grow in step.
+        skipped = last - F.sum(last - first + 1).over(Window.partitionBy(key, "_among").orderBy(first))
+        return (
+            runs.withColumn("_among", among)
+            .withColumn("_skipped", skipped)
+            .groupBy(key, "_among", "_skipped")
+            .agg(F.min(first).alias("first"), F.max(last).alias("last"), F.max("peak").alias("peak"))
+            .drop("_among", "_skipped")
+        )
+
+    def into_block(position: Column) -> Column:
+        return F.pmod(position, F.lit(BLOCK_NUMBERS))
+
+    singles = rows.groupBy(key, F.col(number).alias("first")).agg(F.max(value).alias("peak")).withColumn("last", first)
+    is_inside = (into_block(first) > 0) & (into_block(last + 1) > 0)
+    return merged(merged(singles, among=first - into_block(first)), among=F.when(is_inside, first))

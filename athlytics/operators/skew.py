@@ -2,7 +2,7 @@
 
 A *slice* is the amount of rows that one key may bring to one task: a fraction of an even shuffle partition.
 A key is *hot* if it would fill two slices or more. Hot keys are found in a sample with a fixed number of
-rows per slice, so what is collected grows with `spark.sql.shuffle.partitions` and not with the data.
+rows per slice, and there are at most `MAX_SLICES`, so what is collected about them does not grow with the data.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.athlytics.minSliceRows"
 MIN_SLICE_ROWS = 65_536
 SLICES_PER_PARTITION = 8
+MAX_SLICES = 32_768
 SAMPLED_PER_SLICE = 256
+WRITE_LANES = 8
+MAX_FAN_IN = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -40,12 +43,28 @@ def slice_sample(source: DataFrame) -> DataFrame | None:
     """About `SAMPLED_PER_SLICE` rows for each slice of `source`; None if it is too small for a hot key."""
     spark = source.sparkSession
     total = source.count()
-    slice_rows = max(min_slice_rows(spark), total / (SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
+    slice_rows = max(min_slice_rows(spark), total / slices)
     if total < 2 * slice_rows:
         return None
     return source.sample(fraction=min(1.0, SAMPLED_PER_SLICE / slice_rows), seed=0)
 
 
+def with_bounded_fan_in(scan: DataFrame) -> DataFrame:
+    """For a sketch or top list, of which one task merges a copy from every input partition: bound their number."""
+    return scan.coalesce(MAX_FAN_IN)
+
+
+def grouped_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets few and large files.
+
+    Unlike a repartition, a rebalance splits a folder that is too big for one task. The lanes also keep several tasks
+    busy with a small load that is nearly all for one folder.
+    """
+    lane = F.pmod(F.xxhash64(rows.columns[0]), F.lit(WRITE_LANES))
+    return rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
 @dataclass(frozen=True)
 class Salting:
     """How many ways to split each hot join key.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.operators.skew import shuffle_partitions
+from athlytics.scratch import materialize
 from athlytics.sources.bronze import guard_first_bytes, is_blank
-from athlytics.sources.scratch import materialize
+from athlytics.sources.tables import empty_table
 
 TARGET_FILE_BYTES = 512 * 2**20
 MIN_TASK_BYTES = 16 * 2**20
@@ -27,14 +28,14 @@ def compact_lines(lines: DataFrame, folder: str, file_bytes: int = TARGET_FILE_B
     kept = lines.where(~is_blank(F.col("line"))).withColumn("landed_date", F.col("landed_at").cast("date"))
     source = kept.groupBy("landed_date").agg(F.count_distinct("file_name").alias("source_files"), _content())
     source = materialize(source, "compaction-source")
-    _write_files(kept, source, folder, file_bytes)
+    days = source.select("landed_date", "source_files", "content.line_bytes").collect()
+    _write_files(kept, days, folder, file_bytes)
 
-    read_back = lines.sparkSession.read.schema("line string, landed_date date").text(folder, lineSep="\n")
-    read_back = read_back.where(F.col("line") != "")
+    read_back = _read_files(lines.sparkSession, days, folder)
     written = read_back.groupBy("landed_date").agg(
         _content().alias("written"),
         F.count_distinct(F.unhex(F.sha2("line", 256))).alias("distinct_lines"),
-        F.count_distinct("_metadata.file_path").alias("output_files"),
+        F.count_distinct(F.xxhash64("file_path")).alias("output_files"),
     )
     manifest = materialize(source.join(written, "landed_date", "left"), "compaction-manifest")
     if mismatch := manifest.where(~F.col("content").eqNullSafe(F.col("written"))).first():
@@ -53,13 +54,20 @@ def _content() -> Column:
     ).alias("content")
 
 
-def _write_files(kept: DataFrame, source: DataFrame, folder: str, file_bytes: int) -> None:
+def _read_files(spark: SparkSession, days: list[Row], folder: str) -> DataFrame:
+    if not days:
+        return empty_table(spark, "line string, landed_date date, file_path string")
+    folders = [f"{folder}/landed_date={day.landed_date}" for day in days]
+    reader = spark.read.schema("line string, landed_date date").option("basePath", folder)
+    return reader.text(folders, lineSep="\n").select("*", "_metadata.file_path").where(F.col("line") != "")
+
+
+def _write_files(kept: DataFrame, days: list[Row], folder: str, file_bytes: int) -> None:
     """Deal each date's lines evenly over as many files as its size calls for, never more than it had."""
-    dates = source.select("landed_date", "source_files", "content.line_bytes").collect()
-    even_share = sum(day.line_bytes for day in dates) / shuffle_partitions(kept.sparkSession)
+    even_share = sum(day.line_bytes for day in days) / shuffle_partitions(kept.sparkSession)
     file_bytes = min(file_bytes, max(MIN_TASK_BYTES, even_share))
     layout, total = [], 0
-    for day in dates:
+    for day in days:
         count = min(day.source_files, math.ceil(day.line_bytes / file_bytes))
         layout += [F.lit(day.landed_date), F.array(F.lit(total), F.lit(count))]
         total += count

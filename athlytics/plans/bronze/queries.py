@@ -8,9 +8,9 @@ from athlytics.plans.bronze.compaction import compact_lines
 from athlytics.plans.bronze.faults import inject_faults, write_faulty_bronze
 from athlytics.plans.bronze.lines import field_census, validate_lines
 from athlytics.plans.bronze.messages import keyed_messages, offset_audit
+from athlytics.scratch import scratch_path
 from athlytics.sources import topic
 from athlytics.sources.bronze import decode_readings
-from athlytics.sources.scratch import scratch_path
 from athlytics.sources.tables import read_bronze, read_silver, read_table
 
 

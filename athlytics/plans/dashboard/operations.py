@@ -11,6 +11,7 @@ from athlytics.functions.numbers import clamp
 from athlytics.functions.rules import MAX_SPEED
 from athlytics.functions.times import instant, seconds_between
 from athlytics.operators.dedup import absent_from, least_per_key
+from athlytics.operators.skew import with_bounded_fan_in
 from athlytics.plans.readings import with_event_time
 from athlytics.plans.silver.cleaning import accepted
 from athlytics.sources.topic import decode_messages
@@ -33,7 +34,7 @@ def health_figures(spark: SparkSession, silver_table: str, as_of: datetime | Non
 def newest(silver: DataFrame, count: int) -> DataFrame:
     """The newest rows with their `place`. Order is by parsed time, so odd timestamp text never comes first."""
     order = [F.desc("event_time"), F.asc("event_uuid")]
-    top = with_event_time(silver).orderBy(*order).limit(count)
+    top = with_event_time(with_bounded_fan_in(silver)).orderBy(*order).limit(count)
     return top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from athlytics.plans.dashboard import distributions, operations, sketches
-from athlytics.sources.scratch import scratch_path
+from athlytics.scratch import scratch_path
 from athlytics.sources.tables import read_bronze, read_silver, read_table
 
 END_OF_HISTORY = datetime(2026, 4, 20)

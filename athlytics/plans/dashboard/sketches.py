@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from athlytics.functions.numbers import is_finite
 from athlytics.functions.times import DAY, HOUR, floor_time
-from athlytics.plans.readings import of_athletes
+from athlytics.operators.skew import with_bounded_fan_in
+from athlytics.plans.readings import of_athletes, with_finite_measures
 from athlytics.schema import NUMBER_FIELDS
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
@@ -31,7 +31,7 @@ def store_hourly_summaries(bronze: DataFrame, folder: str) -> DataFrame:
 
     The landing dates in `bronze` are replaced, and other dates stay.
     """
-    summaries = bronze.groupBy(floor_time(F.col("landed_at"), HOUR).alias("hour")).agg(
+    summaries = with_bounded_fan_in(bronze).groupBy(floor_time(F.col("landed_at"), HOUR).alias("hour")).agg(
         F.count("*").alias("row_count"),
         distinct_sketch("athlete_id").alias("sensors"),
         distinct_sketch("event_uuid").alias("events"),
@@ -44,32 +44,29 @@ def store_hourly_summaries(bronze: DataFrame, folder: str) -> DataFrame:
 
 def activity_by_period(summaries: DataFrame) -> DataFrame:
     """Rows, sensors and events per hour, per day and overall, from the hourly summaries alone."""
-    grain = F.when(F.grouping("hour") == 0, "hour").when(F.grouping("day") == 0, "day").otherwise("all")
-    return (
-        summaries.withColumn("day", floor_time(F.col("hour"), DAY))
-        .rollup("day", "hour")
-        .agg(
-            grain.alias("grain"),
-            F.coalesce("hour", "day").alias("period_start"),
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sensors")).alias("active_sensors"),
-            F.hll_sketch_estimate(F.hll_union_agg("events")).alias("distinct_events"),
-        )
-        .drop("day", "hour")
-    )
+    figures = [
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sensors")).alias("active_sensors"),
+        F.hll_sketch_estimate(F.hll_union_agg("events")).alias("distinct_events"),
+    ]
+    starts = F.create_map(F.lit("hour"), F.col("hour"), F.lit("day"), floor_time(F.col("hour"), DAY))
+    periods = summaries.select("*", F.explode(starts).alias("grain", "period_start")).groupBy("grain", "period_start")
+    overall = summaries.agg(F.lit("all").alias("grain"), *figures)
+    return periods.agg(*figures).unionByName(overall, allowMissingColumns=True)
 
 
 def quantiles_by_country(silver: DataFrame) -> DataFrame:
     """Approximate percentiles of the finite heart rates and speeds of each country."""
     fractions = [percentile / 100 for percentile in PERCENTILES]
+
+    def summary(name: str) -> Column:
+        estimates = F.percentile_approx(name, fractions, PERCENTILE_ACCURACY).alias("estimates")
+        return F.struct(F.lit(name).alias("measure"), F.count(name).alias("value_count"), estimates)
+
     return (
-        silver.unpivot("country", list(NUMBER_FIELDS), "measure", "value")
-        .where(is_finite(F.col("value")))
-        .groupBy("country", "measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", fractions, PERCENTILE_ACCURACY).alias("estimates"),
-        )
+        with_finite_measures(with_bounded_fan_in(silver))
+        .groupBy("country")
+        .agg(F.inline(F.array(*map(summary, NUMBER_FIELDS))))
         .select("*", F.posexplode("estimates").alias("index", "estimate"))
         .withColumn("percentile", F.lit(list(PERCENTILES))[F.col("index")])
         .select("country", "measure", "percentile", "value_count", "estimate")
@@ -83,15 +80,15 @@ def busiest_sensors(bronze: DataFrame, min_share: float = 0.01) -> DataFrame:
     # Merging in two steps keeps one task from receiving a sketch for every input partition.
     frequent = F.expr(f"approx_top_k(athlete_id, {TRACKED_IDS}, {TRACKED_IDS})")
     sketches = (
-        of_athletes(bronze)
+        of_athletes(with_bounded_fan_in(bronze))
         .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
         .groupBy("merger")
-        .agg(frequent.alias("frequent"))
+        .agg(frequent.alias("frequent"), F.count("*").alias("merged_rows"))
     )
     return (
-        sketches.select(F.inline("frequent"))
+        sketches.withColumn("total_rows", F.sum("merged_rows").over(Window.partitionBy()))
+        .select("total_rows", F.inline("frequent"))
         .groupBy(F.col("item").alias("athlete_id"))
-        .agg(F.sum("count").alias("estimated_rows"))
-        .withColumn("total_rows", bronze.agg(F.count("athlete_id")).scalar())
+        .agg(F.sum("count").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
         .where(F.col("estimated_rows") >= 0.75 * min_share * F.col("total_rows"))
     )

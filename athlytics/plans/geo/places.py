@@ -17,7 +17,7 @@ from athlytics.functions.times import period_no, period_start
 from athlytics.operators.proximity import proximity_clusters
 from athlytics.operators.skew import Salting
 from athlytics.plans.readings import TIME_ORDER, fixes, located, with_finite_measures
-from athlytics.sources.scratch import materialize
+from athlytics.scratch import materialize
 
 # A thousandth of a degree is about 100 metres.
 CELL_DECIMALS = 3

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from athlytics.functions.effort import ranked_speed
 from athlytics.functions.numbers import is_finite
 from athlytics.functions.times import HOUR, period_no, period_start
-from athlytics.operators.series import Series, running_sum
+from athlytics.operators.series import Series
+from athlytics.operators.sessions import consecutive_runs
 from athlytics.operators.skew import Transform, unchanged
 from athlytics.plans.readings import finite_readings, timed_readings
 
@@ -56,21 +57,11 @@ def spells_in_the_lead(silver: DataFrame) -> DataFrame:
     def contenders(rows: DataFrame) -> DataFrame:
         return timed_readings(rows.where(is_finite(F.col("speed"))))
 
-    def seconds_led(rows: DataFrame) -> DataFrame:
-        leaders = rank_seconds(rows, contenders).where(F.col("current_rank") == 1)
-        return leaders.select("athlete_id", "second_no", "speed_kph").distinct()
-
-    led = Series.of(silver, "athlete_id", ["second_no"], seconds_led).computed_once()
-    # Within a run, the second and the count of seconds led grow in step.
-    spell = F.col("second_no") - F.col("led_so_far")
-    return (
-        led.with_running(led_so_far=running_sum(F.lit(1)))
-        .rows.groupBy("athlete_id", spell.alias("spell"))
-        .agg(
-            period_start(F.min("second_no"), 1).alias("start_second"),
-            period_start(F.max("second_no"), 1).alias("end_second"),
-            F.count("*").alias("seconds_led"),
-            F.max("speed_kph").alias("top_speed_kph"),
-        )
-        .drop("spell")
+    leaders = rank_seconds(silver, contenders).where(F.col("current_rank") == 1)
+    return consecutive_runs(leaders, "athlete_id", "second_no", F.col("speed_kph")).select(
+        "athlete_id",
+        period_start(F.col("first"), 1).alias("start_second"),
+        period_start(F.col("last"), 1).alias("end_second"),
+        (F.col("last") - F.col("first") + 1).alias("seconds_led"),
+        F.col("peak").alias("top_speed_kph"),
     )

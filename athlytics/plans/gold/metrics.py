@@ -40,10 +40,13 @@ def effort_columns() -> dict[str, Column]:
     }
 
 
+def with_history(source: DataFrame, prepare: Transform) -> DataFrame:
+    """The readings `prepare(source)` with the columns of `recent_history`."""
+    return athlete_series(source, prepare, Neighbours(recent_history, before=LOOKBACK)).rows
+
+
 def with_effort(source: DataFrame, prepare: Transform) -> DataFrame:
-    """The readings `prepare(source)` with the columns of `recent_history` and `effort_columns`."""
-    series = athlete_series(source, prepare, Neighbours(recent_history, before=LOOKBACK))
-    return series.rows.withColumns(effort_columns())
+    return with_history(source, prepare).withColumns(effort_columns())
 
 
 def fatigue_analysis(silver: DataFrame, strict: bool = False) -> DataFrame:
@@ -56,9 +59,10 @@ def fatigue_analysis(silver: DataFrame, strict: bool = False) -> DataFrame:
     def prepare(rows: DataFrame) -> DataFrame:
         return with_finite_measures(with_event_time(rows, strict))
 
-    measured = with_effort(silver, prepare)
-    seconds = second_series(silver, prepare).with_rows(with_standing(measured))
-    return seconds.with_dense_rank("current_rank").rows.select(
+    seconds = second_series(silver, prepare).with_rows(with_standing(with_history(silver, prepare)))
+    # The labels are added last, since the numbers behind them are cheaper to shuffle.
+    ranked = seconds.with_dense_rank("current_rank").rows.withColumns(effort_columns())
+    return ranked.select(
         "event_uuid",
         "athlete_id",
         "name",

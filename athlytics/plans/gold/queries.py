@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from athlytics.plans.gold.leaderboards import hourly_ranks, spells_in_the_lead
 from athlytics.plans.gold.metrics import create_gold_view, newest_first
 from athlytics.plans.gold.ratings import rate_athletes
-from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics, new_events
-from athlytics.sources.scratch import scratch_path
+from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
+from athlytics.scratch import scratch_path
 from athlytics.sources.tables import read_bronze, read_silver
 
 
@@ -27,14 +27,14 @@ def gold_incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Store the metrics of silver, refresh them with bronze, and return the upserted rows."""
     silver, metrics = read_silver(spark, tables), StoredMetrics(spark, scratch_path(spark, "metrics"))
     metrics.build(silver)
-    return metrics.refresh(new_events(read_bronze(spark, tables), silver)).drop("heart_rate", "speed", "event_date")
+    return metrics.refresh(read_bronze(spark, tables), silver).drop("heart_rate", "speed", "event_date")
 
 
 def leaderboard_incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Store the leaderboard of silver, refresh it with bronze, and return the seconds ranked again."""
     silver, board = read_silver(spark, tables), StoredLeaderboard(spark, scratch_path(spark, "leaderboard"))
     board.build(silver)
-    ranked = board.refresh(new_events(read_bronze(spark, tables), silver))
+    ranked = board.refresh(read_bronze(spark, tables), silver)
     return ranked.select("event_uuid", "athlete_id", "second_start", "speed_kph", "old_rank", "current_rank")
 
 

@@ -17,7 +17,7 @@ from athlytics.operators.pair_sums import reciprocal_pair_sums
 from athlytics.operators.series import Series, running_sum
 from athlytics.operators.skew import Salting
 from athlytics.plans.readings import fixes
-from athlytics.sources.scratch import materialize
+from athlytics.scratch import materialize
 
 CELL_DECIMALS = 2
 LATITUDE_CELLS = 180 * 10**CELL_DECIMALS + 1

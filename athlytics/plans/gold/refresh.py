@@ -2,72 +2,93 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from athlytics.functions.times import period_no
-from athlytics.operators.dedup import absent_from
 from athlytics.operators.series import Neighbours
-from athlytics.operators.skew import Salting, Transform
+from athlytics.operators.skew import Salting, Transform, unchanged
 from athlytics.plans.gold.leaderboards import rank_seconds
 from athlytics.plans.gold.metrics import LOOKBACK, recent_history
 from athlytics.plans.readings import athlete_series, event_date, finite_readings, timed
 from athlytics.plans.silver.cleaning import cap, least_copies, unstored
+from athlytics.scratch import materialize
 from athlytics.sources.batch_log import BATCH_NO, UpsertLog
 from athlytics.sources.dated_table import EVENT_DATE, distinct_dates, on_dates
-from athlytics.sources.scratch import materialize
 
 
-def new_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The cleaned events of a bronze load that silver does not have."""
-    return cap(unstored(least_copies(bronze), silver, bronze))
+class StoredGold(ABC):
+    """A gold table keyed by event and partitioned by date. Batch 0 is the history, and each refresh adds a batch."""
 
+    schema: str
 
-def _matching(wanted: DataFrame, keys: list[str]) -> Transform:
-    """Selects the stored rows with the `wanted` keys, and reads only the date partitions that hold them."""
-    dates = distinct_dates(wanted)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = UpsertLog(spark, folder, self.schema, ["event_uuid"], partition_by=(EVENT_DATE,))
 
-    def narrow(stored: DataFrame) -> DataFrame:
-        stored = stored.where(on_dates(dates))
-        return Salting.of(stored, keys).join(stored, wanted.select(*keys).distinct(), "event_uuid", "left_semi")
+    def build(self, silver: DataFrame) -> None:
+        """Compute the whole history. Does nothing once the table exists."""
+        if not self.table.changes.has(0):
+            self.table.upsert(self._compute(silver, self._as_new), batch_no=0)
 
-    return narrow
+    def refresh(self, bronze: DataFrame, silver: DataFrame) -> DataFrame:
+        """Take in the events of a load that neither `silver` nor an earlier refresh has. Returns the upserted rows.
 
+        `silver` is the history that the table was built from.
+        """
+        refreshed = self.table.changes.read(self.table.changes.batches()[1:])
+        known = silver.select("event_uuid").unionByName(refreshed.select("event_uuid"))
+        new = materialize(self._as_new(cap(unstored(least_copies(bronze), known, bronze))), "new")
+        return self.table.upsert(self._restate(new))
 
-class StoredMetrics:
-    """Smoothed heart rate, previous speed and elapsed time of every reading, keyed by event."""
+    def _stored_at(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
+        """The stored rows with the `wanted` keys, read from only the date partitions that hold them."""
+        dates = distinct_dates(wanted)
 
-    INPUTS = ("event_uuid", "athlete_id", "event_time", "heart_rate", "speed", EVENT_DATE)
-    SCHEMA = (
-        "event_uuid string, athlete_id string, event_time timestamp_ntz, heart_rate double, speed double, "
-        "is_new boolean, smooth_heart_rate double, prev_speed double, elapsed_ms bigint, event_date date"
-    )
+        def narrow(stored: DataFrame) -> DataFrame:
+            stored = stored.where(on_dates(dates))
+            return Salting.of(stored, keys).join(stored, wanted.select(*keys).distinct(), "event_uuid", "left_semi")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = UpsertLog(spark, folder, self.SCHEMA, ["event_uuid"], partition_by=(EVENT_DATE,))
+        return self.table.current(narrow=narrow)
 
-    def build(self, silver: DataFrame) -> None:
-        """Compute the whole history. Does nothing once the table exists."""
-        measured = athlete_series(silver, self._as_new, Neighbours(recent_history, before=LOOKBACK))
-        self.table.upsert(measured.rows, batch_no=0)
+    @abstractmethod
+    def _as_new(self, events: DataFrame) -> DataFrame:
+        """Cleaned events as input rows of `_compute`."""
 
-    def refresh(self, events: DataFrame) -> DataFrame:
-        """Upsert the events that are not stored and the nine readings after each, and return those rows."""
+    @abstractmethod
+    def _compute(self, source: DataFrame, prepare: Transform = unchanged) -> DataFrame:
+        """The table's columns for the input rows `prepare(source)`."""
 
-        def restated(history: WindowSpec) -> dict[str, Column]:
-            return {**recent_history(history), "affected": F.max("is_new").over(history.rowsBetween(-LOOKBACK, 0))}
+    @abstractmethod
+    def _restate(self, new: DataFrame) -> DataFrame:
+        """The table's rows for the `new` input rows and for the stored ones that they affect."""
 
-        new = materialize(self._as_new(absent_from(events, self.table.versions(), "event_uuid")), "new")
-        days = materialize(self._context_days(new), "context-days")
-        context = self.table.current(narrow=_matching(days, ["athlete_id", EVENT_DATE]))
-        readings = new.unionByName(context.select(*self.INPUTS, F.lit(False).alias("is_new")))
-        measured = athlete_series(readings, neighbours=Neighbours(restated, before=LOOKBACK))
-        return self.table.upsert(measured.rows.where("affected"))
+
+class StoredMetrics(StoredGold):
+    """Smoothed heart rate, previous speed and elapsed time of every reading. A new one restates the next nine."""
+
+    INPUTS = ("event_uuid", "athlete_id", "event_time", "heart_rate", "speed", EVENT_DATE)
+    schema = (
+        "event_uuid string, athlete_id string, event_time timestamp_ntz, heart_rate double, speed double, "
+        "is_new boolean, smooth_heart_rate double, prev_speed double, elapsed_ms bigint, event_date date"
+    )
 
     def _as_new(self, events: DataFrame) -> DataFrame:
         dated = finite_readings(events).withColumn(EVENT_DATE, event_date())
         return dated.select(*self.INPUTS, F.lit(True).alias("is_new"))
 
+    def _compute(self, source: DataFrame, prepare: Transform = unchanged) -> DataFrame:
+        def measures(history: WindowSpec) -> dict[str, Column]:
+            return {**recent_history(history), "affected": F.max("is_new").over(history.rowsBetween(-LOOKBACK, 0))}
+
+        return athlete_series(source, prepare, Neighbours(measures, before=LOOKBACK)).rows
+
+    def _restate(self, new: DataFrame) -> DataFrame:
+        days = materialize(self._context_days(new), "context-days")
+        context = self._stored_at(days, ["athlete_id", EVENT_DATE]).select(*self.INPUTS, F.lit(False).alias("is_new"))
+        return self._compute(new.unionByName(context)).where("affected")
+
     def _context_days(self, new: DataFrame) -> DataFrame:
         """Per athlete, the days with a new reading, and enough days around them for nine stored readings."""
         day = ("athlete_id", EVENT_DATE)
@@ -89,29 +110,22 @@ class StoredMetrics:
         return days.where(is_needed & (F.col("stored") > 0)).select(*day)
 
 
-class StoredLeaderboard:
-    """The rank of every timed reading within its second, keyed by event."""
+class StoredLeaderboard(StoredGold):
+    """The rank of every timed reading within its second. A new one restates its second, with each `old_rank`."""
 
     INPUTS = ("event_uuid", "athlete_id", "event_time", "speed", "second_no", EVENT_DATE)
-    SCHEMA = (
+    schema = (
         "event_uuid string, athlete_id string, event_time timestamp_ntz, speed double, second_no bigint, "
         "second_start timestamp_ntz, speed_kph double, old_rank int, current_rank int, event_date date"
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = UpsertLog(spark, folder, self.SCHEMA, ["event_uuid"], partition_by=(EVENT_DATE,))
-
-    def build(self, silver: DataFrame) -> None:
-        """Rank the whole history. Does nothing once the table exists."""
-        self.table.upsert(rank_seconds(silver, self._as_new), batch_no=0)
-
-    def refresh(self, events: DataFrame) -> DataFrame:
-        """Rank again the seconds that unseen events fall into, and return their rows with the `old_rank`."""
-        new = materialize(self._as_new(absent_from(events, self.table.versions(), "event_uuid")), "new")
-        rivals = self.table.current(narrow=_matching(new, ["second_no"]))
-        field = new.unionByName(rivals.select(*self.INPUTS, F.col("current_rank").alias("old_rank")))
-        return self.table.upsert(rank_seconds(field))
-
     def _as_new(self, events: DataFrame) -> DataFrame:
         placed = timed(events).withColumns({"second_no": period_no(F.col("event_time"), 1), EVENT_DATE: event_date()})
         return placed.select(*self.INPUTS, F.lit(None).cast("int").alias("old_rank"))
+
+    def _compute(self, source: DataFrame, prepare: Transform = unchanged) -> DataFrame:
+        return rank_seconds(source, prepare)
+
+    def _restate(self, new: DataFrame) -> DataFrame:
+        rivals = self._stored_at(new, ["second_no"]).select(*self.INPUTS, F.col("current_rank").alias("old_rank"))
+        return self._compute(new.unionByName(materialize(rivals, "rivals")))

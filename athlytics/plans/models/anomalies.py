@@ -18,7 +18,7 @@ from athlytics.functions.times import MICROS_PER_SECOND, micros_between
 from athlytics.operators.moments import Moments, linear_form, measure_moments
 from athlytics.operators.series import Neighbours
 from athlytics.plans.readings import athlete_series, fixes
-from athlytics.sources.scratch import materialize
+from athlytics.scratch import materialize
 
 FEATURES = ("heart_rate_level", "heart_rate_step", "heart_rate_jitter", "speed_step", "position_step")
 MAX_STEP_SECONDS = 10

@@ -15,7 +15,7 @@ from athlytics.operators.moments import least_squares
 from athlytics.operators.series import Neighbours
 from athlytics.plans.readings import athlete_series, plausible_readings
 from athlytics.schema import NUMBER_FIELDS
-from athlytics.sources.scratch import materialize
+from athlytics.scratch import materialize
 
 HORIZON_READINGS = 10
 HORIZON_SECONDS = 30

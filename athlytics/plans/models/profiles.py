@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from athlytics.operators.k_means import k_means
 from athlytics.plans.models.response import speed_correlation
-from athlytics.sources.scratch import materialize
+from athlytics.scratch import materialize
 
 PROFILE = ("mean_speed", "mean_heart_rate")
 # Means of equal values can differ in their last bits. A spread below this counts as none.

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from athlytics import files
 from athlytics.functions.rules import is_bad, is_missing
 from athlytics.plans.bronze.lines import validate_lines
 from athlytics.plans.silver.cleaning import cap, enrich, least_copies
 from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
-from athlytics.sources import files
+from athlytics.scratch import materialize
 from athlytics.sources.bronze import read_lines
 from athlytics.sources.roster import read_documents, roster_entries
-from athlytics.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
 
@@ -68,9 +68,9 @@ def rebuild_silver(
 
     With `table`, the folder is also entered in the catalog under that name.
     """
-    spark = records.sparkSession
+    spark, counters = records.sparkSession, Observation()
     # Parsing is the costly step. Stored as columns, it is paid once for all the outputs.
-    records = materialize(records, "records")
+    records = materialize(records.observe(counters, *run_counters()), "records")
     DeadLetters(spark, dead_letter_folder, RAW_LETTER).route(records)
     silver = enrich(cap(least_copies(records)), roster, records)
     writer = silver.write.format("parquet").mode("overwrite").option("path", files.qualified(spark, silver_folder))
@@ -79,4 +79,4 @@ def rebuild_silver(
     else:
         writer.save()
     written = spark.read.schema(silver.schema).parquet(silver_folder)
-    return SilverRun(written, *records.agg(*run_counters()).first())
+    return SilverRun(written, **counters.get)

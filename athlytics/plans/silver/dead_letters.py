@@ -12,8 +12,8 @@ from athlytics.operators.dedup import narrowed_to, repeat_rows
 from athlytics.operators.skew import Salting
 from athlytics.plans.silver.cleaning import accepted
 from athlytics.schema import READING
+from athlytics.scratch import cached, materialize
 from athlytics.sources.json_folder import JsonFolder
-from athlytics.sources.scratch import cached, materialize
 
 # A letter from a line that does not fit the bronze schema keeps the line's text.
 RAW_LETTER = f"{READING}, raw_text string"
@@ -64,11 +64,14 @@ def tag_bad_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(readings: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Rewrite the quarantine table. Returns it and the accepted readings, which include the flagged ones."""
-    tagged = tag_bad_readings(readings)
-    tagged.write.parquet(table, mode="overwrite")
-    return readings.sparkSession.read.schema(tagged.schema).parquet(table), accepted(readings)
+def quarantine(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rewrite and return the tables `quarantine` and `accepted` in the folder. Flagged readings are in both."""
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    return stored(tag_bad_readings(readings), "quarantine"), stored(accepted(readings), "accepted")
 
 
 def triage(letters: DataFrame, readings: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from athlytics.operators.dedup import narrowed_to, nulls_last
 from athlytics.plans.readings import with_event_date
 from athlytics.plans.silver.cleaning import COPY_ORDER, cap, enrich, least_copies, unstored
 from athlytics.schema import BRONZE, SILVER, SILVER_COLUMNS
+from athlytics.scratch import materialize
 from athlytics.sources.dated_table import DatedTable, distinct_dates
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.roster import one_entry_per_athlete
-from athlytics.sources.scratch import materialize
 
 
 class InsertOnlySilver:
@@ -58,15 +58,16 @@ class RefreshedSilver:
         Beaten rows are removed before their successors are added, so no event is ever stored twice.
         """
         events = cap(least_copies(bronze).withColumn("sent_heart_rate", F.col("heart_rate")))
-        winners = _winners(events, narrowed_to(self.table.read(), bronze, "event_uuid"))
-        winners = materialize(winners, "winners")
-        replacing = winners.where("has_rival")
-        if dates := distinct_dates(replacing, "rival_date"):
-            beaten = materialize(replacing.select("event_uuid"), "beaten")
-            self.table.rewrite_dates(dates, lambda stored: stored.join(beaten, "event_uuid", "left_anti"))
-        enriched = enrich(winners, one_entry_per_athlete(athletes), winners)
+        if self.table.exists():
+            events = materialize(_winners(events, narrowed_to(self.table.read(), bronze, "event_uuid")), "winners")
+            self._remove_rivals(materialize(events.where("has_rival").select("event_uuid", "rival_date"), "beaten"))
+        enriched = enrich(events, one_entry_per_athlete(athletes), bronze)
         self.table.append(with_event_date(enriched.select(*SILVER_COLUMNS, "sent_heart_rate")))
 
+    def _remove_rivals(self, beaten: DataFrame) -> None:
+        if dates := distinct_dates(beaten, "rival_date"):
+            self.table.rewrite_dates(dates, lambda stored: stored.join(beaten, "event_uuid", "left_anti"))
+
 
 def _winners(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The events that are new or beat a stored rival, with the `rival_date` that the rival lies under."""

@@ -17,11 +17,11 @@ from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
 from athlytics.plans.silver.roster import AthleteTable, key_problems, restate_roster
 from athlytics.plans.silver.warehouse import load_check, load_warehouse
 from athlytics.schema import READING, SILVER, SILVER_COLUMNS
+from athlytics.scratch import scratch_path
 from athlytics.sources.bronze import write_lines
 from athlytics.sources.dated_table import DatedTable, distinct_dates
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.roster import unreadable_documents, write_documents
-from athlytics.sources.scratch import scratch_path
 from athlytics.sources.tables import read_athletes, read_bronze, read_silver, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -116,6 +116,6 @@ def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_tagged(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the quarantine table, and return its rows with the rules that they break."""
+    """Write the quarantined and the accepted rows, and return the former with the rules that they break."""
     tagged, _ = quarantine(read_bronze(spark, tables), scratch_path(spark, "quarantine"))
     return tagged

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from athlytics.plans.silver.cleaning import enrich
 from athlytics.schema import ROSTER, ROSTER_UPLOAD
+from athlytics.scratch import cached, materialize
 from athlytics.sources.batch_log import UpsertLog
 from athlytics.sources.dated_table import EVENT_DATE, DatedTable, distinct_dates
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.roster import one_entry_per_athlete, roster_entries, unreadable_documents
-from athlytics.sources.scratch import cached, materialize
 
 UPLOAD_ORDER = ("uploaded_at", "file_id", "position")
 UPLOAD = "uploaded_at timestamp_ntz, file_id bigint, position int"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from athlytics import files
 from athlytics.plans.readings import with_event_date, with_event_time
 from athlytics.schema import SILVER, SILVER_COLUMNS
-from athlytics.sources import files
 from athlytics.sources.dated_table import dated_writer
 
 SILVER_TABLE = "silver_telemetry"

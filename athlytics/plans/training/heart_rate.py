@@ -34,7 +34,9 @@ def trailing_mean(silver: DataFrame, seconds: int = 10) -> DataFrame:
         both = finite_readings(rows).withColumn("is_echo", F.explode(F.array(F.lit(False), F.lit(True))))
         moment = F.when(F.col("is_echo"), F.col("event_time") + duration(seconds)).otherwise(F.col("event_time"))
         block = F.concat_ws(":", period_no(moment, seconds), "athlete_id")
-        return both.select(*IDENTITY, "heart_rate", "is_echo", moment.alias("moment"), block.alias("block"))
+        identity = (F.when(~F.col("is_echo"), F.col(name)).alias(name) for name in IDENTITY)
+        place = (block.alias("block"), moment.alias("moment"), F.xxhash64("event_uuid").alias("lot"))
+        return both.select(*identity, "heart_rate", "is_echo", *place)
 
     is_echo = F.col("is_echo")
     measures = {"rows": F.lit(1), "values": F.isnotnull("heart_rate").cast("int"), "beats": F.col("heart_rate")}
@@ -45,7 +47,7 @@ def trailing_mean(silver: DataFrame, seconds: int = 10) -> DataFrame:
     }
     rows, values, beats = (F.zeroifnull(f"head_{name}") + F.zeroifnull(f"tail_{name}") for name in measures)
     return (
-        Series.of(silver, "block", ("moment", "event_uuid"), in_blocks)
+        Series.of(silver, "block", ("moment", "lot"), in_blocks)
         .with_running(**heads, **tails)
         .rows.where(~is_echo)
         .select(*IDENTITY, rows.alias("frame_rows"), F.try_divide(beats, values).alias("smooth_heart_rate"))

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from athlytics.sources import files
+from athlytics import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OWN_FOLDER = f"athlytics-{uuid.uuid4().hex}"

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from athlytics.operators.skew import Transform, unchanged
-from athlytics.sources import files
+from athlytics import files
+from athlytics.operators.skew import Transform, grouped_for_writing, unchanged
 from athlytics.sources.tables import empty_table
 
 BATCH_NO = "batch_no"
@@ -43,7 +43,7 @@ class BatchLog:
         """Store a batch in place of whatever an earlier attempt at it left."""
         rows = rows.select(*self._columns())
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = grouped_for_writing(rows, *self.partition_by)
         writer = rows.write.options(**files.WRITE_COMMIT_MARKER, partitionOverwriteMode="static")
         writer.save(self._folder(batch_no), self.file_format, "overwrite", list(self.partition_by))
 

@@ -6,11 +6,11 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from athlytics.operators.skew import Transform
-from athlytics.sources import files
+from athlytics import files
+from athlytics.operators.skew import Transform, grouped_for_writing
 from athlytics.sources.tables import empty_table
 
 EVENT_DATE = "event_date"
@@ -24,13 +24,12 @@ def distinct_dates(rows: DataFrame, column: str = EVENT_DATE) -> set[date | None
 
 def on_dates(dates: Collection[date | None]) -> Column:
     """A filter that prunes a table to these partitions. None stands for the undated rows."""
-    listed = F.col(EVENT_DATE).isin(sorted(day for day in dates if day))
+    listed = F.col(EVENT_DATE).isin(sorted(day.isoformat() for day in dates if day))
     return listed | F.col(EVENT_DATE).isNull() if None in dates else listed
 
 
 def dated_writer(rows: DataFrame) -> DataFrameWriter:
-    """Writes few files per date. Unlike a repartition by date, the rebalance splits a date that is too big."""
-    return rows.hint("rebalance", EVENT_DATE).write.partitionBy(EVENT_DATE)
+    return grouped_for_writing(rows, EVENT_DATE).write.partitionBy(EVENT_DATE)
 
 
 @dataclass(frozen=True)
@@ -46,9 +45,12 @@ class DatedTable:
         """An existing table, with whatever columns its files have."""
         return cls(spark, path, spark.read.parquet(path).drop(EVENT_DATE).schema.toDDL())
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         schema = f"{self.schema}, {EVENT_DATE} date"
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
@@ -60,10 +62,9 @@ class DatedTable:
 
         Spark stages the new files and swaps them in only once every task has succeeded.
         """
-        old_files = set(self.read().inputFiles())
-        writer = change(self.read().where(on_dates(dates))).write.partitionBy(EVENT_DATE)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        written, partition = Observation(), F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit(UNDATED))
+        rows = change(self.read().where(on_dates(dates))).observe(written, F.collect_set(partition).alias("dates"))
+        rows.write.partitionBy(EVENT_DATE).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         # A dynamic overwrite passes over a date that has lost all its rows.
-        passed_over = {path.split("/")[-2] for path in old_files.intersection(self.read().inputFiles())}
-        for partition in passed_over & {f"{EVENT_DATE}={day or UNDATED}" for day in dates}:
-            empty_table(self.spark, self.schema).write.parquet(f"{self.path}/{partition}", mode="overwrite")
+        for emptied in {str(day or UNDATED) for day in dates}.difference(written.get["dates"]):
+            empty_table(self.spark, self.schema).write.parquet(f"{self.path}/{EVENT_DATE}={emptied}", "overwrite")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from athlytics import files
 from athlytics.functions.json_text import KEEP_NULLS
 from athlytics.operators.dedup import surplus_copies
-from athlytics.sources import files
 from athlytics.sources.tables import empty_table
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from athlytics import files
 from athlytics.functions.times import period_no
-from athlytics.sources import files
-from athlytics.sources.scratch import scratch_path
+from athlytics.scratch import scratch_path
 
 
 def replay(rows: DataFrame, batch: Column, start_job: Callable[[DataFrame], StreamingQuery]) -> None:

@@ -10,8 +10,8 @@ from athlytics.operators.skew import Salting
 from athlytics.plans.gold.leaderboards import rank_seconds, with_standing
 from athlytics.plans.gold.metrics import LOOKBACK, with_effort
 from athlytics.plans.readings import TIME_ORDER, finite_readings, timed
+from athlytics.scratch import cached
 from athlytics.sources.batch_log import BatchLog, UpsertLog
-from athlytics.sources.scratch import cached
 from athlytics.streaming.job import StreamJob
 
 
@@ -88,9 +88,10 @@ class LivePodium(StreamJob):
             return Salting.of(stored, ["second_no"]).join(stored, seconds, "event_uuid", "left_semi")
 
         holders = self.table.current(batch_no, in_touched_seconds).where(self._on_podium())
-        field = batch.unionByName(holders.select(*batch.columns, F.lit(True).alias("held")), allowMissingColumns=True)
-        # Storing a former holder with its new, lower rank is what takes it off the podium.
-        self.table.upsert(rank_seconds(field, timed).where(self._on_podium() | F.col("held")), batch_no)
+        with cached(holders.select(*batch.columns, F.lit(True).alias("held"))) as rivals:
+            ranked = rank_seconds(batch.unionByName(rivals, allowMissingColumns=True), timed)
+            # Storing a former holder with its new, lower rank is what takes it off the podium.
+            self.table.upsert(ranked.where(self._on_podium() | F.col("held")), batch_no)
 
     def read(self) -> DataFrame:
         return self.table.current().where(self._on_podium()).drop("timestamp", "second_no", "speed")

@@ -62,8 +62,7 @@ class MonitoredLanding(BronzeLanding):
         batches = self.ledger.batches()
         positions = self.positions.read(batches).groupBy("partition_id").agg(F.max("position").alias("position"))
         is_waiting = F.isnull("position") | (F.col("msg_offset") > F.col("position"))
-        # One row per topic partition, of which a broker cluster holds thousands at most.
-        head = topic.join(F.broadcast(positions), "partition_id", "left").agg(
+        head = topic.join(positions, "partition_id", "left").agg(
             F.struct(F.count_if(is_waiting).alias("waiting"), F.max("broker_time").alias("time"))
         )
         so_far = Window.orderBy(BATCH_NO)

@@ -9,9 +9,9 @@ from athlytics.functions.json_text import single_line
 from athlytics.functions.rules import is_over_limit
 from athlytics.plans.silver.cleaning import accepted
 from athlytics.schema import MESSAGE, READING, READING_COLUMNS
+from athlytics.scratch import cached
 from athlytics.sources.batch_log import BatchLog
 from athlytics.sources.bronze import MALFORMED, decode_readings
-from athlytics.sources.scratch import cached
 from athlytics.sources.topic import decode_messages
 from athlytics.streaming.job import StreamJob
 
@@ -28,9 +28,9 @@ class BronzeLanding(StreamJob):
         self.quarantine = BatchLog(spark, f"{folder}/undecodable", MESSAGE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        decoded = decode_messages(stream)
         is_object = F.col("status") != MALFORMED
-        return decoded.select(*stream.columns, "timestamp", F.when(is_object, F.col("line")).alias("line"))
+        either = {"line": F.when(is_object, F.col("line")), "msg_value": F.when(~is_object, F.col("msg_value"))}
+        return decode_messages(stream).withColumns(either).select(*stream.columns, "timestamp", "line")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
@@ -61,7 +61,8 @@ class QuarantineSplit(StreamJob):
             .when(F.isnull("heart_rate"), "missing_hr")
             .when(is_over_limit(), "hr_over_limit")
         )
-        return decode_messages(stream).withColumn("reason", reason).drop("line", "status")
+        judged = decode_messages(stream).withColumn("reason", reason).drop("line", "status")
+        return judged.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):

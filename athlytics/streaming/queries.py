@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.times import DAY, parse_event_time, period_no
+from athlytics.scratch import scratch_path
 from athlytics.sources.replay import even_time_batches, replay
-from athlytics.sources.scratch import scratch_path
 from athlytics.sources.tables import read_athletes, read_bronze, read_silver, read_table, stream_table
 from athlytics.streaming.aggregates import MinuteFigures, NewestReadings, RedZoneAlerts
 from athlytics.streaming.all_layers import run_all_layers

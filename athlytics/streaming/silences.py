@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from athlytics.functions.times import MINUTE, duration
 from athlytics.operators.sessions import session_buckets
 from athlytics.plans.readings import of_athletes
+from athlytics.scratch import cached
 from athlytics.sources.batch_log import UpsertLog
-from athlytics.sources.scratch import cached
 from athlytics.streaming.job import StreamJob
 
 

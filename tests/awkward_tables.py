@@ -42,13 +42,18 @@ BOUT_STARTS = [
 VENUES = [(48.1, 11.5), (-0.0002, -0.0002), (10.0, 179.9999), (89.9995, 0.0)]
 ODD_VALUES = {
     "athlete_id": [None],
-    "timestamp": [None, "", "soon", "2026-02-30T10:00:00", "2026-03-08 02:30:00", "2026-03-08T24:00:00",
-                  "2026-03-08T02:30:00Z", "2026-03-08T02:30:00\n", "2026-03-08T02:30:00.1234567",
-                  "2026-03-10T12:00:00", "2026-03-11T12:00:00.5", "2099-01-01T00:00:00"],
+    "timestamp": [
+        *[None, "", "soon", "2026-02-30T10:00:00", "2026-03-08 02:30:00", "2026-03-08T24:00:00"],
+        *["2026-03-08T02:30:00Z", "2026-03-08T02:30:00\n", "2026-03-08T02:30:00.1234567"],
+        *["2026-03-10T12:00:00", "2026-03-11T12:00:00.5", "2099-01-01T00:00:00"],
+        *["0001-01-01T00:00:30", "1582-10-10T12:00:00", "9999-12-31T23:59:59.999999"],
+    ],
     "heart_rate": [math.nan, math.inf, -math.inf, 0.0, -1.0, 220.0, 250.0, 251.0, 399.0, 119.5],
     "speed": [None, math.nan, math.inf, -math.inf, -3.0, 0.0, 15.0, 88.0, 1.005, 0.145, 2.675, 1e9],
-    "location": [None, "", "no fix", "1.5", "1.5, 2.5", "91,0", "90.0000001,0", "0,-180.0", "1.001,-1.001",
-                 "-0.0000004,0.0000005", "007.5,1", "1e1,2", "1.,2", "+1,2", "1,2\n", "x" * 5_000],
+    "location": [
+        *[None, "", "no fix", "1.5", "1.5, 2.5", "1e1,2", "1.,2", "+1,2", "1,2\n", "x" * 5_000],
+        *["91,0", "90.0000001,0", "0,-180.0", "1.001,-1.001", "-0.0000004,0.0000005", "007.5,1"],
+    ],
 }
 BROKEN_LINES = ["", " \t", "{broken", '{"heart_rate": 90} and more', "[1, 2]", '"text"', "null", "12", "{}{}", "{}"]
 

@@ -95,6 +95,8 @@ def test_a_line_must_be_exactly_one_object(spark):
         '{"speed": 1, "speed": 2e0, "Speed": 9, "end_of_text": "x"}': ("ok", 2.0, None),
         '{"speed": null, "location": {"lat": [1, true]}}': ("ok", None, '{"lat":[1,true]}'),
         '{"location": 1776886003.5}': ("ok", None, "1776886003.5"),
+        '{"location": 1776886003.0}': ("ok", None, "1776886003.0"),
+        '{"location": "1.5E9"}': ("ok", None, "1.5E9"),
         '{"speed": "3", "location": "kept"}': ("wrong_type", None, "kept"),
         '{"speed": "NaN"}': ("wrong_type", None, None),
         '{"speed": ""}': ("wrong_type", None, None),

@@ -8,8 +8,9 @@ from pyspark.errors import SparkRuntimeException
 from athlytics.functions.effort import ACCELERATING, BRAKING, STEADY, ZONE_LABELS
 from athlytics.functions.times import DAY
 from athlytics.plans.gold.metrics import create_gold_view, fatigue_analysis, newest_first
-from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics, new_events
-from athlytics.schema import SILVER
+from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
+from athlytics.plans.silver.cleaning import cap, least_copies
+from athlytics.schema import BRONZE, SILVER
 from athlytics.sources.tables import read_bronze, read_silver
 from tests.comparing import assert_same_rows
 from tests.rows import column, frame, reading
@@ -59,20 +60,21 @@ def test_the_view_can_be_replaced_and_queried_by_name(spark):
 
 @pytest.mark.parametrize("stored_gold", [StoredMetrics, StoredLeaderboard])
 def test_a_refresh_equals_a_full_recompute_and_can_be_repeated(spark, tmp_path, awkward_folder, stored_gold):
-    silver = read_silver(spark, awkward_folder)
-    events = new_events(read_bronze(spark, awkward_folder), silver)
+    silver, bronze = read_silver(spark, awkward_folder), read_bronze(spark, awkward_folder)
     refreshed, recomputed = stored_gold(spark, f"{tmp_path}/refreshed"), stored_gold(spark, f"{tmp_path}/recomputed")
     refreshed.build(silver)
-    refreshed.refresh(events.where("speed > 14"))
-    refreshed.refresh(events)
-    assert refreshed.refresh(events).isEmpty()
+    refreshed.refresh(bronze.where("event_uuid < '4'"), silver)
+    refreshed.refresh(bronze, silver)
+    assert refreshed.refresh(bronze, silver).isEmpty()
+    events = cap(least_copies(bronze)).join(silver, "event_uuid", "left_anti")
     recomputed.build(silver.unionByName(events, allowMissingColumns=True))
     assert_same_rows(*(gold.table.current().drop("is_new", "old_rank") for gold in (refreshed, recomputed)))
 
 
 def test_a_late_reading_restates_nine_successors_however_far_apart(spark, tmp_path):
     metrics = StoredMetrics(spark, str(tmp_path))
-    metrics.build(frame(spark, SILVER, [reading(f"{day:02}", day * DAY) for day in range(25)]))
-    restated = metrics.refresh(frame(spark, SILVER, [reading("12 late", 12 * DAY + 1, heart_rate=200.0)]))
+    silver = frame(spark, SILVER, [reading(f"{day:02}", day * DAY) for day in range(25)])
+    metrics.build(silver)
+    restated = metrics.refresh(frame(spark, BRONZE, [reading("12 late", 12 * DAY + 1, heart_rate=200.0)]), silver)
     expected = [(event, 110.0) for event in ["12 late", *map(str, range(13, 22))]]
     assert_same_rows(restated.select("event_uuid", "smooth_heart_rate"), expected)

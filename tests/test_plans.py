@@ -5,7 +5,7 @@ import re
 import pytest
 
 from athlytics.catalog import QUERIES
-from athlytics.plans.gold.refresh import new_events
+from athlytics.plans.silver.cleaning import least_copies, unstored
 from athlytics.sources.tables import read_bronze, read_silver
 
 
@@ -56,7 +56,8 @@ def test_the_dashboard_reads_two_columns(spark, sample_tables, plan_of):
 
 
 def test_rejects_stop_at_the_scan_and_copies_before_the_shuffle(spark, sample_tables, plan_of):
-    plan = plan_of(new_events(read_bronze(spark, sample_tables), read_silver(spark, sample_tables).hint("merge")))
+    bronze, silver = read_bronze(spark, sample_tables), read_silver(spark, sample_tables)
+    plan = plan_of(unstored(least_copies(bronze), silver.hint("merge"), bronze))
     steps = operators(plan)
     assert "PushedFilters: [IsNotNull(event_uuid), IsNotNull(heart_rate)]" in plan
     assert steps[steps.index("Exchange") - 1] == "WindowGroupLimit"

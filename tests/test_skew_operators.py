@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from athlytics.operators.dedup import absent_from, least_per_key, narrowed_to, surplus_copies, unseen_rows
 from athlytics.operators.series import Neighbours, Series, running_max, running_min, running_sum
-from athlytics.operators.sessions import session_buckets
+from athlytics.operators.sessions import BLOCK_NUMBERS, consecutive_runs, session_buckets
 from athlytics.operators.skew import SAMPLED_PER_SLICE, Salting
 from athlytics.operators.smoothing import smooth_exponentially
 from athlytics.operators.top import first_per_group
@@ -135,6 +135,14 @@ def test_only_a_small_load_narrows_what_is_stored(spark, rows):
     assert narrowed_to(rows, rows, "id") is rows
 
 
+def test_runs_merge_across_blocks_only_where_they_touch(spark):
+    edge = BLOCK_NUMBERS
+    runs = [(-3, 2 * edge + 1), (2 * edge + 3, 2 * edge + 3), (3 * edge - 2, 3 * edge - 1), (4 * edge, 4 * edge + 1)]
+    made_up = [("a", number) for first, last in runs for number in range(first, last + 1)] * 2
+    found = consecutive_runs(frame(spark, "key string, number int", made_up), "key", "number", -F.col("number"))
+    assert_same_rows(found, [("a", first, last, -first) for first, last in runs])
+
+
 def test_a_gap_of_exactly_the_limit_keeps_a_session_going(spark):
     signs = frame(spark, "key string, time timestamp_ntz", [("a", at(second)) for second in (0, 300, 599, 899.000001)])
     sessions = session_buckets(signs, "key", "time", 300).select("start_time", "end_time").distinct()

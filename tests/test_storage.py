@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from athlytics.files import COMMIT_MARKER
+from athlytics.scratch import SHARED_FOLDER_SETTING, materialize, release_scratch, scratch_path
 from athlytics.sources.batch_log import BatchLog, UpsertLog
-from athlytics.sources.files import COMMIT_MARKER
-from athlytics.sources.scratch import SHARED_FOLDER_SETTING, materialize, release_scratch, scratch_path
 from tests.comparing import assert_same_rows
 from tests.rows import data_files, frame
 
