@@ -20,7 +20,7 @@ from athlytics.plans.dashboard.operations import health_figures
 from athlytics.plans.gold.metrics import create_gold_view, newest_first
 from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
 from athlytics.plans.silver.batch_job import run_silver_job
-from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
+from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters, quarantine_readings
 from athlytics.plans.silver.hourly import HourlySilver
 from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
 from athlytics.plans.silver.roster import AthleteTable, restate_roster
@@ -96,6 +96,12 @@ def corrupt(
     write_faulty_bronze(inject_faults(spark.read.parquet(readings), rates, seed), target)
 
 
+def validate(spark: SparkSession, bronze: str, folder: str) -> DataFrame:
+    """Split a bronze folder into FOLDER/quarantine and FOLDER/accepted, and report the rules that were broken."""
+    tagged, _ = quarantine_readings(_parsed(spark, bronze), folder)
+    return tagged.groupBy("severity", "reasons").count().orderBy("count", ascending=False)
+
+
 def build_silver(spark: SparkSession, bronze: str, roster: str, silver: str, dead_letters: str) -> str:
     """Rebuild silver from a bronze folder and a folder of roster documents, and file the dead letters."""
     return run_silver_job(spark, bronze, roster, silver, dead_letters).report()
@@ -111,9 +117,9 @@ def hourly_silver(
     return job.run_log.read().orderBy("run_at", ascending=False)
 
 
-def merge_silver(spark: SparkSession, bronze: str, athletes: str, folder: str, load: str) -> None:
-    """Insert a bronze folder's new events into FOLDER/silver under the name LOAD. Stored events never change."""
-    InsertOnlySilver(spark, folder).merge(_parsed(spark, bronze), spark.read.parquet(athletes), load)
+def merge_silver(spark: SparkSession, bronze: str, athletes: str, silver: str, quarantine: str, load: str) -> None:
+    """Insert a bronze folder's new events into a silver folder under the name LOAD. Stored events never change."""
+    InsertOnlySilver(spark, silver, quarantine).merge(_parsed(spark, bronze), spark.read.parquet(athletes), load)
 
 
 def upsert_silver(spark: SparkSession, bronze: str, athletes: str, silver: str) -> None:

@@ -1,4 +1,4 @@
-"""Finding the keys that are too heavy for one task, and joins that spread them out.
+"""Keeping any one task from getting too much, above all in joins on keys that are too heavy for it.
 
 A *slice* is the amount of rows that one key may bring to one task: a fraction of an even shuffle partition.
 A key is *hot* if it would fill two slices or more. Hot keys are found in a sample with a fixed number of
@@ -19,8 +19,11 @@ MIN_SLICE_ROWS = 65_536
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 32_768
 SAMPLED_PER_SLICE = 256
-WRITE_LANES = 8
+
+MAX_BROADCAST_BYTES = 128 * 2**20
+ROW_OVERHEAD_BYTES = 100
 MAX_FAN_IN = 10_000
+WRITE_LANES = 8
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -50,6 +53,14 @@ def slice_sample(source: DataFrame) -> DataFrame | None:
     return source.sample(fraction=min(1.0, SAMPLED_PER_SLICE / slice_rows), seed=0)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a table of text columns. Spark's own estimate can be far off after parsing or deduplication."""
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = ROW_OVERHEAD_BYTES + F.octet_length(F.concat_ws("", *lookup.columns))
+    return lookup.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def with_bounded_fan_in(scan: DataFrame) -> DataFrame:
     """For a sketch or top list, of which one task merges a copy from every input partition: bound their number."""
     return scan.coalesce(MAX_FAN_IN)

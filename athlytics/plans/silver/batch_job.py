@@ -56,7 +56,7 @@ def run_silver_job(
     The roster is joined as uploaded: an athlete with two entries gets every reading twice. `roster_key_check`
     finds such ids beforehand.
     """
-    roster = roster_entries(read_documents(spark, roster_folder)).drop("position")
+    roster = materialize(roster_entries(read_documents(spark, roster_folder)).drop("position"), "roster")
     records = validate_lines(read_lines(spark, bronze_folder))
     return rebuild_silver(records, roster, silver_folder, dead_letter_folder)
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from athlytics.functions.rules import capped_heart_rate, is_missing
 from athlytics.operators.dedup import absent_from, least_per_key, narrowed_to
-from athlytics.operators.skew import Salting
+from athlytics.operators.skew import Salting, fits_broadcast
 from athlytics.schema import BRONZE
 
 # Copies of an event may disagree. The least by these columns, with the heart rate as sent, is the event.
@@ -42,7 +43,9 @@ def cap(events: DataFrame) -> DataFrame:
 def enrich(events: DataFrame, roster: DataFrame, source: DataFrame) -> DataFrame:
     """Add `name` and `country` from the roster; null for athletes who are not on it.
 
-    Spark broadcasts the roster while it is small enough. Beyond that the join shuffles, so the athletes who
-    dominate `source`, the cheaply scanned rows that the events came from, are spread over several tasks.
+    A roster that is too large to broadcast makes the join shuffle. Then the athletes who dominate `source`, the
+    cheaply scanned rows that the events came from, are spread over several tasks.
     """
+    if fits_broadcast(roster):
+        return events.join(F.broadcast(roster), "athlete_id", "left")
     return Salting.of(source, ["athlete_id"]).join(events, roster, spread_by="event_uuid", how="left")

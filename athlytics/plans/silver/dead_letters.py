@@ -64,7 +64,7 @@ def tag_bad_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_readings(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Rewrite and return the tables `quarantine` and `accepted` in the folder. Flagged readings are in both."""
 
     def stored(rows: DataFrame, name: str) -> DataFrame:

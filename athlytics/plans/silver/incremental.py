@@ -14,18 +14,24 @@ from athlytics.scratch import materialize
 from athlytics.sources.dated_table import DatedTable, distinct_dates
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.roster import one_entry_per_athlete
+from athlytics.sources.tables import read_if_written
 
 
 class InsertOnlySilver:
-    """A silver table in which a stored event never changes. Each row names the `load` that brought it."""
+    """A silver folder, such as the batch job writes, in which a stored event never changes.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = DatedTable(spark, f"{folder}/silver", f"{SILVER}, load string")
-        self.quarantine = JsonFolder(spark, f"{folder}/quarantine", BRONZE)
+    Each inserted row names the `load` that brought it. Rows that were there before have none.
+    """
+
+    SCHEMA = f"{SILVER}, load string"
 
-    def adopt(self, silver: DataFrame, load: str) -> None:
-        """Insert rows that are cleaned already, except for events that are stored."""
-        self._insert(unstored(silver, self.table.read(), silver), load)
+    def __init__(self, spark: SparkSession, silver_folder: str, quarantine_folder: str) -> None:
+        self.spark = spark
+        self.path = silver_folder
+        self.quarantine = JsonFolder(spark, quarantine_folder, BRONZE)
+
+    def read(self) -> DataFrame:
+        return read_if_written(self.spark, self.path, self.SCHEMA)
 
     def merge(self, bronze: DataFrame, athletes: DataFrame, load: str) -> None:
         """Quarantine the bad rows and insert the new events, however late.
@@ -33,11 +39,9 @@ class InsertOnlySilver:
         What is new is judged by the table itself, so a merge that stopped halfway can simply run again.
         """
         self.quarantine.top_up(bronze.where(is_bad()))
-        events = cap(unstored(least_copies(bronze), self.table.read(), bronze))
-        self._insert(enrich(events, one_entry_per_athlete(athletes), bronze), load)
-
-    def _insert(self, silver: DataFrame, load: str) -> None:
-        self.table.append(with_event_date(silver.select(*SILVER_COLUMNS, F.lit(load).alias("load"))))
+        events = cap(unstored(least_copies(bronze), self.read(), bronze))
+        inserted = enrich(events, one_entry_per_athlete(athletes), bronze)
+        inserted.select(*SILVER_COLUMNS, F.lit(load).alias("load")).write.parquet(self.path, mode="append")
 
 
 class RefreshedSilver:

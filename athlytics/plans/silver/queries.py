@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from athlytics.functions.rules import is_missing
 from athlytics.plans.readings import with_event_date
 from athlytics.plans.silver.batch_job import run_counters, run_silver_job
-from athlytics.plans.silver.dead_letters import DeadLetters, quarantine
+from athlytics.plans.silver.dead_letters import DeadLetters, quarantine_readings
 from athlytics.plans.silver.hourly import HourlySilver
 from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
 from athlytics.plans.silver.roster import AthleteTable, key_problems, restate_roster
@@ -57,10 +57,11 @@ def warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merge bronze into a copy of silver, and return the table with the `inserted` rows marked."""
-    silver = InsertOnlySilver(spark, scratch_path(spark, "merge"))
-    silver.adopt(read_silver(spark, tables), load="history")
+    lake = scratch_path(spark, "lake")
+    read_silver(spark, tables).write.parquet(f"{lake}/silver")
+    silver = InsertOnlySilver(spark, f"{lake}/silver", f"{lake}/quarantine")
     silver.merge(read_bronze(spark, tables), read_athletes(spark, tables), load="bronze")
-    return silver.table.read().select(*SILVER_COLUMNS, (F.col("load") == "bronze").alias("inserted"))
+    return silver.read().select(*SILVER_COLUMNS, F.isnotnull("load").alias("inserted"))
 
 
 def silver_partition_refresh(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,5 +118,5 @@ def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
 
 def quarantine_tagged(spark: SparkSession, tables: str) -> DataFrame:
     """Write the quarantined and the accepted rows, and return the former with the rules that they break."""
-    tagged, _ = quarantine(read_bronze(spark, tables), scratch_path(spark, "quarantine"))
+    tagged, _ = quarantine_readings(read_bronze(spark, tables), scratch_path(spark, "quarantine"))
     return tagged

@@ -14,19 +14,24 @@ from athlytics import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OWN_FOLDER = f"athlytics-{uuid.uuid4().hex}"
 
+_folders_made: set[str] = set()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach, inside a folder that belongs to this process alone."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/{OWN_FOLDER}"
+    _folders_made.add(folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that still read from it become unusable."""
-    store, folder = files.locate(spark, _own_folder(spark))
-    store.delete(folder, True)
+    """Remove the scratch folders that this process made. Results that still read from them become unusable."""
+    while _folders_made:
+        store, folder = files.locate(spark, _folders_made.pop())
+        store.delete(folder, True)
 
 
-def _own_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared is None:
@@ -34,7 +39,7 @@ def _own_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="athlytics-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{OWN_FOLDER}"
+    return shared.rstrip("/")
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

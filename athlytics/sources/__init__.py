@@ -1 +1 @@
-"""Where data comes from and goes to: the topic, JSON folders, Parquet tables and shared scratch space."""
+"""Where data comes from and goes to: the topic, JSON folders and Parquet tables."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from athlytics import files
 from athlytics.operators.skew import Transform, grouped_for_writing
-from athlytics.sources.tables import empty_table
+from athlytics.sources.tables import empty_table, read_if_written
 
 EVENT_DATE = "event_date"
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -49,10 +49,7 @@ class DatedTable:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        schema = f"{self.schema}, {EVENT_DATE} date"
-        if not self.exists():
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return read_if_written(self.spark, self.path, f"{self.schema}, {EVENT_DATE} date")
 
     def append(self, rows: DataFrame) -> None:
         dated_writer(rows).parquet(self.path, mode="append")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from athlytics import files
 from athlytics.functions.json_text import KEEP_NULLS
 from athlytics.operators.dedup import surplus_copies
-from athlytics.sources.tables import empty_table
+from athlytics.sources.tables import read_if_written
 
 
 @dataclass(frozen=True)
@@ -23,9 +23,7 @@ class JsonFolder:
     schema: str
 
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.json(self.path, self.schema)
+        return read_if_written(self.spark, self.path, self.schema, "json")
 
     def top_up(self, records: DataFrame) -> None:
         """Append whatever it takes for the folder to hold each record as often as `records` does.

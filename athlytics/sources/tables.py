@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from athlytics import files
 from athlytics.operators.skew import shuffle_partitions
 from athlytics.schema import TABLES
 
@@ -43,6 +44,11 @@ def read_athletes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "athletes")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """A job's own output, which is an empty table before the job's first run."""
+    return spark.read.load(path, file_format, schema) if files.exists(spark, path) else empty_table(spark, schema)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)

@@ -48,12 +48,12 @@ def test_incremental_jobs_over_a_bronze_folder(spark, tmp_path, athlytics):
     next_hour = (datetime.now(UTC) + timedelta(hours=1)).isoformat()
     hourly = f"hourly-silver --bronze ~/bronze --athletes ~/athletes --folder ~/hourly --run-at {next_hour}"
     assert athlytics(hourly).count("|3|1|2|2|") == athlytics(hourly).count("|3|1|2|2|") == 1
-    athlytics("merge-silver --bronze ~/bronze --athletes ~/athletes --folder ~/merged --load first")
+    athlytics("merge-silver --bronze ~/bronze --athletes ~/athletes --silver ~/merged --quarantine ~/bad --load first")
+    assert column(spark.read.parquet(f"{tmp_path}/merged"), "load") == ["first"] * 2
     athlytics("upsert-silver --bronze ~/bronze --athletes ~/athletes --silver ~/dated")
     athlytics("upsert-roster --athletes ~/athletes --roster ~/roster --folder ~/entries --output ~/current")
-    for silver in ("merged/silver", "dated"):
-        assert "|Ada|Norland|AdaB.|NULL|" in athlytics(f"restate-silver --silver ~/{silver} --athletes ~/current")
-        assert column(spark.read.parquet(f"{tmp_path}/{silver}"), "name") == ["Ada B."] * 2
+    assert "|Ada|Norland|AdaB.|NULL|" in athlytics("restate-silver --silver ~/dated --athletes ~/current")
+    assert column(spark.read.parquet(f"{tmp_path}/dated"), "name") == ["Ada B."] * 2
     (tmp_path / "bronze" / "second.json").write_text(as_line(reading("late", 0.5, speed=9)))
     athlytics("refresh-gold --silver ~/dated --bronze ~/bronze --folder ~/gold")
     assert column(spark.read.parquet(f"{tmp_path}/gold/leaderboard/changes/batch_no=1"), "current_rank") == [2, 1]
@@ -62,6 +62,7 @@ def test_incremental_jobs_over_a_bronze_folder(spark, tmp_path, athlytics):
 def test_tools_for_the_raw_layer(spark, tmp_path, athlytics):
     athlytics("publish --readings ~/readings --target ~/sent")
     assert column(spark.read.parquet(f"{tmp_path}/sent"), "key", by="key") == ["ada"] * 3
+    assert "|flag|hr_over_limit|1|" in athlytics("validate --bronze ~/bronze --folder ~/validated")
     athlytics("corrupt --readings ~/readings --target ~/faulty --duplicate 1 --seed 7")
     athlytics("compact --bronze ~/faulty --target ~/compacted --output ~/manifest")
     assert column(spark.read.parquet(f"{tmp_path}/manifest"), "line_count", by="landed_date") == [6]

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from athlytics.functions.times import DAY, HOUR
+from athlytics.operators import skew
 from athlytics.plans.readings import with_event_date
 from athlytics.plans.silver import queries
 from athlytics.plans.silver.batch_job import run_silver_job
-from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters, quarantine
+from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters, quarantine_readings
 from athlytics.plans.silver.hourly import HourlySilver
 from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
 from athlytics.plans.silver.roster import AthleteTable, restate_roster
@@ -84,8 +85,8 @@ def test_a_replayed_letter_is_recovered_once_and_never_filed_again(spark, tmp_pa
 
 def test_flagged_readings_are_quarantined_and_accepted(spark, tmp_path):
     bronze = frame(spark, BRONZE, [reading("a"), reading("b", speed=-1.0, timestamp=""), reading("c", heart_rate=None)])
-    quarantine(bronze, str(tmp_path))
-    tagged, accepted = quarantine(bronze, str(tmp_path))
+    quarantine_readings(bronze, str(tmp_path))
+    tagged, accepted = quarantine_readings(bronze, str(tmp_path))
     expected = [("b", "bad_timestamp,negative_speed", "flag"), ("c", "missing_hr", "reject")]
     assert_same_rows(tagged.select("event_uuid", "reasons", "severity"), expected)
     assert column(accepted, "event_uuid") == ["a", "b"]
@@ -123,18 +124,24 @@ def test_a_folder_with_other_types_is_not_loaded(spark, tmp_path):
 
 
 def test_a_merge_that_stopped_halfway_runs_again(spark, tmp_path, athletes):
-    silver = InsertOnlySilver(spark, str(tmp_path))
-    silver.adopt(frame(spark, SILVER, [reading("a")]), "history")
+    frame(spark, SILVER, [reading("a")]).write.parquet(f"{tmp_path}/silver")
+    silver = InsertOnlySilver(spark, f"{tmp_path}/silver", f"{tmp_path}/quarantine")
     rows = [reading("a", heart_rate=50.0), reading("b", heart_rate=300.0), reading("c", -DAY), reading(None)]
-    silver.merge(frame(spark, BRONZE, rows), athletes, "load")
-    for uncommitted in data_files(tmp_path / "silver" / "event_date=2026-04-19"):
-        uncommitted.unlink()
-    silver.merge(frame(spark, BRONZE, rows), athletes, "load")
-    expected = [("a", 100.0, "history"), ("b", 220.0, "load"), ("c", 100.0, "load")]
-    assert_same_rows(silver.table.read().select("event_uuid", "heart_rate", "load"), expected)
+    # A commit that is cut short leaves some of the load's rows in both outputs.
+    for committed in (rows[:2], rows, rows):
+        silver.merge(frame(spark, BRONZE, committed), athletes, "load")
+    expected = [("a", 100.0, None), ("b", 220.0, "load"), ("c", 100.0, "load")]
+    assert_same_rows(silver.read().select("event_uuid", "heart_rate", "load"), expected)
     assert column(silver.quarantine.read(), "event_uuid") == [None, "b"]
 
 
+def test_a_roster_too_large_to_broadcast_gives_the_same_silver(spark, awkward_tables, monkeypatch):
+    assert skew.fits_broadcast(read_athletes(spark, awkward_tables))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    assert not skew.fits_broadcast(read_athletes(spark, awkward_tables))
+    assert_matches_definition(queries.bronze_to_silver(spark, awkward_tables), awkward_tables, "bronze_to_silver")
+
+
 def test_an_upsert_moves_a_row_and_leaves_other_dates_alone(spark, tmp_path, athletes):
     silver = RefreshedSilver(spark, f"{tmp_path}/silver")
     first = [reading("moves"), reading("stays", DAY), reading("undated", timestamp=None)]
