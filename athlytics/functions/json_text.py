@@ -19,13 +19,18 @@ END_KEY = "end_of_text"
 SEAL = uuid.uuid4().hex
 
 
-def _parse_whole(text: Column, object_type: str) -> Column:
+def _parse_whole(text: Column, value_type: str) -> Column:
     # `from_json` stops after the first value and ignores whatever follows it. So the text is parsed as the
     # first of two array elements; the second, which no text can forge, is reached only if nothing lies between.
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":"{SEAL}"}}]'))
-    attempt = F.array(F.from_json(sealed, f"array<{object_type}>", STRICT))
-    whole = F.filter(attempt, lambda values: F.get(values, 1)[END_KEY] == SEAL)
-    return F.get(F.get(whole, 0), 0)
+    is_array = value_type.startswith("array")
+    seal = f'["{SEAL}"]' if is_array else f'{{"{END_KEY}":"{SEAL}"}}'
+
+    def is_sealed(values: Column) -> Column:
+        second = F.get(values, 1)
+        return (F.get(second, 0) if is_array else second[END_KEY]) == SEAL
+
+    attempt = F.from_json(F.concat(F.lit("["), text, F.lit(f",{seal}]")), f"array<{value_type}>", STRICT)
+    return F.get(F.get(F.filter(F.array(attempt), is_sealed), 0), 0)
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -74,13 +79,17 @@ def json_type(value: Column) -> Column:
 
 def document_objects(text: Column) -> Column:
     """The JSON texts of the objects in a document that is one object or an array; null for any other."""
-    elements = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    values = F.from_json(elements, "array<string>", STRICT)
-    typed = F.from_json(_keep_opening_quotes(elements), "array<string>", STRICT)
-    objects = F.zip_with(values, typed, lambda value, marked: F.when(marked.startswith("{"), value))
-    holder = F.concat(F.lit('{"values":['), text, F.lit("]}"))
-    is_one_value = F.array_size(parse_object(holder, "`values` array<string>")["values"]) == 1
-    return F.when(is_one_value & text.rlike(r"\A\s*[\[{]"), F.array_compact(objects))
+    is_object = text.rlike(r"\A\s*\{")
+    elements = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    # Read as text, a string that starts with a brace looks like an object. Only then is a second parse needed.
+    may_deceive = text.contains('"{') | text.contains('"\\u007')
+
+    def objects_among(values: Column) -> Column:
+        marked = F.when(may_deceive, _parse_whole(_keep_opening_quotes(elements), "array<string>")).otherwise(values)
+        objects = F.zip_with(values, marked, lambda value, mark: F.when(mark.startswith("{"), value))
+        return F.when(~is_object | (F.array_size(values) == 1), F.array_compact(objects))
+
+    return F.transform(F.array(_parse_whole(elements, "array<string>")), objects_among)[0]
 
 
 def utf8_text(raw: Column) -> Column:

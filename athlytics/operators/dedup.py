@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from athlytics.operators.skew import min_slice_rows, shuffle_partitions
 
-# So many 64-bit hashes make a broadcast of about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-MIN_NARROWING = 4
-
 
 def nulls_last(columns: Sequence[str]) -> Column:
     """A struct of the columns that compares by them in turn, with null above every value."""
@@ -40,20 +36,6 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(known, key, "left").where(F.isnull("_stored")).drop("_stored")
 
 
-def narrowed_to(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
-    """`stored`, or a part of it that has every row whose key occurs in `load`. Both must be cheap to count.
-
-    If the load is small enough to broadcast, a join with it then scans the stored keys but does not shuffle them.
-    """
-    stored_rows = stored.count()
-    if stored_rows < MIN_NARROWING * min_slice_rows(stored.sparkSession):
-        return stored
-    if load.count() > min(MAX_BROADCAST_KEYS, stored_rows / MIN_NARROWING):
-        return stored
-    hashes = load.select(F.xxhash64(key).alias("_hash")).distinct()
-    return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
-
-
 def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """`rows.subtract(stored)`, as one aggregation that merges copies before its only shuffle."""
     both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))

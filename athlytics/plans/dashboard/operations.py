@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from athlytics.functions.numbers import clamp
 from athlytics.functions.rules import MAX_SPEED
 from athlytics.functions.times import instant, seconds_between
-from athlytics.operators.dedup import absent_from, least_per_key
+from athlytics.operators.dedup import least_per_key
 from athlytics.operators.skew import with_bounded_fan_in
 from athlytics.plans.readings import with_event_time
-from athlytics.plans.silver.cleaning import accepted
+from athlytics.plans.silver.cleaning import accepted, unstored
+from athlytics.scratch import materialize
 from athlytics.sources.topic import decode_messages
 
 # The operator's feed calls out a heart rate only above this, which is well beyond the cap in silver.
@@ -60,7 +61,8 @@ def display_status(readings: DataFrame) -> DataFrame:
 def batch_and_live_totals(silver: DataFrame, messages: DataFrame) -> DataFrame:
     """Per athlete, the events in silver and those still only on the topic. No event counts twice."""
     on_topic = least_per_key(accepted(decode_messages(messages)), "event_uuid", ("timestamp", "athlete_id"))
-    unloaded = absent_from(on_topic, silver, "event_uuid")
+    on_topic = materialize(on_topic, "on-topic")
+    unloaded = unstored(on_topic, silver, on_topic)
     live = unloaded.select("athlete_id", "timestamp", F.lit(True).alias("live"))
     batch = silver.select("athlete_id", "timestamp", F.lit(False).alias("live"))
     return (

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.rules import is_missing, is_over_limit
 from athlytics.functions.times import HOUR, floor_time, millis_between, period_no, period_start
+from athlytics.operators.bloom import narrowed_to
 from athlytics.operators.series import Series, running_sum
 from athlytics.plans.readings import with_event_time
 from athlytics.plans.silver.cleaning import COPY_ORDER
+from athlytics.scratch import materialize
 
 
 def landing_span() -> list[Column]:
@@ -32,8 +34,11 @@ def hourly_fault_counts(bronze: DataFrame) -> DataFrame:
 
 def repeated_events(bronze: DataFrame) -> DataFrame:
     """The events that came more than once. More than one of `payloads` means that the copies disagree."""
+    # Few events are repeated, so a pass over the ids alone saves shuffling nearly all of the payloads.
+    repeated = materialize(bronze.groupBy("event_uuid").count().where(F.col("count") > 1), "repeated")
     return (
-        bronze.where(F.col("event_uuid").isNotNull())
+        narrowed_to(bronze, repeated, "event_uuid")
+        .where(F.col("event_uuid").isNotNull())
         .groupBy("event_uuid")
         .agg(F.count("*").alias("copies"), F.count_distinct(F.struct(*COPY_ORDER)).alias("payloads"), *landing_span())
         .where(F.col("copies") > 1)
@@ -50,8 +55,9 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    stored = narrowed_to(silver, bronze, "event_uuid").select("event_uuid", F.lit(True).alias("stored"))
     return (
-        arrivals.join(silver.select("event_uuid", F.lit(True).alias("stored")), "event_uuid", "left")
+        arrivals.join(stored, "event_uuid", "left")
         .withColumn("is_new", ~is_rejected & ~is_stored & is_first_date)
         .groupBy("landed_date")
         .agg(

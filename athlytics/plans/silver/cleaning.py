@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from athlytics.functions.rules import capped_heart_rate, is_missing
-from athlytics.operators.dedup import absent_from, least_per_key, narrowed_to
+from athlytics.operators.bloom import narrowed_to
+from athlytics.operators.dedup import absent_from, least_per_key
 from athlytics.operators.skew import Salting, fits_broadcast
 from athlytics.schema import BRONZE
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from athlytics.functions.json_text import reading_digest
 from athlytics.functions.rules import broken_rules, is_bad, is_missing
+from athlytics.operators.bloom import narrowed_to
 from athlytics.operators.columns import compute_once
-from athlytics.operators.dedup import narrowed_to, repeat_rows
+from athlytics.operators.dedup import repeat_rows
 from athlytics.operators.skew import Salting
 from athlytics.plans.silver.cleaning import accepted
 from athlytics.schema import READING

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.rules import is_bad
-from athlytics.operators.dedup import narrowed_to, nulls_last
+from athlytics.operators.bloom import narrowed_to
+from athlytics.operators.dedup import nulls_last
 from athlytics.plans.readings import with_event_date
 from athlytics.plans.silver.cleaning import COPY_ORDER, cap, enrich, least_copies, unstored
 from athlytics.schema import BRONZE, SILVER, SILVER_COLUMNS

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,6 +101,8 @@ class UpsertLog:
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Store rows with distinct keys, and return them as stored. Repeating a `batch_no` changes nothing."""
         batch_no = self.changes.next_batch() if batch_no is None else batch_no
+        if batch_no and not self.changes.has(batch_no - 1):
+            raise ValueError(f"{self.changes.path} lacks the batch before {batch_no}")
         self.changes.write_once(batch_no, rows)
         if (batch_no + 1) % self.snapshot_every == 0:
             self.snapshots.write_once(batch_no, self.current(before=batch_no + 1))
@@ -123,7 +126,8 @@ class UpsertLog:
 
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshots = self.snapshots.batches(before)[-1:]
-        return snapshots, [n for n in self.changes.batches(before) if n > max(snapshots, default=-1)]
+        first = max(snapshots, default=-1) + 1
+        return snapshots, list(takewhile(self.changes.has, count(first) if before is None else range(first, before)))
 
     def _versions(self, snapshots: list[int], changes: list[int]) -> DataFrame:
         versions = self.changes.read_numbered(changes)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.times import MINUTE, duration, instant
-from athlytics.operators.dedup import narrowed_to, unseen_rows
+from athlytics.operators.bloom import narrowed_to
+from athlytics.operators.dedup import unseen_rows
 from athlytics.plans.readings import with_event_date, with_event_time
 from athlytics.plans.silver.cleaning import LANDED_SILVER, cap, enrich, first_copies, unstored
 from athlytics.schema import BRONZE, READING, READING_COLUMNS

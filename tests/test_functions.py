@@ -109,7 +109,8 @@ def test_a_line_must_be_exactly_one_object(spark):
 
 def test_documents_give_their_objects_only(spark):
     cases = {'\r\n{"a": 1}': ['{"a":1}'], '[1, "{}", [{}], {"a": 1}, null]': ['{"a":1}'], "[]": []}
-    cases |= dict.fromkeys(["", '"text"', "[{}", "[{}]]", "{}, {}"])
+    cases |= dict.fromkeys(["", '"text"', "[{}", "[{}]]", "{}, {}", "[], []", "null", "7", '[{}]], "x": [1'])
+    cases['["\\u007b}"]'] = []
     assert_maps(spark, document_objects, "string", cases)
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from athlytics.operators.dedup import absent_from, least_per_key, narrowed_to, surplus_copies, unseen_rows
+from athlytics.operators.bloom import narrowed_to
+from athlytics.operators.dedup import absent_from, least_per_key, surplus_copies, unseen_rows
 from athlytics.operators.series import Neighbours, Series, running_max, running_min, running_sum
 from athlytics.operators.sessions import BLOCK_NUMBERS, consecutive_runs, session_buckets
 from athlytics.operators.skew import SAMPLED_PER_SLICE, Salting
@@ -127,12 +128,16 @@ def test_set_and_multiset_differences(rows):
     assert_same_rows(unseen_rows(copies, stored), copies.subtract(stored))
 
 
-def test_only_a_small_load_narrows_what_is_stored(spark, rows):
-    load = frame(spark, "id int", [(7,), (7,), (None,), (9_999,)])
-    narrowed = narrowed_to(rows, load, "id")
-    assert [row.id for row in narrowed.collect()] == [7]
-    assert_same_rows(absent_from(load, narrowed, "id"), [(None,), (9_999,)])
-    assert narrowed_to(rows, rows, "id") is rows
+def test_narrowing_keeps_every_match_and_few_other_rows(spark):
+    stored, load = spark.range(200_000), spark.range(0, 400_000, 20).union(frame(spark, "id bigint", [(None,)]))
+    narrowed = narrowed_to(stored, load, "id")
+    assert_same_rows(absent_from(load, narrowed, "id"), load.subtract(stored))
+    assert narrowed.where("id % 20 > 0").count() < 0.01 * stored.count()
+
+
+def test_an_overfull_filter_still_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr("athlytics.operators.bloom.MAX_BLOCKS", 2)
+    assert narrowed_to(spark.range(10_000), spark.range(5_000), "id").where("id < 5000").count() == 5_000
 
 
 def test_runs_merge_across_blocks_only_where_they_touch(spark):

@@ -33,6 +33,11 @@ def test_readers_see_the_newest_versions_and_start_at_a_snapshot(spark, tmp_path
     assert {Path(path).parent.name for path in table.current().inputFiles()} == {"batch_no=2", "batch_no=3"}
 
 
+def test_an_upsert_cannot_skip_a_batch(spark, tmp_path):
+    with pytest.raises(ValueError, match="lacks the batch before 1"):
+        UpsertLog(spark, str(tmp_path), PAIR, ["key"]).upsert(frame(spark, PAIR, [("a", 1)]), batch_no=1)
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_it_is_released(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     foreign = shared / "athlytics-of-another-job"
