@@ -12,8 +12,10 @@ smaller than the rounding error of a double.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from athlytics.operators.skew import Salting
@@ -28,27 +30,34 @@ def reciprocal_pair_sums(members: DataFrame, member: str, value: str, groups: Sa
     `members` has a row per group and member, the group being the keys of `groups`. Values are positive. All
     other columns must be the same in every row of a member, and are kept.
     """
-    bin_no = F.floor(F.log(value) / math.log(BIN_RATIO))
-    binned = members.withColumn("_own_bin", bin_no)
-    centre = F.pow(F.lit(BIN_RATIO), "_bin") * (1 + BIN_RATIO) / 2
-    power_sums = (
-        members.withColumn("_bin", bin_no)
-        .withColumn("_u", F.col(value) / centre - 1)
-        .groupBy(*groups.keys, "_bin")
-        .agg(F.expr("array(" + ", ".join(f"sum(1D{' * _u' * k})" for k in range(TERMS)) + ")").alias("_sums"))
-        .withColumn("_centre", centre)
-    )
-    series = "0"
-    for k in reversed(range(TERMS)):
-        series = f"_sums[{k}] + _ratio * ({series})"
-
+    own, centre = F.col(value), F.col("_centre")
     in_own_bin = F.col("_bin") == F.col("_own_bin")
-    with_itself = F.when(in_own_bin, 0.5 / F.col(value)).otherwise(0.0)
-    with_bin = F.expr(series) / (F.col(value) + F.col("_centre")) - with_itself
-    is_alone = in_own_bin & (F.col("_sums")[0] == 1)
+    with_bin = _series() / (own + centre) - F.when(in_own_bin, 0.5 / own).otherwise(0.0)
+    is_alone = in_own_bin & (F.col("_sum_0") == 1)
     return (
-        groups.join(binned, power_sums, spread_by=member)
-        .withColumn("_ratio", -F.col("_centre") / (F.col(value) + F.col("_centre")))
+        groups.join(members.withColumn("_own_bin", _bin_of(own)), _power_sums(members, own, groups.keys), member)
+        .withColumn("_ratio", -centre / (own + centre))
         .groupBy(*(name for name in members.columns if name not in groups.keys))
         .agg(F.sum(F.when(is_alone, 0.0).otherwise(with_bin)).alias("pair_sum"))
     )
+
+
+def _bin_of(value: Column) -> Column:
+    return F.floor(F.log(value) / math.log(BIN_RATIO))
+
+
+def _power_sums(members: DataFrame, value: Column, group: Sequence[str]) -> DataFrame:
+    """Per group and `_bin`: its `_centre`, and as `_sum_<k>` the sum of u^k over its members."""
+    centre = F.pow(F.lit(BIN_RATIO), "_bin") * (1 + BIN_RATIO) / 2
+    squares = members.withColumn("_bin", _bin_of(value)).withColumn("_u_1", value / centre - 1)
+    exponents = [2**step for step in range((TERMS - 1).bit_length())]
+    for half, whole in pairwise(exponents):
+        squares = squares.withColumn(f"_u_{whole}", F.expr(f"_u_{half} * _u_{half}"))
+    powers = (" * ".join(f"_u_{exponent}" for exponent in exponents if k & exponent) or "1D" for k in range(TERMS))
+    sums = (F.expr(f"sum({power}) AS _sum_{k}") for k, power in enumerate(powers))
+    return squares.groupBy(*group, "_bin").agg(centre.alias("_centre"), *sums)
+
+
+def _series() -> Column:
+    """The sum over k of `_ratio`^k times `_sum_<k>`, by Horner's rule."""
+    return F.expr(" + _ratio * (".join(f"_sum_{k}" for k in range(TERMS)) + ")" * (TERMS - 1))
