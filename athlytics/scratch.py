@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OWN_FOLDER = f"athlytics-{uuid.uuid4().hex}"
 
 _folders_made: set[str] = set()
+_tables_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -49,7 +51,16 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _tables_made[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        store, folder = files.locate(table.sparkSession, _tables_made.pop(table))
+        store.delete(folder, True)
 
 
 @contextmanager
