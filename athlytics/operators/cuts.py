@@ -35,9 +35,9 @@ class Cuts:
 
         Cuts follow the data and not the clock, so they also split a key whose rows all carry one time.
         Sampled rows are real rows, so margins of `before` and `after` sampled rows hold at least that many.
+        Slices are made longer than the margins, so that no window reaches across two borders.
         """
-        if max(before, after) >= SAMPLED_PER_SLICE:
-            raise ValueError(f"a window can look at most {SAMPLED_PER_SLICE - 1} rows across a slice border")
+        per_slice = max(SAMPLED_PER_SLICE, before + 1, after + 1)
         ordered = Window.partitionBy(key).orderBy(*order)
         first, rows_before = F.col("first"), F.col("rows_before")
         borders = (
@@ -47,10 +47,10 @@ class Cuts:
                 first,
                 F.lag(first, before).over(ordered).alias("margin_start"),
                 F.lead(first, after).over(ordered).alias("margin_end"),
-                F.lead(first, SAMPLED_PER_SLICE - 1).over(ordered).isNotNull().alias("fills_a_slice"),
+                F.lead(first, per_slice - 1).over(ordered).isNotNull().alias("fills_a_slice"),
                 (F.row_number().over(ordered) - 1).alias("rows_before"),
             )
-            .where((rows_before > 0) & (rows_before % SAMPLED_PER_SLICE == 0) & F.col("fills_a_slice"))
+            .where((rows_before > 0) & (rows_before % per_slice == 0) & F.col("fills_a_slice"))
             .collect()
         )
         borders.sort(key=lambda border: (border.key is not None, border.key, border.rows_before))

@@ -1,22 +1,22 @@
 """Repeatable k-means for points in a plane.
 
-One random start often ends in a poor split, and many starts over all points are expensive. So the starts are
-tried on a histogram of fixed size, and only the best one is refined on the points themselves.
+One random start often ends in a poor split, and many starts over all points are expensive. So a bounded number of
+candidates is drawn from the points by k-means‖ (Bahmani et al., VLDB 2012), which favours points far from all earlier
+candidates. The starts are tried on those, and only the best one is refined on the points themselves.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from athlytics.functions.numbers import clamp
-
-# The histogram covers ±8 standard deviations in steps of 1/8, which makes 129 x 129 cells at most.
-HISTOGRAM_REACH = 8.0
-CELLS_PER_DEVIATION = 8
+DRAWS = 5
+CANDIDATES_PER_DRAW = 32
 STARTS = 32
-HISTOGRAM_PASSES = 30
+CANDIDATE_PASSES = 30
 MIN_GAIN = 0.001
 
 Centre = tuple[float, float]
@@ -49,11 +49,10 @@ def _squared(left: Centre, right: Centre) -> float:
 
 
 def _nearest(centres: list[Centre]) -> Column:
-    options = (
-        F.struct(_squared((F.col("x"), F.col("y")), centre).alias("error"), F.lit(index).alias("centre"))
-        for index, centre in enumerate(centres)
-    )
-    return F.array_min(F.array(*options))
+    def option(centre: Column, index: Column) -> Column:
+        return F.struct(_squared((F.col("x"), F.col("y")), centre).alias("error"), index.alias("centre"))
+
+    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), option))
 
 
 def _describe_clusters(points: DataFrame, centres: list[Centre]) -> list[Row]:
@@ -71,13 +70,26 @@ def _describe_clusters(points: DataFrame, centres: list[Centre]) -> list[Row]:
     return sorted(found.collect(), key=lambda cluster: cluster.mean)
 
 
+def _draw_candidates(points: DataFrame) -> list[Centre]:
+    """Each draw takes spots in proportion to their error so far, by a race of exponential times seeded by hash."""
+    spots, candidates = points.groupBy("x", "y").count(), []
+    for draw in range(DRAWS):
+        odds = F.col("count") * (_nearest(candidates)["error"] if candidates else 1)
+        # Coordinates differ in their last bits from run to run, which must not change the draw.
+        lot = (F.pmod(F.xxhash64(F.lit(draw), F.round("x", 6), F.round("y", 6)), F.lit(2**40)) + 1) / 2**40
+        entrants = spots.withColumn("odds", odds).where(F.col("odds") > 0)
+        drawn = entrants.orderBy(-F.log(lot) / F.col("odds"), "x", "y").limit(CANDIDATES_PER_DRAW).collect()
+        candidates += [(spot.x, spot.y) for spot in drawn]
+        if len(drawn) < CANDIDATES_PER_DRAW:
+            break
+    return candidates
+
+
 def _best_start(points: DataFrame, clusters: int) -> list[Centre]:
-    cell = (F.floor(clamp(F.col(axis), -HISTOGRAM_REACH, HISTOGRAM_REACH) * CELLS_PER_DEVIATION) for axis in "xy")
-    cells = points.groupBy(*cell).agg(F.avg("x"), F.avg("y"), F.count("*")).collect()
-    if not cells:
+    if not (candidates := _draw_candidates(points)):
         return []
-    histogram = np.array(sorted(cells))
-    spots, weights = histogram[:, 2:4], histogram[:, 4]
+    cells = _describe_clusters(points, candidates)
+    spots, weights = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], float)
     random = np.random.default_rng(0)
     tries = (_weighted_k_means(spots, weights, min(clusters, len(spots)), random) for _ in range(STARTS))
     return [tuple(centre) for centre in min(tries, key=lambda attempt: round(attempt[0], 9))[1].tolist()]
@@ -95,7 +107,7 @@ def _weighted_k_means(
     for _ in range(clusters):
         centres = np.vstack([centres, spots[random.choice(len(spots), p=odds / odds.sum())]])
         odds = weights * errors(centres).min(axis=1)
-    for _ in range(HISTOGRAM_PASSES):
+    for _ in range(CANDIDATE_PASSES):
         membership = weights[:, None] * (errors(centres).argmin(axis=1)[:, None] == np.arange(len(centres)))
         membership = membership[:, membership.any(axis=0)]
         centres = membership.T @ spots / membership.sum(axis=0)[:, None]

@@ -1,4 +1,9 @@
-"""Douglas-Peucker simplification of many lines at once."""
+"""Douglas-Peucker simplification of many lines at once, however long a line is.
+
+A key's points are cut into stretches of fixed length by their place in its order, and so in the same way under any
+partitioning. Neighbouring stretches share their border point. Each stretch is simplified in one task, and afterwards
+every border point is taken out again where the line stays within the tolerance without it.
+"""
 
 from __future__ import annotations
 
@@ -7,36 +12,79 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from athlytics.operators.kernels import add_columns, expand_ranges, values, whole_runs
-from athlytics.operators.series import Series
+from athlytics.scratch import materialize
 
-MAX_STRETCH_POINTS = 500_000
-# A zigzag sheds one point per level, which is quadratic. From this depth on, spans are halved instead.
-MAX_FREE_DEPTH = 64
+STRETCH_POINTS = 2**14
+# A point whose distance only rounding could put on the good side is kept.
+SAFETY = 1 - 1e-6
 
 
-def simplify_lines(series: Series, opens_line: Column, x: str, y: str, tolerance: float) -> DataFrame:
+def simplify_lines(points: DataFrame, key: str, tolerance: float, longest: int) -> DataFrame:
     """Add `kept`, such that every other point is within `tolerance` of the segment between kept neighbours.
 
-    A line runs from one row that `opens_line` to the row before the next. One that crosses a slice border or
-    is too long for memory is simplified in stretches, at the price of two more kept points per stretch.
+    Points have `x`, `y` and their `place` among those of their key, from 0. A line runs from one that `opens_line` to
+    the one before the next. No key has more than `longest` points.
     """
-    opens_stretch = opens_line | (F.row_number().over(series.window()) % MAX_STRETCH_POINTS == 1)
-    in_order = series.frame.withColumn("_opens", opens_stretch).sortWithinPartitions(
-        *series.slice_key, *series.order
-    )
-    marked = add_columns(in_order, partial(_mark_kept, x, y, tolerance), kept=BooleanType())
-    return marked.select(*series.rows.columns, "kept")
+    stretch = F.floor(F.col("place") / STRETCH_POINTS)
+    is_border = (F.col("place") % STRETCH_POINTS == 0) & ~F.col("opens_line")
+    copies = points.withColumn("_stretch", F.explode(F.sequence(stretch - is_border.cast("int"), stretch)))
+    opens = F.col("opens_line") | (F.row_number().over(Window.partitionBy(key, "_stretch").orderBy("place")) == 1)
+    copies = copies.withColumns({"_opens": opens, "_border": is_border})
+    in_order = copies.sortWithinPartitions(key, "_stretch", "place")
+    marked = add_columns(in_order, partial(_mark_kept, tolerance), kept=BooleanType(), _by_border=BooleanType())
+    marked = marked.where(F.col("_stretch") == stretch)
+    if longest > STRETCH_POINTS:
+        marked = materialize(marked, "stretches")
+        needed = _needed_borders(marked.where("_by_border").withColumnRenamed(key, "key"), tolerance * SAFETY)
+        borders = marked.where("_border").drop("kept").join(needed.toDF(key, "place", "kept"), [key, "place"], "left")
+        marked = marked.where(~F.col("_border")).unionByName(borders.fillna({"kept": False}))
+    return marked.select(*points.columns, "kept")
+
+
+def _needed_borders(points: DataFrame, limit: float) -> DataFrame:
+    """The `key` and `place` of the border points that must stay. `points` lie on a segment that ends in a border.
+
+    Each pass tries borders of which no two are neighbours, at least every other one of those in a row.
+    """
+    points = materialize(points.select("key", "place", "_stretch", "x", "y", "kept", "_border"), "by-borders")
+    corners = points.where("kept").select("key", "place", "x", "y", "_border", F.col("_border").alias("untried"))
+    along, here, number = Window.partitionBy("key").orderBy("place"), F.struct("place", "x", "y"), F.col("place")
+    turn = F.when(F.col("untried"), F.struct(number.bitwiseAND(-number), number))
+    is_due = F.col("untried") & (turn == F.least(turn, F.lag(turn).over(along), F.lead(turn).over(along)))
+    ends = {"start": F.lag(here).over(along), "end": F.lead(here).over(along)}
+    while not corners.where("untried").isEmpty():
+        corners = corners.withColumns({"is_due": is_due, **ends})
+        stretches = F.explode(F.sequence(*(F.floor(F.col(end)["place"] / STRETCH_POINTS) for end in ends)))
+        trials = corners.where("is_due").select("key", number.alias("tried"), *ends, stretches.alias("_stretch"))
+        spanned = points.join(trials, ["key", "_stretch"]).where(number.between(*(F.col(end)["place"] for end in ends)))
+        failed = spanned.where(_off_segment() > limit).select("key", F.col("tried").alias("place")).distinct()
+        staying = corners.where(~F.col("is_due")).unionByName(corners.join(failed, ["key", "place"], "left_semi"))
+        untried = (F.col("untried") & ~F.col("is_due")).alias("untried")
+        corners = materialize(staying.select("key", "place", "x", "y", "_border", untried), "corners")
+    return corners.where("_border").select("key", "place", "_border")
+
+
+def _off_segment() -> Column:
+    """The distance of (`x`, `y`) from the segment between `start` and `end`."""
+    east, north = (F.col(axis) - F.col("start")[axis] for axis in "xy")
+    width, height = (F.col("end")[axis] - F.col("start")[axis] for axis in "xy")
+    share = F.zeroifnull(F.try_divide(east * width + north * height, width * width + height * height))
+    share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    return F.hypot(east - share * width, north - share * height)
 
 
-def _mark_kept(x: str, y: str, tolerance: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark_kept(tolerance: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_runs(batches, "_opens"):
-        points = values(batch, x) + 1j * values(batch, y)
-        yield batch.append_column("kept", pa.array(kept_points(points, values(batch, "_opens"), tolerance)))
+        kept = kept_points(values(batch, "x") + 1j * values(batch, "y"), values(batch, "_opens"), tolerance)
+        is_border, before = values(batch, "_border")[kept], np.cumsum(kept) - 1
+        # The kept points on either side of each point, and itself.
+        by_border = is_border.take([before - kept, before, before + 1], mode="clip").any(axis=0)
+        yield batch.append_column("kept", pa.array(kept)).append_column("_by_border", pa.array(by_border))
 
 
 def kept_points(points: np.ndarray, opens: np.ndarray, tolerance: float) -> np.ndarray:
@@ -45,8 +93,6 @@ def kept_points(points: np.ndarray, opens: np.ndarray, tolerance: float) -> np.n
     last = np.r_[first[1:], len(points)] - 1
     kept = opens.copy()
     kept[last] = True
-    # The margin keeps a point whose distance only rounding could put on the good side.
-    limit, depth = tolerance * (1 - 1e-6), 0
     while (has_inside := last - first > 1).any():
         first, last = first[has_inside], last[has_inside]
         inside = last - first - 1
@@ -54,14 +100,12 @@ def kept_points(points: np.ndarray, opens: np.ndarray, tolerance: float) -> np.n
         span_starts = np.cumsum(inside) - inside
         distance = _distance_to_segment(points[index], points[first][span], points[last][span])
         worst = np.maximum.reduceat(distance, span_starts)
-        if depth < MAX_FREE_DEPTH:
-            pivot = np.minimum.reduceat(np.where(distance == worst[span], index, len(points)), span_starts)
-        else:
-            pivot = (first + last) // 2
-        splits = worst > limit
+        # Of equally far points the middle one is taken, or a zigzag would shed only one point per pass.
+        farthest = np.flatnonzero(distance >= SAFETY * worst[span])
+        bounds = np.searchsorted(farthest, np.r_[span_starts, len(index)])
+        pivot, splits = index[farthest[(bounds[:-1] + bounds[1:]) // 2]], worst > SAFETY * tolerance
         kept[pivot[splits]] = True
         first, last = np.r_[first[splits], pivot[splits]], np.r_[pivot[splits], last[splits]]
-        depth += 1
     return kept
 
 

@@ -79,9 +79,11 @@ def simplify_tracks(silver: DataFrame, tolerance_degrees: float = 0.00005, break
     def breaks(track: WindowSpec) -> dict[str, Column]:
         north, east = (F.col(axis) - F.lag(axis).over(track) for axis in ("latitude", "longitude"))
         is_near = F.sqrt(north * north + east * east) <= break_degrees
-        return {"opens_track": ~(follows_within(track, MAX_LEG_SECONDS) & is_near)}
+        return {"opens_line": ~(follows_within(track, MAX_LEG_SECONDS) & is_near)}
 
     series = athlete_series(silver, points, Neighbours(breaks, before=1))
-    tracks = series.with_running(track_no=running_sum(F.col("opens_track").cast("int")))
-    thinned = simplify_lines(tracks, F.col("opens_track"), "longitude", "latitude", tolerance_degrees)
+    series = series.with_running(track_no=running_sum(F.col("opens_line").cast("int")), place=running_sum(F.lit(1)))
+    tracks = series.rows.withColumn("place", F.col("place") - 1).withColumnsRenamed({"longitude": "x", "latitude": "y"})
+    longest = silver.groupBy("athlete_id").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    thinned = simplify_lines(tracks, "athlete_id", tolerance_degrees, longest)
     return thinned.select("event_uuid", "athlete_id", "event_time", "track_no", "kept")

@@ -1,8 +1,8 @@
 """Finding readings that pass the fixed rules and still look wrong.
 
 Each reading is described by how it differs from what its speed and its predecessor suggest. Normal behaviour
-is the mean and covariance of those differences over the fleet, and a reading's score is its Mahalanobis
-distance from it, in standard deviations.
+is the mean and covariance of those differences over the fleet's plausible readings, and a reading's score is its
+Mahalanobis distance from it, in standard deviations.
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from athlytics.functions.effort import KPH_PER_METRE_PER_SECOND, settled_heart_rate
-from athlytics.functions.geo import great_circle_m
-from athlytics.functions.rules import is_plausible
+from athlytics.functions.geo import coordinates, great_circle_m, is_position
+from athlytics.functions.numbers import clamp
+from athlytics.functions.rules import MAX_SPEED, broken_rules, is_plausible
 from athlytics.functions.times import MICROS_PER_SECOND, micros_between
 from athlytics.operators.moments import Moments, linear_form, measure_moments
 from athlytics.operators.series import Neighbours
-from athlytics.plans.readings import athlete_series, fixes
+from athlytics.plans.readings import athlete_series, with_event_time
 from athlytics.scratch import materialize
 
-FEATURES = ("heart_rate_level", "heart_rate_step", "heart_rate_jitter", "speed_step", "position_step")
+FEATURES = ("heart_rate_level", "heart_rate_step", "heart_rate_jitter", "speed_step", "position_step", "out_of_range")
+# The fixed rules let infinite values through. Measured as this, they still score far above any threshold.
+HUGE = 1e6
 MAX_STEP_SECONDS = 10
 JITTER_READINGS = 10
 # Anomalies widen the first fit. Each later fit leaves out what the one before scored above this.
@@ -31,46 +34,47 @@ MIN_VARIANCE = 0.01
 
 
 def score_readings(silver: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """An `anomaly_score` for each plausible, timed and located reading, and the `main_factor` behind it."""
+    """An `anomaly_score` for each reading that breaks no fixed rule, and the `main_factor` behind it."""
     readings = materialize(_with_features(silver), "anomaly-features")
     scored = _with_score(readings, Moments(0, np.zeros(len(FEATURES)), np.eye(len(FEATURES))))
-    normal = readings
+    normal = readings.where(is_plausible())
     for _ in range(FITS):
         if moments := measure_moments(normal, FEATURES):
             scored = _with_score(readings, moments)
-            normal = scored.where(F.col("anomaly_score") <= NORMAL_SCORE)
+            normal = scored.where(is_plausible() & (F.col("anomaly_score") <= NORMAL_SCORE))
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > threshold).drop(*FEATURES)
 
 
 def _with_features(silver: DataFrame) -> DataFrame:
-    """A feature that needs recent readings is 0, which is unremarkable, where there are none."""
-    here, previous = F.struct("event_time", "heart_rate", "speed", "latitude", "longitude"), F.col("previous")
+    """A feature is 0, which is unremarkable, where the value or the recent readings that it needs are missing."""
+    latitude, longitude = coordinates(F.when(is_position(F.col("location")), F.col("location")))
+    measures = {name: clamp(F.col(sent), -HUGE, HUGE) for name, sent in (("bpm", "heart_rate"), ("kph", "speed"))}
+    measures |= {"latitude": latitude, "longitude": longitude}
+    here, previous, bpm, kph = F.struct("event_time", *measures), F.col("previous"), F.col("bpm"), F.col("kph")
+
+    def passing(rows: DataFrame) -> DataFrame:
+        return with_event_time(rows.where(broken_rules() == "")).withColumns(measures)
 
     def recent(history: WindowSpec) -> dict[str, Column]:
         frame = history.rowsBetween(1 - JITTER_READINGS, 0)
         is_full = F.count("*").over(frame) == JITTER_READINGS
         # A live heart varies by about two beats. On a log scale, a frozen sensor stands far out.
-        jitter = F.log((F.stddev_pop("heart_rate").over(frame) + 0.02) / 2)
+        jitter = F.log((F.stddev_pop(bpm).over(frame) + 0.02) / 2)
         return {"previous": F.lag(here).over(history), "heart_rate_jitter": F.when(is_full, jitter).otherwise(0.0)}
 
     seconds = micros_between(previous["event_time"], F.col("event_time")) / MICROS_PER_SECOND
-    expected_metres = F.col("speed") / KPH_PER_METRE_PER_SECOND * seconds
     steps = {
-        "heart_rate_step": F.col("heart_rate") - previous["heart_rate"],
-        "speed_step": F.col("speed") - previous["speed"],
-        "position_step": F.log1p(great_circle_m(previous, here)) - F.log1p(expected_metres),
+        "heart_rate_step": bpm - previous["bpm"],
+        "speed_step": kph - previous["kph"],
+        "position_step": F.log1p(great_circle_m(previous, here)) - F.log1p(kph / KPH_PER_METRE_PER_SECOND * seconds),
     }
-    neighbours = Neighbours(recent, before=JITTER_READINGS - 1)
-    return athlete_series(silver, lambda rows: fixes(rows.where(is_plausible())), neighbours).rows.select(
-        "event_uuid",
-        "athlete_id",
-        "event_time",
-        "heart_rate",
-        "speed",
-        (F.col("heart_rate") - settled_heart_rate(F.col("speed"))).alias("heart_rate_level"),
-        "heart_rate_jitter",
-        *(F.when(seconds <= MAX_STEP_SECONDS, step).otherwise(0.0).alias(name) for name, step in steps.items()),
-    )
+    features = {name: F.when(seconds <= MAX_STEP_SECONDS, step) for name, step in steps.items()} | {
+        "heart_rate_level": bpm - settled_heart_rate(kph),
+        "out_of_range": F.when((bpm <= 0) | (kph > MAX_SPEED), 1 + F.log1p(F.greatest(-bpm, kph - MAX_SPEED))),
+    }
+    readings = athlete_series(silver, passing, Neighbours(recent, before=JITTER_READINGS - 1)).rows
+    readings = readings.withColumns({name: F.zeroifnull(value) for name, value in features.items()})
+    return readings.select("event_uuid", "athlete_id", "event_time", "heart_rate", "speed", *FEATURES)
 
 
 def _with_score(readings: DataFrame, normal: Moments) -> DataFrame:

@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from athlytics.operators import polyline
+from athlytics.operators.skew import MIN_SLICE_ROWS_SETTING
 from athlytics.plans.geo.queries import track_simplification
+from athlytics.plans.geo.tracks import simplify_tracks
 from athlytics.plans.models import queries
 from athlytics.plans.models.anomalies import score_readings
 from athlytics.plans.models.forecast import forecast_heart_rate
@@ -91,6 +94,14 @@ def test_clusters_are_as_tight_as_the_best_of_all_splits(spark):
     assert error([row.cluster_no for row in found]) == pytest.approx(min(map(error, product(range(4), repeat=7))))
 
 
+def test_a_few_far_profiles_get_clusters_of_their_own(spark):
+    chance = random.Random(8)
+    profiles = [(chance.gauss(5, 0.02), chance.gauss(110, 0.2)) for _ in range(3000)] + [(9, 140), (15, 210)] * 3
+    rows = [reading("any", athlete_id=str(no), speed=kph, heart_rate=bpm) for no, (kph, bpm) in enumerate(profiles)]
+    found = effort_clusters(frame(spark, SILVER, rows), min_points=1).where("cluster_no > 2")
+    assert_same_rows(found.select("mean_speed", "cluster_no"), [(9.0, 3), (15.0, 4)] * 3)
+
+
 def test_planted_faults_score_as_anomalies_for_the_right_reason(spark):
     rows = run(2_000)
     # Each fault is made up for the test, and passes the fixed rules.
@@ -104,14 +115,43 @@ def test_planted_faults_score_as_anomalies_for_the_right_reason(spark):
     assert all(second >= 500 and second % 500 <= 11 for second in factor_of)
 
 
+def test_impossible_values_are_flagged_also_without_a_history_or_a_position(spark):
+    # Each fault is made up for the test, and passes the fixed rules.
+    faults = {"no pulse": {"heart_rate": 0.0, "speed": 0.0}, "flying": {"speed": 88.0, "heart_rate": 210.0}}
+    alone = [reading(name, athlete_id=name, location=None, **fault) for name, fault in faults.items()]
+    alone.append(reading("indoors", athlete_id="indoors", location="no fix", heart_rate=110.0))
+    flagged = score_readings(frame(spark, SILVER, run(500) + alone)).where("is_anomaly")
+    assert {row.event_uuid for row in flagged.collect()} == set(faults)
+
+
 def test_every_reading_that_passes_the_rules_gets_a_finite_score(spark, tables):
     scores = queries.sensor_anomaly_scores(spark, tables).collect()
-    passing = "SELECT event_uuid FROM defined WHERE is_plausible AND athlete_id IS NOT NULL AND event_time IS NOT NULL"
-    assert_same_rows([row[:1] for row in scores], run_definition(tables, "located_readings", passing))
+    passing = """SELECT event_uuid FROM defined JOIN warehouse_telemetry AS sent USING (event_uuid, athlete_id)
+                 WHERE event_time IS NOT NULL AND sent.heart_rate <= 220 AND coalesce(sent.speed >= 0, true)"""
+    assert_same_rows([row[:1] for row in scores], run_definition(tables, "parsed_silver", passing))
     assert all(0 <= row.anomaly_score < math.inf for row in scores)
 
 
-def test_thinned_tracks_stay_close_and_keep_few_fixes(spark, tables):
+def test_a_very_long_straight_track_keeps_only_its_ends(spark):
+    fixes = spark.range(400_000).selectExpr(
+        "string(id) AS event_uuid",
+        "'ada' AS athlete_id",
+        "replace(string(TIMESTAMP_NTZ '2026-04-20' + INTERVAL 1 SECOND * id), ' ', 'T') AS timestamp",
+        "format_string('%.6f,11.5', id / 1e5) AS location",
+    )
+    assert_same_rows(simplify_tracks(fixes).where("kept").select("event_uuid"), [("0",), ("399999",)])
+
+
+def test_the_same_fixes_are_kept_however_the_work_is_split(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(polyline, "STRETCH_POINTS", 100)
+    sliced = track_simplification(spark, awkward_tables).collect()
+    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    assert_same_rows(simplify_tracks(read_silver(spark, awkward_tables).repartition(7)), sliced)
+
+
+@pytest.mark.parametrize("stretch_points", [polyline.STRETCH_POINTS, 128])
+def test_thinned_tracks_stay_close_and_keep_few_fixes(spark, tables, monkeypatch, stretch_points):
+    monkeypatch.setattr(polyline, "STRETCH_POINTS", stretch_points)
     tolerance = 0.00005
     fixes = """SELECT event_uuid, athlete_id, event_time, longitude, latitude FROM defined
                WHERE athlete_id IS NOT NULL AND event_time IS NOT NULL ORDER BY athlete_id, event_time, event_uuid"""

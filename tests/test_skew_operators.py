@@ -61,9 +61,12 @@ def test_neighbours_reach_across_slice_borders(rows):
     assert_same_rows(sliced.rows, rows.withColumns(columns(plain_window())))
 
 
-def test_a_window_wider_than_a_slice_is_refused(rows):
-    with pytest.raises(ValueError, match="at most"):
-        Series.of(rows, "key", ORDER, neighbours=Neighbours(lambda window: {}, before=SAMPLED_PER_SLICE))
+def test_a_window_may_be_wider_than_a_slice(rows):
+    reach = 2 * SAMPLED_PER_SLICE + 7
+    neighbours = Neighbours(lambda window: {"back": F.lag("id", reach).over(window)}, before=reach)
+    sliced = Series.of(rows, "key", ORDER, neighbours=neighbours)
+    assert sliced.cuts
+    assert_same_rows(sliced.rows, rows.withColumns(neighbours.columns(plain_window())))
 
 
 def test_running_aggregates_cover_the_whole_key(rows):
