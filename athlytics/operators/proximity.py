@@ -2,7 +2,7 @@
 
 Space is cut into tiles that overlap by the link distance, so every link lies whole in some tile. Each tile is
 clustered on its own. Most clusters end inside their tile and are final at once; the few pieces that reach an
-overlap are stitched together through the points they share.
+overlap are stitched together through the points they share. Crowds are thinned beforehand, so a tile always fits.
 """
 
 from __future__ import annotations
@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
 from athlytics.operators.components import connected_components
+from athlytics.operators.crowds import AXES, CUBE_SIDE, thin_crowds
 from athlytics.operators.kernels import add_columns, expand_ranges, values, whole_runs
 from athlytics.operators.skew import Salting, min_slice_rows
 from athlytics.scratch import materialize
 
-AXES = ("x", "y", "z")
 LINKS_PER_LARGE_TILE = 128
 LINKS_PER_SMALL_TILE = 4
-# A cube of this side, in link distances, has a diagonal below 1, and a link spans at most two cube borders.
-CUBE_SIDE = 0.57
 
 
 def proximity_clusters(points: DataFrame, link_distance: float, within: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +36,20 @@ def proximity_clusters(points: DataFrame, link_distance: float, within: Sequence
     back with `cluster`, the least id in its cluster, and `cluster_weight`, the sum of its weights.
     """
     points = materialize(points, "points")
-    units = _units_of_work(points, link_distance, within)
+    whole = _Units.whole(points, within)
+    units = whole.in_tiles(link_distance, F.lit(LINKS_PER_LARGE_TILE))
+    if points.count() <= 2 * min_slice_rows(points.sparkSession) or not units.if_crowded():
+        return _cluster(units, points, link_distance)
+    if not (thinned := thin_crowds(points, link_distance, within)):
+        return _cluster(_in_fitting_tiles(whole, link_distance), points, link_distance)
+    staying, absorbed = materialize(thinned[0], "thinned"), thinned[1]
+    clustered = _cluster(_in_fitting_tiles(_Units.whole(staying, within), link_distance), staying, link_distance)
+    anchors = clustered.select(F.col("id").alias("anchor"), "cluster", "cluster_weight")
+    followers = Salting.of(absorbed, ["anchor"]).join(absorbed, anchors, spread_by="id").drop("anchor", *AXES)
+    return followers.unionByName(clustered.drop("weight").withColumnRenamed("own_weight", "weight"))
+
+
+def _cluster(units: _Units, points: DataFrame, link_distance: float) -> DataFrame:
     opens = F.row_number().over(Window.partitionBy(*units.key).orderBy("id")) == 1
     in_order = units.rows.withColumn("_opens", opens).sortWithinPartitions(*units.key, "id")
     labelled = add_columns(
@@ -51,18 +62,11 @@ def proximity_clusters(points: DataFrame, link_distance: float, within: Sequence
     return _stitch(materialize(labelled.drop(*AXES, "_opens"), "pieces"))
 
 
-def _units_of_work(points: DataFrame, link_distance: float, within: Sequence[str]) -> _Units:
-    """Copies of the points in units that each fit a task, such that every link lies whole in some unit.
-
-    Large tiles need the fewest copies. Only a crowded one is cut into small tiles, and only a small one that is
-    still crowded, with its points a few centimetres apart, into shards.
-    """
-    whole = _Units(points.withColumns({"_home": F.lit(True), "_shared": F.lit(False)}), tuple(within))
-    units = whole.in_tiles(link_distance, F.lit(LINKS_PER_LARGE_TILE))
-    if points.count() > 2 * min_slice_rows(points.sparkSession) and (crowded := units.if_crowded()):
-        units = crowded.in_tiles(link_distance, F.when(F.col("_shards") > 1, LINKS_PER_SMALL_TILE).otherwise(math.inf))
-        if crowded := units.if_crowded():
-            units = crowded.in_shard_pairs()
+def _in_fitting_tiles(points: _Units, link_distance: float) -> _Units:
+    """Large tiles need the fewest copies of points. Only a crowded one is cut into small tiles."""
+    units = points.in_tiles(link_distance, F.lit(LINKS_PER_LARGE_TILE))
+    if crowded := units.if_crowded():
+        return crowded.in_tiles(link_distance, F.when(F.col("_crowded"), LINKS_PER_SMALL_TILE).otherwise(math.inf))
     return units
 
 
@@ -73,6 +77,10 @@ class _Units:
     rows: DataFrame
     key: tuple[str, ...]
 
+    @classmethod
+    def whole(cls, points: DataFrame, within: Sequence[str]) -> _Units:
+        return cls(points.withColumns({"_home": F.lit(True), "_shared": F.lit(False)}), tuple(within))
+
     def in_tiles(self, link_distance: float, links_per_side: Column) -> _Units:
         """Put each point in its own tile and in the lower tiles that it is in reach of."""
         side, reach = link_distance * links_per_side, link_distance * 1.001
@@ -82,29 +90,15 @@ class _Units:
             own, lowest = (F.floor((F.col(axis) - shift) / side + 0.5) for shift in (0, reach))
             rows, key = rows.withColumn(tile, F.explode(F.sequence(lowest, own))), (*key, tile)
             is_home, is_shared = is_home & (F.col(tile) == own), is_shared | (lowest < own)
-        return _Units(rows.withColumns({"_home": is_home, "_shared": is_shared}).drop("_shards"), key)
+        return _Units(rows.withColumns({"_home": is_home, "_shared": is_shared}).drop("_crowded"), key)
 
     def if_crowded(self) -> _Units | None:
-        """Add the number of `_shards` that each point's unit would fill; None if every unit fits a task."""
-        shards = F.ceil(F.count("*") / min_slice_rows(self.rows.sparkSession)).alias("_shards")
-        crowded = materialize(self.rows.groupBy(*self.key).agg(shards).where(F.col("_shards") > 2), "crowded")
+        """Mark the points whose unit is too `_crowded` for one task; None if no unit is."""
+        counts = self.rows.groupBy(*self.key).count().where(F.col("count") > 2 * min_slice_rows(self.rows.sparkSession))
+        crowded = materialize(counts.select(*self.key, F.lit(True).alias("_crowded")), "crowded")
         if crowded.isEmpty():
             return None
-        counted = Salting.of(self.rows, self.key).join(self.rows, crowded, spread_by="id", how="left")
-        return _Units(counted.fillna({"_shards": 1}), self.key)
-
-    def in_shard_pairs(self) -> _Units:
-        """Deal each unit's points into its shards, and make every pair of shards a unit, so any two points meet."""
-        shards, partner = F.col("_shards"), F.col("_partner")
-        own = F.pmod(F.xxhash64("id"), shards)
-        paired = self.rows.withColumn("_partner", F.explode(F.sequence(F.lit(0), shards - 1))).withColumns(
-            {
-                "_pair": F.least(own, partner) * shards + F.greatest(own, partner),
-                "_home": F.col("_home") & (own == partner),
-                "_shared": F.col("_shared") | (shards > 1),
-            }
-        )
-        return _Units(paired, (*self.key, "_pair"))
+        return _Units(Salting.of(self.rows, self.key).join(self.rows, crowded, spread_by="id", how="left"), self.key)
 
 
 def _stitch(labelled: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from athlytics.operators import proximity
 from athlytics.operators.components import connected_components
 from athlytics.operators.k_means import k_means
 from athlytics.operators.moments import least_squares
@@ -29,8 +30,9 @@ def opens_once(count):
     return np.arange(count) == 0
 
 
+@pytest.mark.usefixtures("small_slices")
 def test_components_follow_long_chains_and_hubs(spark):
-    edges = [*pairwise(range(300)), *((1_000, spoke) for spoke in range(1_001, 1_200)), (7, 7), (6, 5), (-1, -2)]
+    edges = [*pairwise(range(300)), *((1_000, spoke) for spoke in range(1_001, 2_200)), (7, 7), (6, 5), (-1, -2)]
     found = connected_components(frame(spark, "left int, right int", edges))
     assert groups_of(found.collect()) == linked_sets({node for edge in edges for node in edge}, edges)
 
@@ -55,6 +57,23 @@ def test_clusters_cross_tiles_and_survive_crowds(spark):
     assert_same_rows(found.select("id", "cluster", "cluster_weight"), expected)
 
 
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize(("gap", "sizes"), [(0.999, [80_000]), (1.001, [40_000, 40_000])])
+def test_dense_crowds_are_thinned_to_a_few_points_and_keep_their_only_links(spark, monkeypatch, gap, sizes):
+    clustered, cluster = [], proximity._cluster
+
+    def counting(units, *arguments):
+        clustered.append(units.rows.count())
+        return cluster(units, *arguments)
+
+    monkeypatch.setattr(proximity, "_cluster", counting)
+    east = f"id DIV 2 % 200 / 199 * 0.5 + id % 2 * {0.5 + gap}D AS x"
+    crowds = spark.range(80_000).selectExpr("id", "1 AS weight", east, "id DIV 400 / 400 AS y", "0D AS z")
+    found = proximity_clusters(crowds, 1.0).groupBy("cluster", "cluster_weight").count()
+    assert_same_rows(found, [(least, size, size) for least, size in enumerate(sizes)])
+    assert sum(clustered) < 50
+
+
 @repeatable
 @given(st.lists(st.builds(complex, coordinate, coordinate), min_size=1, max_size=60))
 def test_dropped_points_stay_near_the_drawn_line(line):
