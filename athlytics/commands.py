@@ -7,6 +7,7 @@ is shown or written out, and returned text is printed.
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,26 +16,28 @@ from athlytics import schema
 from athlytics.catalog import QUERIES, STREAM_JOBS
 from athlytics.plans.bronze.compaction import compact_lines
 from athlytics.plans.bronze.faults import FaultRates, inject_faults, write_faulty_bronze
+from athlytics.plans.bronze.lines import LANDED_RECORD, read_landed_records
 from athlytics.plans.bronze.messages import keyed_messages
 from athlytics.plans.dashboard.operations import health_figures
-from athlytics.plans.gold.metrics import create_gold_view, newest_first
+from athlytics.plans.gold.metrics import GOLD_VIEW, create_gold_view, newest_first
+from athlytics.plans.gold.published import publish_gold_view
 from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
 from athlytics.plans.silver.batch_job import run_silver_job
 from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters, quarantine_readings
 from athlytics.plans.silver.hourly import HourlySilver
-from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
+from athlytics.plans.silver.incremental import merge_load, upsert_load
 from athlytics.plans.silver.roster import AthleteTable, restate_roster
+from athlytics.plans.silver.table import SilverTable
 from athlytics.plans.silver.warehouse import SILVER_TABLE, load_check, load_warehouse, register_folder
 from athlytics.scratch import materialize
 from athlytics.sources import topic as kafka
-from athlytics.sources.bronze import read_landed_lines, read_landed_readings
-from athlytics.sources.dated_table import DatedTable
+from athlytics.sources.bronze import read_landed_lines
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.roster import read_uploads
 from athlytics.sources.tables import stream_files
 from athlytics.streaming.all_layers import run_all_layers
 from athlytics.streaming.cleaning import LiveSilver
-from athlytics.streaming.health import MonitoredLanding
+from athlytics.streaming.health import MonitoredLanding, TopicView, health_report
 
 KAFKA = "kafka://"
 
@@ -49,9 +52,9 @@ def publish(
     """Send a Parquet table of readings as keyed JSON messages to kafka://SERVERS or to a folder."""
     messages = keyed_messages(spark.read.parquet(readings))
     if target.startswith(KAFKA):
-        kafka.send(messages, "kafka", {**_kafka_options(target, kafka_settings), "topic": topic})
+        kafka.send(messages, _kafka_options(target, kafka_settings), topic)
     else:
-        kafka.send(messages, "parquet", {"path": target})
+        kafka.send_to_folder(messages, target)
 
 
 def ingest(
@@ -63,18 +66,13 @@ def ingest(
     kafka_settings: Path | None = None,
 ) -> None:
     """Land the messages of kafka://SERVERS or of a Parquet folder as JSON lines in LAKE/bronze."""
-    MonitoredLanding(spark, lake).start(_messages(spark, source, topic, kafka_settings), every).awaitTermination()
+    job = MonitoredLanding(spark, lake, _topic_view(spark, source, topic, kafka_settings))
+    job.start(_messages(spark, source, topic, kafka_settings), every).awaitTermination()
 
 
-def ingest_health(
-    spark: SparkSession, source: str, lake: str, topic: str = kafka.TOPIC, kafka_settings: Path | None = None
-) -> DataFrame:
-    """Report throughput, backlog, delay and status of the ingest job that writes to LAKE."""
-    if source.startswith(KAFKA):
-        messages = kafka.read_retained(spark, _kafka_options(source, kafka_settings), topic)
-    else:
-        messages = spark.read.schema(schema.MESSAGE).parquet(source)
-    return MonitoredLanding(spark, lake).health(messages).orderBy("batch_no", ascending=False)
+def ingest_health(spark: SparkSession, lake: str, as_of: datetime | None = None) -> DataFrame:
+    """Report throughput, backlog, delay and status of the ingest job in LAKE, as of AS_OF (default: now)."""
+    return health_report(spark, lake, as_of or datetime.now(UTC)).orderBy("batch_no", ascending=False)
 
 
 def compact(spark: SparkSession, bronze: str, target: str) -> DataFrame:
@@ -108,23 +106,32 @@ def build_silver(spark: SparkSession, bronze: str, roster: str, silver: str, dea
 
 
 def hourly_silver(
-    spark: SparkSession, bronze: str, athletes: str, folder: str, run_at: datetime | None = None
+    spark: SparkSession,
+    bronze: str,
+    roster: str,
+    silver: str,
+    dead_letters: str,
+    runs: str | None = None,
+    run_at: datetime | None = None,
 ) -> DataFrame:
-    """Settle every hour of a bronze folder that ended by RUN_AT (default: now), and report the run log."""
-    job = HourlySilver(spark, folder)
-    landed = materialize(read_landed_readings(spark, bronze, since=job.settled_until()), "landed")
-    job.run(landed, spark.read.parquet(athletes), run_at or datetime.now(UTC))
-    return job.run_log.read().orderBy("run_at", ascending=False)
+    """Do what build-silver does, for the files that no run has seen, and report the log in RUNS (default: SILVER.runs).
+
+    With RUN_AT, files that landed after the last full hour before it wait for a later run.
+    """
+    job = HourlySilver(spark, silver, dead_letters, runs or f"{silver.rstrip('/')}.runs")
+    print(job.run_on_folders(bronze, roster, run_at).report())
+    return job.run_log().orderBy("run_at", ascending=False)
 
 
 def merge_silver(spark: SparkSession, bronze: str, athletes: str, silver: str, quarantine: str, load: str) -> None:
     """Insert a bronze folder's new events into a silver folder under the name LOAD. Stored events never change."""
-    InsertOnlySilver(spark, silver, quarantine).merge(_parsed(spark, bronze), spark.read.parquet(athletes), load)
+    table, letters = SilverTable(spark, silver), JsonFolder(spark, quarantine, LANDED_RECORD)
+    merge_load(table, _parsed(spark, bronze), spark.read.parquet(athletes), letters, load)
 
 
 def upsert_silver(spark: SparkSession, bronze: str, athletes: str, silver: str) -> None:
-    """Apply a bronze folder to date-partitioned silver, so that it equals a full recompute."""
-    RefreshedSilver(spark, silver).upsert(_parsed(spark, bronze), spark.read.parquet(athletes))
+    """Apply a bronze folder to silver, so that it equals a full recompute."""
+    upsert_load(SilverTable(spark, silver), _parsed(spark, bronze), spark.read.parquet(athletes))
 
 
 def upsert_roster(spark: SparkSession, athletes: str, roster: str, folder: str) -> DataFrame:
@@ -135,8 +142,8 @@ def upsert_roster(spark: SparkSession, athletes: str, roster: str, folder: str)
 
 
 def restate_silver(spark: SparkSession, silver: str, athletes: str) -> DataFrame:
-    """Bring names and countries in date-partitioned silver up to the roster, and report the changed rows."""
-    return restate_roster(DatedTable.open(spark, silver), spark.read.parquet(athletes))
+    """Bring names and countries in silver up to the roster, and report the changed rows."""
+    return restate_roster(SilverTable(spark, silver).dated, spark.read.parquet(athletes))
 
 
 def replay_letters(spark: SparkSession, bronze: str, dead_letters: str) -> DataFrame:
@@ -155,6 +162,11 @@ def gold(spark: SparkSession, silver: str | None = None, table: str = SILVER_TAB
     return newest_first(create_gold_view(spark, _named(spark, silver, table), strict=strict))
 
 
+def publish_gold(spark: SparkSession, table: str = SILVER_TABLE, view: str = GOLD_VIEW) -> None:
+    """Enter the gold view over a warehouse table in the catalog, where every session can query it."""
+    publish_gold_view(spark, table, view)
+
+
 def refresh_gold(spark: SparkSession, silver: str, bronze: str, folder: str) -> None:
     """Store gold metrics and ranks of silver in FOLDER once, then restate what a bronze folder affects."""
     history, readings = spark.read.parquet(silver), _parsed(spark, bronze)
@@ -172,7 +184,9 @@ def dashboard(
 
 def sql(spark: SparkSession, statement: str, silver: str | None = None, table: str = SILVER_TABLE) -> DataFrame:
     """Run Spark SQL over the silver table and the gold view on top of it."""
-    create_gold_view(spark, _named(spark, silver, table))
+    _named(spark, silver, table)
+    if GOLD_VIEW in statement.lower():
+        create_gold_view(spark, table)
     return spark.sql(statement)
 
 
@@ -193,14 +207,14 @@ def stream(spark: SparkSession, job: str, source: str, folder: str, every: str |
     """Run a live job over a growing Parquet folder until it has caught up, or without end EVERY so often."""
     job_class, source_schema = _choose(STREAM_JOBS, job)
     live = job_class(spark, folder)
-    live.start(stream_files(spark, source, source_schema), every).awaitTermination()
+    live.start(stream_files(spark, source, source_schema, live.needs_order), every).awaitTermination()
     return live.read()
 
 
 def stream_silver(spark: SparkSession, source: str, athletes: str, folder: str, every: str | None = None) -> None:
     """Keep FOLDER/silver current from a growing Parquet folder of bronze readings."""
     job = LiveSilver(spark, folder, spark.read.parquet(athletes))
-    job.start(stream_files(spark, source, schema.BRONZE), every).awaitTermination()
+    job.start(stream_files(spark, source, schema.BRONZE, job.needs_order), every).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
@@ -215,7 +229,7 @@ def _choose[Choice](choices: dict[str, Choice], name: str) -> Choice:
 
 
 def _parsed(spark: SparkSession, bronze: str) -> DataFrame:
-    return materialize(read_landed_readings(spark, bronze), "landed")
+    return materialize(read_landed_records(spark, bronze), "landed")
 
 
 def _named(spark: SparkSession, silver: str | None, table: str) -> str:
@@ -231,4 +245,10 @@ def _kafka_options(address: str, settings: Path | None) -> dict[str, str]:
 def _messages(spark: SparkSession, source: str, topic: str, settings: Path | None) -> DataFrame:
     if source.startswith(KAFKA):
         return kafka.subscribe(spark, _kafka_options(source, settings), topic)
-    return stream_files(spark, source, schema.MESSAGE)
+    return kafka.subscribe_to_folder(spark, source)
+
+
+def _topic_view(spark: SparkSession, source: str, topic: str, settings: Path | None) -> TopicView:
+    if source.startswith(KAFKA):
+        return partial(kafka.read_retained, spark, _kafka_options(source, settings), topic)
+    return lambda since: kafka.read_folder(spark, source)

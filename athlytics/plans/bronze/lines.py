@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.json_text import json_type, marked_fields
 from athlytics.operators.columns import compute_once
-from athlytics.schema import NUMBER_FIELDS, TEXT_FIELDS
-from athlytics.sources.bronze import OK, decode_readings, is_blank
+from athlytics.schema import BRONZE, NUMBER_FIELDS, READING_COLUMNS, TEXT_FIELDS
+from athlytics.sources.bronze import OK, decode_readings, is_blank, read_landed_lines
+
+LANDED_RECORD = f"{BRONZE}, raw_text string"
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Each non-blank `line` as a reading with a `status`. A line that does not fit is kept as `raw_text`."""
-    decoded = decode_readings(lines.where(~is_blank(F.col("line"))), "line")
+    return with_raw_text(decode_readings(lines.where(~is_blank(F.col("line"))), "line"))
+
+
+def with_raw_text(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("raw_text", F.when(F.col("status") != OK, F.col("line"))).drop("line")
 
 
+def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A bronze folder as a table of readings with `landed_at` and `raw_text`."""
+    return validate_lines(read_landed_lines(spark, folder)).select(*READING_COLUMNS, "landed_at", "raw_text")
+
+
 def field_census(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that devices send, when it was seen, and whether bronze keeps it."""
     name, kind = F.col("field_name"), F.col("json_type")

@@ -37,8 +37,8 @@ def topic_offset_audit(spark: SparkSession, tables: str) -> DataFrame:
 def publish_keyed_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Publish all bronze readings to a file sink, and return what a consumer decodes from it."""
     sink = scratch_path(spark, "topic")
-    topic.send(keyed_messages(read_bronze(spark, tables)), "parquet", {"path": sink})
-    delivered = spark.read.schema("key string, value string").parquet(sink).toDF("msg_key", "msg_value")
+    topic.send_to_folder(keyed_messages(read_bronze(spark, tables)), sink)
+    delivered = topic.read_folder(spark, sink).selectExpr("string(msg_key)", "string(msg_value)")
     return decode_readings(delivered, "msg_value").drop("status")
 
 

@@ -84,6 +84,7 @@ def create_gold_view(
     """Create or replace the session's gold view over a named table, and return it.
 
     The view is planned for the table's present content; create it again after the table is reloaded.
+    `publish_gold_view` makes one that other sessions see and that follows the table.
     """
     fatigue_analysis(spark.table(silver_table), strict).createOrReplaceTempView(view)
     return spark.table(view)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from athlytics.plans.gold.leaderboards import hourly_ranks, spells_in_the_lead
 from athlytics.plans.gold.metrics import create_gold_view, newest_first
+from athlytics.plans.gold.published import daily_zone_report, publish_gold_view
 from athlytics.plans.gold.ratings import rate_athletes
 from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
+from athlytics.plans.silver.warehouse import append_to_table, replace_table
 from athlytics.scratch import scratch_path
 from athlytics.sources.tables import read_bronze, read_silver
 
@@ -23,6 +26,18 @@ def gold_timeline(spark: SparkSession, tables: str) -> DataFrame:
     return newest_first(gold_fatigue_view(spark, tables))
 
 
+def gold_catalog_serving(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the gold view between two loads of silver, and return what another session reports from it."""
+    silver, comes_first = read_silver(spark, tables), F.hash("event_uuid") < 0
+    replace_table(silver.where(comes_first), "served_silver", scratch_path(spark, "warehouse"))
+    publish_gold_view(spark, "served_silver", "served_gold")
+    append_to_table(silver.where(~comes_first), "served_silver")
+    reader, folder = spark.newSession(), scratch_path(spark, "report")
+    reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    daily_zone_report(reader, "served_gold").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def gold_incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Store the metrics of silver, refresh them with bronze, and return the upserted rows."""
     silver, metrics = read_silver(spark, tables), StoredMetrics(spark, scratch_path(spark, "metrics"))

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from athlytics.functions.times import period_no
+from athlytics.operators.dedup import absent_from
 from athlytics.operators.series import Neighbours
 from athlytics.operators.skew import Salting, Transform, unchanged
 from athlytics.plans.gold.leaderboards import rank_seconds
 from athlytics.plans.gold.metrics import LOOKBACK, recent_history
 from athlytics.plans.readings import athlete_series, event_date, finite_readings, timed
-from athlytics.plans.silver.cleaning import cap, least_copies, unstored
+from athlytics.plans.silver.cleaning import cap, least_copies
 from athlytics.scratch import materialize
-from athlytics.sources.batch_log import BATCH_NO, UpsertLog
+from athlytics.sources.batch_log import BATCH_NO, BatchLog, UpsertLog
 from athlytics.sources.dated_table import EVENT_DATE, distinct_dates, on_dates
+from athlytics.sources.key_index import KeyIndex
 
 
 class StoredGold(ABC):
@@ -26,6 +28,7 @@ class StoredGold(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = UpsertLog(spark, folder, self.schema, ["event_uuid"], partition_by=(EVENT_DATE,))
+        self.index = KeyIndex(spark, f"{folder}/index", "event_uuid string", "event_uuid")
 
     def build(self, silver: DataFrame) -> None:
         """Compute the whole history. Does nothing once the table exists."""
@@ -35,13 +38,19 @@ class StoredGold(ABC):
     def refresh(self, bronze: DataFrame, silver: DataFrame) -> DataFrame:
         """Take in the events of a load that neither `silver` nor an earlier refresh has. Returns the upserted rows.
 
-        `silver` is the history that the table was built from.
+        `silver` is the history that the table was built from. It is read only to index its ids.
         """
-        refreshed = self.table.changes.read(self.table.changes.batches()[1:])
-        known = silver.select("event_uuid").unionByName(refreshed.select("event_uuid"))
-        new = materialize(self._as_new(cap(unstored(least_copies(bronze), known, bronze))), "new")
+        events = materialize(least_copies(bronze), "events")
+        new = materialize(self._as_new(cap(absent_from(events, self.known(events, silver), "event_uuid"))), "new")
         return self.table.upsert(self._restate(new))
 
+    def known(self, events: DataFrame, silver: DataFrame) -> DataFrame:
+        """The ids of those events that need no refresh. Only the events are shuffled to find them."""
+        batches = self.table.changes.batches()
+        refreshed = self.table.changes.read_numbered(batches[1:]).select("event_uuid", F.col(BATCH_NO).cast("string"))
+        history = silver.select("event_uuid", F.lit("0").alias("part")).union(refreshed)
+        return self.index.matches(events, history, set(map(str, batches)))
+
     def _stored_at(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
         """The stored rows with the `wanted` keys, read from only the date partitions that hold them."""
         dates = distinct_dates(wanted)
@@ -74,6 +83,10 @@ class StoredMetrics(StoredGold):
         "is_new boolean, smooth_heart_rate double, prev_speed double, elapsed_ms bigint, event_date date"
     )
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.day_counts = BatchLog(spark, f"{folder}/day_counts", "athlete_id string, event_date date, count bigint")
+
     def _as_new(self, events: DataFrame) -> DataFrame:
         dated = finite_readings(events).withColumn(EVENT_DATE, event_date())
         return dated.select(*self.INPUTS, F.lit(True).alias("is_new"))
@@ -92,12 +105,13 @@ class StoredMetrics(StoredGold):
     def _context_days(self, new: DataFrame) -> DataFrame:
         """Per athlete, the days with a new reading, and enough days around them for nine stored readings."""
         day = ("athlete_id", EVENT_DATE)
-        # A day's largest batch is a lower bound of its readings, which errs on the side of more context.
-        stored = self.table.versions().groupBy(*day, BATCH_NO).agg(F.count("*").alias("stored"))
+        for batch_no in set(self.table.changes.batches()).difference(self.day_counts.batches()):
+            self.day_counts.write(batch_no, self.table.changes.read([batch_no]).where("is_new").groupBy(*day).count())
+        stored = self.day_counts.read().join(new.select("athlete_id").distinct(), "athlete_id", "left_semi")
         days = (
             stored.unionByName(new.select(*day, "is_new"), allowMissingColumns=True)
             .groupBy(*day)
-            .agg(F.zeroifnull(F.max("stored")).alias("stored"), F.max("is_new").alias("touched"))
+            .agg(F.zeroifnull(F.sum("count")).alias("stored"), F.max("is_new").alias("touched"))
         )
         is_needed = F.col("touched")
         for direction, order in (("after", F.asc), ("before", F.desc)):

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from athlytics import files
 from athlytics.functions.rules import is_bad, is_missing
 from athlytics.plans.bronze.lines import validate_lines
-from athlytics.plans.silver.cleaning import cap, enrich, least_copies
+from athlytics.plans.silver.cleaning import least_copies
 from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
+from athlytics.plans.silver.table import SilverTable
 from athlytics.scratch import materialize
 from athlytics.sources.bronze import read_lines
 from athlytics.sources.roster import read_documents, roster_entries
@@ -48,35 +48,23 @@ def preview(silver: DataFrame) -> DataFrame:
     return silver.select("name", "country", "heart_rate", "speed", "timestamp").limit(PREVIEW_ROWS)
 
 
+def read_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of a folder of roster documents."""
+    return materialize(roster_entries(read_documents(spark, folder)).drop("position"), "roster")
+
+
 def run_silver_job(
     spark: SparkSession, bronze_folder: str, roster_folder: str, silver_folder: str, dead_letter_folder: str
 ) -> SilverRun:
-    """Rebuild silver from a folder of JSON lines and a folder of roster documents.
+    """File the bad lines of a folder of JSON lines, then overwrite silver with the capped and enriched events.
 
     The roster is joined as uploaded: an athlete with two entries gets every reading twice. `roster_key_check`
     finds such ids beforehand.
     """
-    roster = materialize(roster_entries(read_documents(spark, roster_folder)).drop("position"), "roster")
-    records = validate_lines(read_lines(spark, bronze_folder))
-    return rebuild_silver(records, roster, silver_folder, dead_letter_folder)
-
-
-def rebuild_silver(
-    records: DataFrame, roster: DataFrame, silver_folder: str, dead_letter_folder: str, table: str | None = None
-) -> SilverRun:
-    """File the bad ones among validated lines, then overwrite silver with the capped and enriched events.
-
-    With `table`, the folder is also entered in the catalog under that name.
-    """
-    spark, counters = records.sparkSession, Observation()
+    silver, counters = SilverTable(spark, silver_folder), Observation()
     # Parsing is the costly step. Stored as columns, it is paid once for all the outputs.
+    records = validate_lines(read_lines(spark, bronze_folder))
     records = materialize(records.observe(counters, *run_counters()), "records")
     DeadLetters(spark, dead_letter_folder, RAW_LETTER).route(records)
-    silver = enrich(cap(least_copies(records)), roster, records)
-    writer = silver.write.format("parquet").mode("overwrite").option("path", files.qualified(spark, silver_folder))
-    if table:
-        writer.saveAsTable(table)
-    else:
-        writer.save()
-    written = spark.read.schema(silver.schema).parquet(silver_folder)
-    return SilverRun(written, **counters.get)
+    silver.rebuild(least_copies(records), read_roster(spark, roster_folder), records)
+    return SilverRun(silver.read(), **counters.get)

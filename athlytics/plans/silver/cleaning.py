@@ -9,14 +9,11 @@ from athlytics.functions.rules import capped_heart_rate, is_missing
 from athlytics.operators.bloom import narrowed_to
 from athlytics.operators.dedup import absent_from, least_per_key
 from athlytics.operators.skew import Salting, fits_broadcast
-from athlytics.schema import BRONZE
 
 # Copies of an event may disagree. The least by these columns, with the heart rate as sent, is the event.
 COPY_ORDER = ("timestamp", "athlete_id", "heart_rate", "speed", "location")
 LANDING_ORDER = ("landed_at", *COPY_ORDER)
 
-LANDED_SILVER = f"{BRONZE}, name string, country string"
-
 
 def accepted(readings: DataFrame) -> DataFrame:
     return readings.where(~is_missing())

@@ -9,7 +9,7 @@ from athlytics.functions.json_text import reading_digest
 from athlytics.functions.rules import broken_rules, is_bad, is_missing
 from athlytics.operators.bloom import narrowed_to
 from athlytics.operators.columns import compute_once
-from athlytics.operators.dedup import repeat_rows
+from athlytics.operators.dedup import absent_from, repeat_rows
 from athlytics.operators.skew import Salting
 from athlytics.plans.silver.cleaning import accepted
 from athlytics.schema import READING
@@ -35,8 +35,19 @@ class DeadLetters:
         """File the bad ones among all raw `readings` so far, as they came. Earlier runs' are not repeated."""
         with cached(readings.where(is_bad())) as bad:
             self.all.top_up(bad)
-            missing = bad.where(is_missing()).withColumn("digest", reading_digest())
-            self.missing.top_up(missing.join(self.settled.read(), "digest", "left_anti"))
+            self.missing.top_up(self._unsettled(bad))
+
+    def route_load(self, readings: DataFrame, job: str, load_no: int) -> None:
+        """File the bad ones of a job's next load once, without reading earlier letters.
+
+        Only the first load, which holds all readings so far, is compared with what another job may have filed.
+        """
+        if not load_no:
+            self.route(readings)
+            return
+        with cached(readings.where(is_bad())) as bad:
+            self.all.add_load(f"{job}-{load_no}", bad)
+            self.missing.add_load(f"{job}-{load_no}", self._unsettled(bad))
 
     def read(self) -> DataFrame:
         """The records of both folders, each with the name of its `folder`."""
@@ -55,6 +66,16 @@ class DeadLetters:
         self.missing.replace(repeat_rows(verdicts.where(outcome == "kept"), "copies"))
         return verdicts
 
+    def _unsettled(self, bad: DataFrame) -> DataFrame:
+        missing = bad.where(is_missing()).select(*self.missing.read().columns)
+        if not self.settled.read().inputFiles():
+            return missing
+        # All malformed lines share one digest. No replay settles them, so they stay out of the join.
+        can_settle = F.isnotnull("event_uuid") | F.isnotnull("heart_rate")
+        distinct = missing.where(can_settle).groupBy(*missing.columns).count().withColumn("digest", reading_digest())
+        unsettled = absent_from(distinct, self.settled.read(), "digest").drop("digest")
+        return missing.where(~can_settle).unionByName(repeat_rows(unsettled, "count"))
+
 
 def tag_bad_readings(readings: DataFrame) -> DataFrame:
     """The readings that break a rule, with all `reasons`, and as `severity` whether silver rejects them."""

@@ -1,65 +1,120 @@
-"""The silver job on an hourly schedule. Each call reads only what landed since the last logged run."""
+"""The batch job on a schedule. It ends with the same silver and dead letters, but works only on what is new."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from athlytics.functions.rules import is_bad
+from athlytics import files
 from athlytics.functions.times import HOUR, duration, floor_time, instant
-from athlytics.plans.silver.batch_job import run_counters
-from athlytics.plans.silver.cleaning import LANDED_SILVER, cap, enrich, first_copies, unstored
-from athlytics.schema import READING
-from athlytics.sources.batch_log import BatchLog
-from athlytics.sources.roster import one_entry_per_athlete
+from athlytics.operators.dedup import nulls_last
+from athlytics.plans.silver.batch_job import SilverRun, read_roster, run_counters
+from athlytics.plans.silver.cleaning import COPY_ORDER, accepted
+from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
+from athlytics.plans.silver.table import SilverTable
+from athlytics.schema import ROSTER
+from athlytics.sources.batch_log import BATCH_NO, BatchLog
+from athlytics.sources.bronze import stream_landed_lines
+from athlytics.streaming.intake import BronzeIntake
 
 COUNTERS = ("ingested", "missing", "quarantined", "silver_events")
-RUN_LOG = "run_at timestamp_ntz, " + ", ".join(f"{name} bigint" for name in COUNTERS)
+COUNTS = "run_at timestamp_ntz, last_arrival bigint, " + ", ".join(f"{name} bigint" for name in COUNTERS)
 
 
 class HourlySilver:
-    """Silver, its dead letters and the run log under one folder.
+    """Keeps a silver folder and both dead-letter folders current. Its own records lie in `folder`.
 
-    A call writes one numbered batch to each, the log last. Until the log has that number, the next call
-    takes the same number and replaces what the failed one left.
+    A step first stores its roster and its counts, which also say what it covers, and only then changes the outputs.
+    A step that failed is finished by the next call, on the same rows, before anything else.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.silver = BatchLog(spark, f"{folder}/silver", LANDED_SILVER)
-        self.dead_letters = BatchLog(spark, f"{folder}/dead_letters", READING, "json")
-        self.run_log = BatchLog(spark, f"{folder}/run_log", RUN_LOG)
-
-    def settled_until(self) -> datetime | None:
-        """The end of the last logged hour. Nothing that landed before it is read again."""
-        return self.run_log.read().agg(F.max("run_at")).first()[0]
-
-    def run(self, bronze: DataFrame, athletes: DataFrame, run_at: datetime) -> None:
-        """Settle every hour that ended by `run_at` and is not logged yet."""
-        last = self.run_log.read().orderBy(F.desc("run_at")).first()
-        due = bronze.where(F.col("landed_at") < floor_time(instant(run_at), HOUR))
-        if last:
-            due = due.where(F.col("landed_at") >= instant(last.run_at))
-        if due.isEmpty():
-            return
-        batch_no = self.run_log.next_batch()
-        events = unstored(first_copies(due), self.silver.read_before(batch_no), due)
-        self.silver.write(batch_no, enrich(cap(events), one_entry_per_athlete(athletes), due))
-        self.dead_letters.write(batch_no, due.where(is_bad()))
-        so_far = {name: last[name] if last else 0 for name in COUNTERS}
-        self.run_log.write(batch_no, _log_entries(due, self.silver.read([batch_no]), so_far))
-
-
-def _end_of_landing_hour() -> Column:
-    return (floor_time(F.col("landed_at"), HOUR) + duration(HOUR)).alias("run_at")
-
-
-def _log_entries(due: DataFrame, new_events: DataFrame, so_far: dict[str, int]) -> DataFrame:
-    """Cumulative counters at the end of each hour. The running sums see one row per hour."""
-    readings = due.groupBy(_end_of_landing_hour()).agg(*run_counters())
-    events = new_events.groupBy(_end_of_landing_hour()).agg(F.count("*").alias("silver_events"))
-    totals = (
-        (so_far[name] + F.sum(F.zeroifnull(name)).over(Window.orderBy("run_at"))).alias(name) for name in COUNTERS
-    )
-    return readings.join(events, "run_at", "left").select("run_at", *totals)
+    def __init__(self, spark: SparkSession, silver_folder: str, dead_letter_folder: str, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.silver = SilverTable(spark, silver_folder)
+        self.dead_letters = DeadLetters(spark, dead_letter_folder, RAW_LETTER)
+        self.rosters = BatchLog(spark, f"{folder}/rosters", ROSTER)
+        self.counts = BatchLog(spark, f"{folder}/counts", COUNTS)
+
+    def run_on_folders(self, bronze_folder: str, roster_folder: str, run_at: datetime | None = None) -> SilverRun:
+        """Take in every file of JSON lines that no run has seen, however old it is, and `run`."""
+        intake = BronzeIntake(self.spark, f"{self.folder}/intake")
+        intake.start(stream_landed_lines(self.spark, bronze_folder)).awaitTermination()
+        steps = self.run(intake.read(), read_roster(self.spark, roster_folder), run_at)
+        totals = self.counts.read(steps).agg(*(F.zeroifnull(F.sum(name)) for name in COUNTERS[:3])).first()
+        return SilverRun(self.silver.read(), *totals)
+
+    def run(self, bronze: DataFrame, roster: DataFrame, run_at: datetime | None = None) -> list[int]:
+        """Settle the rows that landed in an hour that ended by `run_at`, by default all. Returns the steps taken.
+
+        If `bronze` numbers its arrivals in `batch_no`, a row that arrives after its hour was settled counts in the
+        first run that sees it.
+        """
+        absent = {BATCH_NO: F.lit(0).cast("bigint"), "raw_text": F.lit(None).cast("string")}
+        bronze = bronze.withColumns({name: value for name, value in absent.items() if name not in bronze.columns})
+        first = step = len(self._finished())
+        if self.counts.has(step):
+            self._settle(step, bronze.where(self._covered(step + 1) & ~self._covered(step)), run_at)
+            step += 1
+        due = bronze.where(~self._covered(step))
+        if run_at:
+            due = due.where(F.col("landed_at") < F.greatest(_run_hour(run_at), instant(self._progress(step).until)))
+        if not due.isEmpty() or (step and not self._changed_athletes(step, roster).isEmpty()):
+            self.rosters.write(step, roster)
+            self._settle(step, due, run_at)
+            step += 1
+        return list(range(first, step))
+
+    def run_log(self) -> DataFrame:
+        """The cumulative counters at the end of each hour. The running sums see one row per hour."""
+        hours = self.counts.read(self._finished()).groupBy("run_at").sum(*COUNTERS).toDF("run_at", *COUNTERS)
+        return hours.select("run_at", *(F.sum(name).over(Window.orderBy("run_at")).alias(name) for name in COUNTERS))
+
+    def _settle(self, step: int, due: DataFrame, run_at: datetime | None) -> None:
+        roster, changes = self.rosters.read([step]), self.silver.changes(_events(due))
+        self.counts.write_once(step, _counts(due, changes.where("is_new"), self._progress(step).until, run_at))
+        self.silver.rejoin(roster, self._changed_athletes(step, roster) if step else None)
+        self.silver.apply(changes, roster)
+        self.dead_letters.route_load(due, "hourly", step)
+        files.make_folder(self.spark, f"{self.folder}/finished/{step}")
+
+    def _finished(self) -> range:
+        return range(len(files.glob(self.spark, f"{self.folder}/finished/*")))
+
+    def _progress(self, step: int) -> Row:
+        """The hour `until` which, and the `arrival` up to which, the steps before this one cover all rows."""
+        if not step:
+            return Row(until=None, arrival=None)
+        earlier = self.counts.read(range(step))
+        return earlier.agg(F.max("run_at").alias("until"), F.max("last_arrival").alias("arrival")).first()
+
+    def _covered(self, step: int) -> Column:
+        until, arrival = self._progress(step)
+        return (F.col("landed_at") < instant(until)) & (F.col(BATCH_NO) <= arrival) if until else F.lit(False)
+
+    def _changed_athletes(self, step: int, roster: DataFrame) -> DataFrame:
+        before = self.rosters.read([step - 1])
+        now = roster.select(*before.columns)
+        return now.exceptAll(before).union(before.exceptAll(now)).select("athlete_id").distinct()
+
+
+def _run_hour(run_at: datetime | None) -> Column:
+    return floor_time(instant(run_at), HOUR)
+
+
+def _events(due: DataFrame) -> DataFrame:
+    """The least copy of each event, with the time at which the first one landed."""
+    copies = accepted(due).groupBy("event_uuid")
+    least = copies.agg(F.min(nulls_last(COPY_ORDER)).alias("copy"), F.min("landed_at").alias("landed_at"))
+    return least.select("event_uuid", *(f"copy.{name}" for name in COPY_ORDER), "landed_at")
+
+
+def _counts(due: DataFrame, new_events: DataFrame, until: datetime | None, run_at: datetime | None) -> DataFrame:
+    """What each hour adds. A straggler counts in the first hour that is open, or else in the last settled one."""
+    settled, hour = instant(until), duration(HOUR)
+    first_open = F.when(_run_hour(run_at) <= settled, settled).otherwise(settled + hour if run_at else settled)
+    counted_at = F.greatest(floor_time(F.col("landed_at"), HOUR) + hour, first_open).alias("run_at")
+    readings = due.groupBy(counted_at).agg(F.max(BATCH_NO).alias("last_arrival"), *run_counters())
+    events = new_events.groupBy(counted_at).agg(F.count("*").alias("silver_events"))
+    return readings.join(events, "run_at", "left").fillna(0)

@@ -2,81 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from athlytics.functions.rules import is_bad
-from athlytics.operators.bloom import narrowed_to
-from athlytics.operators.dedup import nulls_last
-from athlytics.plans.readings import with_event_date
-from athlytics.plans.silver.cleaning import COPY_ORDER, cap, enrich, least_copies, unstored
-from athlytics.schema import BRONZE, SILVER, SILVER_COLUMNS
-from athlytics.scratch import materialize
-from athlytics.sources.dated_table import DatedTable, distinct_dates
+from athlytics.plans.silver.cleaning import least_copies
+from athlytics.plans.silver.table import SilverTable
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.roster import one_entry_per_athlete
-from athlytics.sources.tables import read_if_written
 
 
-class InsertOnlySilver:
-    """A silver folder, such as the batch job writes, in which a stored event never changes.
+def merge_load(silver: SilverTable, bronze: DataFrame, athletes: DataFrame, quarantine: JsonFolder, load: str) -> None:
+    """Quarantine the bad rows, and insert the new events under the name `load`. A stored event never changes."""
+    quarantine.top_up(bronze.where(is_bad()))
+    silver.insert(least_copies(bronze).withColumn("load", F.lit(load)), one_entry_per_athlete(athletes))
 
-    Each inserted row names the `load` that brought it. Rows that were there before have none.
-    """
 
-    SCHEMA = f"{SILVER}, load string"
-
-    def __init__(self, spark: SparkSession, silver_folder: str, quarantine_folder: str) -> None:
-        self.spark = spark
-        self.path = silver_folder
-        self.quarantine = JsonFolder(spark, quarantine_folder, BRONZE)
-
-    def read(self) -> DataFrame:
-        return read_if_written(self.spark, self.path, self.SCHEMA)
-
-    def merge(self, bronze: DataFrame, athletes: DataFrame, load: str) -> None:
-        """Quarantine the bad rows and insert the new events, however late.
-
-        What is new is judged by the table itself, so a merge that stopped halfway can simply run again.
-        """
-        self.quarantine.top_up(bronze.where(is_bad()))
-        events = cap(unstored(least_copies(bronze), self.read(), bronze))
-        inserted = enrich(events, one_entry_per_athlete(athletes), bronze)
-        inserted.select(*SILVER_COLUMNS, F.lit(load).alias("load")).write.parquet(self.path, mode="append")
-
-
-class RefreshedSilver:
-    """A silver table that always equals a full recompute over all loads so far, whatever their order.
-
-    Rows keep the heart rate as it was sent, because copies of an event are compared before capping.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = DatedTable(spark, folder, f"{SILVER}, sent_heart_rate double")
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("sent_heart_rate")
-
-    def upsert(self, bronze: DataFrame, athletes: DataFrame) -> None:
-        """Apply a load. Only dates that lose a row are rewritten; all others at most gain a file.
-
-        Beaten rows are removed before their successors are added, so no event is ever stored twice.
-        """
-        events = cap(least_copies(bronze).withColumn("sent_heart_rate", F.col("heart_rate")))
-        if self.table.exists():
-            events = materialize(_winners(events, narrowed_to(self.table.read(), bronze, "event_uuid")), "winners")
-            self._remove_rivals(materialize(events.where("has_rival").select("event_uuid", "rival_date"), "beaten"))
-        enriched = enrich(events, one_entry_per_athlete(athletes), bronze)
-        self.table.append(with_event_date(enriched.select(*SILVER_COLUMNS, "sent_heart_rate")))
-
-    def _remove_rivals(self, beaten: DataFrame) -> None:
-        if dates := distinct_dates(beaten, "rival_date"):
-            self.table.rewrite_dates(dates, lambda stored: stored.join(beaten, "event_uuid", "left_anti"))
-
-
-def _winners(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events that are new or beat a stored rival, with the `rival_date` that the rival lies under."""
-    rank = nulls_last(["sent_heart_rate" if name == "heart_rate" else name for name in COPY_ORDER])
-    rivals = stored.select("event_uuid", rank.alias("rival"), F.col("event_date").alias("rival_date"))
-    winners = events.join(rivals, "event_uuid", "left").where(F.isnull("rival") | (rank < F.col("rival")))
-    return winners.withColumn("has_rival", F.isnotnull("rival")).drop("rival")
+def upsert_load(silver: SilverTable, bronze: DataFrame, athletes: DataFrame) -> None:
+    """Apply a load so that silver equals a full recompute over all loads so far."""
+    silver.upsert(least_copies(bronze), one_entry_per_athlete(athletes))

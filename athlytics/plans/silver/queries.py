@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from athlytics.functions.json_text import parse_object
 from athlytics.functions.rules import is_missing
-from athlytics.plans.readings import with_event_date
 from athlytics.plans.silver.batch_job import run_counters, run_silver_job
 from athlytics.plans.silver.dead_letters import DeadLetters, quarantine_readings
 from athlytics.plans.silver.hourly import HourlySilver
-from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
+from athlytics.plans.silver.incremental import merge_load, upsert_load
 from athlytics.plans.silver.roster import AthleteTable, key_problems, restate_roster
+from athlytics.plans.silver.table import SilverTable
 from athlytics.plans.silver.warehouse import load_check, load_warehouse
-from athlytics.schema import READING, SILVER, SILVER_COLUMNS
+from athlytics.schema import BRONZE, READING, SILVER_COLUMNS
 from athlytics.scratch import scratch_path
 from athlytics.sources.bronze import write_lines
-from athlytics.sources.dated_table import DatedTable, distinct_dates
+from athlytics.sources.dated_table import EVENT_DATE, distinct_dates
 from athlytics.sources.json_folder import JsonFolder
-from athlytics.sources.roster import unreadable_documents, write_documents
+from athlytics.sources.roster import one_entry_per_athlete, unreadable_documents, write_documents
 from athlytics.sources.tables import read_athletes, read_bronze, read_silver, read_table, table_path
 
+SCHEDULED_RUNS = 3
+
 log = logging.getLogger(__name__)
 
 
@@ -34,7 +36,7 @@ def bronze_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     write_documents(read_table(spark, tables, "roster_files"), f"{lake}/roster")
     run = run_silver_job(spark, f"{lake}/bronze", f"{lake}/roster", f"{lake}/silver", f"{lake}/dead_letters")
     log.info("%s", run.report())
-    return run.silver
+    return run.silver.select("athlete_id", "event_uuid", *SILVER_COLUMNS[2:])
 
 
 def silver_run_counters(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,9 +46,28 @@ def silver_run_counters(spark: SparkSession, tables: str) -> DataFrame:
 
 def hourly_silver_runs(spark: SparkSession, tables: str) -> DataFrame:
     """Catch up on every hour in which something landed, and return the run log."""
-    job = HourlySilver(spark, scratch_path(spark, "hourly"))
-    job.run(read_bronze(spark, tables), read_athletes(spark, tables), run_at=datetime.max)
-    return job.run_log.read()
+    job = _hourly_job(spark, scratch_path(spark, "lake"))
+    job.run(read_bronze(spark, tables), one_entry_per_athlete(read_athletes(spark, tables)))
+    return job.run_log()
+
+
+def scheduled_lake_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Let bronze files and roster documents turn up over several runs, in no order, and return the final stores."""
+    lake = scratch_path(spark, "lake")
+    job = _hourly_job(spark, lake)
+    lines, documents = read_table(spark, tables, "bronze_lines"), read_table(spark, tables, "roster_files")
+    for run_no in range(SCHEDULED_RUNS):
+        write_lines(lines.where(F.pmod(F.hash("file_name"), SCHEDULED_RUNS) == run_no), f"{lake}/bronze/{run_no}")
+        write_documents(documents.where(F.pmod("file_id", SCHEDULED_RUNS) == run_no), f"{lake}/roster/{run_no}")
+        log.info("%s", job.run_on_folders(f"{lake}/bronze", f"{lake}/roster").report())
+    silver = job.silver.read().select(F.lit("silver").alias("store"), *SILVER_COLUMNS)
+    unparsable = F.when(parse_object(F.col("raw_text"), READING).isNull(), F.col("raw_text"))
+    letters = job.dead_letters.read().withColumnRenamed("folder", "store").withColumn("raw_text", unparsable)
+    return silver.unionByName(letters, allowMissingColumns=True)
+
+
+def _hourly_job(spark: SparkSession, lake: str) -> HourlySilver:
+    return HourlySilver(spark, f"{lake}/silver", f"{lake}/dead_letters", f"{lake}/runs")
 
 
 def warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,26 +79,26 @@ def warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merge bronze into a copy of silver, and return the table with the `inserted` rows marked."""
     lake = scratch_path(spark, "lake")
-    read_silver(spark, tables).write.parquet(f"{lake}/silver")
-    silver = InsertOnlySilver(spark, f"{lake}/silver", f"{lake}/quarantine")
-    silver.merge(read_bronze(spark, tables), read_athletes(spark, tables), load="bronze")
+    silver, quarantine = SilverTable(spark, f"{lake}/silver"), JsonFolder(spark, f"{lake}/quarantine", BRONZE)
+    silver.append(read_silver(spark, tables))
+    merge_load(silver, read_bronze(spark, tables), read_athletes(spark, tables), quarantine, load="bronze")
     return silver.read().select(*SILVER_COLUMNS, F.isnotnull("load").alias("inserted"))
 
 
 def silver_partition_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Build date-partitioned silver from one load per landing date, and return the final table."""
-    silver = RefreshedSilver(spark, scratch_path(spark, "silver"))
+    silver = SilverTable(spark, scratch_path(spark, "silver"))
     bronze = read_bronze(spark, tables).withColumn("landed_date", F.col("landed_at").cast("date"))
     for day in sorted(distinct_dates(bronze, "landed_date")):
-        silver.upsert(bronze.where(F.col("landed_date") == day), read_athletes(spark, tables))
-    return silver.read()
+        upsert_load(silver, bronze.where(F.col("landed_date") == day), read_athletes(spark, tables))
+    return silver.read().select(*SILVER_COLUMNS, EVENT_DATE)
 
 
 def silver_roster_restatement(spark: SparkSession, tables: str) -> DataFrame:
     """Bring a copy of silver up to the current roster, and return the rows that changed."""
-    silver = DatedTable(spark, scratch_path(spark, "silver"), SILVER)
-    silver.append(with_event_date(read_silver(spark, tables)))
-    return restate_roster(silver, read_athletes(spark, tables))
+    silver = SilverTable(spark, scratch_path(spark, "silver"))
+    silver.append(read_silver(spark, tables))
+    return restate_roster(silver.dated, read_athletes(spark, tables))
 
 
 def roster_upsert(spark: SparkSession, tables: str) -> DataFrame:

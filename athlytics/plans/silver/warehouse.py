@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from athlytics import files
+from athlytics.operators.skew import grouped_for_writing
 from athlytics.plans.readings import with_event_date, with_event_time
 from athlytics.schema import SILVER, SILVER_COLUMNS
-from athlytics.sources.dated_table import dated_writer
+from athlytics.sources.dated_table import EVENT_DATE, DatedTable
 
 SILVER_TABLE = "silver_telemetry"
+SLOTS = ("blue", "green")
 
 
 class LoadError(RuntimeError):
@@ -21,20 +24,37 @@ class LoadError(RuntimeError):
 def load_warehouse(
     spark: SparkSession, silver_folder: str, table: str = SILVER_TABLE, location: str | None = None
 ) -> DataFrame:
-    """Create or replace `table`, partitioned by event date, and return it.
+    """Create or replace `table` with the rows of a silver folder, and return it."""
+    return replace_table(spark.read.parquet(silver_folder), table, location)
+
 
-    Its files go to `location`, by default to the catalog's own warehouse folder.
+def replace_table(silver: DataFrame, table: str, location: str | None = None) -> DataFrame:
+    """Load the rows beside the present table, and let the name point to them only once their count is right.
+
+    Loads take turns between two folders in `location`, by default in the catalog's own warehouse folder.
     """
-    source = spark.read.parquet(silver_folder)
-    check_silver_schema(source.schema)
-    writer = dated_writer(with_event_date(source.select(*SILVER_COLUMNS))).option("partitionOverwriteMode", "static")
-    if location:
-        writer = writer.option("path", files.qualified(spark, location))
-    writer.saveAsTable(table, format="parquet", mode="overwrite")
-    loaded = spark.table(table)
-    if (loaded_rows := loaded.count()) != (source_rows := source.count()):
-        raise LoadError(f"{table} has {loaded_rows} rows, but {silver_folder} has {source_rows}")
-    return loaded
+    spark = silver.sparkSession
+    check_silver_schema(silver.schema)
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+    loaded = DatedTable(spark, f"{location}/{_idle_slot(spark, table)}", SILVER)
+    loaded.overwrite(with_event_date(silver.select(*SILVER_COLUMNS)))
+    if (loaded_rows := loaded.read().count()) != (source_rows := silver.count()):
+        raise LoadError(f"{loaded_rows} of {source_rows} rows arrived, so {table} stays as it was")
+    loaded.register(table)
+    return spark.table(table)
+
+
+def append_to_table(silver: DataFrame, table: str = SILVER_TABLE) -> None:
+    """Add further silver rows to a loaded table."""
+    check_silver_schema(silver.schema)
+    grouped_for_writing(with_event_date(silver.select(*SILVER_COLUMNS)), EVENT_DATE).write.insertInto(table)
+
+
+def _idle_slot(spark: SparkSession, table: str) -> str:
+    if not spark.catalog.tableExists(table):
+        return SLOTS[0]
+    description = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+    return SLOTS[description.get("location", "").endswith(f"/{SLOTS[0]}")]
 
 
 def register_folder(spark: SparkSession, silver_folder: str, table: str = SILVER_TABLE) -> None:

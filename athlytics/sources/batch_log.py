@@ -120,10 +120,6 @@ class UpsertLog:
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
         return versions.drop(BATCH_NO, "_age")
 
-    def versions(self) -> DataFrame:
-        """Current and outdated rows with their `batch_no`, for estimates that can do without the merge."""
-        return self._versions(*self._live_batches(None))
-
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshots = self.snapshots.batches(before)[-1:]
         first = max(snapshots, default=-1) + 1

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from athlytics.functions.json_text import STRICT, parse_object, single_line, tex
 from athlytics.functions.times import as_utc
 from athlytics.operators.columns import compute_once
 from athlytics.schema import READING, READING_COLUMNS, TEXT_FIELDS
+from athlytics.sources.tables import file_stream_reader
 
 OK = "ok"
 WRONG_TYPE = "wrong_type"
@@ -32,26 +31,23 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where(~is_blank(F.col("line")))
 
 
-def read_landed_lines(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_lines`, with each line's `file_name`, a `line_no` that grows within the file, and `landed_at`.
 
-    A file lands when it is last written. Those that landed well before `since` are not opened.
+    A file lands when it is last written.
     """
-    reader = spark.read.options(recursiveFileLookup=True, timeZone="UTC")
-    if since:
-        reader = reader.option("modifiedAfter", (since - timedelta(seconds=1)).isoformat(timespec="seconds"))
-    lines = reader.text(folder).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("line"),
-    )
-    return lines.where(~is_blank(F.col("line")))
+    origin = F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no")
+    return _landed(spark.read.text(folder, recursiveFileLookup=True), *origin)
+
+
+def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `line`s of a growing folder with `landed_at`, as a stream."""
+    return _landed(file_stream_reader(spark).text(folder, recursiveFileLookup=True))
 
 
-def read_landed_readings(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """A bronze folder as a table of readings with `landed_at`. A malformed line is a reading of nulls."""
-    return decode_readings(read_landed_lines(spark, folder, since), "line").select(*READING_COLUMNS, "landed_at")
+def _landed(text: DataFrame, *origin: Column) -> DataFrame:
+    landed_at = as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
+    return text.select(*origin, landed_at, F.col("value").alias("line")).where(~is_blank(F.col("line")))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

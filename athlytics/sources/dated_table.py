@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from athlytics import files
+from athlytics.functions.sql_text import quoted
 from athlytics.operators.skew import Transform, grouped_for_writing
 from athlytics.sources.tables import empty_table, read_if_written
 
@@ -17,6 +18,10 @@ EVENT_DATE = "event_date"
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+class LayoutError(RuntimeError):
+    """A folder holds something other than a table partitioned by date."""
+
+
 def distinct_dates(rows: DataFrame, column: str = EVENT_DATE) -> set[date | None]:
     """The dates that occur, which the calendar keeps few."""
     return {row[0] for row in rows.select(column).distinct().collect()}
@@ -40,10 +45,19 @@ class DatedTable:
     path: str
     schema: str
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> DatedTable:
-        """An existing table, with whatever columns its files have."""
-        return cls(spark, path, spark.read.parquet(path).drop(EVENT_DATE).schema.toDDL())
+    def check_layout(self) -> None:
+        """Spark would read either the dated folders or whatever lies beside them, and hide the rest."""
+        names = (path.rpartition("/")[2] for path in files.glob(self.spark, f"{self.path}/*"))
+        if foreign := [name for name in names if not name.startswith(("_", ".", f"{EVENT_DATE}="))]:
+            raise LayoutError(f"{self.path} is not partitioned by {EVENT_DATE}: it holds {foreign[0]}")
+
+    def register(self, table: str) -> None:
+        """Enter the folder with its present dates in the catalog. Dropping the entry leaves the files."""
+        files.make_folder(self.spark, self.path)
+        layout = f"PARTITIONED BY ({EVENT_DATE} date) LOCATION {quoted(files.qualified(self.spark, self.path))}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({self.schema}) USING parquet {layout}")
+        self.spark.catalog.recoverPartitions(table)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -54,6 +68,9 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         dated_writer(rows).parquet(self.path, mode="append")
 
+    def overwrite(self, rows: DataFrame) -> None:
+        dated_writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+
     def rewrite_dates(self, dates: Collection[date | None], change: Transform) -> None:
         """Replace the rows of `dates` by their `change`, which keeps each row's date. Other dates stay untouched.
 

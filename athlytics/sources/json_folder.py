@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +24,48 @@ class JsonFolder:
     schema: str
 
     def read(self) -> DataFrame:
-        return read_if_written(self.spark, self.path, self.schema, "json")
+        return read_if_written(self.spark, self._live_path(), self.schema, "json")
 
     def top_up(self, records: DataFrame) -> None:
         """Append whatever it takes for the folder to hold each record as often as `records` does.
 
         So true repeats are kept, while a rerun, also one over grown input or after a crash, adds no others.
         """
-        lines = self._as_lines(records)
-        if files.exists(self.spark, self.path):
-            lines = surplus_copies(lines, self.spark.read.text(self.path))
-        lines.write.mode("append").text(self.path)
+        lines, path = self._as_lines(records), self._live_path()
+        if files.exists(self.spark, path):
+            lines = surplus_copies(lines, self.spark.read.text(path))
+        lines.write.mode("append").text(path)
+
+    def add_load(self, name: str, records: DataFrame) -> None:
+        """Append all records once under a load's `name`, without reading what the folder holds.
+
+        They are written to a hidden folder first, whose commit marker then remembers the name.
+        """
+        path = self._live_path()
+        staged = f"{path}/_loads/{name}"
+        if not files.exists(self.spark, f"{staged}/{files.COMMIT_MARKER}"):
+            self._write_aside(records, staged)
+        for file in files.glob(self.spark, f"{staged}/part-*"):
+            files.move(self.spark, file, f"{path}/{file.rpartition('/')[2]}")
 
     def replace(self, records: DataFrame) -> None:
-        """Make `records` the whole content. They must not be read from this folder."""
-        self._as_lines(records).write.mode("overwrite").text(self.path)
+        """Make `records` the whole content, once they are all written. The old content stays in `<path>.replaced`."""
+        path = self._live_path()
+        self._write_aside(records, f"{path}.next")
+        if files.exists(self.spark, path):
+            files.make_folder(self.spark, f"{path}.replaced")
+            files.move(self.spark, path, f"{path}.replaced/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        self._live_path()
+
+    def _live_path(self) -> str:
+        """The folder, after finishing a replacement that has only its last step left."""
+        successor = f"{self.path}.next"
+        if not files.exists(self.spark, self.path) and files.exists(self.spark, f"{successor}/{files.COMMIT_MARKER}"):
+            files.move(self.spark, successor, self.path)
+        return self.path
+
+    def _write_aside(self, records: DataFrame, folder: str) -> None:
+        self._as_lines(records).write.options(**files.WRITE_COMMIT_MARKER).mode("overwrite").text(folder)
 
     def _as_lines(self, records: DataFrame) -> DataFrame:
         record = F.struct(*StructType.fromDDL(self.schema).names)

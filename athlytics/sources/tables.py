@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from athlytics import files
 from athlytics.operators.skew import shuffle_partitions
 from athlytics.schema import TABLES
 
 BATCH_BYTES_PER_PARTITION = 2**30
+# By default the file source ignores a new file that is a week older than the newest, as backfilled ones are.
+ANY_FILE_AGE = "365000d"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,10 +30,19 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(folder, f"{{{name}}}"), TABLES[name])
 
 
-def stream_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A growing folder of Parquet files as a stream. A backlog comes in batches that fit the shuffle."""
+def stream_files(spark: SparkSession, folder: str, schema: str, whole_backlog: bool = False) -> DataFrame:
+    """A growing folder of Parquet files as a stream."""
+    return file_stream_reader(spark, whole_backlog).schema(schema).parquet(folder)
+
+
+def file_stream_reader(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
+    """Takes every file once, whatever its age. A backlog comes in batches that fit the shuffle.
+
+    Those batches follow no order of the rows. With `whole_backlog`, all that is waiting is one batch instead.
+    """
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return reader if whole_backlog else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,3 +69,10 @@ def read_if_written(spark: SparkSession, path: str, schema: str, file_format: st
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
+def local_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a table. Through Arrow, reading it needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,4 +1,5 @@
-"""The telemetry topic. Jobs take any DataFrame in the message schema; this module ties that to Kafka.
+"""The telemetry topic. Jobs take any DataFrame in the message schema; this module ties that to Kafka,
+and to a Parquet folder that stands for it.
 
 Reading from or writing to a broker needs Spark's `spark-sql-kafka-0-10` package on the class path.
 """
@@ -6,16 +7,21 @@ Reading from or writing to a broker needs Spark's `spark-sql-kafka-0-10` package
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from athlytics.functions.json_text import utf8_text
-from athlytics.functions.times import as_utc
+from athlytics.functions.times import EPOCH, as_utc
+from athlytics.schema import MESSAGE
 from athlytics.sources.bronze import decode_readings
+from athlytics.sources.tables import read_if_written, stream_files
 
 TOPIC = "athlete_telemetry"
+# `monotonically_increasing_id` counts the rows of a task below this.
+TASK_ROWS = 2**33
 
 
 def kafka_options(servers: str, client_settings: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -41,9 +47,26 @@ def subscribe(
     return as_messages(records.load())
 
 
-def read_retained(spark: SparkSession, options: Mapping[str, str], topic: str = TOPIC) -> DataFrame:
-    """The messages that the broker holds now, as a table."""
-    return as_messages(spark.read.format("kafka").options(**options, subscribe=topic).load())
+def read_retained(
+    spark: SparkSession, options: Mapping[str, str], topic: str = TOPIC, since: datetime | None = None
+) -> DataFrame:
+    """The messages that the broker holds now, from the broker time `since` on, as a table."""
+    start = ((since or EPOCH) - EPOCH) // timedelta(milliseconds=1)
+    reader = spark.read.format("kafka").options(**options, subscribe=topic)
+    return as_messages(reader.options(startingTimestamp=start, startingOffsetsByTimestampStrategy="latest").load())
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of a Parquet folder that stands for the topic. Files of any other kind are refused."""
+    messages = read_if_written(spark, folder, MESSAGE)
+    if messages.inputFiles() and (lacking := set(messages.columns).difference(spark.read.parquet(folder).columns)):
+        raise ValueError(f"{folder} holds no messages: it lacks {', '.join(sorted(lacking))}")
+    return messages
+
+
+def subscribe_to_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `subscribe`, for such a folder."""
+    return stream_files(spark, folder, read_folder(spark, folder).schema.toDDL())
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -57,13 +80,25 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def send(messages: DataFrame, sink_format: str, options: Mapping[str, str]) -> None:
-    """Append `msg_key` and `msg_value` as `key` and `value` to a sink, and return once all are delivered.
-
-    The sink is "kafka" with `kafka_options` and a `topic`, or a file format with a `path`.
-    """
+def send(messages: DataFrame, options: Mapping[str, str], topic: str = TOPIC) -> None:
+    """Send each `msg_key` and `msg_value` to the broker, and return once all are delivered."""
     records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-    records.write.save(format=sink_format, mode="append", **options)
+    records.write.save(format="kafka", mode="append", topic=topic, **options)
+
+
+def send_to_folder(messages: DataFrame, folder: str) -> None:
+    """Like `send`, to a folder. Each task writes to a topic partition of its own, and continues its offsets."""
+    # One row per topic partition, which is one per task of the largest send: safe to broadcast.
+    ends = read_folder(messages.sparkSession, folder).groupBy("partition_id").agg(F.max("msg_offset").alias("end"))
+    place = {"partition_id": F.spark_partition_id().cast("bigint"), "row": F.monotonically_increasing_id() % TASK_ROWS}
+    delivered = messages.withColumns(place).join(F.broadcast(ends), "partition_id", "left").select(
+        "partition_id",
+        (F.zeroifnull(F.col("end") + 1) + F.col("row")).alias("msg_offset"),
+        as_utc(F.current_timestamp()).alias("broker_time"),
+        F.col("msg_key").cast("binary"),
+        F.col("msg_value").cast("binary"),
+    )
+    delivered.write.parquet(folder, mode="append")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

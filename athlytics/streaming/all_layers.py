@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from athlytics.plans.bronze.lines import validate_lines
+from athlytics.plans.bronze.lines import with_raw_text
 from athlytics.plans.gold.metrics import GOLD_VIEW, create_gold_view
 from athlytics.plans.readings import with_finite_measures
-from athlytics.plans.silver.batch_job import rebuild_silver
+from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
+from athlytics.plans.silver.incremental import upsert_load
+from athlytics.plans.silver.table import SilverTable
 from athlytics.plans.silver.warehouse import SILVER_TABLE
-from athlytics.sources.roster import one_entry_per_athlete
+from athlytics.schema import READING_COLUMNS
 from athlytics.streaming.ingest import BronzeLanding
 
 
+class LandingIntoSilver(BronzeLanding):
+    """Lands each batch in bronze, and carries the readings, parsed once, on into the dead letters and silver."""
+
+    decoded_columns = (*READING_COLUMNS, "status")
+
+    def __init__(self, spark: SparkSession, folder: str, athletes: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.athletes = athletes
+        self.silver = SilverTable(spark, f"{folder}/silver")
+        self.dead_letters = DeadLetters(spark, f"{folder}/dead_letters", RAW_LETTER)
+
+    def land(self, batch: DataFrame, batch_no: int) -> None:
+        super().land(batch, batch_no)
+        records = with_finite_measures(with_raw_text(batch.where(F.isnotnull("line"))))
+        self.dead_letters.route_load(records, "landing", batch_no)
+        upsert_load(self.silver, records, self.athletes)
+
+
 def run_all_layers(
     messages: DataFrame, athletes: DataFrame, lake: str, silver_table: str = SILVER_TABLE, view: str = GOLD_VIEW
 ) -> DataFrame:
-    """Land what the stream of `messages` holds, rebuild silver under `lake`, and return the gold view over it.
+    """Bring what is new in the stream of `messages` into bronze and silver under `lake`, and return the gold view.
 
-    Every step resumes or replaces its own output, so after a stop the same call ends with the same tables.
+    Every step can be repeated, so after a stop the same call ends with the same tables.
     """
-    spark = messages.sparkSession
-    landing = BronzeLanding(spark, lake)
-    landing.start(messages).awaitTermination()
-    records = with_finite_measures(validate_lines(landing.bronze.read()))
-    rebuild_silver(records, one_entry_per_athlete(athletes), f"{lake}/silver", f"{lake}/dead_letters", silver_table)
-    return create_gold_view(spark, silver_table, view)
+    job = LandingIntoSilver(messages.sparkSession, lake, athletes)
+    job.start(messages).awaitTermination()
+    job.silver.dated.register(silver_table)
+    return create_gold_view(job.spark, silver_table, view)

@@ -9,12 +9,13 @@ from athlytics.functions.times import MINUTE, duration, instant
 from athlytics.operators.bloom import narrowed_to
 from athlytics.operators.dedup import unseen_rows
 from athlytics.plans.readings import with_event_date, with_event_time
-from athlytics.plans.silver.cleaning import LANDED_SILVER, cap, enrich, first_copies, unstored
+from athlytics.plans.silver.cleaning import first_copies
+from athlytics.plans.silver.table import SilverTable
 from athlytics.schema import BRONZE, READING, READING_COLUMNS
 from athlytics.sources.batch_log import BatchLog
 from athlytics.sources.dated_table import EVENT_DATE, distinct_dates, on_dates
 from athlytics.sources.roster import one_entry_per_athlete
-from athlytics.streaming.job import StreamJob
+from athlytics.streaming.job import LandingOrderJob, StreamJob
 
 
 class ResendFilter(StreamJob):
@@ -43,27 +44,28 @@ class ResendFilter(StreamJob):
         return self.passed.read().drop(EVENT_DATE)
 
 
-class LiveSilver(StreamJob):
+class LiveSilver(LandingOrderJob):
     """Appends each event to `silver` when its first usable copy lands, capped and enriched.
 
-    Known events are looked up in the id column of silver itself. A state store that never forgets would hold a
-    second copy of the table, and every scheduled start would have to load it.
+    Known events are looked up in the index of silver itself. A state store that never forgets would have to be
+    loaded at every scheduled start.
     """
 
+    allows_split_ties = False
+
     def __init__(self, spark: SparkSession, folder: str, athletes: DataFrame) -> None:
         super().__init__(spark, folder)
         self.roster = one_entry_per_athlete(athletes)
-        self.silver = BatchLog(spark, f"{folder}/silver", LANDED_SILVER)
+        self.silver = SilverTable(spark, f"{folder}/silver")
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        events = unstored(first_copies(batch), self.silver.read_before(batch_no), batch)
-        self.silver.write_once(batch_no, enrich(cap(events), self.roster, batch))
+    def store_in_order(self, batch: DataFrame, batch_no: int) -> None:
+        self.silver.insert(first_copies(batch), self.roster)
 
     def read(self) -> DataFrame:
-        return self.silver.read()
+        return self.silver.read().select(*READING_COLUMNS, "landed_at", "name", "country")
 
 
-class LatenessGate(StreamJob):
+class LatenessGate(LandingOrderJob):
     """Lets rows into `live` unless they are too late, and hands all others to the batch layer in `side`.
 
     Spark's own watermark would discard late rows, and one device clock running ahead would move it for all.
@@ -83,7 +85,7 @@ class LatenessGate(StreamJob):
         self.side = BatchLog(spark, f"{folder}/side", self.JUDGED)
         self.ledger = BatchLog(spark, f"{folder}/ledger", self.LEDGER)
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
+    def store_in_order(self, batch: DataFrame, batch_no: int) -> None:
         watermark = instant(self.ledger.read([batch_no - 1]).first().next_watermark if batch_no else None)
         usable_time = F.when(F.col("event_time") <= F.col("landed_at"), F.col("event_time"))
         verdict = F.when(usable_time.isNull(), "unusable").when(usable_time < watermark, "late").otherwise("on_time")

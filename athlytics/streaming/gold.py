@@ -9,19 +9,22 @@ from athlytics.functions.numbers import is_finite
 from athlytics.operators.skew import Salting
 from athlytics.plans.gold.leaderboards import rank_seconds, with_standing
 from athlytics.plans.gold.metrics import LOOKBACK, with_effort
-from athlytics.plans.readings import TIME_ORDER, finite_readings, timed
+from athlytics.plans.readings import TIME_ORDER, event_date, finite_readings, timed, with_event_date
 from athlytics.scratch import cached
 from athlytics.sources.batch_log import BatchLog, UpsertLog
-from athlytics.streaming.job import StreamJob
+from athlytics.sources.dated_table import EVENT_DATE, distinct_dates, on_dates
+from athlytics.streaming.job import OutOfOrderError, StreamJob
 
 
 class LiveMetrics(StreamJob):
     """Appends each reading's smoothed heart rate, acceleration, zone and movement to `metrics`.
 
-    Batches must come in event-time order; for late readings there is `StoredMetrics.refresh`. Each athlete's
+    A batch with a reading older than its athlete's last one fails; for those there is `StoredMetrics.refresh`. The
     last nine readings are carried in a table and not in per-key state, which would tie an athlete to one task.
     """
 
+    needs_order = True
+
     CARRIED = ("event_uuid", "event_time", "heart_rate", "speed")
     TAILS = (
         "athlete_id string, "
@@ -44,6 +47,8 @@ class LiveMetrics(StreamJob):
         active = batch.select("athlete_id").distinct()
         tails = self.tails.current(batch_no, lambda stored: stored.join(active, "athlete_id", "left_semi"))
         with cached(tails.select("athlete_id", F.inline("tail"))) as carried:
+            if batch_no:
+                self._check_order(finite_readings(batch), carried)
 
             def after_carried(rows: DataFrame) -> DataFrame:
                 new = finite_readings(rows).select(*carried.columns, F.lit(True).alias("is_new"))
@@ -56,6 +61,11 @@ class LiveMetrics(StreamJob):
     def read(self) -> DataFrame:
         return self.metrics.read().drop("heart_rate", "speed")
 
+    def _check_order(self, readings: DataFrame, carried: DataFrame) -> None:
+        firsts = readings.groupBy("athlete_id").agg(F.min(F.struct(*TIME_ORDER)).alias("first"))
+        if late := carried.join(firsts, "athlete_id").where(F.col("first") < F.struct(*TIME_ORDER)).first():
+            raise OutOfOrderError(f"reading {late.first.event_uuid} comes after the newer {late.event_uuid}")
+
     def _tails(self, readings: DataFrame) -> DataFrame:
         # Spark trims every input partition to the limit before it shuffles.
         age = F.row_number().over(Window.partitionBy("athlete_id").orderBy(*map(F.desc, TIME_ORDER)))
@@ -72,29 +82,31 @@ class LivePodium(StreamJob):
     PLACES = 3
     SCHEMA = (
         "event_uuid string, second_start timestamp_ntz, athlete_id string, name string, speed_kph double, "
-        "current_rank int, timestamp string, second_no bigint, speed double"
+        "current_rank int, timestamp string, second_no bigint, speed double, event_date date"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = UpsertLog(spark, f"{folder}/podium", self.SCHEMA, ["event_uuid"])
+        self.table = UpsertLog(spark, f"{folder}/podium", self.SCHEMA, ["event_uuid"], (EVENT_DATE,))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_finite(F.col("speed"))).select("event_uuid", "timestamp", "athlete_id", "name", "speed")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        dates = distinct_dates(with_event_date(batch)) if batch_no else set()
+
         def in_touched_seconds(stored: DataFrame) -> DataFrame:
-            seconds = with_standing(timed(batch)).select("second_no").distinct()
+            stored, seconds = stored.where(on_dates(dates)), with_standing(timed(batch)).select("second_no").distinct()
             return Salting.of(stored, ["second_no"]).join(stored, seconds, "event_uuid", "left_semi")
 
         holders = self.table.current(batch_no, in_touched_seconds).where(self._on_podium())
         with cached(holders.select(*batch.columns, F.lit(True).alias("held"))) as rivals:
             ranked = rank_seconds(batch.unionByName(rivals, allowMissingColumns=True), timed)
             # Storing a former holder with its new, lower rank is what takes it off the podium.
-            self.table.upsert(ranked.where(self._on_podium() | F.col("held")), batch_no)
+            self.table.upsert(ranked.where(self._on_podium() | F.col("held")).select("*", event_date()), batch_no)
 
     def read(self) -> DataFrame:
-        return self.table.current().where(self._on_podium()).drop("timestamp", "second_no", "speed")
+        return self.table.current().where(self._on_podium()).drop("timestamp", "second_no", "speed", EVENT_DATE)
 
     def _on_podium(self) -> Column:
         return F.col("current_rank") <= self.PLACES

@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from athlytics.functions.times import millis_between, parse_event_time, seconds_between
+from athlytics.functions.times import instant, millis_between, parse_event_time, seconds_between
 from athlytics.sources.batch_log import BATCH_NO, BatchLog
 from athlytics.streaming.ingest import BronzeLanding
 
 LEDGER = (
-    "messages bigint, undecodable bigint, newest_broker_time timestamp_ntz, "
-    "device_delay_p50_ms bigint, device_delay_p95_ms bigint, processing_ms bigint"
+    "messages bigint, undecodable bigint, newest_broker_time timestamp_ntz, device_delay_p50_ms bigint, "
+    "device_delay_p95_ms bigint, processing_ms bigint, messages_per_second double, head_broker_time timestamp_ntz, "
+    "backlog bigint, lag_seconds bigint, end_to_end_ms bigint, status string"
 )
+POSITIONS = "partition_id bigint, msg_offset bigint, broker_time timestamp_ntz"
+
+# The messages that the topic holds right now. It may leave out those from before the given broker time.
+TopicView = Callable[[datetime | None], DataFrame]
 
 
 @dataclass(frozen=True)
 class HealthLimits:
-    """Ingestion is LAGGING beyond the first limit, DEGRADED beyond one of the others, and else HEALTHY."""
+    """A batch is LAGGING beyond the first limit, DEGRADED beyond one of the others, and else HEALTHY."""
 
     lag_seconds: int = 300
     end_to_end_ms: int = 60_000
@@ -28,19 +35,34 @@ class HealthLimits:
 
 
 class MonitoredLanding(BronzeLanding):
-    """The landing job with a ledger of one row per batch, which any process can read while the job runs."""
+    """The landing job with a ledger. Each batch is judged once, against the topic as it is when the batch has landed.
+
+    `backlog` counts the messages beyond the landed offsets, and `lag_seconds` is how much newer the newest of them
+    is. `end_to_end_ms` adds a typical reading's way to the broker, that lag, and the batch's own time.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    decoded_columns = ("timestamp",)
+
+    def __init__(
+        self, spark: SparkSession, folder: str, topic: TopicView, limits: HealthLimits = HealthLimits()
+    ) -> None:
         super().__init__(spark, folder)
-        self.ledger = BatchLog(spark, f"{folder}/ledger", LEDGER)
-        self.positions = BatchLog(spark, f"{folder}/positions", "partition_id bigint, position bigint")
+        self.topic, self.limits = topic, limits
+        self.ledger = _ledger(spark, folder)
+        self.positions = BatchLog(spark, f"{folder}/positions", POSITIONS)
 
     def land(self, batch: DataFrame, batch_no: int) -> None:
         started = time.monotonic()
         super().land(batch, batch_no)
         processing_ms = max(1, round(1000 * (time.monotonic() - started)))
+        positions = self._advance(batch, batch_no)
+        landed_until = instant(max((position.broker_time for position in positions), default=None))
+        waiting = self.topic(batch.agg(F.min("broker_time")).first()[0]).where(_is_beyond(positions, landed_until))
+        backlog, head_time = waiting.agg(F.count("*"), F.greatest(F.max("broker_time"), landed_until)).first()
+
         delay = millis_between(parse_event_time(F.col("timestamp")), F.col("broker_time"))
         delays = F.percentile_approx(F.when(delay >= 0, delay), [0.5, 0.95])
+        lag = seconds_between(landed_until, instant(head_time))
         entry = batch.agg(
             F.count("*").alias("messages"),
             F.count_if(F.isnull("line")).alias("undecodable"),
@@ -48,42 +70,54 @@ class MonitoredLanding(BronzeLanding):
             delays[0].alias("device_delay_p50_ms"),
             delays[1].alias("device_delay_p95_ms"),
             F.lit(processing_ms).cast("bigint").alias("processing_ms"),
+            (1000 * F.count("*") / processing_ms).alias("messages_per_second"),
+            instant(head_time).alias("head_broker_time"),
+            F.lit(backlog).cast("bigint").alias("backlog"),
+            lag.alias("lag_seconds"),
+            (F.zeroifnull(delays[0]) + 1000 * lag + processing_ms).alias("end_to_end_ms"),
         )
-        self.positions.write_once(batch_no, batch.groupBy("partition_id").agg(F.max("msg_offset").alias("position")))
-        self.ledger.write_once(batch_no, entry)
-
-    def health(self, topic: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
-        """One row per batch, measured against the messages that `topic` holds now, landed or not.
-
-        `backlog` counts the messages still to land after the batch, and `lag_seconds` is how much newer the
-        newest of them is. `end_to_end_ms` adds a typical reading's way to the broker, that lag, and the
-        batch's own time. The last row holds the present status.
-        """
-        batches = self.ledger.batches()
-        positions = self.positions.read(batches).groupBy("partition_id").agg(F.max("position").alias("position"))
-        is_waiting = F.isnull("position") | (F.col("msg_offset") > F.col("position"))
-        head = topic.join(positions, "partition_id", "left").agg(
-            F.struct(F.count_if(is_waiting).alias("waiting"), F.max("broker_time").alias("time"))
-        )
-        so_far = Window.orderBy(BATCH_NO)
-        later = Window.orderBy(F.desc(BATCH_NO)).rowsBetween(Window.unboundedPreceding, -1)
-        is_slow = F.col("end_to_end_ms") > limits.end_to_end_ms
-        is_garbled = F.col("undecodable") > limits.undecodable_share * F.col("messages")
-        status = (
-            F.when(F.col("lag_seconds") > limits.lag_seconds, "LAGGING")
-            .when(is_slow | is_garbled, "DEGRADED")
-            .otherwise("HEALTHY")
-        )
-        progress = {
-            "messages_per_second": 1000 * F.col("messages") / F.col("processing_ms"),
-            "backlog": F.col("head.waiting") + F.zeroifnull(F.sum("messages").over(later)),
-            "lag_seconds": seconds_between(F.max("newest_broker_time").over(so_far), F.col("head.time")),
-        }
-        ledger = self.ledger.read_numbered(batches)
-        return (
-            ledger.select(BATCH_NO, *ledger.columns[:-1], head.scalar().alias("head"))
-            .withColumns(progress)
-            .withColumn("end_to_end_ms", F.expr("device_delay_p50_ms + 1000 * lag_seconds + processing_ms"))
-            .withColumn("status", status)
-            .drop("head")
-        )
+        self.ledger.write_once(batch_no, entry.withColumn("status", self._status()))
+
+    def _advance(self, batch: DataFrame, batch_no: int) -> list[Row]:
+        """Store and return the greatest landed offset and broker time: one row for each topic partition."""
+        earlier = self.positions.read([batch_no - 1] if batch_no else [])
+        partitions = batch.select(*earlier.columns).union(earlier).groupBy("partition_id")
+        self.positions.write_once(batch_no, partitions.agg(*(F.max(name).alias(name) for name in earlier.columns[1:])))
+        return self.positions.read([batch_no]).collect()
+
+    def _status(self) -> Column:
+        is_slow = F.col("end_to_end_ms") > self.limits.end_to_end_ms
+        is_garbled = F.col("undecodable") > self.limits.undecodable_share * F.col("messages")
+        is_lagging = F.col("lag_seconds") > self.limits.lag_seconds
+        return F.when(is_lagging, "LAGGING").when(is_slow | is_garbled, "DEGRADED").otherwise("HEALTHY")
+
+
+def health_report(
+    spark: SparkSession, folder: str, as_of: datetime | None = None, silence_seconds: int = 300
+) -> DataFrame:
+    """The ledger of the `MonitoredLanding` in `folder`. No message is read, and no batch's row ever changes.
+
+    If the job has caught up and its newest message is too old at `as_of`, a last row without messages says SILENT.
+    """
+    ledger = _ledger(spark, folder)
+    batches = ledger.batches()
+    report = ledger.read_numbered(batches)
+    is_old = seconds_between(F.col("head_broker_time"), instant(as_of)) > silence_seconds
+    silence = ledger.read_numbered(batches[-1:]).where(is_old & (F.col("status") != "LAGGING"))
+    silence = silence.selectExpr(
+        f"{BATCH_NO} + 1 AS {BATCH_NO}", "0 AS messages", "head_broker_time", "backlog", "'SILENT' AS status"
+    )
+    return report.unionByName(silence, allowMissingColumns=True).select(BATCH_NO, *report.columns[:-1])
+
+
+def _ledger(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/ledger", LEDGER)
+
+
+def _is_beyond(positions: list[Row], landed_until: Column) -> Column:
+    """Only comparisons with constants, so that a scan skips the files that have landed."""
+    if not positions:
+        return F.lit(True)
+    later = (f"(partition_id = {partition} AND msg_offset > {offset})" for partition, offset, _ in positions)
+    unseen = " AND ".join(f"partition_id != {partition}" for partition, *_ in positions)
+    return F.expr(" OR ".join([*later, unseen])) | (F.col("broker_time") > landed_until)

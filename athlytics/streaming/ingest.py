@@ -22,6 +22,9 @@ class BronzeLanding(StreamJob):
     Anything else goes to `quarantine` with its bytes, and does not stop the job.
     """
 
+    # What a subclass needs of the parsed messages.
+    decoded_columns: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.bronze = BatchLog(spark, f"{folder}/bronze", "line string", "text")
@@ -30,7 +33,7 @@ class BronzeLanding(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         is_object = F.col("status") != MALFORMED
         either = {"line": F.when(is_object, F.col("line")), "msg_value": F.when(~is_object, F.col("msg_value"))}
-        return decode_messages(stream).withColumns(either).select(*stream.columns, "timestamp", "line")
+        return decode_messages(stream).withColumns(either).select(*stream.columns, *self.decoded_columns, "line")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):

@@ -7,8 +7,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from athlytics.sources.batch_log import BatchLog
+
 # No row is dropped for being late, so state only grows. It is kept on disk instead of on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,10 +21,16 @@ STATE_SETTINGS = {
 }
 
 
+class OutOfOrderError(RuntimeError):
+    """A batch reaches back before one that is stored, and the job's result would be wrong."""
+
+
 class StreamJob(ABC):
     """A stream passes through `transform`, and each micro-batch of the result goes to `store`."""
 
     output_mode = "append"
+    # Whether the result depends on the order of batches, so that a backlog must not be cut up by size.
+    needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -52,6 +61,31 @@ class StreamJob(ABC):
             return writer.start()
 
 
+class LandingOrderJob(StreamJob):
+    """A job whose batches must come in the order of `landed_at`. One that does not fails before it is stored."""
+
+    needs_order = True
+    # Whether rows that landed at the same time may come in different batches.
+    allows_split_ties = True
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.spans = BatchLog(spark, f"{folder}/spans", "first timestamp_ntz, before timestamp_ntz, last timestamp_ntz")
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        span = batch.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+        span = span.withColumn("before", self.spans.read([batch_no - 1] if batch_no else []).select("last").scalar())
+        self.spans.write_once(batch_no, span.withColumn("last", F.greatest("last", "before")))
+        first, before, _ = self.spans.read([batch_no]).first()
+        if first and before and (first < before if self.allows_split_ties else first <= before):
+            raise OutOfOrderError(f"batch {batch_no} starts at {first}, but rows up to {before} are stored")
+        self.store_in_order(batch, batch_no)
+
+    @abstractmethod
+    def store_in_order(self, batch: DataFrame, batch_no: int) -> None:
+        """`store` for a batch that is known to follow all earlier ones."""
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the user has not chosen. A query keeps those that it starts with."""

@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from athlytics.functions.times import DAY, parse_event_time, period_no
+from athlytics.functions.times import DAY, HOUR, parse_event_time, period_no
+from athlytics.plans.bronze.messages import keyed_messages
 from athlytics.scratch import scratch_path
 from athlytics.sources.replay import even_time_batches, replay
 from athlytics.sources.tables import read_athletes, read_bronze, read_silver, read_table, stream_table
+from athlytics.sources.topic import send_to_folder, subscribe_to_folder
 from athlytics.streaming.aggregates import MinuteFigures, NewestReadings, RedZoneAlerts
 from athlytics.streaming.all_layers import run_all_layers
 from athlytics.streaming.cleaning import LatenessGate, LiveSilver, ResendFilter
 from athlytics.streaming.gold import LiveMetrics, LivePodium
-from athlytics.streaming.health import MonitoredLanding
+from athlytics.streaming.health import MonitoredLanding, health_report
 from athlytics.streaming.ingest import BronzeLanding, QuarantineSplit
 from athlytics.streaming.job import StreamJob
 from athlytics.streaming.silences import SilenceAlerts
 
+SENDS = 2
+MONITORED_BATCH_SECONDS = 6 * HOUR
+
 
 def _drained(job: StreamJob, tables: str, name: str) -> DataFrame:
     job.start(stream_table(job.spark, tables, name)).awaitTermination()
@@ -34,6 +39,16 @@ def topic_to_bronze(spark: SparkSession, tables: str) -> DataFrame:
     return _drained(BronzeLanding(spark, scratch_path(spark, "landing")), tables, "topic_messages")
 
 
+def producer_to_bronze(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the readings in several sends, land the topic after each, and return the bronze folder."""
+    lake, readings = scratch_path(spark, "lake"), read_bronze(spark, tables)
+    consumer = BronzeLanding(spark, lake)
+    for send_no in range(SENDS):
+        send_to_folder(keyed_messages(readings.where(F.pmod(F.hash("event_uuid"), SENDS) == send_no)), f"{lake}/topic")
+        consumer.start(subscribe_to_folder(spark, f"{lake}/topic")).awaitTermination()
+    return consumer.read()
+
+
 def topic_to_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Run the topic through bronze and silver, and return the gold leaderboard."""
     messages, athletes = stream_table(spark, tables, "topic_messages"), read_athletes(spark, tables)
@@ -47,11 +62,11 @@ def stream_quarantine_split(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_health_monitor(spark: SparkSession, tables: str) -> DataFrame:
-    """Let ingestion catch up with the topic in broker order, and return its health after each batch."""
-    job = MonitoredLanding(spark, scratch_path(spark, "landing"))
+    """Let ingestion catch up with the topic six hours of broker time at a time, and return each batch's health."""
     topic = read_table(spark, tables, "topic_messages")
-    replay(topic, even_time_batches(topic, F.col("broker_time")), job.start)
-    return job.health(topic)
+    job = MonitoredLanding(spark, scratch_path(spark, "landing"), lambda since: topic)
+    replay(topic, period_no(F.col("broker_time"), MONITORED_BATCH_SECONDS), job.start)
+    return health_report(spark, job.folder)
 
 
 def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,10 +10,10 @@ from athlytics.operators.sessions import session_buckets
 from athlytics.plans.readings import of_athletes
 from athlytics.scratch import cached
 from athlytics.sources.batch_log import UpsertLog
-from athlytics.streaming.job import StreamJob
+from athlytics.streaming.job import LandingOrderJob
 
 
-class SilenceAlerts(StreamJob):
+class SilenceAlerts(LandingOrderJob):
     """Opens an alert once a sensor has been quiet for longer than the limit, and closes it when it returns.
 
     Batches come in landing order. The clock is the newest landing time of any row, so a replay raises the
@@ -30,10 +30,11 @@ class SilenceAlerts(StreamJob):
         self.alerts = UpsertLog(spark, f"{folder}/alerts", self.ALERTS, ["athlete_id", "last_seen"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("athlete_id", F.col("landed_at").alias("last_seen"), F.lit(False).alias("is_silent"))
+        return stream.select("athlete_id", "landed_at")
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(self._changed_spells(batch, self.sensors.current(batch_no))) as spells:
+    def store_in_order(self, batch: DataFrame, batch_no: int) -> None:
+        seen = batch.select("athlete_id", F.col("landed_at").alias("last_seen"), F.lit(False).alias("is_silent"))
+        with cached(self._changed_spells(seen, self.sensors.current(batch_no))) as spells:
             self.alerts.upsert(spells.where("is_silent"), batch_no)
             self.sensors.upsert(spells.where(F.isnull("resumed_at")), batch_no)
 

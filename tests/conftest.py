@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from athlytics.operators.skew import MIN_SLICE_ROWS_SETTING, SAMPLED_PER_SLICE
 from athlytics.session import build_session
@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -48,6 +50,15 @@ def small_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    def explained(rows: DataFrame) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture
 def awkward_tables(awkward_folder: str, small_slices: None) -> str:
     return awkward_folder

@@ -53,4 +53,4 @@ def evaluate(spark: SparkSession, expression: Column, kind: str, values: Iterabl
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*"))
+    return {file for file in folder.rglob("part-*") if "_index" not in file.parts}

@@ -8,10 +8,11 @@ import pytest
 from athlytics.plans.bronze import queries
 from athlytics.plans.bronze.compaction import CompactionError, compact_lines
 from athlytics.plans.bronze.faults import FaultRates, inject_faults, write_faulty_bronze
+from athlytics.plans.bronze.lines import read_landed_records
+from athlytics.plans.bronze.messages import keyed_messages, offset_audit
 from athlytics.plans.readings import with_finite_measures
 from athlytics.schema import BRONZE_LINE, MESSAGE, READING, READING_COLUMNS
 from athlytics.sources import topic
-from athlytics.sources.bronze import read_landed_readings
 from athlytics.sources.tables import empty_table, read_bronze, read_silver
 from tests.comparing import assert_same_rows, connect
 from tests.rows import at, data_files, frame, reading
@@ -54,6 +55,20 @@ def test_published_messages_decode_to_their_readings(spark, tables):
     assert_same_rows(queries.publish_keyed_messages(spark, tables).drop("msg_value"), expected)
 
 
+def test_sends_to_a_folder_continue_its_offsets(spark, tmp_path):
+    messages = keyed_messages(frame(spark, READING, map(reading, "abcde")))
+    for tasks in (2, 3, 1):
+        topic.send_to_folder(messages.repartition(tasks), str(tmp_path))
+    audit = offset_audit(topic.read_folder(spark, str(tmp_path)))
+    assert audit.groupBy().sum("deliveries", "redelivered", "gaps", "first_offset").first() == (15, 0, 0, 0)
+
+
+def test_a_folder_without_messages_is_no_topic(spark, tmp_path):
+    frame(spark, "key string, value string", [("ada", "{}")]).write.parquet(f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="lacks .*msg_value"):
+        topic.subscribe_to_folder(spark, f"{tmp_path}/other")
+
+
 def test_faults_come_at_their_rates_and_touch_nothing_else(spark, tables):
     before = {row.event_uuid: row for row in read_silver(spark, tables).select(*READING_COLUMNS).collect()}
     after = queries.fault_injection(spark, tables).collect()
@@ -77,7 +92,7 @@ def test_faults_depend_on_the_seed_alone(spark, sample_tables):
 def test_doubled_readings_are_written_as_exact_copies(spark, tmp_path):
     readings, folder = frame(spark, READING, [reading("a"), reading("b", speed=None)]), str(tmp_path / "bronze")
     write_faulty_bronze(inject_faults(readings, FaultRates(0, 0, 1)), folder)
-    assert_same_rows(read_landed_readings(spark, folder).drop("landed_at"), readings.union(readings))
+    assert_same_rows(read_landed_records(spark, folder).select(*READING_COLUMNS), readings.union(readings))
 
 
 def test_a_rate_must_be_a_probability():

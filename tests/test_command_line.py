@@ -31,9 +31,9 @@ def athlytics(spark, tmp_path, capsys):
     return run
 
 
-def test_from_the_topic_to_the_dashboard(athlytics):
+def test_from_the_topic_to_the_dashboard(spark, athlytics):
     athlytics("ingest --source ~/topic --lake ~/lake")
-    assert "HEALTHY" in athlytics("ingest-health --source ~/topic --lake ~/lake")
+    assert "HEALTHY" in athlytics("ingest-health --lake ~/lake")
     build = "build-silver --bronze ~/lake/bronze --roster ~/roster --silver ~/silver --dead-letters ~/letters"
     assert "ingested3,missing1,quarantined2" in athlytics(build)
     assert "recovered" in athlytics("replay-letters --bronze ~/lake/bronze --dead-letters ~/letters")
@@ -41,12 +41,15 @@ def test_from_the_topic_to_the_dashboard(athlytics):
     assert "|2026-04-20|3|1|0|" in athlytics("load --silver ~/silver --table shown --location ~/warehouse")
     assert "|3|2026-04-2008:00:02|58|1|" in athlytics("dashboard --table shown --as-of 2026-04-20T10:01+02:00")
     assert "2.Aerobic(Green)" in athlytics("gold --table shown --strict")
+    athlytics("publish-gold --table shown --view shown_gold")
+    assert spark.newSession().table("shown_gold").count() == 3
     assert "AdaB." in athlytics("sql --silver ~/silver --table in_place --statement TABLE`gold_fatigue_analysis`")
 
 
 def test_incremental_jobs_over_a_bronze_folder(spark, tmp_path, athlytics):
     next_hour = (datetime.now(UTC) + timedelta(hours=1)).isoformat()
-    hourly = f"hourly-silver --bronze ~/bronze --athletes ~/athletes --folder ~/hourly --run-at {next_hour}"
+    folders = "--bronze ~/bronze --roster ~/roster --silver ~/hourly --dead-letters ~/letters"
+    hourly = f"hourly-silver {folders} --run-at {next_hour}"
     assert athlytics(hourly).count("|3|1|2|2|") == athlytics(hourly).count("|3|1|2|2|") == 1
     athlytics("merge-silver --bronze ~/bronze --athletes ~/athletes --silver ~/merged --quarantine ~/bad --load first")
     assert column(spark.read.parquet(f"{tmp_path}/merged"), "load") == ["first"] * 2
@@ -59,9 +62,37 @@ def test_incremental_jobs_over_a_bronze_folder(spark, tmp_path, athlytics):
     assert column(spark.read.parquet(f"{tmp_path}/gold/leaderboard/changes/batch_no=1"), "current_rank") == [2, 1]
 
 
+def test_all_silver_jobs_take_turns_on_one_folder(spark, tmp_path, athlytics):
+    common = "--bronze ~/bronze --silver ~/silver"
+    turns = {
+        "c": f"build-silver {common} --roster ~/roster --dead-letters ~/letters",
+        "d": f"merge-silver {common} --athletes ~/athletes --quarantine ~/bad --load second",
+        "e": f"upsert-silver {common} --athletes ~/athletes",
+        "f": f"hourly-silver {common} --roster ~/roster --dead-letters ~/letters",
+    }
+    for event, command in turns.items():
+        # The second line is broken on purpose, and made up like the first.
+        (tmp_path / "bronze" / f"{event}.json").write_text(as_line(reading(event)) + "\n{broken")
+        athlytics(command)
+    athlytics("restate-silver --silver ~/silver --athletes ~/athletes")
+    assert "|2026-04-20|6|1|0|" in athlytics("load --silver ~/silver --table in_turns --location ~/warehouse")
+    assert column(spark.table("in_turns"), "name") == ["Ada"] * 6
+    athlytics("validate --bronze ~/bronze --folder ~/validated")
+    stores = spark.read.json([f"{tmp_path}/bad"]), spark.read.json(f"{tmp_path}/letters/all")
+    stores += (spark.read.parquet(f"{tmp_path}/validated/quarantine"),)
+    assert [store.where("raw_text = '{broken'").count() for store in stores] == [2, 4, 4]
+
+
+def test_what_is_published_can_be_ingested(spark, tmp_path, athlytics):
+    for _ in range(2):
+        athlytics("publish --readings ~/readings --target ~/sent")
+        athlytics("ingest --source ~/sent --lake ~/lake")
+    assert column(spark.read.json(f"{tmp_path}/lake/bronze"), "event_uuid") == [None, None, "a", "a", "b", "b"]
+
+
 def test_tools_for_the_raw_layer(spark, tmp_path, athlytics):
     athlytics("publish --readings ~/readings --target ~/sent")
-    assert column(spark.read.parquet(f"{tmp_path}/sent"), "key", by="key") == ["ada"] * 3
+    assert column(spark.read.parquet(f"{tmp_path}/sent"), "msg_key", by="msg_key") == [b"ada"] * 3
     assert "|flag|hr_over_limit|1|" in athlytics("validate --bronze ~/bronze --folder ~/validated")
     athlytics("corrupt --readings ~/readings --target ~/faulty --duplicate 1 --seed 7")
     athlytics("compact --bronze ~/faulty --target ~/compacted --output ~/manifest")

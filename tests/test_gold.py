@@ -8,11 +8,13 @@ from pyspark.errors import SparkRuntimeException
 from athlytics.functions.effort import ACCELERATING, BRAKING, STEADY, ZONE_LABELS
 from athlytics.functions.times import DAY
 from athlytics.plans.gold.metrics import create_gold_view, fatigue_analysis, newest_first
+from athlytics.plans.gold.published import daily_zone_report, publish_gold_view
 from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
 from athlytics.plans.silver.cleaning import cap, least_copies
+from athlytics.plans.silver.warehouse import append_to_table, replace_table
 from athlytics.schema import BRONZE, SILVER
 from athlytics.sources.tables import read_bronze, read_silver
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.rows import column, frame, reading
 
 
@@ -58,6 +60,16 @@ def test_the_view_can_be_replaced_and_queried_by_name(spark):
         assert spark.sql("SELECT count(*) FROM small_gold WHERE current_rank = 1").first()[0] == len(events)
 
 
+def test_another_session_sees_the_published_view_follow_its_table(spark, tmp_path, awkward_folder):
+    silver, reader = read_silver(spark, awkward_folder), spark.newSession()
+    replace_table(silver.where("event_uuid < '4'"), "growing_silver", str(tmp_path))
+    publish_gold_view(spark, "growing_silver", "growing_gold")
+    assert reader.table("growing_gold").count() == spark.table("growing_silver").count()
+    append_to_table(silver.where("event_uuid >= '4'"), "growing_silver")
+    assert daily_zone_report(reader, "growing_gold").groupBy().sum("row_count").first()[0] == silver.count()
+    assert_matches_definition(reader.table("growing_gold"), awkward_folder, "gold_fatigue_view")
+
+
 @pytest.mark.parametrize("stored_gold", [StoredMetrics, StoredLeaderboard])
 def test_a_refresh_equals_a_full_recompute_and_can_be_repeated(spark, tmp_path, awkward_folder, stored_gold):
     silver, bronze = read_silver(spark, awkward_folder), read_bronze(spark, awkward_folder)

@@ -5,17 +5,14 @@ import re
 import pytest
 
 from athlytics.catalog import QUERIES
+from athlytics.functions.times import DAY
+from athlytics.plans.gold.refresh import StoredMetrics
 from athlytics.plans.silver.cleaning import least_copies, unstored
+from athlytics.plans.silver.table import SilverTable
+from athlytics.schema import SILVER
 from athlytics.sources.tables import read_bronze, read_silver
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explained(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
+from athlytics.streaming import gold as live_gold
+from tests.rows import frame, reading
 
 
 def operators(plan):
@@ -62,3 +59,32 @@ def test_rejects_stop_at_the_scan_and_copies_before_the_shuffle(spark, sample_ta
     assert "PushedFilters: [IsNotNull(event_uuid), IsNotNull(heart_rate)]" in plan
     assert steps[steps.index("Exchange") - 1] == "WindowGroupLimit"
     assert steps.count("Exchange") == 2
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_only_the_load_is_shuffled_to_find_known_events(spark, sample_tables, tmp_path, plan_of):
+    history, load = read_silver(spark, sample_tables), read_bronze(spark, sample_tables)
+    silver, gold = SilverTable(spark, f"{tmp_path}/silver"), StoredMetrics(spark, f"{tmp_path}/gold")
+    silver.append(history)
+    gold.build(history)
+    for known in (silver.known(load), gold.known(load, history)):
+        steps = operators(plan := plan_of(known))
+        stored_side = steps[: steps.index("Scan", 1)]
+        assert "Bucketed: true" in plan and "ShuffledHashJoin" in steps
+        assert set(stored_side) <= {"Scan", "Filter", "Project"}
+        assert known.count() == history.join(load, "event_uuid", "left_semi").count() > 0
+
+
+def test_a_gold_refresh_finds_its_context_without_reading_stored_metrics(spark, sample_tables, tmp_path):
+    gold = StoredMetrics(spark, str(tmp_path))
+    gold.build(read_silver(spark, sample_tables))
+    days = gold._context_days(gold._as_new(frame(spark, SILVER, [reading("late")])))
+    assert days.inputFiles() and all("/day_counts/" in file for file in days.inputFiles())
+
+
+def test_the_live_podium_reads_only_the_dates_of_a_batch(spark, tmp_path, plan_of, monkeypatch):
+    podium, plans, cached = live_gold.LivePodium(spark, str(tmp_path)), [], live_gold.cached
+    monkeypatch.setattr(live_gold, "cached", lambda holders: plans.append(plan_of(holders)) or cached(holders))
+    for batch_no, rows in enumerate([[reading("a"), reading("b", DAY)], [reading("c", DAY)]]):
+        podium.store(podium.transform(frame(spark, SILVER, rows)), batch_no)
+    assert re.search(r"PartitionFilters: .*event_date.*2026-04-21", plans[-1])

@@ -2,23 +2,26 @@
 
 import json
 import math
+import os
+from datetime import UTC
 
 import pytest
 from pyspark.sql import functions as F
 
+from athlytics import files
 from athlytics.functions.times import DAY, HOUR
 from athlytics.operators import skew
-from athlytics.plans.readings import with_event_date
 from athlytics.plans.silver import queries
 from athlytics.plans.silver.batch_job import run_silver_job
 from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters, quarantine_readings
 from athlytics.plans.silver.hourly import HourlySilver
-from athlytics.plans.silver.incremental import InsertOnlySilver, RefreshedSilver
+from athlytics.plans.silver.incremental import merge_load, upsert_load
 from athlytics.plans.silver.roster import AthleteTable, restate_roster
+from athlytics.plans.silver.table import SilverTable
 from athlytics.plans.silver.warehouse import LoadError, load_warehouse
-from athlytics.schema import BRONZE, READING, ROSTER, ROSTER_UPLOAD, SILVER
+from athlytics.schema import BRONZE, READING, ROSTER, ROSTER_UPLOAD, SILVER, SILVER_COLUMNS
 from athlytics.sources.batch_log import BatchLog
-from athlytics.sources.dated_table import DatedTable
+from athlytics.sources.dated_table import DatedTable, LayoutError
 from athlytics.sources.json_folder import JsonFolder
 from athlytics.sources.tables import read_athletes, read_bronze
 from tests.comparing import assert_matches_definition, assert_same_rows, run_definition
@@ -92,20 +95,65 @@ def test_flagged_readings_are_quarantined_and_accepted(spark, tmp_path):
     assert column(accepted, "event_uuid") == ["a", "b"]
 
 
+def hourly_job(spark, lake):
+    return HourlySilver(spark, f"{lake}/silver", f"{lake}/letters", f"{lake}/runs")
+
+
+def land(folder, name, lines, seconds=0):
+    """Write a file that claims to have been written so many seconds after the start."""
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("\n".join(lines))
+    os.utime(folder / name, (at(seconds).replace(tzinfo=UTC).timestamp(),) * 2)
+
+
+def test_a_file_that_turns_up_after_its_hour_counts_once_in_the_next_run(spark, tmp_path):
+    job, bronze, roster = hourly_job(spark, tmp_path), tmp_path / "bronze", tmp_path / "roster"
+    land(roster, "team", ["[]"])
+    ingested, times_written = [], [1, HOUR - 2, -9 * DAY, 2 * HOUR, 2 * HOUR]
+    for name, written, run_hour in zip("abcdd", times_written, [1, 2, 2, 2, 3]):
+        land(bronze, name, [as_line(reading(name))], written)
+        ingested.append(job.run_on_folders(str(bronze), str(roster), at(run_hour * HOUR)).ingested)
+    assert ingested == [1, 1, 1, 0, 1]
+    assert_same_rows(job.run_log(), [(at(hour * HOUR), rows, 0, 0, rows) for hour, rows in [(1, 1), (2, 3), (3, 4)]])
+    assert column(job.silver.read(), "event_uuid") == list("abcd")
+
+
+@pytest.mark.parametrize("crash", [(DatedTable, "rewrite_dates", 2), (files, "move", 1)], ids=["silver", "letters"])
+def test_scheduled_runs_end_like_the_batch_job_despite_a_crash(spark, tmp_path, crash):
+    job, bronze, roster = hourly_job(spark, tmp_path), tmp_path / "bronze", tmp_path / "roster"
+    spike, folders = as_line(reading("spike", heart_rate=300)), (str(bronze), str(roster))
+    # The last line of each file is broken on purpose, and made up like the others.
+    land(bronze, "first", [as_line(reading("moves", DAY)), spike, "{broken"])
+    land(roster, "first", ['{"athlete_id": "ada", "name": "Ada"}'])
+    job.run_on_folders(*folders)
+    land(bronze, "second", [as_line(reading("moves")), spike, as_line(reading(None)), "{broken"])
+    land(roster, "second", ['[{"athlete_id": "ada", "name": "Ada"},', '{"athlete_id": "ada"}]'])
+    with crash_after(*crash):
+        job.run_on_folders(*folders)
+    land(bronze, "third", [as_line(reading("guest", athlete_id="bo"))])
+    assert job.run_on_folders(*folders).ingested == 5
+
+    batch = run_silver_job(spark, *folders, f"{tmp_path}/batch/silver", f"{tmp_path}/batch/letters")
+    assert_same_rows(job.silver.read().select(*SILVER_COLUMNS), batch.silver.select(*SILVER_COLUMNS))
+    assert_same_rows(job.dead_letters.read(), DeadLetters(spark, f"{tmp_path}/batch/letters", RAW_LETTER).read())
+    assert job.dead_letters.read().where("raw_text = '{broken'").count() == 4
+    assert_same_rows(job.run_log(), [(at(HOUR), batch.ingested, batch.missing, batch.quarantined, 3)])
+
+
 def test_hourly_runs_survive_failures_repeats_and_missed_hours(spark, tmp_path, athletes):
     rows = [reading("a"), reading(None), reading("a", HOUR), reading("b", HOUR, heart_rate=300.0)]
     bronze = frame(spark, BRONZE, [*rows, reading("c", 3 * HOUR), reading("too new", 5 * HOUR)])
-    job = HourlySilver(spark, str(tmp_path))
+    job = hourly_job(spark, tmp_path)
     job.run(bronze, athletes, at(HOUR))
     with crash_after(BatchLog, "write", calls=2):
         job.run(bronze, athletes, at(2 * HOUR))
     for run_at in (at(5.5 * HOUR), at(5.5 * HOUR), at(HOUR)):
         job.run(bronze, athletes, run_at)
     log = [(at(HOUR), 2, 1, 1, 1), (at(2 * HOUR), 4, 1, 2, 2), (at(4 * HOUR), 5, 1, 2, 3)]
-    assert_same_rows(job.run_log.read(), log)
+    assert_same_rows(job.run_log(), log)
     silver = [("a", 100.0, "Ada"), ("b", 220.0, "Ada"), ("c", 100.0, "Ada")]
     assert_same_rows(job.silver.read().select("event_uuid", "heart_rate", "name"), silver)
-    assert column(job.dead_letters.read(), "heart_rate") == [100.0, 300.0]
+    assert column(job.dead_letters.all.read(), "heart_rate") == [100.0, 300.0]
 
 
 def test_loading_twice_gives_the_same_table(spark, tmp_path):
@@ -116,6 +164,28 @@ def test_loading_twice_gives_the_same_table(spark, tmp_path):
     assert_same_rows(spark.sql("SELECT * EXCEPT (event_date) FROM loaded_twice"), silver)
 
 
+def test_a_load_that_loses_a_row_fails_and_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    for name, events in (("old", "a"), ("new", "bc")):
+        frame(spark, SILVER, map(reading, events)).write.parquet(f"{tmp_path}/{name}")
+    load_warehouse(spark, f"{tmp_path}/old", "guarded")
+    overwrite = DatedTable.overwrite
+    monkeypatch.setattr(DatedTable, "overwrite", lambda table, rows: overwrite(table, rows.limit(1)))
+    with pytest.raises(LoadError, match="1 of 2 rows"):
+        load_warehouse(spark, f"{tmp_path}/new", "guarded")
+    assert column(spark.table("guarded"), "event_uuid") == ["a"]
+
+
+def test_a_flat_folder_is_refused_before_anything_is_written(spark, tmp_path):
+    frame(spark, SILVER, [reading("a")]).write.parquet(f"{tmp_path}/silver")
+    land(tmp_path / "bronze", "first", [as_line(reading(None))])
+    before = data_files(tmp_path)
+    with pytest.raises(LayoutError):
+        run_silver_job(spark, *(f"{tmp_path}/{name}" for name in ("bronze", "bronze", "silver", "letters")))
+    with pytest.raises(LayoutError):
+        hourly_job(spark, tmp_path)
+    assert data_files(tmp_path) == before
+
+
 def test_a_folder_with_other_types_is_not_loaded(spark, tmp_path):
     frame(spark, SILVER, [reading("a")]).withColumn("speed", F.lit("fast")).write.parquet(f"{tmp_path}/silver")
     with pytest.raises(LoadError, match="speed:double"):
@@ -124,15 +194,15 @@ def test_a_folder_with_other_types_is_not_loaded(spark, tmp_path):
 
 
 def test_a_merge_that_stopped_halfway_runs_again(spark, tmp_path, athletes):
-    frame(spark, SILVER, [reading("a")]).write.parquet(f"{tmp_path}/silver")
-    silver = InsertOnlySilver(spark, f"{tmp_path}/silver", f"{tmp_path}/quarantine")
+    silver, quarantine = SilverTable(spark, f"{tmp_path}/silver"), JsonFolder(spark, f"{tmp_path}/quarantine", BRONZE)
+    silver.append(frame(spark, SILVER, [reading("a")]))
     rows = [reading("a", heart_rate=50.0), reading("b", heart_rate=300.0), reading("c", -DAY), reading(None)]
     # A commit that is cut short leaves some of the load's rows in both outputs.
     for committed in (rows[:2], rows, rows):
-        silver.merge(frame(spark, BRONZE, committed), athletes, "load")
+        merge_load(silver, frame(spark, BRONZE, committed), athletes, quarantine, "load")
     expected = [("a", 100.0, None), ("b", 220.0, "load"), ("c", 100.0, "load")]
     assert_same_rows(silver.read().select("event_uuid", "heart_rate", "load"), expected)
-    assert column(silver.quarantine.read(), "event_uuid") == [None, "b"]
+    assert column(quarantine.read(), "event_uuid") == [None, "b"]
 
 
 def test_a_roster_too_large_to_broadcast_gives_the_same_silver(spark, awkward_tables, monkeypatch):
@@ -143,35 +213,36 @@ def test_a_roster_too_large_to_broadcast_gives_the_same_silver(spark, awkward_ta
 
 
 def test_an_upsert_moves_a_row_and_leaves_other_dates_alone(spark, tmp_path, athletes):
-    silver = RefreshedSilver(spark, f"{tmp_path}/silver")
+    silver = SilverTable(spark, f"{tmp_path}/silver")
     first = [reading("moves"), reading("stays", DAY), reading("undated", timestamp=None)]
-    silver.upsert(frame(spark, BRONZE, first), athletes)
+    upsert_load(silver, frame(spark, BRONZE, first), athletes)
     untouched = data_files(tmp_path / "silver" / "event_date=2026-04-21")
     second = frame(spark, BRONZE, [reading("moves", -DAY), reading("stays", DAY + 1), reading("undated", -DAY)])
     with crash_after(DatedTable, "rewrite_dates"):
-        silver.upsert(second, athletes)
-    silver.upsert(second, athletes)
-    files = data_files(tmp_path)
-    silver.upsert(second, athletes)
+        upsert_load(silver, second, athletes)
+    upsert_load(silver, second, athletes)
+    settled = data_files(tmp_path)
+    upsert_load(silver, second, athletes)
     assert [day.day for day in column(silver.read(), "event_date")] == [19, 21, 19]
-    assert untouched and untouched < files == data_files(tmp_path)
+    assert untouched and untouched < settled == data_files(tmp_path)
 
 
 def test_any_split_into_loads_gives_the_full_recompute(spark, tmp_path, awkward_tables):
-    silver, bronze = RefreshedSilver(spark, f"{tmp_path}/silver"), read_bronze(spark, awkward_tables)
+    silver, bronze = SilverTable(spark, f"{tmp_path}/silver"), read_bronze(spark, awkward_tables)
     for part in range(2):
         load = bronze.where(F.pmod(F.hash(*bronze.columns), F.lit(2)) == part)
-        silver.upsert(load, read_athletes(spark, awkward_tables))
-    assert_matches_definition(silver.read(), awkward_tables, "silver_partition_refresh")
+        upsert_load(silver, load, read_athletes(spark, awkward_tables))
+    stored = silver.read().select(*SILVER_COLUMNS, "event_date")
+    assert_matches_definition(stored, awkward_tables, "silver_partition_refresh")
 
 
 def test_a_second_restatement_finds_nothing(spark, tmp_path, athletes):
     rows = [reading("a", name="ADA"), reading("b", athlete_id="left", name="Bo", timestamp=None)]
-    silver = DatedTable(spark, f"{tmp_path}/silver", SILVER)
-    silver.append(with_event_date(frame(spark, SILVER, [*rows, reading("c", DAY, name="Ada", country="Norland")])))
-    assert column(restate_roster(silver, athletes), "old_name") == ["ADA", "Bo"]
+    silver = SilverTable(spark, f"{tmp_path}/silver")
+    silver.append(frame(spark, SILVER, [*rows, reading("c", DAY, name="Ada", country="Norland")]))
+    assert column(restate_roster(silver.dated, athletes), "old_name") == ["ADA", "Bo"]
     assert column(silver.read(), "name") == ["Ada", None, "Ada"]
-    assert restate_roster(silver, athletes).isEmpty()
+    assert restate_roster(silver.dated, athletes).isEmpty()
 
 
 def test_the_latest_upload_wins_in_any_order_of_applying(spark, tmp_path, athletes):

@@ -3,11 +3,17 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
+from athlytics import files
 from athlytics.files import COMMIT_MARKER
-from athlytics.scratch import SHARED_FOLDER_SETTING, materialize, release_scratch, scratch_path
+from athlytics.scratch import SHARED_FOLDER_SETTING, discard, materialize, release_scratch, scratch_path
 from athlytics.sources.batch_log import BatchLog, UpsertLog
+from athlytics.sources.json_folder import JsonFolder
+from athlytics.sources.key_index import KeyIndex
 from tests.comparing import assert_same_rows
+from tests.crashing import crash_after
 from tests.rows import data_files, frame
 
 PAIR = "key string, value int"
@@ -38,6 +44,46 @@ def test_an_upsert_cannot_skip_a_batch(spark, tmp_path):
         UpsertLog(spark, str(tmp_path), PAIR, ["key"]).upsert(frame(spark, PAIR, [("a", 1)]), batch_no=1)
 
 
+def test_a_crash_inside_a_replacement_loses_no_record(spark, tmp_path):
+    folder, new = JsonFolder(spark, f"{tmp_path}/letters", PAIR), frame(spark, PAIR, [("new", 2)])
+    folder.top_up(frame(spark, PAIR, [("old", 1)]))
+    with pytest.raises(SparkRuntimeException, match="staged"):
+        folder.replace(spark.range(1).selectExpr("string(raise_error('staged')) AS key", "id AS value"))
+    assert_same_rows(folder.read(), [("old", 1)])
+    with crash_after(files, "move"):
+        folder.replace(new)
+    assert_same_rows(folder.read(), new)
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_an_index_follows_parts_that_come_and_go_through_crashes_and_growth(spark, tmp_path):
+    index, load = KeyIndex(spark, str(tmp_path), "id bigint", "id"), spark.range(0, 3000, 50)
+    history = spark.range(3000).selectExpr("id", "string(id DIV 100) AS part")
+
+    def found_in(*numbers):
+        parts = set(map(str, numbers))
+        return sorted(row.id for row in index.matches(load, history.where(history.part.isin(parts)), parts).collect())
+
+    assert found_in(0) == [0, 50]
+    with crash_after(DataFrameWriter, "insertInto"):
+        found_in(0, 1)
+    assert found_in(1, 2) == [100, 150, 200, 250]
+    with crash_after(DataFrameWriter, "insertInto"):
+        found_in(*range(30))
+    assert found_in(*range(30)) == list(range(0, 3000, 50))
+    assert len(data_files(tmp_path / "entries")) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_only_a_table_that_this_process_made_can_be_discarded(spark):
+    table = materialize(spark.range(3))
+    folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    discard(table)
+    assert not folder.exists()
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_it_is_released(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     foreign = shared / "athlytics-of-another-job"

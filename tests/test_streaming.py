@@ -1,8 +1,11 @@
 """Streaming jobs give their defined results over several batches, restarts and crashes."""
 
 import json
+import os
+import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from athlytics.functions.times import DAY, parse_event_time, period_no
@@ -16,12 +19,12 @@ from athlytics.streaming.aggregates import MinuteFigures, NewestReadings, RedZon
 from athlytics.streaming.all_layers import run_all_layers
 from athlytics.streaming.cleaning import LatenessGate, LiveSilver, ResendFilter
 from athlytics.streaming.gold import LiveMetrics, LivePodium
-from athlytics.streaming.health import MonitoredLanding
+from athlytics.streaming.health import MonitoredLanding, health_report
 from athlytics.streaming.ingest import BronzeLanding, QuarantineSplit
 from athlytics.streaming.silences import SilenceAlerts
 from tests.comparing import assert_matches_definition, assert_same_rows, run_definition
 from tests.crashing import crash_after
-from tests.rows import as_line, at, column, frame, message, reading
+from tests.rows import as_line, at, column, data_files, frame, message, reading
 
 
 def any_order(rows):
@@ -144,16 +147,47 @@ def test_a_late_reading_can_withdraw_a_red_zone_alert(spark, tmp_path):
     assert_same_rows(job.read(), [("ada", at(0), 10, 170.0)])
 
 
-def test_health_tells_lag_from_garbage(spark, tmp_path):
-    job = MonitoredLanding(spark, str(tmp_path))
+def test_health_tells_lag_from_garbage_and_silence_and_never_revises_a_batch(spark, tmp_path):
     # The last message is broken on purpose, and made up like the others.
     messages = [message(0, as_line(reading("a"))), message(5, as_line(reading("b", 900)), 900), message(6, "{", 900)]
-    topic = frame(spark, MESSAGE, messages)
-    feed(job, MESSAGE, messages[:1])
-    assert_same_rows(job.health(topic).select("backlog", "lag_seconds", "device_delay_p50_ms"), [(2, 900, 1000)])
-    feed(job, MESSAGE, messages[1:2])
-    feed(job, MESSAGE, messages[2:])
-    assert_same_rows(job.health(topic).select("backlog", "status"), [(2, "LAGGING"), (1, "HEALTHY"), (0, "DEGRADED")])
+    job = MonitoredLanding(spark, str(tmp_path), lambda since: frame(spark, MESSAGE, messages))
+    for sent in messages:
+        feed(job, MESSAGE, [sent])
+    report = health_report(spark, job.folder, as_of=at(1000))
+    expected = [(2, 900, 1000, "LAGGING"), (1, 0, 1000, "HEALTHY"), (0, 0, None, "DEGRADED")]
+    assert_same_rows(report.select("backlog", "lag_seconds", "device_delay_p50_ms", "status"), expected)
+    assert all("/ledger/" in file for file in report.inputFiles())
+    assert column(health_report(spark, job.folder, as_of=at(2000)), "status", by="batch_no")[3:] == ["SILENT"]
+
+    earlier = report.collect()
+    messages.append(message(7, as_line(reading("c", 2000)), 2000))
+    feed(job, MESSAGE, messages[3:])
+    later = health_report(spark, job.folder, as_of=at(2001))
+    assert_same_rows(later.where("batch_no < 3"), earlier)
+    assert column(later, "status", by="batch_no")[3:] == ["HEALTHY"]
+
+
+def test_a_backfilled_file_lands_however_old_it_is(spark, tmp_path):
+    job = BronzeLanding(spark, str(tmp_path))
+    feed(job, MESSAGE, [message(1, as_line(reading("recent")))])
+    frame(spark, MESSAGE, [message(0, as_line(reading("old")))]).write.parquet(f"{tmp_path}/backfill")
+    for file in data_files(tmp_path / "backfill"):
+        os.utime(file.rename(tmp_path / "source" / file.name), (time.time() - 9 * DAY,) * 2)
+    feed(job, MESSAGE, [])
+    assert column(job.read(), "event_uuid") == ["old", "recent"]
+
+
+@pytest.mark.parametrize("job_class", [LiveMetrics, SilenceAlerts, LatenessGate, LiveSilver])
+def test_a_job_that_needs_order_fails_on_a_batch_from_the_past(spark, tmp_path, job_class):
+    roster = [frame(spark, ROSTER, [])] if job_class is LiveSilver else []
+    job = job_class(spark, str(tmp_path), *roster)
+    feed(job, BRONZE, [reading("later", 1000)])
+    feed(job, BRONZE, [])
+    stored = job.read().collect()
+    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
+        feed(job, BRONZE, [reading("earlier")])
+    assert job.needs_order
+    assert_same_rows(job.read(), stored)
 
 
 def test_the_monitor_accounts_for_every_message(spark, tables):
