@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from athlytics.plans.quality import feed, sensors
+from athlytics.plans.quality import clocks, feed, sensors
 from athlytics.sources.tables import read_athletes, read_bronze, read_silver
 
 
@@ -51,3 +51,8 @@ def sensor_dropouts(spark: SparkSession, tables: str) -> DataFrame:
 def heart_rate_gap_fill(spark: SparkSession, tables: str) -> DataFrame:
     """Estimates for missing and spiked heart rates from the good readings around them."""
     return sensors.fill_heart_rate_gaps(read_bronze(spark, tables))
+
+
+def device_clock_correction(spark: SparkSession, tables: str) -> DataFrame:
+    """Every bronze row's time in UTC, where its device is found to stamp in local time."""
+    return clocks.restate_in_utc(read_bronze(spark, tables))
