@@ -7,45 +7,52 @@ their expectation by no more than about one document. Only ids and sizes are shu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from athlytics.llm.cube import balanced_sample
 from athlytics.llm.frames import join_decisions, salted_join, stage, unused_name
 from athlytics.llm.words import word_count
-from athlytics.operators.skew import fits_broadcast
-
-# The weight of a source, as an expression over the table that has one row for each.
-Weighting = Callable[[Column], Column]
+from athlytics.operators.series import Series, running_sum
+from athlytics.operators.skew import Transform, fits_broadcast
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The sources share `total` times the corpus by weight, but none gives more than `max_epochs` times itself."""
+    """The sources share `total` times the corpus by weight, but none gives more than `max_epochs` times itself.
+
+    `weighting` adds a `weight` to a table with one row for each `source`.
+    """
 
-    weighting: Weighting
+    weighting: Transform
     total: float = 1.0
     max_epochs: int = 2
     seed: int = 0
 
 
-def by_name(weights: Mapping[str, float], others: float = 0.0) -> Weighting:
+def by_name(weights: Mapping[str, float], others: float = 0.0) -> Transform:
     """The given weights, and `others` for every other source, null included."""
-    pairs = [value for name, weight in weights.items() for value in (name, float(weight))]
-    return lambda source: F.coalesce(F.try_element_at(F.create_map(*map(F.lit, pairs)), source), F.lit(others))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        given = F.map_from_arrays(F.lit(list(weights)), F.lit(list(map(float, weights.values()))))
+        return sources.withColumn("weight", F.coalesce(F.try_element_at(given, "source"), F.lit(float(others))))
+
+    return weigh
 
 
-def in_turn(weights: Sequence[float]) -> Weighting:
+def in_turn(weights: Sequence[float]) -> Transform:
     """The weights over and over, to the sources in the order of their code points, null last."""
 
-    def weight(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit(list(map(float, weights)))[place % len(weights)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        in_line = sources.withColumns({"line": F.lit(0), "is_null": F.isnull("source")})
+        placed = Series.of(in_line, "line", ["is_null", "source"]).with_running(place=running_sum(F.lit(1))).rows
+        weight = F.lit(list(map(float, weights)))[(F.col("place") - 1) % len(weights)]
+        return placed.select(*sources.columns, weight.alias("weight"))
 
-    return weight
+    return weigh
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -57,7 +64,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sized = docs.select("doc_id", F.col("source").cast("string"), word_count().alias("size"))
     units = stage(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "sizes")
     totals = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("stratum_units"))
-    sources = _with_targets(stage(totals.withColumn("weight", recipe.weighting(F.col("source"))), "sources"), recipe)
+    sources = _with_targets(stage(recipe.weighting(stage(totals, "totals")), "sources"), recipe)
 
     # Inside a struct, null joins like any other source.
     lookup, units = (rows.withColumn("stratum", F.struct("source")) for rows in (sources, units))
