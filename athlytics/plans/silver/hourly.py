@@ -41,7 +41,8 @@ class HourlySilver:
         """Take in every file of JSON lines that no run has seen, however old it is, and `run`."""
         intake = BronzeIntake(self.spark, f"{self.folder}/intake")
         intake.start(stream_landed_lines(self.spark, bronze_folder)).awaitTermination()
-        steps = self.run(intake.read(), read_roster(self.spark, roster_folder), run_at)
+        unsettled = intake.read_arrivals(~self._covered(len(self._finished())))
+        steps = self.run(unsettled, read_roster(self.spark, roster_folder), run_at)
         totals = self.counts.read(steps).agg(*(F.zeroifnull(F.sum(name)) for name in COUNTERS[:3])).first()
         return SilverRun(self.silver.read(), *totals)
 

@@ -70,7 +70,8 @@ class SilverTable:
         known = materialize(self.known(events), "known")
         changes = absent_from(events, known, "event_uuid").withColumns(as_new)
         # Nearly all known events are plain resends. Stored rows are read only for those that differ.
-        clashes = events.join(known, "event_uuid").where(F.xxhash64(nulls_last(COPY_ORDER)) != F.col("copy_hash"))
+        differs = F.xxhash64(nulls_last(COPY_ORDER)) != F.col("copy_hash")
+        clashes = materialize(events.join(known, "event_uuid").where(differs), "clashes")
         if dates := distinct_dates(clashes):
             rivals = narrowed_to(self.read().where(on_dates(dates)), clashes, "event_uuid")
             ranks = rivals.select("event_uuid", _stored_rank().alias("rival"))
@@ -88,7 +89,7 @@ class SilverTable:
 
     def rejoin(self, roster: DataFrame, athletes: DataFrame | None) -> None:
         """Join the dates on which the `athletes` occur, by default all, to a roster anew. Rows may come and go."""
-        if not self.dated.exists():
+        if not self.dated.exists() or (athletes is not None and athletes.isEmpty()):
             return
         active = self.read().select("athlete_id", EVENT_DATE).distinct()
         if athletes is not None:

@@ -35,7 +35,7 @@ def replace_table(silver: DataFrame, table: str, location: str | None = None) ->
     """
     spark = silver.sparkSession
     check_silver_schema(silver.schema)
-    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}.loads"
     loaded = DatedTable(spark, f"{location}/{_idle_slot(spark, table)}", SILVER)
     loaded.overwrite(with_event_date(silver.select(*SILVER_COLUMNS)))
     if (loaded_rows := loaded.read().count()) != (source_rows := silver.count()):

@@ -55,6 +55,7 @@ class DatedTable:
         """Enter the folder with its present dates in the catalog. Dropping the entry leaves the files."""
         files.make_folder(self.spark, self.path)
         layout = f"PARTITIONED BY ({EVENT_DATE} date) LOCATION {quoted(files.qualified(self.spark, self.path))}"
+        self.spark.catalog.dropTempView(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"CREATE TABLE {table} ({self.schema}) USING parquet {layout}")
         self.spark.catalog.recoverPartitions(table)

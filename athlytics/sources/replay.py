@@ -35,3 +35,12 @@ def even_time_batches(rows: DataFrame, time: Column, count: int = 3) -> Column:
     second = period_no(time, 1)
     borders = rows.select(F.percentile_approx(second, [step / count for step in range(count)], 100)).first()[0]
     return sum((F.when(second > border, 1).otherwise(0) for border in (borders or [])[1:]), F.lit(0))
+
+
+def broker_time_batches(messages: DataFrame, seconds: int) -> Column:
+    """Batch numbers as of a consumer that, after each period of broker time, reads every partition to its end."""
+    periods = messages.groupBy("partition_id", period_no(F.col("broker_time"), seconds).alias("period"))
+    ends = periods.agg(F.max("msg_offset").alias("end"))
+    ends = ends.groupBy("partition_id").agg(F.collect_list(F.struct("period", "end")).alias("ends"))
+    own_ends = ends.agg(F.map_from_entries(F.collect_list(F.struct(*ends.columns)))).scalar()[F.col("partition_id")]
+    return F.array_min(F.filter(own_ends, lambda period: period["end"] >= F.col("msg_offset")))["period"]

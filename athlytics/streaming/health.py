@@ -57,7 +57,7 @@ class MonitoredLanding(BronzeLanding):
         processing_ms = max(1, round(1000 * (time.monotonic() - started)))
         positions = self._advance(batch, batch_no)
         landed_until = instant(max((position.broker_time for position in positions), default=None))
-        waiting = self.topic(batch.agg(F.min("broker_time")).first()[0]).where(_is_beyond(positions, landed_until))
+        waiting = self.topic(batch.agg(F.min("broker_time")).first()[0]).where(_is_beyond(positions))
         backlog, head_time = waiting.agg(F.count("*"), F.greatest(F.max("broker_time"), landed_until)).first()
 
         delay = millis_between(parse_event_time(F.col("timestamp")), F.col("broker_time"))
@@ -114,10 +114,10 @@ def _ledger(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, f"{folder}/ledger", LEDGER)
 
 
-def _is_beyond(positions: list[Row], landed_until: Column) -> Column:
+def _is_beyond(positions: list[Row]) -> Column:
     """Only comparisons with constants, so that a scan skips the files that have landed."""
     if not positions:
         return F.lit(True)
     later = (f"(partition_id = {partition} AND msg_offset > {offset})" for partition, offset, _ in positions)
     unseen = " AND ".join(f"partition_id != {partition}" for partition, *_ in positions)
-    return F.expr(" OR ".join([*later, unseen])) | (F.col("broker_time") > landed_until)
+    return F.expr(" OR ".join([*later, unseen]))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from athlytics.plans.bronze.lines import LANDED_RECORD, validate_lines
 from athlytics.sources.batch_log import BatchLog
@@ -18,13 +19,19 @@ class BronzeIntake(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.records = BatchLog(spark, f"{folder}/records", LANDED_RECORD)
+        self.newest = BatchLog(spark, f"{folder}/newest", "landed_at timestamp_ntz")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return validate_lines(stream)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.records.write_once(batch_no, batch)
+        self.newest.write_once(batch_no, self.records.read([batch_no]).agg(F.max("landed_at").alias("landed_at")))
 
     def read(self) -> DataFrame:
         """The records, with the `batch_no` in which they arrived."""
         return self.records.read_numbered()
+
+    def read_arrivals(self, wanted: Column) -> DataFrame:
+        """Like `read`, for only the batches that are `wanted` by their `batch_no` and their newest `landed_at`."""
+        return self.records.read_numbered([row.batch_no for row in self.newest.read_numbered().where(wanted).collect()])

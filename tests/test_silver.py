@@ -227,6 +227,18 @@ def test_an_upsert_moves_a_row_and_leaves_other_dates_alone(spark, tmp_path, ath
     assert untouched and untouched < settled == data_files(tmp_path)
 
 
+def test_a_load_of_new_events_and_resends_opens_no_indexed_file(spark, tmp_path, athletes):
+    silver = SilverTable(spark, f"{tmp_path}/silver")
+    for row in (reading("old"), reading("newer", DAY)):
+        upsert_load(silver, frame(spark, BRONZE, [row]), athletes)
+    # The file is corrupted on purpose, so that reading it would fail.
+    for file in data_files(tmp_path / "silver" / "event_date=2026-04-20"):
+        file.write_bytes(bytes(100))
+    upsert_load(silver, frame(spark, BRONZE, [reading("old"), reading("newest", DAY)]), athletes)
+    assert column(silver.read().where("event_date = '2026-04-21'"), "event_uuid") == ["newer", "newest"]
+    assert len(data_files(tmp_path / "silver" / "event_date=2026-04-20")) == 1
+
+
 def test_any_split_into_loads_gives_the_full_recompute(spark, tmp_path, awkward_tables):
     silver, bronze = SilverTable(spark, f"{tmp_path}/silver"), read_bronze(spark, awkward_tables)
     for part in range(2):
