@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from athlytics import files
 from athlytics.functions.times import period_no
+from athlytics.operators.skew import Salting
 from athlytics.scratch import scratch_path
 
 
@@ -24,7 +25,7 @@ def replay(rows: DataFrame, batch: Column, start_job: Callable[[DataFrame], Stre
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting")
     waiting = {int(path.rpartition("=")[2]): path for path in files.glob(spark, f"{folder}/waiting/batch=*")}
     files.make_folder(spark, f"{folder}/inbox")
-    stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+    stream = spark.readStream.schema(rows.drop("batch").schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
     for number in sorted(waiting):
         files.move(spark, waiting[number], f"{folder}/inbox/{number}")
         start_job(stream).awaitTermination()
@@ -37,10 +38,11 @@ def even_time_batches(rows: DataFrame, time: Column, count: int = 3) -> Column:
     return sum((F.when(second > border, 1).otherwise(0) for border in (borders or [])[1:]), F.lit(0))
 
 
-def broker_time_batches(messages: DataFrame, seconds: int) -> Column:
-    """Batch numbers as of a consumer that, after each period of broker time, reads every partition to its end."""
+def in_broker_time_batches(messages: DataFrame, seconds: int) -> DataFrame:
+    """Add the `batch` of a consumer that, after each period of broker time, reads every partition to its end."""
     periods = messages.groupBy("partition_id", period_no(F.col("broker_time"), seconds).alias("period"))
     ends = periods.agg(F.max("msg_offset").alias("end"))
     ends = ends.groupBy("partition_id").agg(F.collect_list(F.struct("period", "end")).alias("ends"))
-    own_ends = ends.agg(F.map_from_entries(F.collect_list(F.struct(*ends.columns)))).scalar()[F.col("partition_id")]
-    return F.array_min(F.filter(own_ends, lambda period: period["end"] >= F.col("msg_offset")))["period"]
+    placed = Salting.of(messages, ["partition_id"]).join(messages, ends, spread_by="msg_offset")
+    reaching = F.filter("ends", lambda period: period["end"] >= F.col("msg_offset"))
+    return placed.select(*messages.columns, F.array_min(reaching)["period"].alias("batch"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from athlytics.functions.times import DAY, HOUR, parse_event_time, period_no
 from athlytics.plans.bronze.messages import keyed_messages
 from athlytics.scratch import scratch_path
-from athlytics.sources.replay import broker_time_batches, even_time_batches, replay
+from athlytics.sources.replay import even_time_batches, in_broker_time_batches, replay
 from athlytics.sources.tables import read_athletes, read_bronze, read_silver, read_table, stream_table
 from athlytics.sources.topic import send_to_folder, subscribe_to_folder
 from athlytics.streaming.aggregates import MinuteFigures, NewestReadings, RedZoneAlerts
@@ -65,7 +65,7 @@ def stream_health_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """Let ingestion catch up with the topic six hours of broker time at a time, and return each batch's health."""
     topic = read_table(spark, tables, "topic_messages")
     job = MonitoredLanding(spark, scratch_path(spark, "landing"), lambda since: topic)
-    replay(topic, broker_time_batches(topic, MONITORED_BATCH_SECONDS), job.start)
+    replay(in_broker_time_batches(topic, MONITORED_BATCH_SECONDS), F.col("batch"), job.start)
     return health_report(spark, job.folder)
 
 
