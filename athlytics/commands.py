@@ -32,7 +32,7 @@ from athlytics.plans.silver.warehouse import SILVER_TABLE, load_check, load_ware
 from athlytics.scratch import materialize
 from athlytics.sources import topic as kafka
 from athlytics.sources.bronze import read_landed_lines
-from athlytics.sources.json_folder import JsonFolder
+from athlytics.sources.json_folder import JsonFolder, LandedJsonFolder
 from athlytics.sources.roster import read_uploads
 from athlytics.sources.tables import stream_files
 from athlytics.streaming.all_layers import run_all_layers
@@ -125,7 +125,7 @@ def hourly_silver(
 
 def merge_silver(spark: SparkSession, bronze: str, athletes: str, silver: str, quarantine: str, load: str) -> None:
     """Insert a bronze folder's new events into a silver folder under the name LOAD. Stored events never change."""
-    table, letters = SilverTable(spark, silver), JsonFolder(spark, quarantine, LANDED_RECORD)
+    table, letters = SilverTable(spark, silver), LandedJsonFolder(spark, quarantine, LANDED_RECORD)
     merge_load(table, _parsed(spark, bronze), spark.read.parquet(athletes), letters, load)
 
 

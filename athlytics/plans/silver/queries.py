@@ -20,7 +20,7 @@ from athlytics.schema import BRONZE, READING, SILVER_COLUMNS
 from athlytics.scratch import scratch_path
 from athlytics.sources.bronze import write_lines
 from athlytics.sources.dated_table import EVENT_DATE, distinct_dates
-from athlytics.sources.json_folder import JsonFolder
+from athlytics.sources.json_folder import JsonFolder, LandedJsonFolder
 from athlytics.sources.roster import one_entry_per_athlete, unreadable_documents, write_documents
 from athlytics.sources.tables import read_athletes, read_bronze, read_silver, read_table, table_path
 
@@ -79,7 +79,7 @@ def warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merge bronze into a copy of silver, and return the table with the `inserted` rows marked."""
     lake = scratch_path(spark, "lake")
-    silver, quarantine = SilverTable(spark, f"{lake}/silver"), JsonFolder(spark, f"{lake}/quarantine", BRONZE)
+    silver, quarantine = SilverTable(spark, f"{lake}/silver"), LandedJsonFolder(spark, f"{lake}/quarantine", BRONZE)
     silver.append(read_silver(spark, tables))
     merge_load(silver, read_bronze(spark, tables), read_athletes(spark, tables), quarantine, load="bronze")
     return silver.read().select(*SILVER_COLUMNS, F.isnotnull("load").alias("inserted"))

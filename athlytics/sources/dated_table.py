@@ -27,10 +27,10 @@ def distinct_dates(rows: DataFrame, column: str = EVENT_DATE) -> set[date | None
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def on_dates(dates: Collection[date | None]) -> Column:
+def on_dates(dates: Collection[date | None], column: str = EVENT_DATE) -> Column:
     """A filter that prunes a table to these partitions. None stands for the undated rows."""
-    listed = F.col(EVENT_DATE).isin(sorted(day.isoformat() for day in dates if day))
-    return listed | F.col(EVENT_DATE).isNull() if None in dates else listed
+    listed = F.col(column).isin(sorted(day.isoformat() for day in dates if day))
+    return listed | F.col(column).isNull() if None in dates else listed
 
 
 def dated_writer(rows: DataFrame) -> DataFrameWriter:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from athlytics import files
 from athlytics.functions.json_text import KEEP_NULLS
 from athlytics.operators.dedup import surplus_copies
+from athlytics.sources.dated_table import distinct_dates, on_dates
 from athlytics.sources.tables import read_if_written
 
 
@@ -67,7 +68,20 @@ class JsonFolder:
     def _write_aside(self, records: DataFrame, folder: str) -> None:
         self._as_lines(records).write.options(**files.WRITE_COMMIT_MARKER).mode("overwrite").text(folder)
 
-    def _as_lines(self, records: DataFrame) -> DataFrame:
+    def _as_lines(self, records: DataFrame, *beside: Column) -> DataFrame:
         record = F.struct(*StructType.fromDDL(self.schema).names)
         options = {**KEEP_NULLS, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        return records.select(F.to_json(record, options).alias("value"))
+        return records.select(F.to_json(record, options).alias("value"), *beside)
+
+
+class LandedJsonFolder(JsonFolder):
+    """Records with `landed_at`, partitioned by its date. A top-up reads only the dates that it has records for."""
+
+    def read(self) -> DataFrame:
+        return super().read().drop("landed_date")
+
+    def top_up(self, records: DataFrame) -> None:
+        lines = self._as_lines(records, F.col("landed_at").cast("date").alias("landed_date"))
+        stored = read_if_written(self.spark, self.path, lines.schema.toDDL(), "text")
+        touched = stored.where(on_dates(distinct_dates(lines, "landed_date"), "landed_date"))
+        surplus_copies(lines, touched).write.partitionBy("landed_date").mode("append").text(self.path)

@@ -22,7 +22,7 @@ from athlytics.plans.silver.warehouse import LoadError, load_warehouse
 from athlytics.schema import BRONZE, READING, ROSTER, ROSTER_UPLOAD, SILVER, SILVER_COLUMNS
 from athlytics.sources.batch_log import BatchLog
 from athlytics.sources.dated_table import DatedTable, LayoutError
-from athlytics.sources.json_folder import JsonFolder
+from athlytics.sources.json_folder import JsonFolder, LandedJsonFolder
 from athlytics.sources.tables import read_athletes, read_bronze
 from tests.comparing import assert_matches_definition, assert_same_rows, run_definition
 from tests.crashing import crash_after
@@ -194,7 +194,7 @@ def test_a_folder_with_other_types_is_not_loaded(spark, tmp_path):
 
 
 def test_a_merge_that_stopped_halfway_runs_again(spark, tmp_path, athletes):
-    silver, quarantine = SilverTable(spark, f"{tmp_path}/silver"), JsonFolder(spark, f"{tmp_path}/quarantine", BRONZE)
+    silver, quarantine = SilverTable(spark, f"{tmp_path}/silver"), LandedJsonFolder(spark, f"{tmp_path}/bad", BRONZE)
     silver.append(frame(spark, SILVER, [reading("a")]))
     rows = [reading("a", heart_rate=50.0), reading("b", heart_rate=300.0), reading("c", -DAY), reading(None)]
     # A commit that is cut short leaves some of the load's rows in both outputs.
