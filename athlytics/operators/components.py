@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from athlytics.operators.skew import Salting, min_slice_rows
 from athlytics.scratch import materialize
 
 
@@ -15,17 +16,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least hash, which removes a fixed share of the nodes on average. So the steps grow with the logarithm of
     the largest component, not with the length of its chains, and each step is smaller than the last.
     """
-    merges = []
-    edges = _store_links(edges)
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
-        merges.append(leaders)
-        edges = _store_links(_follow(_follow(edges, "left", leaders), "right", leaders))
-    if not merges:
+    steps, edges = [], _store_links(edges)
+    while links := edges.count():
+        leaders = materialize(_leaders(edges, step=len(steps)), "leaders")
+        steps.append((leaders, links))
+        edges = _store_links(_follow(edges, links, ["left", "right"], leaders))
+    if not steps:
         return edges.toDF("node", "component").limit(0)
-    components = merges.pop()
-    for leaders in reversed(merges):
-        components = _follow(leaders, "component", components)
+    components, _ = steps.pop()
+    for leaders, links in reversed(steps):
+        components = _follow(leaders, links, ["component"], components)
     return components
 
 
@@ -36,18 +36,29 @@ def _store_links(edges: DataFrame) -> DataFrame:
     return materialize(links.distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """By hash alone, a star would lose only half its nodes in a step. Two rules end it in one or two.
+
+    The first step goes by the nodes' own order, and in every other step no node may stay what it is.
+    """
+
     def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+        return F.struct((F.xxhash64(F.lit(step), end) if step else F.lit(0)).alias("lot"), F.col(end).alias("node"))
 
-    offers = edges.select(
-        F.explode(F.array("left", "right")).alias("node"), F.least(drawn("left"), drawn("right")).alias("best")
-    )
+    def offer(end: str, other: str) -> Column:
+        best = drawn(other) if step % 2 else F.least(drawn(end), drawn(other))
+        return F.struct(F.col(end).alias("node"), best.alias("best"))
+
+    offers = edges.select(F.inline(F.array(offer("left", "right"), offer("right", "left"))))
     return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 
-def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by what they merged into."""
-    moves = merged.select(F.col("node").alias(column), F.col("component").alias("_into"))
-    followed = rows.join(moves, column, "left").withColumn(column, F.coalesce("_into", column))
-    return followed.select(*rows.columns)
+def _follow(pairs: DataFrame, links: int, ends: list[str], merged: DataFrame) -> DataFrame:
+    """Replace the nodes at these ends of stored pairs by what they merged into. A hub's pairs are spread out."""
+    followed = pairs.withColumn("_pair", F.xxhash64(*pairs.columns))
+    for end in ends:
+        salting = Salting.of(pairs, [end]) if links > min_slice_rows(pairs.sparkSession) else Salting((end,), {})
+        moves = merged.select(F.col("node").alias(end), F.col("component").alias("_into"))
+        followed = salting.join(followed, moves, spread_by="_pair", how="left")
+        followed = followed.withColumn(end, F.coalesce("_into", end)).drop("_into")
+    return followed.select(*pairs.columns)
