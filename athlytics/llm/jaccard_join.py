@@ -5,7 +5,8 @@
 2. These index their segments and every way to delete one shingle from a segment. Each set then picks the probes
    that meet its need with the fewest candidates, and so avoids boilerplate.
 3. The sets that a probe finds are not paired. They gather around one leader, and so do those of all other probes
-   with that leader. Such a *canopy* is verified in tiles of bounded size, which return only a spanning forest.
+   with that leader. Such *canopies* are merged where they overlap much, and verified in tiles of bounded size,
+   which return only a spanning forest.
 4. Where a canopy has several tiles, the sets that are not yet linked to most of it are held against all of it.
 
 So a crowd of near copies costs work in proportion to its size, and no link that joins two groups is lost.
@@ -25,6 +26,9 @@ from athlytics.llm.shingles import Similarity, first_linked, neighbourhoods, out
 from athlytics.operators.components import connected_components
 from athlytics.scratch import discard
 
+# A candidate is about so many times less likely to be a stranger for each shingle that the probe finds it to share.
+ODDS_PER_SHINGLE = 8
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -70,7 +74,7 @@ def _label_rows(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> Data
     """Every row's identity and `size`; and unless its set is proven alone, its `component` and the `least_id` there."""
     rows, suspects = _screen(docs, similarity)
     sets = _with_texts(docs, suspects)
-    components = _link(_canopies(sets, similarity), sets, similarity, tiling)
+    components = _link(_merge_overlapping(_canopies(sets, similarity)), sets, similarity, tiling)
     placed = sets.drop("text").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed, "components")
     least_ids = placed.groupBy("component").agg(F.min("doc_id").alias("least_id"))
@@ -141,10 +145,15 @@ def _cheapest_probes(postings: DataFrame, segments: DataFrame, neighbours: DataF
     """The probes that some set picks and that find something: a `signature`, and whether it `is_wide`.
 
     An exact probe finds the other holders of a segment. A wide one, which comes on top, finds those of its neighbours.
+    The cost of a probe is the number of strangers to expect among them.
     """
     nearby = neighbours.groupBy("signature").agg(F.sum("holders").alias("nearby"))
-    costs = segments.select("signature", (F.col("holders") - 1).alias("equal")).join(nearby, "signature", "left")
-    costs = costs.fillna(0).where(F.col("equal") + F.col("nearby") > 0)
+    by_chance = F.pow(ODDS_PER_SHINGLE, -F.least(F.size("deletions"), F.lit(8)))
+    costs = segments.join(nearby, "signature", "left").where((F.col("holders") > 1) | F.isnotnull("nearby")).select(
+        "signature",
+        ((F.col("holders") - 1) * by_chance).alias("equal"),
+        (F.col("nearby") * by_chance * ODDS_PER_SHINGLE).alias("nearby"),
+    )
     priced = salted_join(postings.select("entry", "need", "signature"), costs, "signature", "entry", "left").fillna(0)
     offers = priced.withColumn("is_wide", F.explode(F.lit([False, True])))
     found = F.when(F.col("is_wide"), F.col("nearby")).otherwise(F.col("equal"))
@@ -154,6 +163,20 @@ def _cheapest_probes(postings: DataFrame, segments: DataFrame, neighbours: DataF
     return picked.select("signature", "is_wide").distinct()
 
 
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """A crowd has many canopies with nearly the same sets. Each joins the largest one that most of its sets are in.
+
+    It does so only if comparing its other sets with all of that one is no more work than comparing its own.
+    """
+    counted = salted_join(members, stage(members.groupBy("canopy").count(), "sizes"), "canopy", spread_by="node")
+    home = F.max(F.struct("count", "canopy")).over(Window.partitionBy("node"))
+    votes = counted.withColumn("home", home).groupBy("canopy", "count", "home").agg(F.count("*").alias("votes"))
+    pays = (1 - F.col("votes") / F.col("count")) * F.col("home.count") < F.col("count") / 2
+    moves = votes.where(pays).groupBy("canopy").agg(F.max(F.struct("votes", "home.canopy"))["canopy"].alias("into"))
+    moved = salted_join(members, stage(moves, "moves"), "canopy", spread_by="node", how="left")
+    return stage(moved.select(F.coalesce("into", "canopy").alias("canopy"), "node", "size").distinct(), "canopies")
+
+
 def _link(members: DataFrame, sets: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
     """The `component` of each `node` that is similar to another."""
     by_load = F.greatest(F.count("*") / tiling.sets, F.sum("size") / tiling.shingles)
@@ -178,7 +201,7 @@ def _stragglers_against_all(members: DataFrame, components: DataFrame) -> DataFr
     straggling_share = 1 - F.max("count") / F.sum("count")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     divided = parts.groupBy("canopy").agg(largest, F.ceil(F.max("tiles") * straggling_share).alias("rows"))
-    unsettled = salted_join(placed, divided.where(F.col("rows") > 0), "canopy", spread_by="node")
+    unsettled = salted_join(placed, stage(divided.where(F.col("rows") > 0), "divided"), "canopy", spread_by="node")
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -194,9 +217,10 @@ def _lane(count: str, *salt: str) -> Column:
 
 
 def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (`left`, `right`) that span the groups of similar sets in each tile (`canopy`, `row`, `column`)."""
+    """Links (`left`, `right`) from the least set to the others of each group in a tile (`canopy`, `row`, `column`)."""
 
     def span(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         nodes = tile["node"].to_numpy()
         firsts = nodes[first_linked(tile["text"].combine_chunks(), similarity)]
         return pa.table({"left": firsts[firsts != nodes], "right": nodes[firsts != nodes]})
