@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Callable
 from itertools import pairwise
@@ -34,11 +35,19 @@ def map_texts(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(kernel, slices(texts, slice_bytes))
+        release_memory()
 
     # Spark would otherwise copy the call into every filter on its result, and so run the kernel again.
     return F.arrow_udf(over_texts, returns).asNondeterministic()(whole_text(text))
 
 
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and would else hold the peaks of all its kernels at once."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_worker[Source, Built](
     spark: SparkSession, source: Source, build: Callable[[Source], Built]
 ) -> Callable[[], Built]:
@@ -121,9 +130,11 @@ def look_up(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list[
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers. The shifts and factors are those of SplitMix64."""
     bits = values.astype(np.uint64)
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return (bits ^ (bits >> 31)).view(np.int64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= factor
+    bits ^= bits >> 31
+    return bits.view(np.int64)
 
 
 def lists(offsets: np.ndarray, items: np.ndarray | pa.Array) -> pa.Array:

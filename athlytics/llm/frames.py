@@ -3,26 +3,52 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from athlytics.operators.skew import Salting, fits_broadcast
 from athlytics.scratch import materialize
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STAGE_SETTINGS = {
+    # Without this, a finished step's shuffle files stay on the executors until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Kernels work on a few megabytes at a time. Larger batches only take memory outside the heap, on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    # Small row groups can be read in small splits. Their size is checked early, since one row may have megabytes.
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "4",
+}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a block. The session gets its own back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def finer_splits(spark: SparkSession, factor: int) -> AbstractContextManager:
+    """Within the block, tables are read in splits that many times smaller than usual."""
+    size = str(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // factor)
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": size})
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize`, after which Spark removes the step's shuffle files instead of keeping them until a GC."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    """`materialize` under the `STAGE_SETTINGS`."""
+    with session_settings(rows.sparkSession, STAGE_SETTINGS):
         return materialize(rows, label)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def unused_name(label: str) -> str:

@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from athlytics.llm.arrays import whole_text
-from athlytics.llm.frames import first_per_group, join_decisions, salted_join, stage, unused_name
+from athlytics.llm.frames import finer_splits, first_per_group, join_decisions, salted_join, stage, unused_name
 from athlytics.llm.shingles import Similarity, first_linked, neighbourhoods, outline
 from athlytics.operators.components import connected_components
 from athlytics.scratch import discard
 
 # A candidate is about so many times less likely to be a stranger for each shingle that the probe finds it to share.
 ODDS_PER_SHINGLE = 8
+# A stored signature takes ten times its size in the table that counts it, so tasks read less of them than of text.
+SIGNATURE_SPLITS = 4
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,11 @@ def _identity() -> dict[str, Column]:
 
 def _label_rows(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
     """Every row's identity and `size`; and unless its set is proven alone, its `component` and the `least_id` there."""
-    rows, suspects = _screen(docs, similarity)
+    outlined = _outline_rows(docs, similarity)
+    rows = stage(outlined.drop("entries"), "rows")
+    with finer_splits(docs.sparkSession, SIGNATURE_SPLITS):
+        suspects = stage(_suspects(outlined), "suspects")
+    discard(outlined)
     sets = _with_texts(docs, suspects)
     components = _link(_merge_overlapping(_canopies(sets, similarity)), sets, similarity, tiling)
     placed = sets.drop("text").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -82,22 +88,22 @@ def _label_rows(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> Data
     return salted_join(rows, labels, "digest", spread_by="node", how="left")
 
 
-def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """All rows, numbered by `node`; and the row with the least id for each set that may be similar to another row."""
+def _outline_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's identity and `outline`, numbered by `node`."""
     identity = (value.alias(name) for name, value in _identity().items())
     outlined = docs.select(*identity, outline(similarity).alias("set"))
-    outlined = stage(outlined.select(*_identity(), "set.*", F.monotonically_increasing_id().alias("node")), "outlines")
-    rows = stage(outlined.drop("entries"), "rows")
+    return stage(outlined.select(*_identity(), "set.*", F.monotonically_increasing_id().alias("node")), "outlines")
 
+
+def _suspects(outlined: DataFrame) -> DataFrame:
+    """The row with the least id for each set that may be similar to that of another row."""
     entries = _entries(outlined)
     signatures = entries.select("entry", F.explode("signatures").alias("signature"))
     held = signatures.groupBy("signature").agg(F.count("*").alias("holders"), F.min("entry").alias("entry"))
     free_probes = held.where(F.col("holders") == 1).groupBy("entry").count()
     unmet = entries.join(free_probes, "entry", "left").where(F.zeroifnull("count") < F.col("need"))
     first_row = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), *_identity(), "node")).alias("row")
-    suspects = stage(unmet.groupBy("digest").agg(first_row).select("digest", "row.*").drop("has_no_id"), "suspects")
-    discard(outlined)
-    return rows, suspects
+    return unmet.groupBy("digest").agg(first_row).select("digest", "row.*").drop("has_no_id")
 
 
 def _entries(sets: DataFrame) -> DataFrame:
@@ -130,7 +136,7 @@ def _canopies(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbours(segments: DataFrame) -> DataFrame:
-    """The segments that differ by one shingle, both ways round. Their `host` leads the one with more holders."""
+    """The segments that differ by one shingle, in both orders. Their `host` leads the one with more holders."""
     side = F.struct("holders", "leader", "signature")
     longer = segments.select(side.alias("longer"), F.explode("deletions").alias("signature"))
     pairs = longer.join(segments.select(side.alias("shorter"), "signature"), "signature")
