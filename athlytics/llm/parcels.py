@@ -35,7 +35,7 @@ def pack(*columns: np.ndarray) -> bytes:
     parts = []
     for column in columns:
         if column.dtype.kind == "i" and column.min(initial=0) >= 0:
-            column = column.astype(np.min_scalar_type(column.max(initial=0)))
+            column = column.astype(np.min_scalar_type(~column.max(initial=0)))
         # Small or sorted numbers compress best byte plane by byte plane. Other hashes only repeat as a whole.
         by_plane = bool(column.itemsize < 8 or np.all(column[1:] >= column[:-1]))
         cells = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize)
@@ -52,14 +52,14 @@ def unpack(parcel: bytes | pa.Buffer) -> list[np.ndarray]:
         cells = np.frombuffer(data, np.uint8, length * kind.itemsize, place + HEADER_BYTES)
         if by_plane:
             cells = np.stack(list(cells.reshape(kind.itemsize, length)), axis=1).ravel()
-        columns.append(cells.view(kind).astype(np.int64 if kind.kind == "u" else kind))
+        columns.append(cells.view(kind).astype(np.promote_types(kind, np.int32) if kind.kind == "i" else kind))
         place += HEADER_BYTES + len(cells)
     return columns
 
 
 def key_ranges(sorted_keys: np.ndarray, shards: int) -> dict[int, slice]:
-    """The part of the keys that each shard owns, for the shards that own any."""
-    owners = np.minimum(sorted_keys // (MAX_KEY // shards), shards - 1)
+    """The part of the keys that each shard owns, for the shards that own any. Only their upper halves count."""
+    owners = (sorted_keys >> 32) * shards >> 31
     borders = [*np.flatnonzero(np.diff(owners, prepend=-1)).tolist(), len(owners)]
     return {int(owners[start]): slice(start, end) for start, end in zip(borders, borders[1:])}
 

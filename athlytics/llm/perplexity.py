@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from athlytics.llm.arrays import look_up, whole_text
 from athlytics.llm.frames import stage
 from athlytics.llm.parcels import OUTBOX, Columns, Inbox, deliver, gathered, key_ranges, one_row, pack, unpack
-from athlytics.llm.restaurants import DROPPED_KEY_BITS, RepeatedPairs, Sampling, Seatings, sample_seatings
+from athlytics.llm.restaurants import Lexicon, RepeatedPairs, Sampling, Seatings, sample_seatings
 from athlytics.llm.seating import Occupancy
-from athlytics.llm.word_pairs import Block, blocks, pair_keys
+from athlytics.llm.word_pairs import Block, blocks, pair_keys, short_keys
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -56,7 +56,7 @@ class PitmanYorModel:
 
         schema = f"shard bigint, outbox {OUTBOX}"
         questions = encoded.select("block", first_shard, "state").mapInArrow(partial(_ask, shards), schema)
-        replies = stage(deliver(questions, tables, partial(_answer, len(parents)), schema), "replies")
+        replies = stage(deliver(questions, tables, partial(_answer, shards, len(parents)), schema), "replies")
         add_up = partial(_add_up, self.sampling, words, tokens, parents)
         scores = deliver(replies, [encoded.select("block", "state")], add_up, SCORES)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -69,11 +69,12 @@ def _encode(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _ask(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's sorted words and pairs, addressed to their shards."""
     for number, first_shard, state in (row for batch in batches for row in zip(*batch.columns)):
         block = Block(*unpack(state.as_buffer())[:3])
         words, keys, nothing = np.sort(block.vocabulary), block.pairs().keys, slice(0)
         word_ranges, pair_ranges = key_ranges(words, shards), key_ranges(keys, shards)
-        keys >>= DROPPED_KEY_BITS
+        keys = short_keys(keys, shards)
         outbox = {}
         for shard in word_ranges.keys() | pair_ranges.keys():
             asked = words[word_ranges.get(shard, nothing)], keys[pair_ranges.get(shard, nothing)]
@@ -81,19 +82,21 @@ def _ask(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"shard": [number], "outbox": pa.array([outbox], pa.map_(pa.int64(), pa.binary()))})
 
 
-def _answer(samples: int, shard: int, own: list[Columns | None], inbox: Inbox) -> dict:
+def _answer(shards: int, samples: int, shard: int, own: list[Columns | None], inbox: Inbox) -> dict:
     """For each pair its count and further tables, and for each word its count and its figures in every sample."""
-    widths = 1, len(RepeatedPairs._fields), 4 + 3 * samples
+    widths = 1, len(RepeatedPairs._fields), len(Lexicon._fields)
     [singles], repeated, lexicon = (part or [np.zeros(0, np.int64)] * width for part, width in zip(own, widths))
-    pairs, (words, word_counts, _, _, *figures) = RepeatedPairs(*repeated), lexicon
-    keys = pair_keys(pairs.vocabulary[pairs.contexts], pairs.vocabulary[pairs.words]) >> DROPPED_KEY_BITS
+    pairs, lexicon = RepeatedPairs(*repeated), Lexicon(*lexicon)
+    by_word = lexicon.counts, *np.split(lexicon.samples, 3 * samples)
+    keys = short_keys(pair_keys(pairs.vocabulary[pairs.contexts], pairs.vocabulary[pairs.words]), shards)
+    singles = singles.astype(np.int64)
     places = np.searchsorted(singles, keys)
     keys = np.insert(singles, places, keys)
     counts = np.insert(np.ones_like(singles), places, pairs.counts)
     further_tables = np.insert(np.zeros_like(singles), places, pairs.further_tables)
     outbox = {
-        block: pack(*look_up(keys, asked_pairs, counts, further_tables), *look_up(words, asked, word_counts, *figures))
-        for block, (asked, asked_pairs) in inbox.items()
+        block: pack(*look_up(keys, asked_pairs, counts, further_tables), *look_up(lexicon.words, asked_words, *by_word))
+        for block, (asked_words, asked_pairs) in inbox.items()
     }
     return one_row(shard=shard, outbox=outbox)
 
@@ -101,6 +104,7 @@ def _answer(samples: int, shard: int, own: list[Columns | None], inbox: Inbox) -
 def _add_up(
     sampling: Sampling, words: int, tokens: int, parents: list[Occupancy], _: int, own: list[Columns], inbox: Inbox
 ) -> dict:
+    """The scores of a block's texts. The replies come in the order in which the block asked."""
     *parts, doc_ids, has_no_id = own[0]
     block = Block(*parts)
     pair_counts, further_tables, *by_word = gathered(inbox, 3 + 3 * len(parents))
@@ -117,13 +121,12 @@ def _add_up(
         restaurant = Occupancy(counts[pairs.contexts], own_tables[pairs.contexts])
         probability += sampling.contexts.predict(dish, restaurant, backed_off[pairs.words]) / len(parents)
 
-    by_code = np.argsort(pairs.contexts.astype(np.int64) * len(block.vocabulary) + pairs.words)
     by_token = np.zeros(len(block.tokens))
-    by_token[np.argsort(block.pair_codes())] = np.log10(probability)[by_code].repeat(pairs.counts[by_code])
+    by_token[pairs.places] = np.log10(probability).repeat(pairs.counts)
     return {
         "doc_id": pa.array(doc_ids, mask=has_no_id),
         "n_tokens": block.lengths,
         "n_known": block.sum_by_text((counts > 0)[block.tokens]),
-        "base_score": block.sum_by_text(np.log10((counts + 1) / (tokens + words + 1))[block.tokens]),
+        "base_score": block.sum_by_text(np.log10((counts + 1.0) / (tokens + words + 1))[block.tokens]),
         "score": block.sum_by_text(by_token),
     }

@@ -16,18 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from athlytics.llm.arrays import whole_text
 from athlytics.llm.frames import stage
-from athlytics.llm.parcels import OUTBOX, Columns, Inbox, address, deliver, gathered, one_row, pack
+from athlytics.llm.parcels import OUTBOX, Columns, Handler, Inbox, address, deliver, gathered, one_row, pack
 from athlytics.llm.seating import Occupancy, Prior, draw_dish_weights, draw_tables
-from athlytics.llm.word_pairs import blocks, pair_keys
+from athlytics.llm.word_pairs import blocks, pair_keys, short_keys
 from athlytics.scratch import discard
 
-# The finished model drops the low bits of a pair's key. With 10^12 pairs, one unseen pair in 36,000 then looks seen.
-DROPPED_KEY_BITS = 8
+SHARD = "shard bigint, state binary"
+PAIR_SHARD = f"{SHARD}, outbox {OUTBOX}"
+WORD_SHARD = f"{PAIR_SHARD}, words bigint, tokens bigint, customers bigint, tables bigint, weight double"
 TOTALS = ("words", "tokens", "customers", "tables", "weight")
 
 
@@ -57,13 +58,23 @@ class RepeatedPairs(NamedTuple):
     further_tables: np.ndarray
 
 
-class Seatings(NamedTuple):
-    """The stored shards of a model, and its totals.
+class Lexicon(NamedTuple):
+    """A shard's sorted words, their counts, and the numbers of different words after and before each.
 
-    `single_pairs` has sorted keys. `lexicon` has sorted words; their counts; the numbers of different words after and
-    before them; and for each sample the tables of their own restaurant, and their customers and tables in the parent.
+    `samples` has three rows for every sampled seating, flattened: the tables of each word's own restaurant, and its
+    customers and its tables in the parent.
     """
 
+    words: np.ndarray
+    counts: np.ndarray
+    followers: np.ndarray
+    predecessors: np.ndarray
+    samples: np.ndarray = np.zeros(0, np.int64)
+
+
+class Seatings(NamedTuple):
+    """A stored model: its shards of once-seen pair keys, `RepeatedPairs` and the `Lexicon`, and its totals."""
+
     single_pairs: DataFrame
     repeated_pairs: DataFrame
     lexicon: DataFrame
@@ -77,42 +88,44 @@ def sample_seatings(docs: DataFrame, sampling: Sampling) -> Seatings:
     texts = docs.select(whole_text().alias("text"))
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards = max(1, math.ceil(size / sampling.block_bytes))
-    counted = texts.mapInArrow(partial(_count_pairs, sampling, shards), f"outbox {OUTBOX}")
-    counted = counted.select(F.monotonically_increasing_id().alias("block"), "outbox")
-    pair_schema = f"shard bigint, state binary, outbox {OUTBOX}"
-    merge = partial(_merge_pairs, sampling, shards)
-    merged = stage(deliver(counted, [], merge, f"{pair_schema}, singles binary, census {OUTBOX}"), "pairs")
-    singles = stage(merged.select("shard", "singles"), "single-pairs")
-    lexicon = stage(deliver(merged.select("shard", "census"), [], _merge_words, "shard bigint, state binary"), "words")
-
-    word_schema = f"{pair_schema}, words bigint, tokens bigint, customers bigint, tables bigint, weight double"
-    pairs, parent_rate, parents = merged, sampling.parent.discount, []
-    for sweep in range(sampling.burn_in + sampling.samples):
-        lexicon = _replace(lexicon, pairs, partial(_reseat_parent, sampling, sweep, parent_rate), word_schema)
-        totals = _totals(lexicon)
+    singles, pairs, lexicon = _count(texts, sampling, shards)
+
+    # The first seating is a guess: a power of its count for each pair, and about one table a word in the parent.
+    sweeps, parent_rate, parents = sampling.burn_in + sampling.samples, sampling.parent.discount, []
+    for sweep in range(sweeps):
+        lexicon = _step(lexicon, pairs, partial(_reseat_parent, sampling, sweep, parent_rate), WORD_SHARD)
+        totals = lexicon.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS)).first()
         parents.append(Occupancy(totals.customers, totals.tables))
-        if len(parents) < sampling.burn_in + sampling.samples:
+        if sweep + 1 < sweeps:
+            # One more word stands for all unknown ones. It has no customers, so its weight is just the rate.
             reseat = partial(_reseat_contexts, sampling, sweep + 1, shards, totals.weight + parent_rate)
-            pairs = _replace(pairs, lexicon, reseat, pair_schema)
+            pairs = _step(pairs, lexicon, reseat, PAIR_SHARD)
             parent_rate = sampling.parent.opening_rate(totals.tables, sampling.random(sweep)) / (totals.words + 1)
     tables = (singles, pairs.select("shard", "state"), lexicon.select("shard", "state"))
     return Seatings(*tables, shards, totals.words, totals.tokens, parents[sampling.burn_in :])
 
 
-def _replace(shards: DataFrame, senders: DataFrame, step: partial, schema: str) -> DataFrame:
-    stepped = deliver(senders.select("shard", "outbox"), [shards.select("shard", "state")], step, schema)
-    stored = stage(stepped, "seating")
-    discard(shards)
-    return stored
+def _count(texts: DataFrame, sampling: Sampling, shards: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored shards of the pairs seen once, of the repeated pairs in their first seating, and of the words."""
+    counted = texts.mapInArrow(partial(_count_pairs, sampling, shards), f"outbox {OUTBOX}")
+    counted = counted.select(F.monotonically_increasing_id().alias("block"), "outbox")
+    merge = partial(_merge_pairs, sampling, shards)
+    pairs = stage(deliver(counted, [], merge, f"{PAIR_SHARD}, singles binary, census {OUTBOX}"), "pairs")
+    lexicon = stage(deliver(pairs.select("shard", "census"), [], _merge_words, SHARD), "words")
+    return stage(pairs.select("shard", "singles"), "single-pairs"), pairs, lexicon
 
 
-def _totals(lexicon: DataFrame) -> Row:
-    return lexicon.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS)).first()
+def _step(shards: DataFrame, senders: DataFrame, reseat: Handler, schema: str) -> DataFrame:
+    """Replace stored shards by what they become on hearing from the other kind."""
+    reseated = deliver(senders.select("shard", "outbox"), [shards.select("shard", "state")], reseat, schema)
+    stored = stage(reseated, "seating")
+    discard(shards)
+    return stored
 
 
 def _count_pairs(sampling: Sampling, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, block in blocks(batches, sampling.block_bytes):
-        keys, contexts, words, counts = block.pairs()
+        keys, contexts, words, counts, _ = block.pairs()
         outbox = address(keys, shards, block.vocabulary[contexts], block.vocabulary[words], counts)
         yield pa.record_batch({"outbox": pa.array([outbox], pa.map_(pa.int64(), pa.binary()))})
 
@@ -133,32 +146,39 @@ def _merge_pairs(sampling: Sampling, shards: int, shard: int, _: list, inbox: In
     vocabulary, places = _vocabulary(ends[:, repeats])
     pairs = RepeatedPairs(vocabulary, *places, counts[repeats], np.zeros_like(counts[repeats]))
     first_seating = np.ceil(pairs.counts**sampling.contexts.discount).astype(np.int64)
-    singles = pack(keys[~repeats] >> DROPPED_KEY_BITS)
+    singles = pack(short_keys(keys[~repeats], shards))
     return _report_tables(sampling, 0, shards, shard, pairs, first_seating) | one_row(singles=singles, census=census)
 
 
 def _merge_words(shard: int, _: list, inbox: Inbox) -> dict:
     words, *figures = gathered(inbox, 4)
     distinct, word_of = np.unique(words, return_inverse=True)
-    return one_row(shard=shard, state=pack(distinct, *(_sums(word_of, figure, len(distinct)) for figure in figures)))
+    lexicon = Lexicon(distinct, *(_sums(word_of, figure, len(distinct)) for figure in figures))
+    return one_row(shard=shard, state=pack(*lexicon))
 
 
 def _reseat_parent(sampling: Sampling, sweep: int, rate: float, shard: int, own: list[Columns], inbox: Inbox) -> dict:
-    [lexicon], random, prior = own, sampling.random(sweep, 1, shard), sampling.parent
-    words, counts, own_tables, customers = (column.copy() for column in lexicon[:4])
-    places = {sender: np.searchsorted(words, parcel[0]) for sender, parcel in inbox.items()}
+    lexicon, random, prior = Lexicon(*own[0]), sampling.random(sweep, 1, shard), sampling.parent
+    # Every different pair has one table. The pair shards report only the further ones.
+    own_tables, customers = lexicon.followers.astype(np.int64), lexicon.predecessors.astype(np.int64)
+    places = {sender: np.searchsorted(lexicon.words, words) for sender, (words, _, _) in inbox.items()}
     for sender, (_, in_restaurant, for_dish) in inbox.items():
         own_tables[places[sender]] += in_restaurant
         customers[places[sender]] += for_dish
-    dishes = Occupancy(customers, draw_tables(customers, np.full(len(words), rate), prior.discount, random))
+    dishes = Occupancy(customers, draw_tables(customers, np.full(len(customers), rate), prior.discount, random))
     weights = draw_dish_weights(dishes, rate, prior.discount, random).astype(np.float32)
     opening_rates = sampling.contexts.opening_rate(own_tables, random).astype(np.float32)
-    sample = [own_tables, *dishes] if sweep >= sampling.burn_in else []
+    if sweep >= sampling.burn_in:
+        lexicon = lexicon._replace(samples=np.concatenate([lexicon.samples, own_tables, *dishes]))
     return one_row(
         shard=shard,
-        state=pack(*lexicon, *sample),
+        state=pack(*lexicon),
         outbox={sender: pack(opening_rates[asked], weights[asked]) for sender, asked in places.items()},
-        **dict(zip(TOTALS, (len(words), counts.sum(), customers.sum(), dishes.tables.sum(), float(weights.sum())))),
+        words=len(lexicon.words),
+        tokens=lexicon.counts.sum(),
+        customers=customers.sum(),
+        tables=dishes.tables.sum(),
+        weight=float(weights.sum()),
     )
 
 
@@ -175,7 +195,7 @@ def _report_tables(
     sampling: Sampling, sweep: int, shards: int, shard: int, pairs: RepeatedPairs, tables: np.ndarray
 ) -> dict:
     if sweep >= sampling.burn_in:
-        pairs = pairs._replace(further_tables=pairs.further_tables + tables - 1)
+        pairs = pairs._replace(further_tables=tables - 1 + pairs.further_tables)
     by_word = (_sums(side, tables - 1, len(pairs.vocabulary)) for side in (pairs.contexts, pairs.words))
     outbox = address(pairs.vocabulary, shards, pairs.vocabulary, *by_word)
     return one_row(shard=shard, state=pack(*pairs), outbox=outbox)

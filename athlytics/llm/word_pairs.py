@@ -18,15 +18,21 @@ from athlytics.llm.parcels import MAX_KEY
 from athlytics.llm.words import split_words
 
 END_FINGERPRINT = 0
+# With a million pairs in a shard, about one unseen pair in two million is taken for a seen one.
+KEY_BITS_IN_SHARD = 41
 
 
 class Pairs(NamedTuple):
-    """Distinct pairs of tokens, sorted by their hash `keys`: their places in a vocabulary, and how often they occur."""
+    """Pairs of tokens by the leading bits of their hash `keys`: their places in a vocabulary, and their counts.
+
+    `places` lists where in the block each pair ends, pair after pair.
+    """
 
     keys: np.ndarray
     contexts: np.ndarray
     words: np.ndarray
     counts: np.ndarray
+    places: np.ndarray
 
 
 class Block(NamedTuple):
@@ -36,16 +42,15 @@ class Block(NamedTuple):
     tokens: np.ndarray
     lengths: np.ndarray
 
-    def pair_codes(self) -> np.ndarray:
-        """A number for each token together with the one before. The block's last end token precedes its first word."""
-        return np.roll(self.tokens, 1) * len(self.vocabulary) + self.tokens
-
     def pairs(self) -> Pairs:
-        codes, counts = np.unique(self.pair_codes(), return_counts=True)
-        contexts, words = np.divmod(codes, len(self.vocabulary))
-        keys = pair_keys(self.vocabulary[contexts], self.vocabulary[words])
-        order = np.argsort(keys)
-        return Pairs(keys[order], *(column.astype(np.int32)[order] for column in (contexts, words, counts)))
+        """One plain sort, of keys with their places in the low bits. At worst that lists a pair more than once."""
+        # The block's last end token precedes its first word.
+        contexts, low_bits = np.roll(self.tokens, 1), (1 << len(self.tokens).bit_length()) - 1
+        keys = pair_keys(self.vocabulary[contexts], self.vocabulary[self.tokens])
+        places = (np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(keys[places], prepend=-1))
+        counts, examples = np.diff(firsts, append=len(keys)).astype(np.int32), places[firsts]
+        return Pairs(keys[examples], contexts[examples], self.tokens[examples], counts, places)
 
     def sum_by_text(self, by_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(by_token, offsets_of(self.lengths)[:-1])
@@ -55,23 +60,40 @@ def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scrambled(scrambled(contexts + 1) + words) & MAX_KEY
 
 
+def short_keys(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Pair keys as a finished model keeps them."""
+    return keys >> max(0, MAX_KEY.bit_length() - shards.bit_length() - KEY_BITS_IN_SHARD)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[pa.Table, Block]]:
     """Regroup rows into blocks of about `block_bytes` of `text`. Each comes with the rows' other columns."""
-    held, size = [], 0
+    rows, parts, size = [], [], 0
     for batch in batches:
-        start = 0
+        others = batch.drop_columns("text")
         for texts in slices(batch["text"], block_bytes // 8 + 1):
-            held.append(batch.slice(start, len(texts)))
-            start, size = start + len(texts), size + texts.nbytes
+            rows.append(others[: len(texts)])
+            parts.append(_tokenize(texts))
+            others, size = others[len(texts) :], size + texts.nbytes
             if size >= block_bytes:
-                yield _tokenize(pa.Table.from_batches(held))
-                held, size = [], 0
-    if held:
-        yield _tokenize(pa.Table.from_batches(held))
-
-
-def _tokenize(rows: pa.Table) -> tuple[pa.Table, Block]:
-    words = split_words(pc.ascii_lower(rows["text"].combine_chunks()))
-    tokens = np.insert(words.ids + 1, np.cumsum(words.counts), 0)
-    vocabulary = np.append(END_FINGERPRINT, words.fingerprints() & MAX_KEY)
-    return rows.drop_columns("text"), Block(vocabulary, tokens, words.counts + 1)
+                yield pa.Table.from_batches(rows), _joined(parts)
+                rows, parts, size = [], [], 0
+    if rows:
+        yield pa.Table.from_batches(rows), _joined(parts)
+
+
+def _tokenize(texts: pa.Array) -> Block:
+    words = split_words(pc.ascii_lower(texts))
+    tokens = np.insert(words.ids + 1, np.cumsum(words.counts), 0).astype(np.int32)
+    return Block(np.append(END_FINGERPRINT, words.fingerprints() & MAX_KEY), tokens, words.counts + 1)
+
+
+def _joined(parts: list[Block]) -> Block:
+    """One block whose vocabulary has the frequent words first, because small numbers compress well."""
+    vocabulary, places = np.unique(np.concatenate([part.vocabulary for part in parts]), return_inverse=True)
+    frequencies = np.concatenate([np.bincount(part.tokens, minlength=len(part.vocabulary)) for part in parts])
+    order = np.argsort(-np.bincount(places, frequencies), kind="stable")
+    ranks = np.zeros(len(order), np.int32)
+    ranks[order] = np.arange(len(order))
+    renumbering = np.split(ranks[places], np.cumsum([len(part.vocabulary) for part in parts]))
+    tokens = np.concatenate([numbers[part.tokens] for numbers, part in zip(renumbering, parts)])
+    return Block(vocabulary[order], tokens, np.concatenate([part.lengths for part in parts]))

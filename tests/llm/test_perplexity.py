@@ -38,7 +38,7 @@ def log_stirling(customers, discount):
 
 
 def test_parcels_keep_every_kind_of_column():
-    columns = [np.array(values) for values in ([3, 70_000], [-(2**63), 5, 2**63 - 1], [2**62, 1], [0.5, -2.0], [True], [])]
+    columns = list(map(np.array, ([127], [3, 128], [2**31], [-(2**63), 2**63 - 1], [2**62, 1], [0.5, -2], [True], [])))
     assert [column.tolist() for column in unpack(pack(*columns))] == [column.tolist() for column in columns]
 
 
@@ -93,12 +93,14 @@ def test_without_a_repeated_pair_the_seating_is_forced_and_the_score_known(spark
         return (0.5 * ((context, word) in pairs) + (1.0 + 0.5 * customers) * in_parent) / (1.0 + customers)
 
     expected = [sum(math.log10(probability(*pair)) for pair in pairwise([END, *tokens_of(text)])) for text in texts]
-    scores = PitmanYorModel.fit(documents(spark, enumerate(training)), sampling).score(documents(spark, enumerate(texts)))
-    assert_same_rows(scores.select("doc_id", "score"), enumerate(expected))
+    model = PitmanYorModel.fit(documents(spark, enumerate(training)), sampling)
+    assert_same_rows(model.score(documents(spark, enumerate(texts))).select("doc_id", "score"), enumerate(expected))
 
 
 def test_many_shards_and_blocks_give_a_distribution_whatever_the_partitioning(spark):
-    rows = [(seed, " ".join(np.random.default_rng(seed).choice(["a", "a", "b"], seed % 2 + (seed % 50 == 0) * 2))) for seed in range(900)]
+    # Texts are so short that nearly all probability lies on those of up to five words.
+    lengths, random = [number % 2 + 2 * (number % 50 == 0) for number in range(900)], np.random.default_rng(0)
+    rows = list(enumerate(" ".join(random.choice(["a", "a", "b"], length)) for length in lengths))
     sampling = Sampling(Prior(0.5, 1.0), Prior(0.5, 1.0), burn_in=1, samples=2, block_bytes=100)
     every_text = [" ".join(words) for length in range(6) for words in product(["a", "b", "unknown"], repeat=length)]
     scored = documents(spark, enumerate(every_text))
