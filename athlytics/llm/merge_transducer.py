@@ -12,37 +12,28 @@ All states together are too many, so each is compiled when a text first reaches
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import accumulate
-from operator import attrgetter, getitem
 
 import numpy as np
 
 from athlytics.llm.bpe_vocabulary import LEFT, RIGHT, Vocabulary
 
-# No UTF-8 text has this byte. It leads back to the start, and emits nothing.
-PIECE_END = 0xFF
-MAX_STATES = 200_000
-ID_BITS = 32
+# Each state takes a kilobyte of the transition table. When it is full, all states are forgotten.
+MAX_STATES = 2**17
+# Fewer pieces than this are walked one by one, because a step for all of them at once would cost more.
+MIN_LOCK_STEP = 32
 
 # The bytes read of a token under way; a bit for each token with that beginning, in sorted order, that it may still
 # become; and the count of tokens before it, less the count so far.
 Candidate = tuple[bytes, int, int]
-
-
-class Arc(dict):
-    """A transition: its `label` (emitted count, then id of the last token), and the next arc for each byte."""
-
-    __slots__ = ("label", "machine", "state")
-
-    def __missing__(self, byte: int) -> Arc:
-        self[byte] = arc = self.machine.compile_arc(self.state, byte)
-        return arc
+# The count that every transition into the state emits, the last token, and the tokens under way.
+State = tuple[int, bytes, tuple[Candidate, ...]]
+START: State = (0, b"", ())
 
 
 class MergeTransducer:
     def __init__(self, vocabulary: Vocabulary, max_states: int = MAX_STATES) -> None:
         self.vocabulary, self.max_states = vocabulary, max_states
-        self.arcs: dict[tuple, Arc] = {}
+        self._forget()
         # The tokens with each beginning, as the first one's place in sorted order and their number.
         self.ranges: dict[bytes, tuple[int, int]] = {}
         # For each token: the longer ones that grew from it to the right, as their place and the rank that took it.
@@ -58,15 +49,56 @@ class MergeTransducer:
         for left, right, rank in vocabulary.merges.values():
             self.partners[left, right[:1]].append((right, rank))
 
-    def run(self, pieces: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """For each byte of pieces that end in `PIECE_END`: the emitted count, and the last token up to there."""
-        path = accumulate(pieces, getitem, initial=self._arc(0, b"", ()))
-        labels = np.fromiter(map(attrgetter("label"), path), np.int64, len(pieces) + 1)[1:]
-        return labels >> ID_BITS, labels & (2**ID_BITS - 1)
-
-    def compile_arc(self, state: tuple[int, bytes, tuple[Candidate, ...]], byte: int) -> Arc:
-        if byte == PIECE_END:
-            return self._arc(0, b"", ())
+    def run(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte of the pieces between the offsets: the emitted count, and the id of the last token so far."""
+        labels, lanes = np.zeros((2, len(data)), np.int32), self.max_states // 8
+        for first in range(0, len(offsets) - 1, lanes):
+            places, ends = offsets[:-1][first : first + lanes], offsets[1:][first : first + lanes]
+            states = np.zeros(len(places), np.int32)
+            while len(places) >= MIN_LOCK_STEP:
+                states = self._step(states, data[places])
+                labels[:, places], goes_on = self.labels[:, states], places + 1 < ends
+                states, places, ends = states[goes_on], places[goes_on] + 1, ends[goes_on]
+            for state, place, end in zip([self.states[number] for number in states], places, ends):
+                self._walk(state, data[place:end], labels[:, place:end])
+        return labels[0], labels[1]
+
+    def _step(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
+        """The states after one more byte. No transition leads to the start, so 0 marks those not compiled yet."""
+        if len(self.states) + len(states) > self.max_states:
+            live = [self.states[number] for number in states]
+            self._forget()
+            states = np.array(list(map(self._number, live)), np.int32)
+        cells = states << 8 | read
+        for cell in np.unique(cells[self.targets[cells] == 0]).tolist():
+            self._compile(cell)
+        return self.targets[cells]
+
+    def _walk(self, state: State, data: np.ndarray, labels: np.ndarray) -> None:
+        stride = self.max_states // 8
+        for first in range(0, len(data), stride):
+            if len(self.states) + stride >= self.max_states:
+                self._forget()
+            path = [self._number(state)]
+            for byte in data[first : first + stride].tolist():
+                path.append(self.targets.item(path[-1] << 8 | byte) or self._compile(path[-1] << 8 | byte))
+            labels[:, first : first + stride], state = self.labels[:, path[1:]], self.states[path[-1]]
+
+    def _forget(self) -> None:
+        self.states, self.numbers = [START], {START: 0}
+        self.targets, self.labels = np.zeros(self.max_states << 8, np.int32), np.zeros((2, self.max_states), np.int32)
+
+    def _number(self, state: State) -> int:
+        if (number := self.numbers.setdefault(state, len(self.states))) == len(self.states):
+            self.states.append(state)
+            self.labels[:, number] = state[0], self.vocabulary.ids[state[1]]
+        return number
+
+    def _compile(self, cell: int) -> int:
+        self.targets[cell] = target = self._number(self._successor(self.states[cell >> 8], cell & 0xFF))
+        return target
+
+    def _successor(self, state: State, byte: int) -> State:
         _, last, candidates = state
         read = bytes([byte])
         grown = [(read, self._followers(last, read), 0)]
@@ -77,21 +109,11 @@ class MergeTransducer:
         # A token sorts first among those that begin with it. Exactly one candidate may end here.
         [(ended, emitted)] = [(begun, before + 1) for begun, tokens, before in grown if self._may_end(begun, tokens)]
         open_ones = ((begun, tokens - (begun is ended), before - emitted) for begun, tokens, before in grown)
-        return self._arc(emitted, ended, tuple(candidate for candidate in open_ones if candidate[1]))
+        return emitted, ended, tuple(candidate for candidate in open_ones if candidate[1])
 
     def _may_end(self, begun: bytes, tokens: int) -> bool:
         return tokens & 1 and begun in self.vocabulary.ids
 
-    def _arc(self, emitted: int, last: bytes, candidates: tuple[Candidate, ...]) -> Arc:
-        state = emitted, last, candidates
-        if (arc := self.arcs.get(state)) is None:
-            if len(self.arcs) >= self.max_states:
-                while self.arcs:
-                    self.arcs.popitem()[1].clear()
-            self.arcs[state] = arc = Arc()
-            arc.label, arc.machine, arc.state = emitted << ID_BITS | self.vocabulary.ids.get(last, 0), self, state
-        return arc
-
     def _followers(self, token: bytes, byte: bytes) -> int:
         """The bits of the tokens that begin with `byte` and may follow `token`."""
         first, size = self.ranges[byte]

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 
 from athlytics.llm.arrays import cut_bytes, lists, map_texts, offsets_of, records
 from athlytics.llm.frames import stage, unused_name
-from athlytics.llm.tokens import TOKENIZER_SLICE_BYTES, shared_tokenizer
+from athlytics.llm.tokens import shared_tokenizer
 from athlytics.operators.kernels import add_columns, expand_ranges
 
 SEQUENCE_LENGTH = 2048
@@ -53,8 +53,7 @@ def cut_into_pieces(
         return lists(offsets_of(pieces), fields)
 
     schema = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-    pieces = map_texts("text", cut, schema, TOKENIZER_SLICE_BYTES)
-    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
+    return docs.select("doc_id", map_texts("text", cut, schema).alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:

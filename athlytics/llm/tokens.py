@@ -32,19 +32,16 @@ from athlytics.llm.arrays import (
     whole_text,
 )
 from athlytics.llm.bpe_vocabulary import Vocabulary, default_tokenizer_file, read_vocabulary
-from athlytics.llm.merge_transducer import PIECE_END, MergeTransducer
+from athlytics.llm.merge_transducer import MergeTransducer
 from athlytics.llm.split_transducer import RESTART, compile_splitter, kind_of
 from athlytics.operators.kernels import expand_ranges
 
-# The longer a slice, the more of its pieces are repeats that cost nothing.
-TOKENIZER_SLICE_BYTES = 4 * 2**20
-
 
 class _Pieces(NamedTuple):
     """Each piece as its number among the distinct ones, and where the pieces of each text start.
 
     Of the distinct pieces: their token counts, their ids if they are special or else -1, and the last token at each
-    of their bytes, with the offsets of those bytes.
+    of their bytes.
     """
 
     numbers: np.ndarray
@@ -52,7 +49,6 @@ class _Pieces(NamedTuple):
     counts: np.ndarray
     special_ids: np.ndarray
     last_tokens: np.ndarray
-    byte_offsets: np.ndarray
 
 
 class CompiledTokenizer:
@@ -61,7 +57,7 @@ class CompiledTokenizer:
         self.specials = pa.array(vocabulary.special_ids, pa.binary())
         self.special_ids = np.array([*vocabulary.special_ids.values(), -1])
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self.special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or bytes([PIECE_END]))
+        self.special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self.token_lengths = np.zeros(max(vocabulary.ids.values()) + 1, np.int64)
         self.token_lengths[list(vocabulary.ids.values())] = list(map(len, vocabulary.ids))
 
@@ -73,16 +69,12 @@ class CompiledTokenizer:
         """The token ids of all texts in a row, and how many each text has."""
         pieces = self._transduce(texts)
         # A piece's last token is final, and so is the last token of what comes before that.
-        lengths = self.token_lengths[pieces.last_tokens]
-        piece_ends = pieces.byte_offsets[1:] - 1
-        lengths[piece_ends] = 1
-        steps, is_end, place = lengths.tolist(), bytearray(len(lengths)), len(lengths) - 1
+        lengths = self.token_lengths[pieces.last_tokens].tolist()
+        ends_token, place = bytearray(len(lengths)), len(lengths) - 1
         while place >= 0:
-            is_end[place] = True
-            place -= steps[place]
-        ends_token = np.frombuffer(is_end, bool)
-        ends_token[piece_ends] = False
-        ids, firsts = pieces.last_tokens[ends_token].astype(np.uint32), offsets_of(pieces.counts)[:-1]
+            ends_token[place] = True
+            place -= lengths[place]
+        ids, firsts = pieces.last_tokens[np.frombuffer(ends_token, bool)], offsets_of(pieces.counts)[:-1]
         ids[firsts] = np.where(pieces.special_ids >= 0, pieces.special_ids, ids[firsts])
 
         counts = pieces.counts[pieces.numbers]
@@ -95,12 +87,10 @@ class CompiledTokenizer:
         special = pc.index_in(distinct, self.specials)
         # Any single byte is one token, and so holds the place of a special one.
         spellings, offsets = joined_bytes(pc.if_else(special.is_valid(), b" ", distinct))
-        closed = np.insert(np.frombuffer(spellings, np.uint8), offsets[1:], PIECE_END)
-        emitted, last_tokens = self.merger.run(closed.tobytes())
-        offsets = offsets + np.arange(len(offsets))
+        emitted, last_tokens = self.merger.run(np.frombuffer(spellings, np.uint8), offsets)
         special_ids = self.special_ids[special.fill_null(-1).to_numpy()]
         first_pieces = np.searchsorted(piece_offsets, text_offsets)
-        return _Pieces(numbers, first_pieces, range_sums(emitted, offsets), special_ids, last_tokens, offsets)
+        return _Pieces(numbers, first_pieces, range_sums(emitted, offsets), special_ids, last_tokens)
 
     def _split(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
         """The offsets at which pieces start and the last one ends. One more character stands for that end."""
@@ -128,5 +118,5 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path | None = None) -> D
     gives no rows.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
-    tokens = map_texts("text", lambda texts: pa.array(tokenizer().count(texts)), "bigint", TOKENIZER_SLICE_BYTES)
+    tokens = map_texts("text", lambda texts: pa.array(tokenizer().count(texts)), "bigint")
     return docs.select("doc_id", F.octet_length(whole_text()).cast("bigint").alias("n_bytes"), tokens.alias("n_tokens"))

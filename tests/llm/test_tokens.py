@@ -15,7 +15,7 @@ from athlytics.llm.queries import token_counts
 from athlytics.llm.tokens import CompiledTokenizer, count_tokens
 from tests.comparing import assert_same_rows
 
-FRAGMENTS = [*" \n\t'srvelLd1²!=-é漢😀 \x85\x1c\x00́", "  ", " the", "aaa", "<|endoftext|>", "<|", "|>"]
+FRAGMENTS = [*" \n\t'srvelLd1²!=-é漢😀\u00a0\x85\x1c\x00\u0301", "  ", " the", "aaa", "<|endoftext|>", "<|", "|>"]
 
 
 @pytest.fixture(scope="module")
@@ -59,9 +59,11 @@ def test_runs_and_joins_of_the_vocabulary_s_own_tokens(compiled, library):
 def test_forgetting_compiled_states_changes_nothing(library):
     vocabulary = read_vocabulary(default_tokenizer_file())
     forgetful = CompiledTokenizer(vocabulary)
-    forgetful.merger = MergeTransducer(vocabulary, max_states=20)
-    assert_same_tokens(forgetful, library, ["Unbelievably, the internationalisation isn't finished. " * 3])
-    assert len(forgetful.merger.arcs) <= 20
+    words = library.decode(random.Random(1).choices(range(50_256), k=2000))
+    for max_states in (20, 400):
+        forgetful.merger = MergeTransducer(vocabulary, max_states)
+        assert_same_tokens(forgetful, library, [words, "".join(filter(str.isalpha, words))])
+        assert len(forgetful.merger.states) <= max_states
 
 
 def test_merges_that_can_never_happen_are_left_out(tmp_path):
