@@ -46,7 +46,7 @@ ODD_ROWS = (
     (3, " \t\r\n\v\f", "xx", None),
     (4, "one", None, "web"),
     (5, "ONE", "xx", "books"),
-    (6, "no break \x1c \x00 İß 😀 é <|endoftext|>", "yy", "Web"),
+    (6, "no\u00a0break \x1c \x00 İß 😀 e\u0301 <|endoftext|>", "yy", "Web"),
     (7, prose(7, 40), "xx", "web"),
     (7, prose(7, 40), "xx", "web"),
     (7, prose(8, 40), "xx", "web"),

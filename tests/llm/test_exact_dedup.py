@@ -5,9 +5,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from athlytics.definitions import sql_definition
 from athlytics.llm.exact_dedup import drop_copies, heavy_winners, label_copies
 from athlytics.llm.queries import exact_duplicates
-from athlytics.definitions import sql_definition
 from tests.comparing import assert_same_rows, connect
 from tests.llm.corpus import CLASHING_NAMES, documents
 
@@ -34,7 +34,7 @@ def test_the_result_is_the_same_whichever_digests_count_as_heavy(spark, heavy_hi
 
 def test_a_few_counters_find_the_frequent_digests_among_many(spark):
     digest = F.when(F.col("id") % 3 == 1, "third").when(F.col("id") % 6 == 2, "sixth").otherwise(F.hex("id"))
-    digests = spark.range(30_000).select(F.col("id").alias("doc_id"), F.col("id").alias("row_no"), digest.alias("digest"))
+    digests = spark.range(30_000).select("id", "id", digest).toDF("doc_id", "row_no", "digest")
     winners = heavy_winners(digests, heavy_hitters=8).select("digest", "winner.doc_id", "group_size")
     assert_same_rows(winners, [("third", 1, 10_000), ("sixth", 2, 5000)])
 

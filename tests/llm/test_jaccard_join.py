@@ -68,7 +68,12 @@ def test_groups_equal_those_of_all_pairs(spark, small_slices, similarity, tiling
 
 def test_a_crowd_of_near_copies_costs_work_in_proportion(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda tiles, *rest: verified.append(tiles.count()) or verify(tiles, *rest))
+
+    def counting(tiles, *arguments):
+        verified.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
     rows = [(number, f"{prose(0, 100)} page{number}") for number in range(3000)]
     groups = similar_groups(documents(spark, rows), tiling=Tiling(sets=50))
     assert groups.select("component_id").distinct().collect() == [(0,)]

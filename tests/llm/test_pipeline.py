@@ -21,14 +21,14 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_tables):
     assert all(rows.dtypes == docs.dtypes for rows in kept)
     good, distinct, unlike, mixed = (rows.collect() for rows in kept)
 
-    good_ids = {row.doc_id for row in good}
-    judged = Counter((row.quality, row.doc_id in good_ids) for row in read_corpus(spark, sample_tables, "labels").collect())
+    good_ids, labelled = {row.doc_id for row in good}, read_corpus(spark, sample_tables, "labels").collect()
+    judged = Counter((row.quality, row.doc_id in good_ids) for row in labelled)
     assert judged[0, True] == 0 and judged[1, False] < 0.1 * judged[1, True]
-    assert sorted(row.doc_id for row in distinct) == sorted({row[1] for row in labels(good)})
-    assert sorted(row.doc_id for row in unlike) == sorted({row[2] for row in labels_by_all_pairs(distinct, Similarity())})
+    assert_same_rows([row[:1] for row in distinct], {row[1:2] for row in labels(good)})
+    assert_same_rows([row[:1] for row in unlike], {row[2:] for row in labels_by_all_pairs(distinct, Similarity())})
     assert set(mixed) < set(unlike) < set(distinct) < set(good) and set(Counter(mixed).values()) == {1, 2}
     assert_packs(packed, mixed)
-    assert_same_rows(corpus_pipeline.run(spark, sample_tables).drop("sequence_id", "offset"), [row[:5] for row in packed.collect()])
+    assert_packs(corpus_pipeline.run(spark, sample_tables), mixed)
 
 
 def test_odd_rows(spark, sample_tables, odd_docs, odd_rows):

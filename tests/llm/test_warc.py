@@ -19,16 +19,18 @@ REPORTED = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers
 def expected_records(pages, min_revisit_bytes=0):
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        original = max((page[0] for page in pages if (page[2] or "") == (html or "") and page[0] is not None), default=None)
-        kind = ("revisit", original) if page_id != original and len(payload) >= min_revisit_bytes else ("response", None)
+        ids = [page[0] for page in pages if (page[2] or "") == (html or "") and page[0] is not None]
+        is_revisit = page_id != max(ids, default=None) and len(payload) >= min_revisit_bytes
+        kind = ("revisit", max(ids)) if is_revisit else ("response", None)
         yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
 
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("crawl") / "with space 100%"
-    pages = [(number, f"https://example.org/{number}", f"<html><p>{prose(number % 250, 80)}</p></html>") for number in range(300)]
-    manifest = write_archives(spark.createDataFrame(pages, PAGES).coalesce(1), str(folder), datetime(2026, 1, 2, tzinfo=UTC))
+    rows = [(no, f"https://example.org/{no}", f"<html><p>{prose(no % 250, 80)}</p></html>") for no in range(300)]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(1)
+    manifest = write_archives(pages, str(folder), datetime(2026, 1, 2, tzinfo=UTC))
     [file] = folder.iterdir()
     assert manifest.select("records", "bytes").collect() == [(300, file.stat().st_size)]
     return file
@@ -37,7 +39,8 @@ def archive(spark, tmp_path_factory):
 def test_a_file_is_a_dictionary_frame_and_then_one_frame_per_record(archive):
     data = archive.read_bytes()
     magic, size = struct.unpack("<II", data[:8])
-    dictionary, rest, records = zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + size])), data[8 + size :], []
+    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + size]))
+    rest, records = data[8 + size :], []
     assert magic == 0x184D2A5D and dictionary.dict_id()
     while rest:
         assert zstandard.get_frame_parameters(rest).dict_id == dictionary.dict_id()
