@@ -80,9 +80,7 @@ def _label_rows(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> Data
         suspects = stage(_suspects(outlined), "suspects")
     discard(outlined)
     sets = _with_texts(docs, suspects)
-    components = _link(_merge_overlapping(_canopies(sets, similarity)), sets, similarity, tiling)
-    placed = sets.drop("text").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = stage(placed, "components")
+    placed = _link(_merge_overlapping(_canopies(sets, similarity)), sets, similarity, tiling)
     least_ids = placed.groupBy("component").agg(F.min("doc_id").alias("least_id"))
     labels = salted_join(placed, least_ids, "component", spread_by="node").select("digest", "component", "least_id")
     return salted_join(rows, labels, "digest", spread_by="node", how="left")
@@ -184,25 +182,31 @@ def _merge_overlapping(members: DataFrame) -> DataFrame:
 
 
 def _link(members: DataFrame, sets: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
-    """The `component` of each `node` that is similar to another."""
+    """The sets, without their texts, and the `component` of each."""
     by_load = F.greatest(F.count("*") / tiling.sets, F.sum("size") / tiling.shingles)
     tile_counts = members.groupBy("canopy").agg(F.ceil(F.least(by_load, F.count("*") / 2)).alias("tiles"))
     members = stage(salted_join(members, tile_counts, "canopy", spread_by="node"), "members")
 
     # A crowded canopy is dealt out twice, so that the links of the second deal tie the tiles of the first together.
     deals = members.withColumn("row", F.explode(F.sequence(F.lit(1), F.least("tiles", F.lit(2)))))
-    components = connected_components(_verify(deals.withColumn("column", _lane("tiles", "row")), sets, similarity))
+    deals = deals.withColumns({"column": _lane("tiles", "row"), "component": F.col("node")})
+    placed = _unite(sets.drop("text").withColumn("component", F.col("node")), _verify(deals, sets, similarity))
     crowded = members.where(F.col("tiles") > 1)
     if crowded.isEmpty():
-        return components
-    links = _verify(_stragglers_against_all(crowded, components), sets, similarity)
-    return connected_components(links.union(components.select("node", "component")))
+        return placed
+    crowds = stage(crowded.join(placed.select("node", "component"), "node"), "crowds")
+    return _unite(placed, _verify(_stragglers_against_all(crowds), sets, similarity))
 
 
-def _stragglers_against_all(members: DataFrame, components: DataFrame) -> DataFrame:
+def _unite(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one name to all components that the links join."""
+    united = connected_components(links).toDF("component", "into")
+    renamed = salted_join(placed, united, "component", spread_by="node", how="left")
+    return stage(renamed.withColumn("component", F.coalesce("into", "component")).drop("into"), "components")
+
+
+def _stragglers_against_all(placed: DataFrame) -> DataFrame:
     """Tiles in which every two sets of a canopy meet, unless both are in its largest component already."""
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = stage(placed, "crowds")
     parts = placed.groupBy("canopy", "tiles", "component").count()
     straggling_share = 1 - F.max("count") / F.sum("count")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
@@ -213,8 +217,8 @@ def _stragglers_against_all(members: DataFrame, components: DataFrame) -> DataFr
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     stragglers = unsettled.where(F.col("component") != F.col("largest"))
-    across = stragglers.select("canopy", "node", _lane("rows").alias("row"), every("tiles").alias("column"))
-    down = unsettled.select("canopy", "node", every("rows").alias("row"), _lane("tiles", "canopy").alias("column"))
+    across = stragglers.select("*", _lane("rows").alias("row"), every("tiles").alias("column"))
+    down = unsettled.select("*", every("rows").alias("row"), _lane("tiles", "canopy").alias("column"))
     return across.unionByName(down)
 
 
@@ -223,13 +227,13 @@ def _lane(count: str, *salt: str) -> Column:
 
 
 def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (`left`, `right`) from the least set to the others of each group in a tile (`canopy`, `row`, `column`)."""
+    """Links (`left`, `right`) from the least component to the others in each group of similar sets of a tile."""
 
     def span(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        nodes = tile["node"].to_numpy()
-        firsts = nodes[first_linked(tile["text"].combine_chunks(), similarity)]
-        return pa.table({"left": firsts[firsts != nodes], "right": nodes[firsts != nodes]})
+        tile = tile.sort_by("component")
+        own = tile["component"].to_numpy()
+        least = own[first_linked(tile["text"].combine_chunks(), similarity)]
+        return pa.table({"left": least[least != own], "right": own[least != own]})
 
-    with_texts = tiles.select("canopy", "row", "column", "node").join(sets.select("node", "text"), "node")
+    with_texts = tiles.select("canopy", "row", "column", "node", "component").join(sets.select("node", "text"), "node")
     return with_texts.groupBy("canopy", "row", "column").applyInArrow(span, "left bigint, right bigint")
