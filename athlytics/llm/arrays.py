@@ -35,6 +35,7 @@ def map_texts(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(kernel, slices(texts, slice_bytes))
+        gc.collect()
         release_memory()
 
     # Spark would otherwise copy the call into every filter on its result, and so run the kernel again.
@@ -43,7 +44,6 @@ def map_texts(
 
 def release_memory() -> None:
     """Give freed memory back. A worker outlives its task, and would else hold the peaks of all its kernels at once."""
-    gc.collect()
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

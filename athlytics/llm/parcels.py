@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from athlytics.llm.arrays import release_memory
+
 # Keys are hashes of 63 bits, and each shard has an equal range of them.
 MAX_KEY = 2**63 - 1
 OUTBOX = "map<bigint, binary>"
@@ -71,9 +73,9 @@ def address(sorted_keys: np.ndarray, shards: int, *columns: np.ndarray) -> dict[
 
 
 def gathered(inbox: Inbox, width: int) -> list[np.ndarray]:
-    """The columns of all parcels, joined in the order of their senders. Replies so line up with the sorted keys."""
-    nothing = np.zeros(0, np.int8)
-    return [np.concatenate([nothing, *(inbox[sender][place] for sender in sorted(inbox))]) for place in range(width)]
+    """Empty the inbox into whole columns, in the order of the senders. Replies so line up with the sorted keys."""
+    parcels, nothing = [inbox.pop(sender) for sender in sorted(inbox)], np.zeros(0, np.int8)
+    return [np.concatenate([nothing, *(parcel[place] for parcel in parcels)]) for place in range(width)]
 
 
 def deliver(outboxes: DataFrame, tables: Sequence[DataFrame], handle: Handler, schema: str) -> DataFrame:
@@ -89,7 +91,9 @@ def deliver(outboxes: DataFrame, tables: Sequence[DataFrame], handle: Handler, s
     def open_parcels(rows: pa.Table) -> pa.Table:
         inbox = {sender.as_py(): unpack(body.as_buffer()) for sender, body in zip(rows["sender"], rows["body"])}
         own = [inbox.pop(~place, None) for place in range(held)]
-        return pa.table(handle(rows["shard"][0].as_py(), own, inbox), arrow_schema)
+        columns = handle(rows["shard"][0].as_py(), own, inbox)
+        release_memory()
+        return pa.table(columns, arrow_schema)
 
     return reduce(DataFrame.unionByName, parts).groupBy("shard").applyInArrow(open_parcels, schema)
 

@@ -23,6 +23,7 @@ from athlytics.llm.seating import Occupancy
 from athlytics.llm.word_pairs import Block, blocks, pair_keys, short_keys
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+PAIRS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -108,21 +109,22 @@ def _add_up(
     *parts, doc_ids, has_no_id = own[0]
     block = Block(*parts)
     pair_counts, further_tables, *by_word = gathered(inbox, 3 + 3 * len(parents))
-    inbox.clear()
     pairs, as_asked = block.pairs(), np.argsort(np.argsort(block.vocabulary))
     counts, *figures = (column[as_asked] for column in by_word)
 
-    # A prediction is linear in the tables of its own pair, so their mean may stand in every sample.
-    dish = Occupancy(pair_counts, (pair_counts > 0) + further_tables / len(parents))
-    probability = 0
+    probability = np.zeros(len(pair_counts))
     for sample, parent in enumerate(parents):
         own_tables, *in_parent = figures[3 * sample : 3 * sample + 3]
         backed_off = sampling.parent.predict(Occupancy(*in_parent), parent, 1 / (words + 1))
-        restaurant = Occupancy(counts[pairs.contexts], own_tables[pairs.contexts])
-        probability += sampling.contexts.predict(dish, restaurant, backed_off[pairs.words]) / len(parents)
+        for first in range(0, len(probability), PAIRS_AT_ONCE):
+            part = slice(first, first + PAIRS_AT_ONCE)
+            # A prediction is linear in the tables of its own pair, so their mean may stand in every sample.
+            dish = Occupancy(pair_counts[part], (pair_counts[part] > 0) + further_tables[part] / len(parents))
+            restaurant = Occupancy(counts[pairs.contexts[part]], own_tables[pairs.contexts[part]])
+            probability[part] += sampling.contexts.predict(dish, restaurant, backed_off[pairs.words[part]])
 
     by_token = np.zeros(len(block.tokens))
-    by_token[pairs.places] = np.log10(probability).repeat(pairs.counts)
+    by_token[pairs.places] = np.log10(probability / len(parents)).repeat(pairs.counts)
     return {
         "doc_id": pa.array(doc_ids, mask=has_no_id),
         "n_tokens": block.lengths,

@@ -131,12 +131,7 @@ def _count_pairs(sampling: Sampling, shards: int, batches: Iterable[pa.RecordBat
 
 
 def _merge_pairs(sampling: Sampling, shards: int, shard: int, _: list, inbox: Inbox) -> dict:
-    contexts, words, counts = gathered(inbox, 3)
-    keys, pair_of = np.unique(pair_keys(contexts, words), return_inverse=True)
-    ends = np.zeros((2, len(keys)), np.int64)
-    ends[0, pair_of], ends[1, pair_of] = contexts, words
-    counts = _sums(pair_of, counts, len(keys))
-
+    keys, ends, counts = _distinct_pairs(*gathered(inbox, 3))
     vocabulary, (contexts, words) = _vocabulary(ends)
     occurrences = _sums(words, counts, len(vocabulary))
     neighbours = (np.bincount(side, minlength=len(vocabulary)) for side in (contexts, words))
@@ -150,6 +145,14 @@ def _merge_pairs(sampling: Sampling, shards: int, shard: int, _: list, inbox: In
     return _report_tables(sampling, 0, shards, shard, pairs, first_seating) | one_row(singles=singles, census=census)
 
 
+def _distinct_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Their sorted keys, their contexts and words as two rows, and their total counts."""
+    keys, pair_of = np.unique(pair_keys(contexts, words), return_inverse=True)
+    ends = np.zeros((2, len(keys)), np.int64)
+    ends[0, pair_of], ends[1, pair_of] = contexts, words
+    return keys, ends, _sums(pair_of, counts, len(keys))
+
+
 def _merge_words(shard: int, _: list, inbox: Inbox) -> dict:
     words, *figures = gathered(inbox, 4)
     distinct, word_of = np.unique(words, return_inverse=True)

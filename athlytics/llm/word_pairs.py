@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from athlytics.llm.arrays import offsets_of, scrambled, slices
+from athlytics.llm.arrays import offsets_of, release_memory, scrambled, slices
 from athlytics.llm.parcels import MAX_KEY
 from athlytics.llm.words import split_words
 
@@ -77,6 +77,7 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tupl
             if size >= block_bytes:
                 yield pa.Table.from_batches(rows), _joined(parts)
                 rows, parts, size = [], [], 0
+                release_memory()
     if rows:
         yield pa.Table.from_batches(rows), _joined(parts)
 
