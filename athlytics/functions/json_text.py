@@ -15,6 +15,9 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 JAVA_EXPONENT_FORM = r"\A-?\d\.\d+E-?\d+\z"
+NESTED_EXPONENT_FORM = r"(?s)\A[\[{].*\dE-?\d"
+NUMBER = r"([-+.\deE]++)"
+UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 END_KEY = "end_of_text"
 SEAL = uuid.uuid4().hex
 
@@ -42,12 +45,19 @@ def parse_object(text: Column, fields: str) -> Column:
 
 
 def text_field(parsed: Column, text: Column, name: str) -> Column:
-    """A string field of a parsed object, in which a number like 1776886003.5 keeps its plain spelling."""
+    """A string field of a parsed object, in which a number like 1776886003.5 keeps its plain spelling, at any depth."""
     value = parsed[name]
     as_sent = F.from_json(text, f"{name} variant")[name].cast("string")
     with_its_point = F.regexp_replace(as_sent, r"\A-?\d+\z", "$0.0")
-    is_respelt = value.contains("E") & value.rlike(JAVA_EXPONENT_FORM)
-    return F.coalesce(F.when(is_respelt, with_its_point), value)
+    restored = F.when(value.rlike(JAVA_EXPONENT_FORM), with_its_point)
+    restored = restored.when(value.rlike(NESTED_EXPONENT_FORM), _with_numbers_as_sent(text, name))
+    return F.coalesce(F.when(value.contains("E"), restored), value)
+
+
+def _with_numbers_as_sent(text: Column, name: str) -> Column:
+    # The parser respells the numbers in an object or array, so they pass through it as sealed strings.
+    sealed = F.regexp_replace(text, UP_TO_NUMBER + NUMBER, f'$1"{SEAL}$2"')
+    return F.regexp_replace(F.from_json(sealed, f"{name} string")[name], f'"{SEAL}{NUMBER}"', "$1")
 
 
 def _keep_opening_quotes(text: Column) -> Column:

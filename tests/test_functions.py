@@ -97,6 +97,9 @@ def test_a_line_must_be_exactly_one_object(spark):
         '{"location": 1776886003.5}': ("ok", None, "1776886003.5"),
         '{"location": 1776886003.0}': ("ok", None, "1776886003.0"),
         '{"location": "1.5E9"}': ("ok", None, "1.5E9"),
+        '{"speed": 1e0, "location": {"t1": 1776886003.5}}': ("ok", 1.0, '{"t1":1776886003.5}'),
+        r'{"location": ["7\" 8", -0.00001, true, 2E3]}': ("ok", None, r'["7\" 8",-0.00001,true,2E3]'),
+        '{"location": "[1.5E9]"}': ("ok", None, "[1.5E9]"),
         '{"speed": "3", "location": "kept"}': ("wrong_type", None, "kept"),
         '{"speed": "NaN"}': ("wrong_type", None, None),
         '{"speed": ""}': ("wrong_type", None, None),
