@@ -1,7 +1,7 @@
 """Finding and masking personal data by anchor expansion.
 
 One Aho-Corasick pass finds every place where something may be: at-signs, URL schemes, digits, and cues such as
-"IBAN". A small parser for that kind then moves outwards from the anchor to the item's borders and validates it.
+"account". A small parser for that kind then moves outwards from the anchor to the item's borders and validates it.
 Text without anchors costs only the pass, no parser backtracks over a long run, and nothing is shuffled.
 """
 
@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable, Sequence
-from string import ascii_letters, digits, hexdigits
+from collections.abc import Callable, Iterator, Sequence
+from string import ascii_letters, ascii_lowercase, digits, hexdigits
 from typing import NamedTuple
 
 import ahocorasick
@@ -23,6 +23,9 @@ from athlytics.llm.arrays import map_texts
 MAILBOX_CHARACTERS = ascii_letters + digits + "._%+-"
 # What may stand between a cue and its value, as in `Account no.: 12345678`.
 AFTER_CUE = r"(?i:\.? ?(?:number|nummer|num[eé]ro|n[or]|id))?\.?[ \t:=#]{1,4}"
+# How card numbers are printed: unbroken, or from an issuer's first digit on in groups of 4-4-4-4 or 4-6-5.
+PRINTED_CARD = re.compile(r"\b(?:\d{13,19}|[3-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))\b")
+LEADING_PHONE = re.compile(r"\+(?:\D*+\d){9,15}(?=[.)-]*+ )")
 
 
 class Span(NamedTuple):
@@ -46,11 +49,13 @@ class Parser(NamedTuple):
 
     def expand(self, text: str, start: int, end: int, floor: int) -> tuple[int, int] | None:
         """The borders of the item around the anchor `text[start:end]`, which begins at `floor` or later."""
+        if self.after.groups and start and text[start - 1].isalpha():
+            return None
         right = self.after.match(text, end)
         if right is None:
             return None
         if self.after.groups:
-            return None if start and text[start - 1].isalpha() else right.span(1)
+            return right.span(1)
         left = start
         while left > floor and text[left - 1] in self.before:
             left -= 1
@@ -86,6 +91,8 @@ def _is_ipv6(item: str) -> bool:
 
 def _is_iban(item: str) -> bool:
     compact = item.replace(" ", "")
+    if not re.match(r"[A-Z]{2}[0-9]{2}.{11}", compact):
+        return False
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
 
 
@@ -127,7 +134,10 @@ PARSERS = {
         _has_digits(7, 15),
     ),
     "iban": Parser(
-        ["iban"], "", re.compile(AFTER_CUE + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"), _is_iban
+        [letter + digit for letter in ascii_lowercase for digit in digits],
+        ascii_letters + digits,
+        re.compile(r"[0-9](?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
+        _is_iban,
     ),
     "ssn": Parser(
         ["ssn", "social security"],
@@ -149,14 +159,18 @@ PARSERS = {
     ),
     "access_key": Parser(["akia"], ascii_letters + digits, re.compile(r"[A-Z0-9]{16}\b"), lambda key: len(key) == 20),
 }
+# A number that stands next to another, as a card does to its expiry date, is one candidate with it, which is not
+# valid. For these kinds: the kind of such a part, and how it is found within the candidate.
+PARTS = {"card": ("adjoining_card", PRINTED_CARD), "phone": ("adjoining_phone", LEADING_PHONE)}
+KINDS = [*PARSERS, *(kind for kind, _ in PARTS.values())]
 
 
 def personal_data(text: Column | str = "text") -> Column:
     """The spans (`kind`, `start`, `end`) of a text, in code points, the end exclusive, ordered by start and kind.
 
-    Candidates of one kind are taken leftmost and never overlap, and one that is not valid is not tried again in
-    part. Spans of different kinds may overlap. A null or empty text has none. Each row is judged alone and in full,
-    however long it is, so repeated rows get the same spans and no other column matters.
+    Candidates of one kind are taken leftmost and never overlap. One that is not valid is dropped, but for the `PARTS`
+    that it holds. Spans of different kinds may overlap. A null or empty text has none. Each row is judged alone and in
+    full, however long it is, so repeated rows get the same spans and no other column matters.
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
@@ -193,8 +207,16 @@ def _spans(automaton: ahocorasick.Automaton, text: str, lowered: str) -> list[Sp
             floors[kind] = span.end
             if parser.is_valid(text[span.start : span.end]):
                 spans.append(span)
-    kinds = list(PARSERS)
-    return sorted(spans, key=lambda span: (span.start, kinds.index(span.kind)))
+            elif kind in PARTS:
+                spans += _valid_parts(text, span)
+    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+
+
+def _valid_parts(text: str, candidate: Span) -> Iterator[Span]:
+    kind, pattern = PARTS[candidate.kind]
+    for part in pattern.finditer(text, candidate.start, candidate.end):
+        if PARSERS[candidate.kind].is_valid(part[0]):
+            yield Span(kind, *part.span())
 
 
 def _mask(text: str, spans: list[Span]) -> str:
