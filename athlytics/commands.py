@@ -22,16 +22,17 @@ from athlytics.plans.dashboard.operations import health_figures
 from athlytics.plans.gold.metrics import GOLD_VIEW, create_gold_view, newest_first
 from athlytics.plans.gold.published import publish_gold_view
 from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
-from athlytics.plans.silver.batch_job import run_silver_job
+from athlytics.plans.silver.batch_job import read_roster, run_silver_job
 from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters, quarantine_readings
 from athlytics.plans.silver.hourly import HourlySilver
 from athlytics.plans.silver.incremental import merge_load, upsert_load
+from athlytics.plans.silver.retention import BronzeRetention
 from athlytics.plans.silver.roster import AthleteTable, restate_roster
 from athlytics.plans.silver.table import SilverTable
 from athlytics.plans.silver.warehouse import SILVER_TABLE, load_check, load_warehouse, register_folder
 from athlytics.scratch import materialize
 from athlytics.sources import topic as kafka
-from athlytics.sources.bronze import read_landed_lines
+from athlytics.sources.bronze import read_landed_lines, read_whole_files
 from athlytics.sources.json_folder import JsonFolder, LandedJsonFolder
 from athlytics.sources.roster import read_uploads
 from athlytics.sources.tables import stream_files
@@ -152,6 +153,23 @@ def replay_letters(spark: SparkSession, bronze: str, dead_letters: str) -> DataF
     return DeadLetters(spark, dead_letters, RAW_LETTER).replay(_parsed(spark, bronze), recovered)
 
 
+def release_bronze(
+    spark: SparkSession,
+    bronze: str,
+    roster: str,
+    silver: str,
+    dead_letters: str,
+    cutoff: datetime,
+    log: str | None = None,
+) -> DataFrame:
+    """Secure the files that landed before CUTOFF in silver and the dead letters, and report which are safe to delete.
+
+    Those are also entered in LOG (default: SILVER.released). The bronze folder itself is left as it is.
+    """
+    retention = BronzeRetention(spark, silver, dead_letters, log or f"{silver.rstrip('/')}.released")
+    return retention.release(read_whole_files(spark, bronze), read_roster(spark, roster), cutoff)
+
+
 def load(spark: SparkSession, silver: str, table: str = SILVER_TABLE, location: str | None = None) -> DataFrame:
     """Create or replace a warehouse table from a silver folder, and report the load check by date."""
     return load_check(load_warehouse(spark, silver, table, location)).orderBy("event_date")

@@ -59,12 +59,13 @@ def run_silver_job(
     """File the bad lines of a folder of JSON lines, then overwrite silver with the capped and enriched events.
 
     The roster is joined as uploaded: an athlete with two entries gets every reading twice. `roster_key_check`
-    finds such ids beforehand.
+    finds such ids beforehand. Events and letters of files that `BronzeRetention` has released are kept.
     """
     silver, counters = SilverTable(spark, silver_folder), Observation()
     # Parsing is the costly step. Stored as columns, it is paid once for all the outputs.
     records = validate_lines(read_lines(spark, bronze_folder))
     records = materialize(records.observe(counters, *run_counters()), "records")
-    DeadLetters(spark, dead_letter_folder, RAW_LETTER).route(records)
+    dead_letters = DeadLetters(spark, dead_letter_folder, RAW_LETTER)
+    dead_letters.route(dead_letters.with_deleted(records, bronze_folder))
     silver.rebuild(least_copies(records), read_roster(spark, roster_folder), records)
     return SilverRun(silver.read(), **counters.get)

@@ -14,6 +14,7 @@ from athlytics.operators.skew import Salting
 from athlytics.plans.silver.cleaning import accepted
 from athlytics.schema import READING
 from athlytics.scratch import cached, materialize
+from athlytics.sources.bronze import list_files
 from athlytics.sources.json_folder import JsonFolder
 
 # A letter from a line that does not fit the bronze schema keeps the line's text.
@@ -23,13 +24,15 @@ RAW_LETTER = f"{READING}, raw_text string"
 class DeadLetters:
     """Two folders: `missing` for the readings that silver rejects, `all` for those and the capped ones.
 
-    A third, `settled`, remembers what a replay took out of `missing`, so that no later run files it again.
+    A third, `settled`, remembers what a replay took out of `missing`, so that no later run files it again. And
+    `released` remembers the letters of bronze files that may be deleted, so that later runs still count them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = READING) -> None:
         self.missing = JsonFolder(spark, f"{folder}/missing", schema)
         self.all = JsonFolder(spark, f"{folder}/all", schema)
         self.settled = JsonFolder(spark, f"{folder}/settled", "digest string")
+        self.released = JsonFolder(spark, f"{folder}/released", f"{schema}, file_name string")
 
     def route(self, readings: DataFrame) -> None:
         """File the bad ones among all raw `readings` so far, as they came. Earlier runs' are not repeated."""
@@ -49,6 +52,21 @@ class DeadLetters:
             self.all.add_load(f"{job}-{load_no}", bad)
             self.missing.add_load(f"{job}-{load_no}", self._unsettled(bad))
 
+    def take_over(self, readings: DataFrame) -> None:
+        """File the bad ones among all readings of some bronze files, named in `file_name`, before those are deleted."""
+        self.released.top_up(readings.where(is_bad()))
+        self.route(self.released.read())
+
+    def with_deleted(self, readings: DataFrame, bronze_folder: str) -> DataFrame:
+        """The `readings` of a bronze folder, and the bad ones of the released files that it no longer has."""
+        if not self.released.exists():
+            return readings
+        released = self.released.read()
+        deleted = released.select("file_name").subtract(list_files(readings.sparkSession, bronze_folder))
+        digested = released.withColumn("digest", reading_digest())
+        letters = Salting.of(released, ["file_name"]).join(digested, deleted, spread_by="digest", how="left_semi")
+        return readings.unionByName(letters.drop("digest", "file_name"), allowMissingColumns=True)
+
     def read(self) -> DataFrame:
         """The records of both folders, each with the name of its `folder`."""
         missing = self.missing.read().select(F.lit("missing").alias("folder"), "*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,21 @@ from athlytics.plans.silver.batch_job import run_counters, run_silver_job
 from athlytics.plans.silver.dead_letters import DeadLetters, quarantine_readings
 from athlytics.plans.silver.hourly import HourlySilver
 from athlytics.plans.silver.incremental import merge_load, upsert_load
+from athlytics.plans.silver.retention import BronzeRetention
 from athlytics.plans.silver.roster import AthleteTable, key_problems, restate_roster
 from athlytics.plans.silver.table import SilverTable
 from athlytics.plans.silver.warehouse import load_check, load_warehouse
-from athlytics.schema import BRONZE, READING, SILVER_COLUMNS
+from athlytics.schema import BRONZE, READING, ROSTER, SILVER_COLUMNS
 from athlytics.scratch import scratch_path
 from athlytics.sources.bronze import write_lines
+from athlytics.sources.bronze_copy import BronzeCopy
 from athlytics.sources.dated_table import EVENT_DATE, distinct_dates
 from athlytics.sources.json_folder import JsonFolder, LandedJsonFolder
 from athlytics.sources.roster import one_entry_per_athlete, unreadable_documents, write_documents
-from athlytics.sources.tables import read_athletes, read_bronze, read_silver, read_table, table_path
+from athlytics.sources.tables import empty_table, read_athletes, read_bronze, read_silver, read_table, table_path
 
 SCHEDULED_RUNS = 3
+RETAINED_FROM = datetime(2026, 4, 22)
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +74,18 @@ def _hourly_job(spark: SparkSession, lake: str) -> HourlySilver:
     return HourlySilver(spark, f"{lake}/silver", f"{lake}/dead_letters", f"{lake}/runs")
 
 
+def bronze_retention_purge(spark: SparkSession, tables: str) -> DataFrame:
+    """Purge the expired files from a copy of bronze, once silver and the dead letters hold them, and return the log."""
+    lake, bronze = scratch_path(spark, "lake"), BronzeCopy(read_table(spark, tables, "bronze_lines"))
+    retention = BronzeRetention(spark, f"{lake}/silver", f"{lake}/dead_letters", f"{lake}/released")
+    entries = retention.release(bronze.read(), empty_table(spark, ROSTER), RETAINED_FROM)
+    purged = bronze.delete(entries.where("released"))
+    log.info("purged %d files", purged)
+    return bronze.with_original_names(entries).select(
+        "file_name", "last_landed_at", F.col("released").alias("purged"), "line_count", "silver_events", "dead_letters"
+    )
+
+
 def warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load silver into the warehouse table, and return the load check by date."""
     folder = table_path(tables, "warehouse_telemetry")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from athlytics import files
 from athlytics.operators.bloom import narrowed_to
 from athlytics.operators.dedup import absent_from, nulls_last
 from athlytics.plans.readings import with_event_date
@@ -18,6 +19,7 @@ from athlytics.sources.tables import empty_table
 # Copies of an event are compared by the heart rate as it was sent. The last two are null where a job has none.
 STORED_SILVER = f"{SILVER}, sent_heart_rate double, landed_at timestamp_ntz, load string"
 INDEX_ENTRY = f"event_uuid string, copy_hash bigint, {EVENT_DATE} date"
+OUTLIVES_BRONZE = "_outlives_bronze"
 
 
 class SilverTable:
@@ -40,8 +42,19 @@ class SilverTable:
         self.dated.append(_as_stored(silver))
 
     def rebuild(self, events: DataFrame, roster: DataFrame, source: DataFrame) -> None:
-        """Replace the whole table. `source` is the cheaply scanned rows that the events came from."""
-        self.dated.overwrite(_as_stored(_silver_rows(events, roster, source)))
+        """Replace the whole table. `source` is the cheaply scanned rows that the events came from.
+
+        After `outlive_bronze`, the stored events are joined to the roster anew and compete with these instead.
+        """
+        if files.exists(self.dated.spark, f"{self.dated.path}/{OUTLIVES_BRONZE}"):
+            self.rejoin(roster, None)
+            self.upsert(events, roster)
+        else:
+            self.dated.overwrite(_as_stored(_silver_rows(events, roster, source)))
+
+    def outlive_bronze(self) -> None:
+        """Note for good that the table may hold the only copy of an event."""
+        files.make_folder(self.dated.spark, f"{self.dated.path}/{OUTLIVES_BRONZE}")
 
     def insert(self, events: DataFrame, roster: DataFrame) -> None:
         """Add the events that are not stored yet. The table itself says which, so this can always run again."""

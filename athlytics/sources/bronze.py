@@ -36,18 +36,29 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A file lands when it is last written.
     """
+    return read_whole_files(spark, folder).where(~is_blank(F.col("line")))
+
+
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_landed_lines`, with the blank lines too. A file without a byte gives no row."""
     origin = F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no")
     return _landed(spark.read.text(folder, recursiveFileLookup=True), *origin)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file_name` that `read_whole_files` gives, without opening a file."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listing.select(F.col("_metadata.file_path").alias("file_name"))
+
+
 def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `line`s of a growing folder with `landed_at`, as a stream."""
-    return _landed(file_stream_reader(spark).text(folder, recursiveFileLookup=True))
+    return _landed(file_stream_reader(spark).text(folder, recursiveFileLookup=True)).where(~is_blank(F.col("line")))
 
 
 def _landed(text: DataFrame, *origin: Column) -> DataFrame:
     landed_at = as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
-    return text.select(*origin, landed_at, F.col("value").alias("line")).where(~is_blank(F.col("line")))
+    return text.select(*origin, landed_at, F.col("value").alias("line"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

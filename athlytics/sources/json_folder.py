@@ -24,6 +24,9 @@ class JsonFolder:
     path: str
     schema: str
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self._live_path())
+
     def read(self) -> DataFrame:
         return read_if_written(self.spark, self._live_path(), self.schema, "json")
 
@@ -32,10 +35,12 @@ class JsonFolder:
 
         So true repeats are kept, while a rerun, also one over grown input or after a crash, adds no others.
         """
+        self.lacking(records).write.mode("append").text(self._live_path())
+
+    def lacking(self, records: DataFrame) -> DataFrame:
+        """As JSON text in `value`, the copies of each record beyond those that the folder holds."""
         lines, path = self._as_lines(records), self._live_path()
-        if files.exists(self.spark, path):
-            lines = surplus_copies(lines, self.spark.read.text(path))
-        lines.write.mode("append").text(path)
+        return surplus_copies(lines, self.spark.read.text(path)) if self.exists() else lines
 
     def add_load(self, name: str, records: DataFrame) -> None:
         """Append all records once under a load's `name`, without reading what the folder holds.
