@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from athlytics import files
 from athlytics.llm.arrays import whole_text
 from athlytics.llm.frames import bounded_sample, join_decisions, salted_join, stage
-from athlytics.llm.warc_records import dictionary_frame, info_record, page_record, read_captures
+from athlytics.llm.warc_records import Capture, dictionary_frame, info_record, page_record, read_captures
 
 SUFFIX = ".warc.zst"
 CAPTURE = (
@@ -35,12 +35,13 @@ CAPTURE = (
     "payload binary, file string"
 )
 CAPTURES_PER_BATCH = 256
+PAYLOAD_BYTES_PER_BATCH = 2**22
 WRITE_BUFFER_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class Compression:
-    """The dictionary learns from at most `sample_records` records, and `sample_bytes` of each payload."""
+    """The dictionary learns from at most `sample_records` records with distinct payloads, `sample_bytes` of each."""
 
     level: int = 3
     dictionary_bytes: int = 2**16
@@ -71,8 +72,10 @@ def write_archives(
     rows = pages.select(F.col("page_id").cast("bigint"), whole_text("url").alias("url"), payload)
     identity = {"page_id": F.col("page_id"), "digest": F.sha2("payload", 256)}
     digests = stage(rows.withColumns(identity | {"size": F.length("payload")}).select(*identity, "size"), "digests")
-    dictionary = _train_dictionary(rows, digests, date, compression)
-    revisits = _revisits(digests.where(F.col("size") >= min_revisit_bytes))
+    figures = F.max("page_id").alias("refers_to"), F.count("*").alias("copies")
+    originals = stage(digests.groupBy("digest", "size").agg(*figures), "originals")
+    dictionary = _train_dictionary(rows, originals.select(F.col("refers_to").alias("page_id")), date, compression)
+    revisits = _revisits(digests, originals.where(F.col("size") >= min_revisit_bytes).drop("size"))
     planned = join_decisions(rows, revisits, identity, "left")
 
     files.make_folder(spark, folder)
@@ -89,7 +92,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
         for file in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             store, path = _locate(file)
             with store.open_input_file(path) as archive:
-                for captures in batched(read_captures(archive), CAPTURES_PER_BATCH):
+                for captures in bounded_batches(read_captures(archive)):
                     rows = [capture._asdict() | {"file": file} for capture in captures]
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
@@ -97,16 +100,28 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     return listing.select("path").mapInArrow(read, schema)
 
 
-def _revisits(digests: DataFrame) -> DataFrame:
-    originals = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
+def bounded_batches(captures: Iterable[Capture]) -> Iterator[list[Capture]]:
+    """Runs of captures that end once they are many or large, so that long pages in a row do not pile up."""
+    batch, size = [], 0
+    for capture in captures:
+        batch.append(capture)
+        size += len(capture.payload or b"")
+        if len(batch) == CAPTURES_PER_BATCH or size >= PAYLOAD_BYTES_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _revisits(digests: DataFrame, originals: DataFrame) -> DataFrame:
     copies = salted_join(digests, originals.where(F.col("copies") > 1), "digest", spread_by="page_id")
     later = copies.where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
     return stage(later.select("page_id", "digest", "refers_to").distinct(), "revisits")
 
 
-def _train_dictionary(rows: DataFrame, digests: DataFrame, date: str, compression: Compression) -> bytes:
+def _train_dictionary(rows: DataFrame, page_ids: DataFrame, date: str, compression: Compression) -> bytes:
     """Empty if there are too few records to learn from. The format allows files without a dictionary."""
-    chosen = F.broadcast(bounded_sample(digests.select("page_id"), "page_id", compression.sample_records))
+    chosen = F.broadcast(bounded_sample(page_ids, "page_id", compression.sample_records))
     beginning = F.substring("payload", 1, compression.sample_bytes)
     examples = rows.join(chosen, "page_id", "left_semi").groupBy("page_id").agg(F.min("url"), F.min(beginning))
     records = [page_record(page, url, bytes(payload), None, date) for page, url, payload in sorted(examples.collect())]

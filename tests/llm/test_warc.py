@@ -7,8 +7,8 @@ import pytest
 import zstandard
 
 from athlytics.llm.queries import archived_pages, read_corpus
-from athlytics.llm.warc import read_archives, write_archives
-from athlytics.llm.warc_records import read_captures
+from athlytics.llm.warc import PAYLOAD_BYTES_PER_BATCH, Compression, bounded_batches, read_archives, write_archives
+from athlytics.llm.warc_records import Capture, read_captures
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -54,6 +54,21 @@ def test_a_file_is_a_dictionary_frame_and_then_one_frame_per_record(archive):
     assert len(data) - size < 0.7 * sum(len(zstandard.compress(record)) for record in records)
 
 
+def test_copies_of_one_page_do_not_crowd_the_others_out_of_the_dictionary(spark, tmp_path):
+    footer = prose(0, 60)
+    rows = [(no, None, prose(no, 50) + footer if no <= 40 else "gone") for no in range(1, 20_000)]
+    pages, compression = spark.createDataFrame(rows, PAGES).coalesce(1), Compression(sample_records=40)
+    write_archives(pages, f"{tmp_path}/archives", compression=compression)
+    data = next((tmp_path / "archives").iterdir()).read_bytes()
+    _, size = struct.unpack("<II", data[:8])
+    assert footer[100:140].encode() in zstandard.decompress(data[8 : 8 + size])
+
+
+def test_long_pages_are_read_in_short_batches():
+    long, revisit = (Capture(1, "", "", 0, "", None, body) for body in (bytes(PAYLOAD_BYTES_PER_BATCH // 2), None))
+    assert list(map(len, bounded_batches([long] * 4 + [revisit] * 300))) == [2, 2, 256, 44]
+
+
 def test_a_damaged_file_is_noticed(archive, tmp_path):
     # Both files are corrupted on purpose.
     for damaged in (archive.read_bytes()[:-20], archive.read_bytes()[:-20] + bytes(20)):
