@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from athlytics.llm.cube import balanced_sample
-from athlytics.llm.frames import join_decisions, salted_join, stage, unused_name
+from athlytics.llm.frames import first_per_group, join_decisions, own_columns, salted_join, stage, unused_name
 from athlytics.llm.words import word_count
+from athlytics.operators.dedup import repeat_rows
 from athlytics.operators.series import Series, running_sum
 from athlytics.operators.skew import Transform, fits_broadcast
 
@@ -56,14 +57,49 @@ def in_turn(weights: Sequence[float]) -> Transform:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """For every document: `doc_id`, `source`, `size`, its source's `source_size` and `target`, and its `copies`.
+    """For every row: `doc_id`, `source`, `size`, its source's `source_size` and `target`, and its `copies`.
 
-    Null is a source and an id like any other. Rows that agree in both are one document, with the sum of their sizes.
-    A null or empty text has size 0, and a source without words gives nothing. An empty table gives no rows.
+    Null is a source like any other, and ids may repeat or be null. Rows that agree in id, source and text are repeats,
+    whose copies differ by one at most. A null or empty text has size 0, and a source without words gives nothing. An
+    empty table gives no rows.
     """
-    sized = docs.select("doc_id", F.col("source").cast("string"), word_count().alias("size"))
-    units = stage(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "sizes")
-    totals = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("stratum_units"))
+    each, with_one_more = F.call_function("div", "takes", "repeats"), F.col("takes") % F.col("repeats")
+    shares = (
+        F.struct(copies.alias("copies"), rows.alias("rows"))
+        for copies, rows in ((each + 1, with_one_more), (each, F.col("repeats") - with_one_more))
+    )
+    shared = _draw(docs, recipe).select("doc_id", "source", "size", "source_size", "target", F.inline(F.array(*shares)))
+    return repeat_rows(shared.where(F.col("rows") > 0), "rows")
+
+
+def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Every row, with all its columns, as often as `plan_mix` takes it. The least of a row's repeats stands for all."""
+    takes, group = unused_name("takes"), unused_name("group")
+    taken = _draw(docs, recipe).where(F.col("takes") > 0).withColumnRenamed("takes", takes)
+    chosen = join_decisions(docs, taken.where(F.col("repeats") == 1).select(*_identity(), takes), _identity())
+    mixed = chosen.withColumn(takes, F.explode(F.sequence(F.lit(1), takes))).drop(takes)
+    repeated = taken.where(F.col("repeats") > 1).select(*_identity(), takes)
+    if repeated.isEmpty():
+        return mixed
+    repeats = join_decisions(docs, repeated, _identity()).withColumn(group, F.struct(*_identity().values()))
+    leaders = first_per_group(repeats, group).select(F.struct(*own_columns(docs)).alias("row"), takes)
+    return mixed.union(repeat_rows(leaders, takes).select("row.*"))
+
+
+def _identity() -> dict[str, Column]:
+    """What repeats agree in. `unit` alone tells the other rows of a source apart."""
+    return {"doc_id": F.col("doc_id"), "source": F.col("source").cast("string"), "unit": F.xxhash64("doc_id", "text")}
+
+
+def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row for each identity, with the number of its `repeats`, and how often the mix `takes` them in all.
+
+    Only the last take is left to chance, so countless repeats disturb the balance no more than a single row.
+    """
+    sized = docs.select(*(value.alias(name) for name, value in _identity().items()), word_count().alias("size"))
+    units = stage(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")), "sizes")
+    words = F.sum(F.col("size") * F.col("repeats")).alias("source_size")
+    totals = units.groupBy("source").agg(words, F.count("*").alias("stratum_units"))
     sources = _with_targets(stage(recipe.weighting(stage(totals, "totals")), "sources"), recipe)
 
     # Inside a struct, null joins like any other source.
@@ -71,20 +107,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     if fits_broadcast(sources):
         rated = units.join(F.broadcast(lookup.drop("source")), "stratum")
     else:
-        rated = salted_join(units, lookup.drop("source"), "stratum", spread_by="doc_id")
-    epochs = F.zeroifnull(F.try_divide("target", "source_size"))
-    rated = rated.drop("stratum").withColumns({"certain": F.floor(epochs), "chance": epochs - F.floor(epochs)})
-    drawn = balanced_sample(rated, "source", "doc_id", recipe.seed)
-    copies = F.col("certain") + F.col("chance").cast("bigint")
-    return drawn.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
-
-
-def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Every row, with all its columns, as often as `plan_mix` takes its document."""
-    copies = unused_name("copies")
-    taken = plan_mix(docs, recipe).where(F.col("copies") > 0).select("doc_id", "source", F.col("copies").alias(copies))
-    chosen = join_decisions(docs, taken, {"doc_id": F.col("doc_id"), "source": F.col("source").cast("string")})
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+        rated = salted_join(units, lookup.drop("source"), "stratum", spread_by="unit")
+    expected = F.col("repeats") * F.zeroifnull(F.try_divide("target", "source_size"))
+    rated = rated.drop("stratum").withColumns({"certain": F.floor(expected), "chance": expected - F.floor(expected)})
+    drawn = balanced_sample(rated, "source", "unit", recipe.seed)
+    return drawn.withColumn("takes", F.col("certain") + F.col("chance").cast("bigint"))
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

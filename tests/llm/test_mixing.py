@@ -8,7 +8,11 @@ from athlytics.llm.cube import fly
 from athlytics.llm.mixing import Recipe, by_name, mix, plan_mix
 from athlytics.llm.queries import TRAINING_MIX, source_mix
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, words_of
+from tests.llm.corpus import documents, with_clashing_columns, words_of
+
+
+def sized(row):
+    return row[0], row[3], len(words_of(row[1]))
 
 
 def plain_targets(rows):
@@ -56,9 +60,19 @@ def test_a_source_of_many_cells_meets_words_and_documents_however_it_is_partitio
 def test_odd_rows(odd_docs, odd_rows):
     plan = plan_mix(odd_docs, TRAINING_MIX).collect()
     assert_same_rows({(row.source, row.source_size, row.target) for row in plan}, plain_targets(odd_rows))
-    copies, mixed = {(row.doc_id, row.source): row.copies for row in plan}, mix(odd_docs, TRAINING_MIX)
+    assert_same_rows([row[:3] for row in plan], map(sized, odd_rows))
+    mixed = mix(odd_docs, TRAINING_MIX)
     assert mixed.columns == odd_docs.columns
-    assert_same_rows(mixed, [row for row in odd_docs.collect() for _ in range(copies[row.doc_id, row.source])])
+    assert set(taken := mixed.collect()) <= set(odd_docs.collect())
+    assert_same_rows(map(sized, taken), [row[:3] for row in plan for _ in range(row.copies)])
+
+
+def test_a_source_of_repeats_and_one_without_ids_meet_their_targets(spark, small_slices):
+    rows = [(1, "w " * 10, "xx", "repeats")] * 600 + [(None, f"{word} " * 10, "xx", "no ids") for word in range(600)]
+    docs, recipe = with_clashing_columns(documents(spark, rows)), Recipe(by_name({}, others=1), total=1.25)
+    plan = Counter((row.source, row.size, row.copies) for row in plan_mix(docs, recipe).collect())
+    assert plan == {("repeats", 10, 1): 450, ("repeats", 10, 2): 150, ("no ids", 10, 1): 450, ("no ids", 10, 2): 150}
+    assert Counter(row.source for row in mix(docs, recipe).collect()) == {"repeats": 750, "no ids": 750}
 
 
 def test_the_query_comes_near_every_target(spark, sample_tables, sample_rows):
