@@ -27,6 +27,48 @@ AFTER_CUE = r"(?i:\.? ?(?:number|nummer|num[eé]ro|n[or]|id))?\.?[ \t:=#]{1,4}"
 PRINTED_CARD = re.compile(r"\b(?:\d{13,19}|[3-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))\b")
 LEADING_PHONE = re.compile(r"\+(?:\D*+\d){9,15}(?=[.)-]*+ )")
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+# What follows the check digits: as much as the country has, or else whole groups.
+IBAN_ENDINGS = (
+    *(rf"(?<=(?:{codes})..)(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()),
+    r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?",
+)
+
+# A street with a house number, as English, French, German and Spanish write it.
+STREET_CUES = (
+    " street", " st.", " st,", " st ", " ave", " road", " rd", " boulevard", " blvd", " lane", " drive", " rue ",
+    "straße", "strasse", "str. ", "calle ", "avenida ",
+)
+NAME = r"[A-ZÀ-ÖØ-Þ][^\W\d_]{1,15}(?:-[^\W\d_]{1,15})?"
+HOUSE = r"[0-9]{1,5}[A-Za-z]?"
+ORDINAL = r"[0-9]{1,3}(?:st|nd|rd|th)"
+STREET_FORMS = (
+    rf"{HOUSE}(?: {NAME}| {ORDINAL}){{1,3}} (?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive)",
+    rf"{HOUSE},? (?i:rue|avenue|boulevard) (?:(?:de|du|des|la) ){{0,2}}(?:[dl]['’])?{NAME}(?: {NAME})?",
+    rf"{NAME}(?:[ -]S|s)tr(?:aße|asse|\.) {HOUSE}",
+    rf"(?i:calle|avenida)(?: (?:de|del|la|las|los)){{0,2}}(?: {NAME}){{1,3}},? {HOUSE}",
+)
+
 
 class Span(NamedTuple):
     kind: str
@@ -62,6 +104,19 @@ class Parser(NamedTuple):
         return None if self.needs_before and left == start else (left, right.end())
 
 
+class Phrase(NamedTuple):
+    """An item of several words, of which the anchor may be any. `whole` matches at most `reach` characters."""
+
+    anchors: Sequence[str]
+    whole: re.Pattern
+    reach: int
+    is_valid: Callable[[str], bool] = bool
+
+    def expand(self, text: str, start: int, end: int, floor: int) -> tuple[int, int] | None:
+        nearby = self.whole.finditer(text, max(floor, start - self.reach), end + self.reach)
+        return next((match.span() for match in nearby if match.start() <= start < match.end()), None)
+
+
 def _digits(item: str) -> list[int]:
     return [int(character) for character in item if character in digits]
 
@@ -136,7 +191,7 @@ PARSERS = {
     "iban": Parser(
         [letter + digit for letter in ascii_lowercase for digit in digits],
         ascii_letters + digits,
-        re.compile(r"[0-9](?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
+        re.compile(rf"[0-9](?:{'|'.join(IBAN_ENDINGS)})\b"),
         _is_iban,
     ),
     "ssn": Parser(
@@ -158,6 +213,7 @@ PARSERS = {
         _is_secret,
     ),
     "access_key": Parser(["akia"], ascii_letters + digits, re.compile(r"[A-Z0-9]{16}\b"), lambda key: len(key) == 20),
+    "street_address": Phrase(STREET_CUES, re.compile(rf"\b(?:{'|'.join(STREET_FORMS)})\b"), reach=128),
 }
 # A number that stands next to another, as a card does to its expiry date, is one candidate with it, which is not
 # valid. For these kinds: the kind of such a part, and how it is found within the candidate.
