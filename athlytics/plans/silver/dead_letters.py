@@ -44,7 +44,12 @@ class DeadLetters:
         """File the bad ones of a job's next load once, without reading earlier letters.
 
         Only the first load, which holds all readings so far, is compared with what another job may have filed.
+        Where readings have a `file_name`, those of released files are left out, since the release has filed them.
         """
+        if "file_name" in readings.columns and self.released.exists():
+            readings = self._unreleased(readings.where(is_bad()))
+            if not load_no:
+                readings = readings.unionByName(self.released.read(), allowMissingColumns=True)
         if not load_no:
             self.route(readings)
             return
@@ -63,9 +68,7 @@ class DeadLetters:
             return readings
         released = self.released.read()
         deleted = released.select("file_name").subtract(list_files(readings.sparkSession, bronze_folder))
-        digested = released.withColumn("digest", reading_digest())
-        letters = Salting.of(released, ["file_name"]).join(digested, deleted, spread_by="digest", how="left_semi")
-        return readings.unionByName(letters.drop("digest", "file_name"), allowMissingColumns=True)
+        return readings.unionByName(_of_files(released, deleted).drop("file_name"), allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         """The records of both folders, each with the name of its `folder`."""
@@ -84,6 +87,11 @@ class DeadLetters:
         self.missing.replace(repeat_rows(verdicts.where(outcome == "kept"), "copies"))
         return verdicts
 
+    def _unreleased(self, bad: DataFrame) -> DataFrame:
+        # Records that were taken in without a file's name count as not released.
+        bad = materialize(bad.fillna("", ["file_name"]), "letters")
+        return _of_files(bad, bad.select("file_name").subtract(self.released.read().select("file_name")))
+
     def _unsettled(self, bad: DataFrame) -> DataFrame:
         missing = bad.where(is_missing()).select(*self.missing.read().columns)
         if not self.settled.read().inputFiles():
@@ -95,6 +103,11 @@ class DeadLetters:
         return missing.where(~can_settle).unionByName(repeat_rows(unsettled, "count"))
 
 
+def _of_files(letters: DataFrame, names: DataFrame) -> DataFrame:
+    digested = letters.withColumn("digest", reading_digest())
+    return Salting.of(letters, ["file_name"]).join(digested, names, spread_by="digest", how="left_semi").drop("digest")
+
+
 def tag_bad_readings(readings: DataFrame) -> DataFrame:
     """The readings that break a rule, with all `reasons`, and as `severity` whether silver rejects them."""
     return (

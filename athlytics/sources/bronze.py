@@ -41,19 +41,24 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_landed_lines`, with the blank lines too. A file without a byte gives no row."""
-    origin = F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no")
+    origin = _file_name(), F.monotonically_increasing_id().alias("line_no")
     return _landed(spark.read.text(folder, recursiveFileLookup=True), *origin)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each `file_name` that `read_whole_files` gives, without opening a file."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return listing.select(F.col("_metadata.file_path").alias("file_name"))
+    return listing.select(_file_name())
 
 
 def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `line`s of a growing folder with `landed_at`, as a stream."""
-    return _landed(file_stream_reader(spark).text(folder, recursiveFileLookup=True)).where(~is_blank(F.col("line")))
+    """The `line`s of a growing folder with `file_name` and `landed_at`, as a stream."""
+    text = file_stream_reader(spark).text(folder, recursiveFileLookup=True)
+    return _landed(text, _file_name()).where(~is_blank(F.col("line")))
+
+
+def _file_name() -> Column:
+    return F.col("_metadata.file_path").alias("file_name")
 
 
 def _landed(text: DataFrame, *origin: Column) -> DataFrame:

@@ -18,7 +18,7 @@ class BronzeIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.records = BatchLog(spark, f"{folder}/records", LANDED_RECORD)
+        self.records = BatchLog(spark, f"{folder}/records", f"{LANDED_RECORD}, file_name string")
         self.newest = BatchLog(spark, f"{folder}/newest", "landed_at timestamp_ntz")
 
     def transform(self, stream: DataFrame) -> DataFrame:

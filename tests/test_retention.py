@@ -67,6 +67,18 @@ def test_a_stopped_release_is_finished_and_a_later_rebuild_keeps_what_was_delete
     assert ("blank.json", False, 1, None, None) in release(spark, folders).collect()
 
 
+@pytest.mark.parametrize("ran_before", [False, True])
+def test_the_hourly_job_does_not_repeat_the_letters_of_a_released_file(spark, tmp_path, folders, ran_before):
+    if ran_before:
+        commands.hourly_silver(spark, *folders)
+    land(tmp_path / "bronze", "late comer.json", 2, as_line(reading("late", heart_rate=400)))
+    release(spark, folders)
+    (tmp_path / "bronze" / "old.json").unlink()
+    commands.hourly_silver(spark, *folders)
+    letters = DeadLetters(spark, folders[3], RAW_LETTER).all.read().select("heart_rate", "raw_text")
+    assert_same_rows(letters, [(300.0, None), (None, BROKEN)] * 2 + [(400.0, None)])
+
+
 @pytest.mark.parametrize("store, write", [(SilverTable, "upsert"), (DeadLetters, "route")])
 def test_nothing_is_released_if_a_store_loses_its_write(spark, tmp_path, folders, monkeypatch, store, write):
     monkeypatch.setattr(store, write, lambda *arguments: None)
