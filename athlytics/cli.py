@@ -6,6 +6,7 @@ import inspect
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from athlytics.scratch import release_scratch
 from athlytics.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = commands) -> None:
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     command, output, rows = options.pop("command"), options.pop("output", None), options.pop("rows", None)
     spark = SparkSession.getActiveSession() or build_session()
@@ -35,10 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         release_scratch(spark)
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="athlytics", description="Jobs of the telemetry lake. Times are ISO 8601, in UTC.")
+def build_parser(jobs: ModuleType = commands) -> ArgumentParser:
+    parser = ArgumentParser(prog=jobs.__package__, description=jobs.__doc__.splitlines()[0])
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in public_functions(commands).items():
+    for name, command in public_functions(jobs).items():
         subparser = subparsers.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         _add_options(subparser, command)

@@ -1,5 +1,6 @@
-"""The entry points that a scheduler or an operator calls. Each takes a session and the places to work on.
+"""Jobs of the telemetry lake. Times are ISO 8601, in UTC.
 
+These are the entry points that a scheduler or an operator calls. Each takes a session and the places to work on.
 `python -m athlytics` turns every function into a subcommand and its parameters into options. A returned DataFrame
 is shown or written out, and returned text is printed.
 """
