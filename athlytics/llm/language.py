@@ -25,6 +25,7 @@ CALIBRATE_ON_EVERY = 5
 EXCERPT_LENGTHS = (8, 24, 72, 216)
 # From about this length on, texts differ in cross-entropy by their subject rather than by chance.
 SETTLED_LENGTH = 400
+GUESSED_BYTES = 2 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -79,25 +80,34 @@ class LanguageModels:
         A text that is null or has no letter is `und`, with score 0, and rejected; so is every text if no language
         was learned. Only the text matters, and all of it, so repeated rows agree. Ties go to the least language.
         """
-        current = per_worker(docs.sparkSession, self, lambda models: models)
+        # Only the fields travel. The class would bring along `fit`, whose imports executors need not have.
+        fields = per_worker(docs.sparkSession, vars(self), dict)
         schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
         verdict = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None), F.lit(True)).cast(f"struct<{schema}>")
         if self.languages:
-            guess = map_texts("text", lambda texts: current().guess(texts, false_rejections), schema, 2 * SLICE_BYTES)
+            guess = map_texts("text", lambda texts: _guess(texts, false_rejections, **fields()), schema, GUESSED_BYTES)
             verdict = F.when(_has_letter(), guess).otherwise(verdict)
         return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
-    def guess(self, texts: pa.Array, false_rejections: float) -> pa.Array:
-        sharpness, usual_entropies, surprises = self.calibration
-        entropies, lengths = _measure(texts, self.models, self.order)
-        best, least = entropies.argmin(axis=1), entropies.min(axis=1)
-        as_surprising = len(surprises) - np.searchsorted(surprises, _surprise(least - usual_entropies[best], lengths))
-        return records(
-            lang_pred=pa.array(self.languages).take(best),
-            score=_posterior(entropies, lengths, sharpness).max(axis=1),
-            cross_entropy=least,
-            rejected=(as_surprising + 1) / (len(surprises) + 1) <= false_rejections,
-        )
+
+def _guess(
+    texts: pa.Array,
+    false_rejections: float,
+    languages: list[str],
+    models: list[CharacterModel],
+    order: int,
+    calibration: Calibration,
+) -> pa.Array:
+    sharpness, usual_entropies, surprises = calibration
+    entropies, lengths = _measure(texts, models, order)
+    best, least = entropies.argmin(axis=1), entropies.min(axis=1)
+    as_surprising = len(surprises) - np.searchsorted(surprises, _surprise(least - usual_entropies[best], lengths))
+    return records(
+        lang_pred=pa.array(languages).take(best),
+        score=_posterior(entropies, lengths, sharpness).max(axis=1),
+        cross_entropy=least,
+        rejected=(as_surprising + 1) / (len(surprises) + 1) <= false_rejections,
+    )
 
 
 def _has_letter() -> Column:
