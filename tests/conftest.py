@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's zone. This one skips an hour in the middle of the awkward tables.
         "spark.sql.session.timeZone": "America/New_York",
+        # Executors need not have the package installed, so workers must not find it in the current folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
