@@ -25,7 +25,8 @@ CALIBRATE_ON_EVERY = 5
 EXCERPT_LENGTHS = (8, 24, 72, 216)
 # From about this length on, texts differ in cross-entropy by their subject rather than by chance.
 SETTLED_LENGTH = 400
-GUESSED_BYTES = 2 * SLICE_BYTES
+# The n-grams of a slice take many times the room of its text.
+GUESSED_BYTES = SLICE_BYTES // 2
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ class LanguageModels:
         if self.languages:
             guess = map_texts("text", lambda texts: _guess(texts, false_rejections, **fields()), schema, GUESSED_BYTES)
             verdict = F.when(_has_letter(), guess).otherwise(verdict)
-        return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+        return stage(docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*"), "languages")
 
 
 def _guess(
