@@ -32,6 +32,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
+def has_more_entries(spark: SparkSession, folder: str, limit: int) -> bool:
+    """Whether this is a folder with more than `limit` visible files and folders in and below it. Counts no further."""
+    store, location = locate(spark, folder)
+    waiting, seen = [location] if store.isDirectory(location) else [], 0
+    while waiting and seen <= limit:
+        entries = store.listStatusIterator(waiting.pop())
+        while seen <= limit and entries.hasNext():
+            entry = entries.next()
+            path = entry.getPath()
+            if not path.getName().startswith(("_", ".")):
+                seen += 1
+                if entry.isDirectory():
+                    waiting.append(path)
+    return seen > limit
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     store, location = locate(spark, path)
     store.mkdirs(location)

@@ -9,6 +9,7 @@ from athlytics.functions.json_text import STRICT, parse_object, single_line, tex
 from athlytics.functions.times import as_utc
 from athlytics.operators.columns import compute_once
 from athlytics.schema import READING, READING_COLUMNS, TEXT_FIELDS
+from athlytics.sources.crowded_folder import CrowdedFolder
 from athlytics.sources.tables import file_stream_reader
 
 OK = "ok"
@@ -41,12 +42,16 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_landed_lines`, with the blank lines too. A file without a byte gives no row."""
+    if (crowded := CrowdedFolder.at(spark, folder)) and crowded.is_plain_text():
+        return crowded.lines().select("file_name", "line_no", as_utc(F.col("modified_at")).alias("landed_at"), "line")
     origin = _file_name(), F.monotonically_increasing_id().alias("line_no")
     return _landed(spark.read.text(folder, recursiveFileLookup=True), *origin)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each `file_name` that `read_whole_files` gives, without opening a file."""
+    if crowded := CrowdedFolder.at(spark, folder):
+        return crowded.listing.select("file_name")
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return listing.select(_file_name())
 

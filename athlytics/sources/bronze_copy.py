@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from athlytics import files
 from athlytics.functions.json_text import single_line
-from athlytics.operators.skew import Salting
+from athlytics.operators.skew import Salting, shuffle_partitions
 from athlytics.scratch import materialize, scratch_path
 from athlytics.sources.bronze import guard_first_bytes, list_files, read_whole_files
+from athlytics.sources.crowded_folder import arrow_store
+
+FILES_PER_SUBFOLDER = 1_000
 
 
 class BronzeCopy:
     """Writes a table of lines to a new scratch folder, as one file for each `file_name`.
 
-    No name from the table becomes a path. A file lies under a label made of its landing time and its name's digest.
+    No name from the table becomes a path. A file is named by a label made of its landing time and its name's digest.
+    The files are dealt over numbered subfolders, so that tasks can write and list them side by side.
     """
 
     def __init__(self, lines: DataFrame) -> None:
         self.spark = lines.sparkSession
-        self._folder = scratch_path(self.spark, "bronze")
+        self._folder = files.qualified(self.spark, scratch_path(self.spark, "bronze"))
         label = F.concat_ws("-", F.hex(F.max("landed_at").cast("string")), F.sha2("file_name", 256))
         self._labels = materialize(lines.groupBy("file_name").agg(label.alias("label")), "labels")
         labelled = Salting.of(lines, ["file_name"]).join(lines, self._labels, spread_by="line_no")
-        in_order = labelled.repartition("label").sortWithinPartitions("label", "line_no")
-        texts = in_order.select(guard_first_bytes(single_line(F.col("line"))), "label")
-        texts.write.partitionBy("label").option("maxRecordsPerFile", 0).text(self._folder)
+        subfolders = max(1, math.ceil(self._labels.count() / FILES_PER_SUBFOLDER))
+        self._tasks = min(subfolders, shuffle_partitions(self.spark))
+        dealt = labelled.select(F.pmod(F.xxhash64("label"), subfolders).alias("subfolder"), "label", "line_no", "line")
+        in_order = dealt.repartition(self._tasks, "subfolder").sortWithinPartitions("subfolder", "label", "line_no")
+        text = F.concat(guard_first_bytes(single_line(F.col("line"))), F.lit("\n")).cast("binary")
+        self._write(in_order.select(F.concat_ws("/", "subfolder", "label").alias("path"), text.alias("text")))
 
     def read(self) -> DataFrame:
         """The folder as `read_whole_files` gives it, but with the times at which the originals landed."""
@@ -39,22 +51,55 @@ class BronzeCopy:
 
     def delete(self, chosen: DataFrame) -> int:
         """Delete those of the copy's own files that `chosen` names, on the executors. Returns their number."""
+        folder = self._folder
 
         def delete_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = arrow_store(folder)
             for batch in batches:
-                for store, path in map(FileSystem.from_uri, batch["file_name"].to_pylist()):
+                for path in batch["path"].to_pylist():
                     # An earlier attempt of this task may have got that far.
                     with suppress(FileNotFoundError):
-                        store.delete_file(path)
+                        store.delete_file(f"{root}/{path}")
                 yield batch
 
         own = list_files(self.spark, self._folder).join(chosen, "file_name", "left_semi")
-        return materialize(own, "deletions").mapInArrow(delete_all, "file_name string").count()
+        paths = materialize(own.select(F.substring_index("file_name", "/", -2).alias("path")), "deletions")
+        by_subfolder = paths.repartition(self._tasks, F.substring_index("path", "/", 1)).sortWithinPartitions("path")
+        return by_subfolder.mapInArrow(delete_all, "path string").count()
 
-    def with_original_names(self, files: DataFrame) -> DataFrame:
+    def with_original_names(self, rows: DataFrame) -> DataFrame:
         """Rows about the copy's files, each with the `file_name` that its lines had in the table."""
-        return files.withColumn("label", _label()).drop("file_name").join(self._labels, "label").select(*files.columns)
+        return rows.withColumn("label", _label()).drop("file_name").join(self._labels, "label").select(*rows.columns)
+
+    def _write(self, texts: DataFrame) -> None:
+        """Make a file of each run of rows with one `path`.
+
+        Spark's own writer needs a folder for each file, and the driver would commit those one by one.
+        """
+        folder = self._folder
+
+        def joined_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+            runs = pc.run_end_encode(batch["path"])
+            grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+            joined = pc.binary_join(grouped, pa.scalar(b"", batch["text"].type))
+            return zip(runs.values.to_pylist(), joined.to_pylist())
+
+        def write_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = arrow_store(folder)
+            runs = chain.from_iterable(map(joined_runs, batches))
+            for subfolder, its_runs in groupby(runs, lambda run: run[0].partition("/")[0]):
+                store.create_dir(f"{root}/{subfolder}")
+                # A file gets its name only once it is whole, so no failed or second attempt can leave it cut short.
+                draft = f"{root}/{subfolder}/.{uuid.uuid4().hex}"
+                for path, pieces in groupby(its_runs, itemgetter(0)):
+                    with store.open_output_stream(draft) as file:
+                        file.writelines(map(itemgetter(1), pieces))
+                    store.move(draft, f"{root}/{path}")
+                yield pa.record_batch({"subfolder": [subfolder]})
+
+        files.make_folder(self.spark, folder)
+        texts.mapInArrow(write_all, "subfolder string").write.format("noop").mode("append").save()
 
 
 def _label() -> Column:
-    return F.substring_index(F.substring_index("file_name", "/label=", -1), "/", 1)
+    return F.substring_index("file_name", "/", -1)

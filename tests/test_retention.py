@@ -1,16 +1,18 @@
 """Releasing expired bronze files loses nothing, whatever stops the job and whatever runs after it."""
 
 import os
-from datetime import UTC
+from datetime import UTC, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from athlytics import commands
 from athlytics.plans.silver.dead_letters import RAW_LETTER, DeadLetters
+from athlytics.plans.silver.queries import RETAINED_FROM, bronze_retention_purge
 from athlytics.plans.silver.retention import RetentionError
 from athlytics.plans.silver.table import SilverTable
 from athlytics.schema import BRONZE_LINE
+from athlytics.sources import bronze_copy, crowded_folder
 from athlytics.sources.bronze import list_files
 from athlytics.sources.bronze_copy import BronzeCopy
 from tests.comparing import assert_same_rows
@@ -96,3 +98,34 @@ def test_a_copy_deletes_only_chosen_files_of_its_own(spark, tmp_path):
     assert (tmp_path / "foreign.json").exists()
     left = copy.with_original_names(copy.read()).orderBy("line_no").drop("line_no")
     assert left.collect() == [("", at(1.5), "second"), ("", at(1.5), "third")]
+
+
+def test_a_purge_of_many_files_needs_few_folders_and_leaves_the_recent_files_unchanged(spark, tmp_path, monkeypatch):
+    copy = tmp_path / "the copy"
+    monkeypatch.setattr(bronze_copy, "scratch_path", lambda *arguments: str(copy))
+    lines, expected, recent = [], [], []
+    for number in range(1_500):
+        name, event, is_old = f"{number}.json", as_line(reading(f"event-{number}")), number % 3 > 0
+        landed_at = RETAINED_FROM - timedelta(microseconds=number % 3)
+        lines += [(name, 3, landed_at, BROKEN), (name, 1, landed_at, event), (name, 2, landed_at, "")]
+        expected.append((name, landed_at, is_old, 2, *([1, 1] if is_old else [None, None])))
+        recent += [] if is_old else [f"{event}\n\n{BROKEN}\n"]
+    frame(spark, BRONZE_LINE, lines).write.parquet(str(tmp_path / "bronze_lines.parquet"))
+
+    assert_same_rows(bronze_retention_purge(spark, str(tmp_path)), expected)
+    assert sum(path.is_dir() for path in copy.rglob("*")) == 2
+    assert sorted(path.read_text() for path in copy.rglob("*") if path.is_file()) == sorted(recent)
+
+
+def test_a_file_is_released_once_although_its_folder_has_become_crowded(spark, folders, monkeypatch):
+    first = release(spark, folders).collect()
+    monkeypatch.setattr(crowded_folder, "MAX_DRIVER_ENTRIES", 0)
+    assert_same_rows(release(spark, folders), first)
+    assert DeadLetters(spark, folders[3], RAW_LETTER).all.read().count() == 3
+
+
+@pytest.mark.parametrize("count", [0, 25_000])
+def test_a_copy_keeps_all_lines_of_a_file_in_order(spark, count):
+    lines = [("long.json", number, at(0), f"line {number}") for number in range(count)]
+    stored = BronzeCopy(frame(spark, BRONZE_LINE, lines[::-1])).read().orderBy("line_no")
+    assert [row.line for row in stored.collect()] == [line for *_, line in lines]
