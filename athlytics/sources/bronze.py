@@ -28,8 +28,7 @@ def guard_first_bytes(line: Column) -> Column:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `line`s of all files in and below the folder, without the blank ones."""
-    lines = spark.read.text(folder, recursiveFileLookup=True).toDF("line")
-    return lines.where(~is_blank(F.col("line")))
+    return read_landed_lines(spark, folder).select("line")
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from athlytics import files
 from athlytics.functions.json_text import single_line
-from athlytics.operators.skew import Salting, shuffle_partitions
+from athlytics.operators.skew import Salting, min_slice_rows, shuffle_partitions
 from athlytics.scratch import materialize, scratch_path
 from athlytics.sources.bronze import guard_first_bytes, list_files, read_whole_files
 from athlytics.sources.crowded_folder import arrow_store
@@ -28,7 +28,8 @@ class BronzeCopy:
     """Writes a table of lines to a new scratch folder, as one file for each `file_name`.
 
     No name from the table becomes a path. A file is named by a label made of its landing time and its name's digest.
-    The files are dealt over numbered subfolders, so that tasks can write and list them side by side.
+    The files are dealt over numbered subfolders, so that tasks can write and list them side by side. Their number
+    grows with the lines as well as the files, so that a few long files are not left to one task.
     """
 
     def __init__(self, lines: DataFrame) -> None:
@@ -37,10 +38,13 @@ class BronzeCopy:
         label = F.concat_ws("-", F.hex(F.max("landed_at").cast("string")), F.sha2("file_name", 256))
         self._labels = materialize(lines.groupBy("file_name").agg(label.alias("label")), "labels")
         labelled = Salting.of(lines, ["file_name"]).join(lines, self._labels, spread_by="line_no")
-        subfolders = max(1, math.ceil(self._labels.count() / FILES_PER_SUBFOLDER))
+        by_files, by_lines = self._labels.count() / FILES_PER_SUBFOLDER, lines.count() / min_slice_rows(self.spark)
+        subfolders = math.ceil(max(1, by_files, by_lines))
         self._tasks = min(subfolders, shuffle_partitions(self.spark))
         dealt = labelled.select(F.pmod(F.xxhash64("label"), subfolders).alias("subfolder"), "label", "line_no", "line")
-        in_order = dealt.repartition(self._tasks, "subfolder").sortWithinPartitions("subfolder", "label", "line_no")
+        # Hashing so few numbers would load the tasks unevenly.
+        shared_out = dealt.repartitionById(self._tasks, F.col("subfolder").cast("int"))
+        in_order = shared_out.sortWithinPartitions("subfolder", "label", "line_no")
         text = F.concat(guard_first_bytes(single_line(F.col("line"))), F.lit("\n")).cast("binary")
         self._write(in_order.select(F.concat_ws("/", "subfolder", "label").alias("path"), text.alias("text")))
 

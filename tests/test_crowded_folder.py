@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from athlytics.sources import crowded_folder
-from athlytics.sources.bronze import list_files, read_whole_files
+from athlytics.sources.bronze import list_files, read_lines, read_whole_files
 
 # Made up for the test, with odd names and broken text on purpose.
 ODD_FILES = {
@@ -44,6 +44,13 @@ def test_the_driver_keeps_no_entry_for_each_of_many_files(spark, tmp_path):
         assert len(rows.inputFiles()) < 10
 
 
+def test_the_bare_lines_of_many_files_are_read_without_an_entry_for_each(spark, tmp_path):
+    folder = fill(tmp_path, {f"{number % 3}/{number}.json": b"%d\n \n" % number for number in range(1_500)})
+    lines = read_lines(spark, folder)
+    assert sorted(lines.collect()) == sorted((str(number),) for number in range(1_500))
+    assert len(lines.inputFiles()) < 10
+
+
 @pytest.mark.parametrize("split_bytes, block_bytes", [(2**20, 2**16), (100, 7), (3, 1)])
 def test_names_times_and_lines_are_those_of_sparks_reader(spark, tmp_path, monkeypatch, split_bytes, block_bytes):
     folder = fill(tmp_path / "bronze 100%", ODD_FILES)

@@ -129,3 +129,13 @@ def test_a_copy_keeps_all_lines_of_a_file_in_order(spark, count):
     lines = [("long.json", number, at(0), f"line {number}") for number in range(count)]
     stored = BronzeCopy(frame(spark, BRONZE_LINE, lines[::-1])).read().orderBy("line_no")
     assert [row.line for row in stored.collect()] == [line for *_, line in lines]
+
+
+def test_a_copy_of_few_long_files_is_shared_among_tasks(spark, small_slices, monkeypatch):
+    written = []
+    monkeypatch.setattr(BronzeCopy, "_write", lambda copy, texts: written.append(texts))
+    lines = [(f"{number % 40}.json", number, at(0), "{}") for number in range(4_000)]
+    BronzeCopy(frame(spark, BRONZE_LINE, lines))
+    lines_per_task = [count for _, count in written[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(lines_per_task) == len(lines)
+    assert max(lines_per_task) < len(lines) / 2
