@@ -20,12 +20,13 @@ KEYS_PER_BLOCK = 64
 BITS_PER_KEY = 4
 
 
-def narrowed_to(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
+def narrowed_to(stored: DataFrame, load: DataFrame, key: str, stored_rows: int | None = None) -> DataFrame:
     """A part of `stored` that has every row whose key occurs in `load`. Both must be cheap to count.
 
     A history that is short, in itself or next to the load, is not worth narrowing and comes back whole.
+    An upper bound on its length in `stored_rows` saves counting it.
     """
-    stored_rows = stored.count()
+    stored_rows = stored.count() if stored_rows is None else stored_rows
     if stored_rows < 8 * min_slice_rows(stored.sparkSession) or (load_rows := load.count()) > 2 * stored_rows:
         return stored
     block, word, bits = _address(F.xxhash64(key), blocks=min(MAX_BLOCKS, load_rows // KEYS_PER_BLOCK + 1))

@@ -74,7 +74,7 @@ class HourlySilver:
 
     def _settle(self, step: int, due: DataFrame, run_at: datetime | None) -> None:
         roster, changes = self.rosters.read([step]), self.silver.changes(_events(due))
-        self.counts.write_once(step, _counts(due, changes.where("is_new"), self._progress(step).until, run_at))
+        self.counts.write_once(step, _counts(due, changes.new, self._progress(step).until, run_at))
         self.silver.rejoin(roster, self._changed_athletes(step, roster) if step else None)
         self.silver.apply(changes, roster)
         self.dead_letters.route_load(due, "hourly", step)

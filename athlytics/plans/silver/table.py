@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from athlytics.plans.readings import with_event_date
 from athlytics.plans.silver.cleaning import COPY_ORDER, cap, enrich
 from athlytics.schema import SILVER
 from athlytics.scratch import materialize
-from athlytics.sources.dated_table import EVENT_DATE, DatedTable, distinct_dates, on_dates
+from athlytics.sources.dated_table import EVENT_DATE, DatedTable, distinct_dates, on_dates, writing_unsorted
 from athlytics.sources.key_index import KeyIndex
 from athlytics.sources.tables import empty_table
 
@@ -22,6 +24,15 @@ INDEX_ENTRY = f"event_uuid string, copy_hash bigint, {EVENT_DATE} date"
 OUTLIVES_BRONZE = "_outlives_bronze"
 
 
+@dataclass(frozen=True)
+class Changes:
+    """Of a load's `events`, the `new` ones, and those `replacing` a stored copy that lies on their `rival_date`."""
+
+    events: DataFrame
+    new: DataFrame
+    replacing: DataFrame | None = None
+
+
 class SilverTable:
     """Parquet partitioned by event date, with an index of its event ids in the hidden folder `_index`.
 
@@ -74,31 +85,33 @@ class SilverTable:
         entries = stored.select("event_uuid", F.xxhash64(_stored_rank()).alias("copy_hash"), EVENT_DATE, part)
         return self.index.matches(events, entries, parts)
 
-    def changes(self, events: DataFrame) -> DataFrame:
-        """The events that are new, or that beat a stored copy; `is_new` says which, and `rival_date` where it lies."""
-        as_new = {"is_new": F.lit(True), "rival_date": F.lit(None).cast("date")}
+    def changes(self, events: DataFrame) -> Changes:
+        """The events that are new, or that beat a stored copy. They stay readable while the table is rewritten."""
         events = materialize(events, "events")
         if not self.dated.exists():
-            return events.withColumns(as_new)
+            return Changes(events, new=events)
         known = materialize(self.known(events), "known")
-        changes = absent_from(events, known, "event_uuid").withColumns(as_new)
+        new = absent_from(events, known, "event_uuid")
         # Nearly all known events are plain resends. Stored rows are read only for those that differ.
         differs = F.xxhash64(nulls_last(COPY_ORDER)) != F.col("copy_hash")
         clashes = materialize(events.join(known, "event_uuid").where(differs), "clashes")
-        if dates := distinct_dates(clashes):
-            rivals = narrowed_to(self.read().where(on_dates(dates)), clashes, "event_uuid")
-            ranks = rivals.select("event_uuid", _stored_rank().alias("rival"))
-            winners = clashes.join(ranks, "event_uuid").where(nulls_last(COPY_ORDER) < F.col("rival"))
-            replacing = winners.select(*events.columns, F.lit(False), EVENT_DATE).distinct()
-            changes = changes.select(*events.columns, *as_new).union(replacing)
-        return materialize(changes, "changes")
-
-    def apply(self, changes: DataFrame, roster: DataFrame) -> None:
+        if not (dates := distinct_dates(clashes)):
+            return Changes(events, new)
+        rivals = narrowed_to(self.read().where(on_dates(dates)), clashes, "event_uuid", stored_rows=self.index.size())
+        ranks = rivals.select("event_uuid", _stored_rank().alias("rival"))
+        winners = clashes.join(ranks, "event_uuid").where(nulls_last(COPY_ORDER) < F.col("rival"))
+        replacing = winners.select(*events.columns, F.col(EVENT_DATE).alias("rival_date")).distinct()
+        # Stored on their own, Spark can see that they are few, and then does not shuffle the dates that they leave.
+        return Changes(events, new, materialize(replacing, "replacing"))
+
+    def apply(self, changes: Changes, roster: DataFrame) -> None:
         """Only dates that lose a row are rewritten. Beaten rows go first, so no event is ever stored twice."""
-        beaten = changes.where(~F.col("is_new"))
-        if dates := distinct_dates(beaten, "rival_date"):
-            self.dated.rewrite_dates(dates, lambda stored: stored.join(beaten, "event_uuid", "left_anti"))
-        self.append(_silver_rows(changes, roster, changes))
+        added, replacing = changes.new, changes.replacing
+        if replacing is not None and (dates := distinct_dates(replacing, "rival_date")):
+            with writing_unsorted(self.dated.spark):
+                self.dated.rewrite_dates(dates, lambda stored: stored.join(replacing, "event_uuid", "left_anti"))
+            added = added.unionByName(replacing.drop("rival_date"))
+        self.append(_silver_rows(added, roster, changes.events))
 
     def rejoin(self, roster: DataFrame, athletes: DataFrame | None) -> None:
         """Join the dates on which the `athletes` occur, by default all, to a roster anew. Rows may come and go."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +17,8 @@ from athlytics.sources.tables import empty_table, read_if_written
 
 EVENT_DATE = "event_date"
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 8
 
 
 class LayoutError(RuntimeError):
@@ -37,6 +40,17 @@ def dated_writer(rows: DataFrame) -> DataFrameWriter:
     return grouped_for_writing(rows, EVENT_DATE).write.partitionBy(EVENT_DATE)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """For rows that come from a few dates: a task keeps a file open for each, rather than sort its rows by date."""
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """The table at `path`, with the columns of `schema` and `event_date`. It has one writer at a time."""

@@ -6,7 +6,7 @@ import hashlib
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from athlytics import files
 from athlytics.functions.sql_text import is_among, quoted
@@ -41,10 +41,20 @@ class KeyIndex:
         found = entries.join(load.select(self.key).hint("shuffle_hash"), self.key, "left_semi")
         return found.where(is_among("part", parts)).drop("part").distinct()
 
+    def size(self) -> int:
+        """The number of entries at the last lookup, including those of parts that are gone."""
+        return max((entry.rows for entry in self._ledger()), default=0)
+
+    @property
+    def _ledger_path(self) -> str:
+        return f"{self.path}/ledger"
+
+    def _ledger(self) -> list[Row]:
+        return read_if_written(self.spark, self._ledger_path, LEDGER).collect()
+
     def _catch_up(self, history: DataFrame, parts: set[str]) -> int:
         """Returns the number of buckets. The ledger has one row per part, and is written after their entries."""
-        ledger_path = f"{self.path}/ledger"
-        ledger = read_if_written(self.spark, ledger_path, LEDGER).collect()
+        ledger = self._ledger()
         last = max(ledger, key=lambda entry: entry.segment, default=None)
         lacking = parts.difference(entry.part for entry in ledger)
         if not lacking:
@@ -55,14 +65,14 @@ class KeyIndex:
             segment, buckets, planned_rows = last.segment + 1, last.buckets, last.planned_rows
         else:
             if last:
-                empty_table(self.spark, LEDGER).write.parquet(ledger_path, mode="overwrite")
+                empty_table(self.spark, LEDGER).write.parquet(self._ledger_path, mode="overwrite")
                 lacking, added, rows = parts, history, history.count()
             segment, planned_rows = 0, max(rows, min_slice_rows(self.spark))
             buckets = min(shuffle_partitions(self.spark), math.ceil(planned_rows / min_slice_rows(self.spark)))
         added = added.select(*self._entries(buckets).columns).repartition(buckets, self.key)
         added.write.insertInto(self._name(buckets), overwrite=segment == 0)
         entries = [(part, segment, buckets, planned_rows, rows) for part in sorted(lacking)]
-        local_table(self.spark, LEDGER, entries).coalesce(1).write.parquet(ledger_path, mode="append")
+        local_table(self.spark, LEDGER, entries).coalesce(1).write.parquet(self._ledger_path, mode="append")
         return buckets
 
     def _entries(self, buckets: int) -> DataFrame:

@@ -8,8 +8,11 @@ from athlytics.catalog import QUERIES
 from athlytics.functions.times import DAY
 from athlytics.plans.gold.refresh import StoredMetrics
 from athlytics.plans.silver.cleaning import least_copies, unstored
+from athlytics.plans.silver.incremental import upsert_load
 from athlytics.plans.silver.table import SilverTable
-from athlytics.schema import SILVER
+from athlytics.schema import BRONZE, ROSTER, SILVER
+from athlytics.scratch import materialize
+from athlytics.sources.dated_table import OPEN_FILES_SETTING
 from athlytics.sources.tables import read_bronze, read_silver
 from athlytics.streaming import gold as live_gold
 from tests.rows import frame, reading
@@ -75,6 +78,18 @@ def test_only_the_load_is_shuffled_to_find_known_events(spark, sample_tables, tm
         assert known.count() == history.join(load, "event_uuid", "left_semi").count() > 0
 
 
+def test_replacing_one_row_costs_no_second_copy_of_the_load(spark, tmp_path, monkeypatch):
+    silver, copied, open_files = SilverTable(spark, f"{tmp_path}/silver"), [], spark.conf.get(OPEN_FILES_SETTING)
+    silver.append(frame(spark, SILVER, [reading("0", DAY)]))
+    monkeypatch.setattr(
+        "athlytics.plans.silver.table.materialize", lambda *given: copied.append(materialize(*given)) or copied[-1]
+    )
+    upsert_load(silver, frame(spark, BRONZE, [reading(str(event)) for event in range(20)]), frame(spark, ROSTER, []))
+    assert sum(rows.count() for rows in copied) < 2 * 20
+    assert silver.read().count() == 20
+    assert spark.conf.get(OPEN_FILES_SETTING) == open_files
+
+
 def test_a_gold_refresh_finds_its_context_without_reading_stored_metrics(spark, sample_tables, tmp_path):
     gold = StoredMetrics(spark, str(tmp_path))
     gold.build(read_silver(spark, sample_tables))

@@ -239,6 +239,16 @@ def test_a_load_of_new_events_and_resends_opens_no_indexed_file(spark, tmp_path,
     assert len(data_files(tmp_path / "silver" / "event_date=2026-04-20")) == 1
 
 
+def test_upserts_keep_the_least_copy_among_null_repeated_and_empty_rows(spark, tmp_path, athletes):
+    silver, nameless = SilverTable(spark, f"{tmp_path}/silver"), reading("", athlete_id=None, timestamp=None)
+    first = [nameless, nameless, reading(None), reading("spike", heart_rate=math.nan), reading("a", athlete_id=None)]
+    second = [nameless, reading("spike", heart_rate=300.0, speed=9.0), reading("a"), reading("b", heart_rate=None)]
+    for load in (first, second * 2, []):
+        upsert_load(silver, frame(spark, BRONZE, load), athletes)
+    expected = [("", 100.0, 5.0, None), ("spike", 220.0, 9.0, "Ada"), ("a", 100.0, 5.0, "Ada")]
+    assert_same_rows(silver.read().select("event_uuid", "heart_rate", "speed", "name"), expected)
+
+
 def test_any_split_into_loads_gives_the_full_recompute(spark, tmp_path, awkward_tables):
     silver, bronze = SilverTable(spark, f"{tmp_path}/silver"), read_bronze(spark, awkward_tables)
     for part in range(2):
