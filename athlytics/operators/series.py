@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from athlytics.operators.cuts import BORROWED, SLICE, Cuts
-from athlytics.operators.skew import Transform, slice_sample, unchanged
+from athlytics.operators.skew import Sizes, Transform, slice_sample, unchanged
 from athlytics.scratch import materialize
 
 
@@ -74,14 +74,16 @@ class Series:
         order: Sequence[str],
         prepare: Transform = unchanged,
         neighbours: Neighbours | None = None,
+        sizes: Sizes | None = None,
     ) -> Series:
         """The series of `prepare(source)`, with the columns of `neighbours` added.
 
         This counts `source` and, if it is large, samples it. `prepare` runs after the sampling, so finding
         the cuts does not pay for parsing every row. With `neighbours`, it must turn a sample into positions
         that the full result has too: it may filter, derive columns and group by the key and order.
+        Known `sizes` save the count, and also the sample if they rule out a hot key.
         """
-        sample = slice_sample(source)
+        sample = slice_sample(source, sizes)
         reach = (neighbours.before, neighbours.after) if neighbours else (0, 0)
         cuts = None if sample is None else Cuts.find(prepare(sample), key, order, *reach)
         series = cls(source, key, tuple(order), cuts).with_rows(prepare(source))

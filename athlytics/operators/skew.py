@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +43,30 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
 
-def slice_sample(source: DataFrame) -> DataFrame | None:
-    """About `SAMPLED_PER_SLICE` rows for each slice of `source`; None if it is too small for a hot key."""
+class Sizes(NamedTuple):
+    """What a caller knows of its rows: their `total`, and a bound on those of the `largest` key."""
+
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, keys: Sequence[str]) -> Sizes:
+        """From a table that has in `count` the number of rows for each key, or for parts of it."""
+        per_key = counts.groupBy(*keys).agg(F.sum("count").alias("rows"))
+        return cls(*per_key.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.max("rows"))).first())
+
+
+def slice_sample(source: DataFrame, sizes: Sizes | None = None) -> DataFrame | None:
+    """About `SAMPLED_PER_SLICE` rows for each slice of `source`; None if it cannot have a hot key.
+
+    Without its `sizes`, `source` is counted.
+    """
     spark = source.sparkSession
-    total = source.count()
+    total = sizes.total if sizes else source.count()
+    largest = sizes.largest if sizes else total
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
     slice_rows = max(min_slice_rows(spark), total / slices)
-    if total < 2 * slice_rows:
+    if largest < 2 * slice_rows:
         return None
     return source.sample(fraction=min(1.0, SAMPLED_PER_SLICE / slice_rows), seed=0)
 
@@ -88,9 +106,11 @@ class Salting:
     ways_by_key_hash: dict[int, int]
 
     @classmethod
-    def of(cls, source: DataFrame, keys: Sequence[str], prepare: Transform = unchanged) -> Salting:
+    def of(
+        cls, source: DataFrame, keys: Sequence[str], prepare: Transform = unchanged, sizes: Sizes | None = None
+    ) -> Salting:
         """Measure the keys of `prepare(source)`. The sample is drawn first, so preparing it is cheap."""
-        sample = slice_sample(source)
+        sample = slice_sample(source, sizes)
         if sample is None:
             return cls(tuple(keys), {})
         ways = F.floor(F.count("*") / SAMPLED_PER_SLICE).alias("ways")

@@ -10,7 +10,7 @@ from athlytics.functions.numbers import is_finite
 from athlytics.functions.times import HOUR, period_no, period_start
 from athlytics.operators.series import Series
 from athlytics.operators.sessions import consecutive_runs
-from athlytics.operators.skew import Transform, unchanged
+from athlytics.operators.skew import Sizes, Transform, unchanged
 from athlytics.plans.readings import finite_readings, timed_readings
 
 
@@ -21,14 +21,15 @@ def with_standing(readings: DataFrame) -> DataFrame:
     )
 
 
-def second_series(source: DataFrame, prepare: Transform = unchanged) -> Series:
+def second_series(source: DataFrame, prepare: Transform = unchanged, sizes: Sizes | None = None) -> Series:
     """The readings of each clock second in order of speed."""
-    return Series.of(source, "second_no", ("speed_kph", "event_uuid"), lambda rows: with_standing(prepare(rows)))
+    order = ("speed_kph", "event_uuid")
+    return Series.of(source, "second_no", order, lambda rows: with_standing(prepare(rows)), sizes=sizes)
 
 
-def rank_seconds(source: DataFrame, prepare: Transform = unchanged) -> DataFrame:
+def rank_seconds(source: DataFrame, prepare: Transform = unchanged, sizes: Sizes | None = None) -> DataFrame:
     """Add `current_rank`, the dense rank by speed within the clock second, and `second_start`."""
-    ranked = second_series(source, prepare).with_dense_rank("current_rank").rows
+    ranked = second_series(source, prepare, sizes).with_dense_rank("current_rank").rows
     return ranked.withColumn("second_start", period_start(F.col("second_no"), 1))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,16 +12,18 @@ from pyspark.sql import functions as F
 from athlytics.functions.times import period_no
 from athlytics.operators.dedup import absent_from
 from athlytics.operators.series import Neighbours
-from athlytics.operators.skew import Salting, Transform, unchanged
+from athlytics.operators.skew import Salting, Sizes, Transform, unchanged
 from athlytics.plans.gold.leaderboards import rank_seconds
 from athlytics.plans.gold.metrics import LOOKBACK, recent_history
-from athlytics.plans.readings import athlete_series, event_date, finite_readings, timed
-from athlytics.plans.silver.cleaning import cap, least_copies
+from athlytics.plans.readings import athlete_series, event_date, finite_readings, timed, with_event_date
+from athlytics.plans.silver.cleaning import accepted, cap, least_copies
 from athlytics.scratch import materialize
 from athlytics.sources.batch_log import BATCH_NO, BatchLog, UpsertLog
 from athlytics.sources.dated_table import EVENT_DATE, distinct_dates, on_dates
 from athlytics.sources.key_index import KeyIndex
 
+ATHLETE_DAY = ("athlete_id", EVENT_DATE)
+
 
 class StoredGold(ABC):
     """A gold table keyed by event and partitioned by date. Batch 0 is the history, and each refresh adds a batch."""
@@ -31,42 +35,58 @@ class StoredGold(ABC):
         self.index = KeyIndex(spark, f"{folder}/index", "event_uuid string", "event_uuid")
 
     def build(self, silver: DataFrame) -> None:
-        """Compute the whole history. Does nothing once the table exists."""
+        """Compute the whole history and index its ids. Does nothing once the table exists."""
         if not self.table.changes.has(0):
-            self.table.upsert(self._compute(silver, self._as_new), batch_no=0)
+            sizes = self._count_history(silver)
+            self.table.upsert(self._compute(silver, self._as_new, sizes), batch_no=0)
+            self.index.catch_up(*self._ids(silver), added_rows=sizes.total)
 
     def refresh(self, bronze: DataFrame, silver: DataFrame) -> DataFrame:
         """Take in the events of a load that neither `silver` nor an earlier refresh has. Returns the upserted rows.
 
         `silver` is the history that the table was built from. It is read only to index its ids.
+        The ids of `bronze` are read ahead of its rows, so store a load first that is costly to parse.
         """
-        events = materialize(least_copies(bronze), "events")
-        new = materialize(self._as_new(cap(absent_from(events, self.known(events, silver), "event_uuid"))), "new")
+        known = materialize(self.known(accepted(bronze).select("event_uuid").distinct(), silver), "known")
+        new = materialize(self._as_new(cap(absent_from(least_copies(bronze), known, "event_uuid"))), "new")
         return self.table.upsert(self._restate(new))
 
     def known(self, events: DataFrame, silver: DataFrame) -> DataFrame:
         """The ids of those events that need no refresh. Only the events are shuffled to find them."""
+        return self.index.matches(events, *self._ids(silver))
+
+    def _ids(self, silver: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Every id with its batch as `part`, and those parts."""
         batches = self.table.changes.batches()
         refreshed = self.table.changes.read_numbered(batches[1:]).select("event_uuid", F.col(BATCH_NO).cast("string"))
-        history = silver.select("event_uuid", F.lit("0").alias("part")).union(refreshed)
-        return self.index.matches(events, history, set(map(str, batches)))
+        return silver.select("event_uuid", F.lit("0").alias("part")).union(refreshed), set(map(str, batches))
 
-    def _stored_at(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    def _stored_at(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows with the `wanted` keys, read from only the date partitions that hold them."""
         dates = distinct_dates(wanted)
 
         def narrow(stored: DataFrame) -> DataFrame:
             stored = stored.where(on_dates(dates))
-            return Salting.of(stored, keys).join(stored, wanted.select(*keys).distinct(), "event_uuid", "left_semi")
+            salting = Salting.of(stored, keys, sizes=self._stored_sizes(dates))
+            return salting.join(stored, wanted.select(*keys).distinct(), "event_uuid", "left_semi")
 
         return self.table.current(narrow=narrow)
 
+    def _stored_sizes(self, dates: set[date | None]) -> Sizes | None:
+        """The sizes of what `_stored_at` reads from these dates, if the table keeps count of them."""
+        return None
+
+    def _count_history(self, silver: DataFrame) -> Sizes:
+        """The sizes of all of `silver`, by the key of `_compute`."""
+        rows = silver.count()
+        return Sizes(total=rows, largest=rows)
+
     @abstractmethod
     def _as_new(self, events: DataFrame) -> DataFrame:
         """Cleaned events as input rows of `_compute`."""
 
     @abstractmethod
-    def _compute(self, source: DataFrame, prepare: Transform = unchanged) -> DataFrame:
+    def _compute(self, source: DataFrame, prepare: Transform = unchanged, sizes: Sizes | None = None) -> DataFrame:
         """The table's columns for the input rows `prepare(source)`."""
 
     @abstractmethod
@@ -87,30 +107,43 @@ class StoredMetrics(StoredGold):
         super().__init__(spark, folder)
         self.day_counts = BatchLog(spark, f"{folder}/day_counts", "athlete_id string, event_date date, count bigint")
 
+    def _count_history(self, silver: DataFrame) -> Sizes:
+        # Rows without an athlete or a date are no readings, but their ids are indexed too.
+        self.day_counts.write(0, with_event_date(silver).groupBy(*ATHLETE_DAY).count())
+        return Sizes.of(self.day_counts.read([0]), ["athlete_id"])
+
+    def _stored_sizes(self, dates: set[date | None]) -> Sizes:
+        readings = Sizes.of(self.day_counts.read().where(on_dates(dates)), ATHLETE_DAY)
+        # Each batch may hold another version of a reading.
+        return Sizes(readings.total, readings.largest * len(self.day_counts.batches()))
+
     def _as_new(self, events: DataFrame) -> DataFrame:
         dated = finite_readings(events).withColumn(EVENT_DATE, event_date())
         return dated.select(*self.INPUTS, F.lit(True).alias("is_new"))
 
-    def _compute(self, source: DataFrame, prepare: Transform = unchanged) -> DataFrame:
+    def _compute(self, source: DataFrame, prepare: Transform = unchanged, sizes: Sizes | None = None) -> DataFrame:
         def measures(history: WindowSpec) -> dict[str, Column]:
             return {**recent_history(history), "affected": F.max("is_new").over(history.rowsBetween(-LOOKBACK, 0))}
 
-        return athlete_series(source, prepare, Neighbours(measures, before=LOOKBACK)).rows
+        return athlete_series(source, prepare, Neighbours(measures, before=LOOKBACK), sizes).rows
 
     def _restate(self, new: DataFrame) -> DataFrame:
-        days = materialize(self._context_days(new), "context-days")
-        context = self._stored_at(days, ["athlete_id", EVENT_DATE]).select(*self.INPUTS, F.lit(False).alias("is_new"))
-        return self._compute(new.unionByName(context)).where("affected")
+        new_days = materialize(new.groupBy(*ATHLETE_DAY).count(), "new-days")
+        days = materialize(self._context_days(new_days), "context-days")
+        context = self._stored_at(days, ATHLETE_DAY).select(*self.INPUTS, F.lit(False).alias("is_new"))
+        sizes = Sizes.of(new_days.unionByName(days), ["athlete_id"])
+        return self._compute(new.unionByName(context), sizes=sizes).where("affected")
 
     def _context_days(self, new: DataFrame) -> DataFrame:
-        """Per athlete, the days with a new reading, and enough days around them for nine stored readings."""
-        day = ("athlete_id", EVENT_DATE)
+        """The `count` of stored readings on each athlete's `new` days, and on enough days around them for nine."""
         for batch_no in set(self.table.changes.batches()).difference(self.day_counts.batches()):
-            self.day_counts.write(batch_no, self.table.changes.read([batch_no]).where("is_new").groupBy(*day).count())
-        stored = self.day_counts.read().join(new.select("athlete_id").distinct(), "athlete_id", "left_semi")
+            added = self.table.changes.read([batch_no]).where("is_new")
+            self.day_counts.write(batch_no, added.groupBy(*ATHLETE_DAY).count())
+        dated = self.day_counts.read().where(F.isnotnull(EVENT_DATE))
+        stored = dated.join(new.select("athlete_id").distinct(), "athlete_id", "left_semi")
         days = (
-            stored.unionByName(new.select(*day, "is_new"), allowMissingColumns=True)
-            .groupBy(*day)
+            stored.unionByName(new.select(*ATHLETE_DAY, F.lit(True).alias("is_new")), allowMissingColumns=True)
+            .groupBy(*ATHLETE_DAY)
             .agg(F.zeroifnull(F.sum("count")).alias("stored"), F.max("is_new").alias("touched"))
         )
         is_needed = F.col("touched")
@@ -121,7 +154,7 @@ class StoredMetrics(StoredGold):
             days = days.withColumn("passed", F.sum("stored").over(walk))
             days = days.withColumn(direction, passed - F.col("stored") - passed_at_touch < LOOKBACK)
             is_needed |= F.col(direction)
-        return days.where(is_needed & (F.col("stored") > 0)).select(*day)
+        return days.where(is_needed & (F.col("stored") > 0)).select(*ATHLETE_DAY, F.col("stored").alias("count"))
 
 
 class StoredLeaderboard(StoredGold):
@@ -137,8 +170,8 @@ class StoredLeaderboard(StoredGold):
         placed = timed(events).withColumns({"second_no": period_no(F.col("event_time"), 1), EVENT_DATE: event_date()})
         return placed.select(*self.INPUTS, F.lit(None).cast("int").alias("old_rank"))
 
-    def _compute(self, source: DataFrame, prepare: Transform = unchanged) -> DataFrame:
-        return rank_seconds(source, prepare)
+    def _compute(self, source: DataFrame, prepare: Transform = unchanged, sizes: Sizes | None = None) -> DataFrame:
+        return rank_seconds(source, prepare, sizes)
 
     def _restate(self, new: DataFrame) -> DataFrame:
         rivals = self._stored_at(new, ["second_no"]).select(*self.INPUTS, F.col("current_rank").alias("old_rank"))

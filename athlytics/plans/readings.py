@@ -11,7 +11,7 @@ from athlytics.functions.rules import is_plausible
 from athlytics.functions.times import duration, parse_event_time
 from athlytics.operators.columns import compute_once
 from athlytics.operators.series import Neighbours, Series
-from athlytics.operators.skew import Transform, unchanged
+from athlytics.operators.skew import Sizes, Transform, unchanged
 from athlytics.schema import NUMBER_FIELDS
 
 # The event id breaks ties in time, so that every run sees the same previous reading.
@@ -67,9 +67,11 @@ def fixes(rows: DataFrame) -> DataFrame:
     return timed_readings(located(rows))
 
 
-def athlete_series(source: DataFrame, prepare: Transform = unchanged, neighbours: Neighbours | None = None) -> Series:
+def athlete_series(
+    source: DataFrame, prepare: Transform = unchanged, neighbours: Neighbours | None = None, sizes: Sizes | None = None
+) -> Series:
     """Each athlete's readings in time order."""
-    return Series.of(source, "athlete_id", TIME_ORDER, prepare, neighbours)
+    return Series.of(source, "athlete_id", TIME_ORDER, prepare, neighbours, sizes)
 
 
 def event_date() -> Column:

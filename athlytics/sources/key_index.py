@@ -37,8 +37,10 @@ class KeyIndex:
 
         `history` has the columns of `schema`, and in `part` one of `parts`. A filter on that should prune its scan.
         """
-        entries = self._entries(self._catch_up(history, parts))
-        found = entries.join(load.select(self.key).hint("shuffle_hash"), self.key, "left_semi")
+        buckets = self.catch_up(history, parts)
+        # Were the load already dealt into more partitions than that, Spark would shuffle the entries to match it.
+        keys = load.select(self.key).repartition(buckets, self.key)
+        found = self._entries(buckets).join(keys.hint("shuffle_hash"), self.key, "left_semi")
         return found.where(is_among("part", parts)).drop("part").distinct()
 
     def size(self) -> int:
@@ -52,15 +54,18 @@ class KeyIndex:
     def _ledger(self) -> list[Row]:
         return read_if_written(self.spark, self._ledger_path, LEDGER).collect()
 
-    def _catch_up(self, history: DataFrame, parts: set[str]) -> int:
-        """Returns the number of buckets. The ledger has one row per part, and is written after their entries."""
+    def catch_up(self, history: DataFrame, parts: set[str], added_rows: int | None = None) -> int:
+        """Take in the lacking parts, whose rows are counted unless `added_rows` says. Returns the number of buckets.
+
+        The ledger has one row per part, and is written after their entries.
+        """
         ledger = self._ledger()
         last = max(ledger, key=lambda entry: entry.segment, default=None)
         lacking = parts.difference(entry.part for entry in ledger)
         if not lacking:
             return last.buckets
         added = history.where(is_among("part", lacking))
-        rows = added.count() + (last.rows if last else 0)
+        rows = (added.count() if added_rows is None else added_rows) + (last.rows if last else 0)
         if last and last.segment + 1 < MAX_SEGMENTS and rows <= MAX_GROWTH * last.planned_rows:
             segment, buckets, planned_rows = last.segment + 1, last.buckets, last.planned_rows
         else:

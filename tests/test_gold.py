@@ -90,3 +90,20 @@ def test_a_late_reading_restates_nine_successors_however_far_apart(spark, tmp_pa
     restated = metrics.refresh(frame(spark, BRONZE, [reading("12 late", 12 * DAY + 1, heart_rate=200.0)]), silver)
     expected = [(event, 110.0) for event in ["12 late", *map(str, range(13, 22))]]
     assert_same_rows(restated.select("event_uuid", "smooth_heart_rate"), expected)
+
+
+def test_rows_that_are_no_readings_count_as_known_but_not_as_context(spark, tmp_path):
+    odd = [reading("nameless", athlete_id=None), *(reading(f"untimed {n}", timestamp=None) for n in range(12))]
+    silver = frame(spark, SILVER, [reading("first"), reading("last", 2 * DAY), *odd])
+    metrics, late = StoredMetrics(spark, str(tmp_path)), reading("", DAY, heart_rate=math.nan)
+    metrics.build(silver)
+    load = [late, late, reading("nameless"), reading("untimed 0"), reading(None), reading("a", timestamp="")]
+    restated = metrics.refresh(frame(spark, BRONZE, load), silver)
+    assert_same_rows(restated.select("event_uuid", "smooth_heart_rate"), [("", 160.0), ("last", 140.0)])
+
+
+@pytest.mark.parametrize("stored_gold", [StoredMetrics, StoredLeaderboard])
+def test_an_empty_history_takes_an_empty_load(spark, tmp_path, stored_gold):
+    gold, silver = stored_gold(spark, str(tmp_path)), frame(spark, SILVER, [])
+    gold.build(silver)
+    assert gold.refresh(frame(spark, BRONZE, []), silver).isEmpty()

@@ -23,6 +23,20 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+@pytest.fixture
+def sizing_passes(spark, monkeypatch):
+    """The name of every `count` and `sample` of a DataFrame, each of which is a pass over its rows."""
+    passes, frames = [], type(spark.range(0))
+
+    def noted(name):
+        method = getattr(frames, name)
+        return lambda *arguments, **keywords: passes.append(name) or method(*arguments, **keywords)
+
+    for name in ("count", "sample"):
+        monkeypatch.setattr(frames, name, noted(name))
+    return passes
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -70,7 +84,8 @@ def test_only_the_load_is_shuffled_to_find_known_events(spark, sample_tables, tm
     silver, gold = SilverTable(spark, f"{tmp_path}/silver"), StoredMetrics(spark, f"{tmp_path}/gold")
     silver.append(history)
     gold.build(history)
-    for known in (silver.known(load), gold.known(load, history)):
+    dealt_finer = load.repartition(9, "event_uuid").select("event_uuid").distinct()
+    for known in (silver.known(load), gold.known(load, history), gold.known(dealt_finer, history)):
         steps = operators(plan := plan_of(known))
         stored_side = steps[: steps.index("Scan", 1)]
         assert "Bucketed: true" in plan and "ShuffledHashJoin" in steps
@@ -97,6 +112,16 @@ def test_a_gold_refresh_finds_its_context_without_reading_stored_metrics(spark,
     assert days.inputFiles() and all("/day_counts/" in file for file in days.inputFiles())
 
 
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize(("athletes", "passes"), [(50, []), (1, ["sample"] * 3)])
+def test_stored_metrics_are_sampled_only_for_a_hot_athlete(spark, tmp_path, sizing_passes, athletes, passes):
+    rows = [reading(str(step), step, athlete_id=str(step % athletes)) for step in range(1200)]
+    gold, history = StoredMetrics(spark, str(tmp_path)), frame(spark, SILVER, rows[:600])
+    gold.build(history)
+    assert len(gold.refresh(frame(spark, BRONZE, rows), history).collect()) == 600
+    assert sizing_passes == passes
+
+
 def test_the_live_podium_reads_only_the_dates_of_a_batch(spark, tmp_path, plan_of, monkeypatch):
     podium, plans, cached = live_gold.LivePodium(spark, str(tmp_path)), [], live_gold.cached
     monkeypatch.setattr(live_gold, "cached", lambda holders: plans.append(plan_of(holders)) or cached(holders))
