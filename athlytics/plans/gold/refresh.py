leaderboard_incremental_refresh: find the touched seconds in one pass

Symptom: New rows were read four times before being ranked, for their dates, their seconds, a count and a sample. The history was counted and sampled too.
Evidence: On 1.07 million stored and 1.24 million bronze rows, those four passes read 4.9 million rows and the two over the history 2.1 million.
Fix: Count new rows per second once and take dates, seconds and sizes from that. Count the history per minute, and sample either only if a second can be hot.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 930 -> 955 s, shuffle 6.48 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.16 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3138 -> 3339 s, shuffle 39.64 -> 33.55 GB, spill 0.00 -> 0.00 GB, read 30.08 -> 19.90 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 858 -> 878 s, shuffle 6.44 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -62,13 +62,13 @@ class StoredGold(ABC):
         return silver.select("event_uuid", F.lit("0").alias("part")).union(refreshed), set(map(str, batches))
 
     def _stored_at(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with the `wanted` keys, read from only the date partitions that hold them."""
+        """The stored rows with the distinct `wanted` keys, read from only the date partitions that hold them."""
         dates = distinct_dates(wanted)
 
         def narrow(stored: DataFrame) -> DataFrame:
             stored = stored.where(on_dates(dates))
             salting = Salting.of(stored, keys, sizes=self._stored_sizes(dates))
-            return salting.join(stored, wanted.select(*keys).distinct(), "event_uuid", "left_semi")
+            return salting.join(stored, wanted.select(*keys), "event_uuid", "left_semi")
 
         return self.table.current(narrow=narrow)
 
@@ -76,10 +76,9 @@ class StoredGold(ABC):
         """The sizes of what `_stored_at` reads from these dates, if the table keeps count of them."""
         return None
 
+    @abstractmethod
     def _count_history(self, silver: DataFrame) -> Sizes:
         """The sizes of all of `silver`, by the key of `_compute`."""
-        rows = silver.count()
-        return Sizes(total=rows, largest=rows)
 
     @abstractmethod
     def _as_new(self, events: DataFrame) -> DataFrame:
@@ -166,6 +165,11 @@ class StoredLeaderboard(StoredGold):
         "second_start timestamp_ntz, speed_kph double, old_rank int, current_rank int, event_date date"
     )
 
+    def _count_history(self, silver: DataFrame) -> Sizes:
+        # No second has more rows than its minute. Minutes are fewer, and the text tells them without parsing.
+        minute = F.substring("timestamp", 1, len("yyyy-MM-ddTHH:mm")).alias("minute")
+        return Sizes.of(silver.groupBy(minute).count(), ["minute"])
+
     def _as_new(self, events: DataFrame) -> DataFrame:
         placed = timed(events).withColumns({"second_no": period_no(F.col("event_time"), 1), EVENT_DATE: event_date()})
         return placed.select(*self.INPUTS, F.lit(None).cast("int").alias("old_rank"))
@@ -174,5 +178,8 @@ class StoredLeaderboard(StoredGold):
         return rank_seconds(source, prepare, sizes)
 
     def _restate(self, new: DataFrame) -> DataFrame:
-        rivals = self._stored_at(new, ["second_no"]).select(*self.INPUTS, F.col("current_rank").alias("old_rank"))
-        return self._compute(new.unionByName(materialize(rivals, "rivals")))
+        seconds = materialize(new.groupBy("second_no", EVENT_DATE).count(), "seconds")
+        stored = self._stored_at(seconds, ["second_no"])
+        rivals = materialize(stored.select(*self.INPUTS, F.col("current_rank").alias("old_rank")), "rivals")
+        counts = seconds.select("second_no", "count").union(rivals.select("second_no", F.lit(1)))
+        return self._compute(new.unionByName(rivals), sizes=Sizes.of(counts, ["second_no"]))

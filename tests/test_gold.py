@@ -107,3 +107,13 @@ def test_an_empty_history_takes_an_empty_load(spark, tmp_path, stored_gold):
     gold, silver = stored_gold(spark, str(tmp_path)), frame(spark, SILVER, [])
     gold.build(silver)
     assert gold.refresh(frame(spark, BRONZE, []), silver).isEmpty()
+
+
+def test_a_second_is_ranked_again_with_its_null_and_repeated_rows(spark, tmp_path):
+    old = [reading("a"), reading("b", athlete_id=None, speed=None), reading("c", 1), reading("d", timestamp=None)]
+    board, silver = StoredLeaderboard(spark, str(tmp_path)), frame(spark, SILVER, old)
+    board.build(silver)
+    late = reading("", 0.5, athlete_id=None, speed=9.0)
+    load = [late, late, reading("d", 1), reading(None, 1), reading("e", 1, heart_rate=None), reading("f", timestamp="")]
+    ranked = board.refresh(frame(spark, BRONZE, load), silver)
+    assert_same_rows(ranked.select("event_uuid", "old_rank", "current_rank"), [("", None, 1), ("a", 1, 2), ("b", 2, 3)])

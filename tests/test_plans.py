@@ -6,7 +6,7 @@ import pytest
 
 from athlytics.catalog import QUERIES
 from athlytics.functions.times import DAY
-from athlytics.plans.gold.refresh import StoredMetrics
+from athlytics.plans.gold.refresh import StoredLeaderboard, StoredMetrics
 from athlytics.plans.silver.cleaning import least_copies, unstored
 from athlytics.plans.silver.incremental import upsert_load
 from athlytics.plans.silver.table import SilverTable
@@ -122,6 +122,18 @@ def test_stored_metrics_are_sampled_only_for_a_hot_athlete(spark, tmp_path, sizi
     assert sizing_passes == passes
 
 
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize(("seconds", "passes"), [(600, []), (1, ["sample"])])
+def test_the_rows_to_rank_are_sampled_only_for_a_hot_second(spark, tmp_path, sizing_passes, seconds, passes):
+    rows = [reading(str(step), step % seconds, speed=float(step)) for step in range(1200)]
+    board, history = StoredLeaderboard(spark, str(tmp_path)), frame(spark, SILVER, rows[:600])
+    board.build(history)
+    ranks = {row.event_uuid: row.current_rank for row in board.refresh(frame(spark, BRONZE, rows), history).collect()}
+    assert ranks == {str(step): (1199 - step) // seconds + 1 for step in range(1200)}
+    over_touched_dates = ["count", "sample"]
+    assert sizing_passes == [*passes, *over_touched_dates, *passes]
+
+
 def test_the_live_podium_reads_only_the_dates_of_a_batch(spark, tmp_path, plan_of, monkeypatch):
     podium, plans, cached = live_gold.LivePodium(spark, str(tmp_path)), [], live_gold.cached
     monkeypatch.setattr(live_gold, "cached", lambda holders: plans.append(plan_of(holders)) or cached(holders))
